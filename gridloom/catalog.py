@@ -94,8 +94,3 @@ def _by_parameter(headings: dict[str, str]) -> dict[str, tuple[str, ...]]:
 
 CORE_LAYOUTS = _by_parameter(_CORE_HEADINGS)
 LAYOUTS = CORE_LAYOUTS | _by_parameter(_CARRIED_HEADINGS)
-
-
-def indexed_by(column: str) -> list[str]:
-    """The core parameters that have the column in their index."""
-    return [name for name, index in CORE_LAYOUTS.items() if column in index]

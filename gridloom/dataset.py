@@ -17,6 +17,7 @@ from gridloom.functions.literals import sql_array, sql_in
 from gridloom.functions.numbers import nan_to_null
 from gridloom.functions.text import strip, to_integer
 from gridloom.operators.ordering import number_rows
+from gridloom.operators.relational import compute_once
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,14 @@ class Dataset:
         sets: ``set_name``, ``code`` and ``position``, one row per member.
         layouts: Index columns of every parameter table, the empty ones included.
         set_names: Name of every set, the empty ones included.
+        unique: The parameters known to have each key once, whose order therefore means nothing.
     """
 
     params: DataFrame
     sets: DataFrame
     layouts: Mapping[str, tuple[str, ...]]
     set_names: frozenset[str]
+    unique: frozenset[str] = frozenset()
 
     def rows(self) -> DataFrame:
         """One row per line of the parameter tables."""
@@ -63,18 +66,18 @@ def expand_years(rows: DataFrame) -> DataFrame:
     return rows.withColumn("model_year", F.expr(f"explode({years})")).drop("years")
 
 
-def coerce_integers(params: DataFrame) -> DataFrame:
-    """Turn years and modes from text such as ``2031.0`` into integers, and NaN values into null."""
-    integers = {name: to_integer(F.col(name)) for name in INTEGER_COLUMNS if name in params.columns}
-    return params.withColumns({**integers, "val": nan_to_null("val")})
+def coerce_integers(params: DataFrame, flag: str | None = None) -> DataFrame:
+    """Turn years and modes from text such as ``2031.0`` into integers, and NaN values into null.
 
-
-def flag_unreadable(params: DataFrame) -> DataFrame:
-    """Coerce years and modes, and mark as ``unreadable`` the lines where text had to be dropped."""
-    mode, year = (
-        F.isnotnull(name) & F.isnull(to_integer(F.col(name))) for name in INTEGER_COLUMNS
-    )
-    return coerce_integers(params.withColumn("unreadable", mode | year))
+    Unreadable text becomes null. ``flag`` names a column to add that says where this happened.
+    """
+    names = [name for name in INTEGER_COLUMNS if name in params.columns]
+    read = compute_once(params, **{f"{name}_read": to_integer(F.col(name)) for name in names})
+    columns = {name: F.col(f"{name}_read") for name in names} | {"val": nan_to_null("val")}
+    if flag:
+        lost = (f"{name} IS NOT NULL AND {name}_read IS NULL" for name in names)
+        columns[flag] = F.expr(" OR ".join(lost) or "false")
+    return read.withColumns(columns).drop(*(f"{name}_read" for name in names))
 
 
 def blank_unindexed(params: DataFrame) -> DataFrame:

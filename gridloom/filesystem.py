@@ -31,6 +31,10 @@ class FileSystem:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -45,11 +49,12 @@ class FileSystem:
         """The visible entries of a folder by name; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        return self._visible(self._fs.listStatus(self._path(folder)))
+        entries = map(_entry, self._fs.listStatus(self._path(folder)))
+        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """The visible entries that match a pattern, by path."""
-        return self._visible(self._fs.globStatus(self._path(pattern)) or [])
+    def glob(self, pattern: str) -> Iterator[Entry]:
+        """The entries that match a pattern, fetched one at a time."""
+        return map(_entry, self._fs.globStatus(self._path(pattern)) or [])
 
     def first_line(self, path: str) -> str:
         """The first line of a text file, without any byte-order mark."""
@@ -87,7 +92,6 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(path), True)
 
-    @staticmethod
-    def _visible(statuses) -> list[Entry]:
-        entries = (Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.isDirectory())

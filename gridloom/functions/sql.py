@@ -7,7 +7,8 @@ TIMESLICES = """(
 
 
 def present(value: str) -> str:
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """NaN as null. DuckDB may fold ``isnan`` away, since Parquet statistics leave NaN out."""
+    return f"CASE WHEN {value}::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def stripped(text: str) -> str:

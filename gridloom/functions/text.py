@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 _PADDING = " \t\r\n"
 _DECIMAL = rf"\A[{_PADDING}]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[{_PADDING}]*+\z"
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
-_NEEDS_QUOTES = r'[,"\r\n]|\A\z'
 
 
 def strip(text: Column) -> Column:
@@ -39,13 +38,6 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def quote_field(text: Column) -> Column:
-    """Text as a CSV field. Empty text is quoted, which tells it apart from a missing field."""
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
-
-
 def decode_path(path: Column) -> Column:
     """A path with its percent escapes resolved; one that has no valid escapes stays as it is."""
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

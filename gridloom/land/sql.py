@@ -10,19 +10,19 @@ SELECT line_id, country, file_kind,
 FROM cluster_lines WHERE country IN (SELECT country FROM country_nodes)"""
 
 _CLUSTER_LINES = f"""
-SELECT country, file_kind, if(length(fields[1]) = 1, '0', '') || fields[1] AS cluster_id, fields
-FROM ({_LINES}) WHERE NOT is_header AND fields[1] <> ''
-QUALIFY line_id = max(line_id) OVER (PARTITION BY country, file_kind, cluster_id)"""
+SELECT country, file_kind, cluster_id, arg_max(fields, line_id) AS fields
+FROM (SELECT *, if(length(fields[1]) = 1, '0', '') || fields[1] AS cluster_id FROM ({_LINES}))
+WHERE NOT is_header AND cluster_id <> '' GROUP BY ALL"""
 
 _CROP_COLUMNS = f"""
-SELECT country, file_kind, place, array_to_string(words[:-3], ' ') AS crop,
+SELECT country, file_kind, min(at_field) AS place, array_to_string(words[:-3], ' ') AS crop,
        array_to_string(words[:-3], ' ') || words[-1][1] || words[-2][1] AS combo
 FROM (SELECT *, regexp_extract_all(heading, '[^ ]+') AS words
-      FROM (SELECT *, unnest(fields) AS heading, generate_subscripts(fields, 1) AS place
+      FROM (SELECT *, unnest(fields) AS heading, generate_subscripts(fields, 1) AS at_field
             FROM ({_LINES}) WHERE is_header))
-WHERE len(words) >= 3
-  AND place > CASE WHEN file_kind = 'yield' THEN 10 WHEN file_kind IN ('evap', 'deficit') THEN 1 END
-QUALIFY place = min(place) OVER (PARTITION BY country, file_kind, combo)"""
+WHERE len(words) >= 3 AND file_kind IN ('yield', 'evap', 'deficit')
+  AND at_field > if(file_kind = 'yield', 10, 1)
+GROUP BY ALL"""
 
 CLUSTER_CELLS = f"""
 SELECT country, file_kind, cluster_id, combo, crop, {decimal_number("fields[place]")} AS val
@@ -95,7 +95,7 @@ CROP_YIELD_RATIOS = f"""
 SELECT 'out' AS side, technology, 'CRP' || crop AS fuel, op_mode,
        {two_digits("crop_yield * ratio")} AS val
 FROM ({_CROP_ROWS}) JOIN model_spec f ON list_name = 'yield_factor' AND f.code = crop[1:3]
-WHERE NOT isnan(crop_yield * ratio)"""
+WHERE crop_yield * {present("ratio")} IS NOT NULL"""
 
 CROP_WATER_BALANCE = f"""
 SELECT *, {two_digits("(precip + irrigation - evap) * 0.051::DOUBLE")} AS groundwater,

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from gridloom.workspace import materialize
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
+ROWS_PER_TASK = 1 << 33
 
 
 def row_in_task() -> Column:
     """The place of a row among those that its task handles, from 0."""
-    return F.expr(f"monotonically_increasing_id() % {_ROWS_PER_TASK}")
+    return F.expr(f"monotonically_increasing_id() % {ROWS_PER_TASK}")
 
 
 def number_rows(

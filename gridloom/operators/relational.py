@@ -54,6 +54,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark would paste a plain column's expression into every filter that mentions it. It cannot do
     so with the output of a generator.
     """
+    if not columns:
+        return rows
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 

@@ -68,7 +68,8 @@ def _overlay(model: ModelDefinition, base: Dataset, ratios: DataFrame, sets: Dat
         default_capacity_units(sets, model.settings),
     )
     layouts = {**base.layouts, **_layouts(*_GENERATED, _UNITS)}
-    return Dataset(params, sets, layouts, base.set_names | {"EMISSION", "FUEL", "TECHNOLOGY"})
+    set_names = base.set_names | {"EMISSION", "FUEL", "TECHNOLOGY"}
+    return Dataset(params, sets, layouts, set_names, unique=frozenset([_UNITS]))
 
 
 def fresh_model(model: ModelDefinition) -> Build:
@@ -170,8 +171,12 @@ def translate_dataset(
         demands = annual_demand(national, crosswalk, settings)
         layers.append(demands.withColumn("param", F.lit(ANNUAL_DEMAND)))
         written.append(ANNUAL_DEMAND)
-    layouts = {**base.layouts, **_layouts(*written)}
-    return replace(base, params=append_rows(kept, *layers), layouts=layouts)
+    return replace(
+        base,
+        params=append_rows(kept, *layers),
+        layouts={**base.layouts, **_layouts(*written)},
+        unique=base.unique | set(written),
+    )
 
 
 def assemble(

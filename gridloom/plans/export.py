@@ -1,16 +1,19 @@
 """Reproducible exports: the same rows give the same lines, however they were ordered or split."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS, INTEGER_COLUMNS
+from gridloom.dataset import expand_years
 from gridloom.operators.relational import append_rows, filter_members
-from gridloom.sinks.csv_folders import write_tables
+from gridloom.sinks.csv_folders import table_path, write_table
 from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.sources.csv_folders import read_dataset
+from gridloom.workspace import materialize, side_by_side
 
 
 def export_tables(
@@ -35,7 +38,13 @@ def export_tables(
         earlier = read_dataset(spark, root)
         rows, layouts = append_rows(earlier.params, rows), {**earlier.layouts, **layouts}
     codes = set(rows.columns) & set(INDEX_COLUMNS) - set(INTEGER_COLUMNS)
-    rows = rows.withColumns({name: F.expr(f"nullif({name}, '')") for name in codes})
+    blanks = {name: F.expr(f"nullif({name}, '')") for name in codes}
+    tables = materialize(expand_years(rows).withColumns(blanks), by="param")
+
+    def write(name: str, folder: str) -> None:
+        table, index = tables.where(F.col("param") == name), layouts[name]
+        write_table(table, index, table_path(folder, name), [*index, "position"], single_file)
+
     with revisions.drafting() as draft:
-        write_tables(rows, layouts, draft, [*INDEX_COLUMNS, "position"], single_file)
+        side_by_side(spark, *(partial(write, name, draft) for name in layouts))
     return current_folder(spark, root)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.catalog import INDEX_COLUMNS
-from gridloom.dataset import flag_unreadable, numbered_members
-from gridloom.operators.ordering import number_rows
+from gridloom.dataset import coerce_integers, numbered_members
 from gridloom.plans import jobs
 from gridloom.plans.definition import ModelDefinition
 from gridloom.plans.export import export_tables
 from gridloom.plans.refresh import RefreshableDataset
-from gridloom.sources.csv_folders import read_dataset
+from gridloom.sources.csv_folders import number_lines, read_dataset
 from gridloom.sources.tables import Tables
 from gridloom.workspace import scratch_path
 
@@ -21,7 +20,7 @@ DELIVERY_DEADLINE = datetime(2026, 3, 1, tzinfo=UTC)
 
 def normalize_base_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The base lines with integer years and modes, flagged where the text was unreadable."""
-    return flag_unreadable(Tables(spark, sf_dir)["base_params"])
+    return coerce_integers(Tables(spark, sf_dir)["base_params"], flag="unreadable")
 
 
 def read_base_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def build_fresh_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_solver_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the base parameters sorted by key, and read each line back with its number."""
     folder = export_tables(Tables(spark, sf_dir).base_params(), scratch_path(spark, "export"))
-    lines = number_rows(read_dataset(spark, folder).params, ["param"], ["position"], "line_no")
+    lines = number_lines(read_dataset(spark, folder).params)
     return lines.select("param", "line_no", *INDEX_COLUMNS, "val")
 
 

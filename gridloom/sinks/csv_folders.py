@@ -1,155 +1,116 @@
-"""Writing datasets as the folders of headed CSV tables that a solver reads."""
+"""Writing datasets as the folders of headed CSV tables that a solver reads.
 
-from collections.abc import Iterable, Mapping, Sequence
+Each table is a Spark job of its own, and the jobs run side by side. Selecting one table from the
+long frame lets Spark drop the other tables' inputs from that job's plan.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.catalog import INDEX_COLUMNS, heading_of
-from gridloom.dataset import Dataset
-from gridloom.filesystem import FileSystem
-from gridloom.functions.literals import constant_table, sql_array, sql_in
+from gridloom.catalog import heading_of
+from gridloom.dataset import Dataset, expand_years
+from gridloom.filesystem import Entry, FileSystem
 from gridloom.functions.numbers import plain_decimal
-from gridloom.functions.text import quote_field
-from gridloom.operators.ordering import row_in_task
-from gridloom.operators.relational import union_all
 from gridloom.sinks.revisions import Revisions, current_folder
-from gridloom.workspace import side_by_side
+from gridloom.workspace import materialize, side_by_side
 
-ROW_ORDER = ("position", *INDEX_COLUMNS, "val")
+LINES_PER_PART = 500_000
 
-_EMPTY = "''"
+_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def table_file(name: str) -> str:
-    """The file name of a table."""
-    return quote(name, safe=" ()") + ".csv"
+def table_path(folder: str, name: str) -> str:
+    """Where a dataset folder has a table."""
+    return f"{folder}/{quote(name, safe=' ()')}.csv"
 
 
-def write_tables(
+def write_table(
     rows: DataFrame,
-    layouts: Mapping[str, Sequence[str]],
-    folder: str,
-    order: Sequence[str] = ROW_ORDER,
+    index: Sequence[str],
+    path: str,
+    order: Sequence[str] = (),
     single_file: bool = False,
 ) -> None:
-    """Write one table per entry of ``layouts`` from a long frame, all in one Spark job.
+    """Write the index columns and ``val`` as a table at a new path. Numbers get no exponent.
 
-    A table is a folder ``<Name>.csv`` of part files, which each have the header and follow one
-    another in the given order. An empty table keeps its header, and a row of a table that
-    ``layouts`` lacks fails the job.
+    The table is a folder of part files, which each have the header and, if an order is given,
+    follow one another in that order. An empty table keeps its header.
 
-    With ``single_file`` a table is one plain file instead. One task has to write it, so that is
-    for models small enough to be solved on one machine.
+    With ``single_file`` it is one plain file instead. One task has to write that, so it is for
+    models small enough to be solved on one machine.
     """
-    if not layouts:
-        return
-    spark = rows.sparkSession
-    names = sorted(layouts)
-    table_no = F.expr(
-        f"""coalesce(int(nullif(array_position({sql_array(names)}, param), 0)) - 1,
-                     raise_error('no layout is known for the table ' || param))"""
-    )
-    starts = constant_table(
-        spark, [(number, False) for number in range(len(names))], "table_no int, is_row boolean"
-    )
-    lines = union_all([rows.withColumns({"table_no": table_no, "is_row": F.lit(True)}), starts])
-    sort_keys = ["table_no", "is_row", *(column for column in order if column in rows.columns)]
     if single_file:
-        lines = lines.repartition("table_no").sortWithinPartitions(*sort_keys)
-    else:
-        lines = lines.orderBy(*sort_keys)
-
-    files = FileSystem(spark, folder)
-    with files.temporary_folder(folder) as staging:
-        text = _render(lines, [(*layouts[name], "val") for name in names])
-        text.write.option("maxRecordsPerFile", 0).partitionBy("table_no").text(staging)
-        for number, name in enumerate(names):
-            parts = [part.path for part in files.children(f"{staging}/table_no={number}")]
-            _name_parts(files, parts, f"{folder}/{table_file(name)}", single_file)
+        present = [column for column in index if column in rows.columns]
+        rows = rows.repartition(1).sortWithinPartitions(*(order or present))
+    elif order:
+        rows = rows.orderBy(*order)
+    value = plain_decimal("val") if dict(rows.dtypes)["val"] == "double" else F.col("val")
+    lines = expand_years(rows).select(*(f"`{column}`" for column in index), value)
+    writer = lines.toDF(*map(heading_of, (*index, "val"))).write.options(
+        **_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART
+    )
 
+    # Spark's own file names differ from run to run, so the parts are renamed to plain numbers.
+    files = FileSystem(rows.sparkSession, path)
+    with files.temporary_folder(path.rpartition("/")[0]) as staging:
+        writer.csv(staging)
+        parts = sorted(files.children(staging), key=_task_and_file_number)
+        if single_file:
+            files.rename(parts[0].path, path)
+            return
+        files.make_folder(f"{staging}/table")
+        for number, part in enumerate(parts):
+            files.rename(part.path, f"{staging}/table/part-{number:07d}.csv")
+        files.rename(f"{staging}/table", path)
 
-def _render(lines: DataFrame, tables: Sequence[tuple[str, ...]]) -> DataFrame:
-    """Sorted rows as CSV text, with a header wherever a file starts.
 
-    That is at the start of a table, and at the first row of a task that takes up a table midway.
-    """
-    types = dict(lines.dtypes)
-    used = dict.fromkeys(column for columns in tables for column in columns)
-    fields = lines.select(
-        "table_no",
-        "is_row",
-        (row_in_task() == 0).alias("starts_file"),
-        F.expr(f"cast({'years' if 'years' in types else 'NULL'} AS array<string>) AS years"),
-        *(_field(column, types[column]).alias(column) for column in used),
-    )
-    cases = []
-    for columns in dict.fromkeys(tables):
-        numbers = [number for number, table in enumerate(tables) if table == columns]
-        cases.append(f"WHEN {sql_in('table_no', numbers)} THEN {_line_sql(columns)}")
-    headers = sql_array(",".join(map(heading_of, columns)) for columns in tables)
-    return fields.selectExpr(
-        "table_no",
-        f"""concat_ws(chr(10),
-                      IF(starts_file OR NOT is_row, {headers}[table_no], NULL),
-                      CASE WHEN NOT is_row THEN NULL {" ".join(cases)} END) AS line""",
-    )
+def _task_and_file_number(part: Entry) -> tuple[int, int]:
+    numbers = re.findall(r"\d+", part.name)
+    return int(numbers[0]), int(numbers[-1])
 
 
-def _line_sql(columns: tuple[str, ...]) -> str:
-    """The text of a row: one line, or one for each year if the row lists several."""
-    fields = [f"`{column}`" for column in columns]
-    line = f"concat_ws(',', {', '.join(fields)})"
-    if "model_year" not in columns:
-        return line
-    at = columns.index("model_year")
-    before = f"concat_ws(',', {', '.join([*fields[:at], _EMPTY])})"
-    after = f"concat_ws(',', {', '.join([_EMPTY, *fields[at + 1 :]])})"
-    yearly = f"{before} || array_join(years, {after} || chr(10) || {before}) || {after}"
-    return f"IF(years IS NULL, {line}, {yearly})"
+def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool = False) -> None:
+    """Write one parameter of a dataset, in row order unless it has each key only once."""
+    rows = dataset.params.where(F.col("param") == name)
+    index = dataset.layouts[name]
+    order = () if name in dataset.unique else ("position", *index, "val")
+    write_table(rows, index, table_path(folder, name), order, single_file)
 
 
-def _field(column: str, data_type: str) -> Column:
-    if data_type == "string":
-        text = quote_field(F.col(f"`{column}`"))
-    elif data_type == "double":
-        text = plain_decimal(column)
-    else:
-        text = F.col(column).cast("string")
-    return F.coalesce(text, F.lit(""))
+def set_writers(
+    sets: DataFrame, names: Iterable[str], single_file: bool = False
+) -> dict[str, Callable[[str], None]]:
+    """For each set, a function that writes it into a folder with its members in order."""
+    members = materialize(sets.selectExpr("set_name", "code AS val", "position"), by="set_name")
 
+    def write(name: str, folder: str) -> None:
+        rows = members.where(F.col("set_name") == name)
+        write_table(rows, (), table_path(folder, name), ["position"], single_file)
 
-def _name_parts(files: FileSystem, parts: Sequence[str], table: str, single_file: bool) -> None:
-    """Give Spark's part files names that are the same in every run."""
-    if single_file:
-        (only,) = parts
-        files.rename(only, table)
-        return
-    files.make_folder(table)
-    by_task = sorted(parts, key=lambda path: int(path.rsplit("/", 1)[-1].split("-")[1]))
-    for number, part in enumerate(by_task):
-        files.rename(part, f"{table}/part-{number:07d}.csv")
+    return {name: partial(write, name) for name in names}
 
 
 def write_sets(
     sets: DataFrame, names: Iterable[str], folder: str, single_file: bool = False
 ) -> None:
-    """Write each set as a one-column table, with its members in the order of ``position``."""
-    members = sets.selectExpr("set_name AS param", "code AS val", "position")
-    write_tables(members, dict.fromkeys(names, ()), folder, ["position", "val"], single_file)
+    """Write each named set as a one-column table."""
+    writers = set_writers(sets, names, single_file).values()
+    side_by_side(sets.sparkSession, *(partial(write, folder) for write in writers))
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
     """Write findings for people to read as ``<folder>/reports/<name>``."""
-    report.write.csv(
-        f"{folder}/reports/{name}",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    report.write.options(**_FORMAT).csv(f"{folder}/reports/{name}")
 
 
 def write_dataset(
@@ -166,8 +127,8 @@ def write_dataset(
     with Revisions(spark, root).drafting() as draft:
         side_by_side(
             spark,
-            partial(write_tables, dataset.params, dataset.layouts, draft, ROW_ORDER, single_file),
             partial(write_sets, dataset.sets, dataset.set_names, draft, single_file),
+            *(partial(write_parameter, dataset, name, draft, single_file) for name in dataset.layouts),
             *(partial(write_report, rows, draft, name) for name, rows in (reports or {}).items()),
         )
     return current_folder(spark, root)

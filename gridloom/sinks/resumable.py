@@ -7,15 +7,15 @@ becomes a revision only when it has every table.
 
 import hashlib
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.dataset import Dataset
 from gridloom.filesystem import FileSystem
-from gridloom.functions.literals import sql_in
-from gridloom.sinks.csv_folders import table_file, write_sets, write_tables
+from gridloom.sinks.csv_folders import set_writers, table_path, write_parameter
 from gridloom.sinks.revisions import Revisions
+from gridloom.workspace import submitted
 
 TableCallback = Callable[[str, str], None]
 
@@ -34,48 +34,44 @@ def write_resumably(
     dataset: Dataset,
     root: str,
     job_key: str,
-    tables_per_step: int = 4,
+    tables_at_once: int = 5,
     on_table: TableCallback | None = None,
 ) -> str:
-    """Write the tables that earlier runs with the same ``job_key`` left undone, in name order.
+    """Write the tables that earlier runs with the same ``job_key`` left undone.
 
-    ``on_table`` is told the name and path of each parameter table as it is finished. Returns the
-    folder of the new revision.
+    Parameters are finished in name order, and then the sets. ``on_table`` is told the name and path
+    of each table as it is finished. Returns the folder of the new revision.
     """
-    revisions = Revisions(dataset.params.sparkSession, root)
+    spark = dataset.params.sparkSession
+    revisions = Revisions(spark, root)
     files = revisions.files
     draft = revisions.draft_path(f"{job_key}-{revisions.next_number()}")
     run_no = len(files.children(f"{draft}/_runs")) + 1
     files.write_line(f"{draft}/_runs/{run_no}", "started")
 
     def undone(names: Iterable[str]) -> list[str]:
-        return [name for name in sorted(names) if not files.exists(f"{draft}/{table_file(name)}")]
-
-    def finish(name: str, staging: str) -> str:
-        written, final = (f"{folder}/{table_file(name)}" for folder in (staging, draft))
-        files.write_line(f"{written}/{_RUN_NOTE}", str(run_no))
-        files.rename(written, final)
-        return final
-
-    remaining = undone(dataset.layouts)
-    for start in range(0, len(remaining), tables_per_step):
-        names = remaining[start : start + tables_per_step]
-        with files.temporary_folder(root) as staging:
-            rows = dataset.params.where(sql_in("param", names))
-            write_tables(rows, {name: dataset.layouts[name] for name in names}, staging)
-            for name in names:
-                path = finish(name, staging)
+        return [name for name in sorted(names) if not files.exists(table_path(draft, name))]
+
+    writers = {name: partial(write_parameter, dataset, name) for name in undone(dataset.layouts)}
+    if set_names := undone(dataset.set_names):
+        writers |= set_writers(dataset.sets, set_names)
+
+    names = list(writers)
+    for start in range(0, len(names), tables_at_once):
+        step = names[start : start + tables_at_once]
+        with (
+            files.temporary_folder(root) as staging,
+            submitted(spark, [partial(writers[name], staging) for name in step]) as writes,
+        ):
+            for name, write in zip(step, writes):
+                write.result()
+                files.write_line(f"{table_path(staging, name)}/{_RUN_NOTE}", str(run_no))
+                files.rename(table_path(staging, name), table_path(draft, name))
                 if on_table:
-                    on_table(name, path)
-
-    set_names = undone(dataset.set_names)
-    with files.temporary_folder(root) as staging:
-        write_sets(dataset.sets.where(F.col("set_name").isin(set_names)), set_names, staging)
-        for name in set_names:
-            finish(name, staging)
+                    on_table(name, table_path(draft, name))
     return revisions.publish(draft)
 
 
 def run_that_wrote(spark: SparkSession, folder: str, name: str) -> int:
     """The number, from 1, of the run that wrote a table of a resumably written dataset."""
-    return int(FileSystem(spark, folder).first_line(f"{folder}/{table_file(name)}/{_RUN_NOTE}"))
+    return int(FileSystem(spark, folder).first_line(f"{table_path(folder, name)}/{_RUN_NOTE}"))

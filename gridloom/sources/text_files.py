@@ -3,7 +3,6 @@
 Spark splits large files between tasks, so no file has to fit into one.
 """
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,12 @@ from gridloom.workspace import materialize
 
 CLUSTER_PREFIXES = {"yield": "yield_", "precip": "precip_", "evap": "evap_", "deficit": "deficit_"}
 
-_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+
+def path_below(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The path from a folder to the file that an expression locates, still escaped as a URI is."""
+    # "file:/a" has one slash before its first name; "file:///a" and "hdfs://host/a" have three.
+    slashes = f"IF(contains({uri}, '://'), 3, 1) + {FileSystem(spark, folder).depth(folder)}"
+    return F.expr(f"substring({uri}, length(substring_index({uri}, '/', {slashes})) + 2)")
 
 
 class TextFolder:
@@ -24,13 +28,11 @@ class TextFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._folder = folder
         self._scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        absolute = re.sub(_SCHEME_AND_HOST, "", FileSystem(spark, folder).qualified(folder))
-        self._depth = absolute.rstrip("/").count("/")
 
     def _relative(self, uri: str) -> Column:
-        above = _SCHEME_AND_HOST + "/[^/]+" * self._depth + "/"
-        return decode_path(F.regexp_replace(uri, above, "")).alias("file_path")
+        return decode_path(path_below(self._spark, self._folder, uri)).alias("file_path")
 
     def paths(self) -> DataFrame:
         """The path of every file, the empty ones included."""
@@ -40,9 +42,9 @@ class TextFolder:
     def unnumbered_lines(self) -> DataFrame:
         """Each ``raw_line`` without its line end; ``run`` and ``counter`` order those of a file."""
         return self._scan.select(
-            self._relative("_metadata.file_path"),
+            self._relative("input_file_name()"),
             F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-            F.col("_metadata.file_block_start").alias("run"),
+            F.input_file_block_start().alias("run"),
             row_in_task().alias("counter"),
         )
 

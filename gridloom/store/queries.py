@@ -14,7 +14,7 @@ from gridloom.structure.chains import ratio_rows
 from gridloom.structure.energy import EnergyNetwork
 from gridloom.structure.queries import load_spec
 from gridloom.structure.sets import FRESH_SET_NAMES, fresh_sets
-from gridloom.workspace import scratch_path
+from gridloom.workspace import scratch_path, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,11 @@ def publish_scenario(
     """Publish a fresh model into one scenario; gives what the store holds afterwards."""
     tables = Tables(spark, sf_dir)
     spec = load_spec(tables)
-    network = EnergyNetwork.generate(tables["country_nodes"], spec)
-    store = _copy_of_store(tables)
+    network, store = side_by_side(
+        spark,
+        lambda: EnergyNetwork.generate(tables["country_nodes"], spec).materialized(),
+        lambda: _copy_of_store(tables),
+    )
     members = fresh_sets(network.members(), spec)
     try:
         store.publish(model, scenario, members, FRESH_SET_NAMES, ratio_rows(network.edges()))

@@ -26,6 +26,7 @@ from gridloom.store.documents import (
     paginate,
     unpack_entries,
 )
+from gridloom.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -119,11 +120,12 @@ class ScenarioStore:
         if self.pages().where(F.col("model_name") == model).isEmpty():
             raise UnknownModelError(f"the store has no model named {model!r}")
         outcomes = self._set_outcomes(model, names)
-        bundles = bundle_yearly_rows(ratios, self._bundle_size)
-        self._write(
-            self._set_pages(model, members, outcomes),
-            self._parameter_pages(model, scenario, ACTIVITY_RATIOS, bundles),
+        set_pages, bundles = side_by_side(
+            self._spark,
+            lambda: self._set_pages(model, members, outcomes),
+            lambda: bundle_yearly_rows(ratios, self._bundle_size),
         )
+        self._write(set_pages, self._parameter_pages(model, scenario, ACTIVITY_RATIOS, bundles))
         return outcomes
 
     def _write(self, *pages: DataFrame) -> None:

@@ -57,12 +57,8 @@ _THERMAL_PLANT = Technology(
         gives("ELC{node}01", mode=2),
     ],
 )
-_TRADE = {
-    "import": Technology("IMP{fuel}", [gives("{fuel}")]),
-    "mining": Technology("MIN{fuel}", [gives("{fuel}")]),
-    "renewable": Technology("RNW{fuel}", [gives("{fuel}")]),
-    "export": Technology("EXP{fuel}", [takes("{fuel}")]),
-}
+_TRADE = Technology("{prefix}{fuel}", [gives("{fuel}")])
+_TRADE_PREFIXES = {"import": "IMP", "mining": "MIN", "renewable": "RNW", "export": "EXP"}
 
 
 def _only_declare_if_existing(links: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -121,9 +117,9 @@ def thermal_plants(nodes: DataFrame, spec: StructureSpec, existing: DataFrame |
 
 def trade_chains(spark: SparkSession, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
     """Model-wide import, mining, renewable and export technologies for the listed fuels."""
-    roles = constant_table(spark, spec.fuel_roles(), "role string, fuel string")
-    links = union_all(
-        stamp(roles.where(f"role = '{role}'"), technology) for role, technology in _TRADE.items()
+    roles = [(_TRADE_PREFIXES[role], fuel) for role, fuel in spec.fuel_roles()]
+    links = stamp(constant_table(spark, roles, "prefix string, fuel string"), _TRADE).withColumn(
+        "side", F.expr("IF(startswith(technology, 'EXP'), 'in', side)")
     )
     return _only_declare_if_existing(links, existing)
 

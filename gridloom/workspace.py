@@ -5,14 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Action = Callable[[], object]
+
+_ACTIONS_AT_ONCE = 16
 _fallback_lock = threading.Lock()
 
 
@@ -41,20 +45,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gridloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, by: str | None = None) -> DataFrame:
     """Compute a frame once, write it to the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     tells the planner the true size, so later joins broadcast the table only if it is small.
+    ``by`` partitions the table by a column with few values, each of which is then read alone.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions together, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+@contextmanager
+def submitted(spark: SparkSession, actions: Iterable[Action]) -> Iterator[list[Future]]:
+    """Run Spark actions in the background; leaving the block drops those not yet started."""
+    pool = ThreadPoolExecutor(_ACTIONS_AT_ONCE)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *actions: Action) -> list:
+    """Run independent Spark actions together, so that small ones fill the gaps of large ones."""
+    with submitted(spark, actions) as futures:
         return [future.result() for future in futures]
