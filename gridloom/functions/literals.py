@@ -1,6 +1,7 @@
 """Settings as constants inside a query plan."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,8 @@ def sql_literal(value: str | int) -> str:
     """A code or an integer as Spark SQL text."""
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # A brace is escaped too, or Spark would take "${...}" for one of its variables.
+    return "'" + re.sub(r"['{\\]", r"\\\g<0>", value) + "'"
 
 
 def sql_array(values: Iterable[str | int]) -> str:

@@ -60,6 +60,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def sort_friendly(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys behind their own hash, for aggregates and windows that have to sort.
+
+    Spark's sort is fast only while the first key tells rows apart, which a country or parameter
+    name hardly ever does.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def first_seen(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the lowest ``order`` for each key. Nulls in keys are equal."""
     return _one_per_key(F.min_by, rows, keys, order)
@@ -72,7 +81,8 @@ def last_seen(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Data
 
 def _one_per_key(pick, rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(others, order).alias("row")).select(*keys, "row.*")
+    picked = rows.groupBy(*sort_friendly(keys)).agg(pick(others, order).alias("row"))
+    return picked.select(*keys, "row.*")
 
 
 def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -140,6 +140,13 @@ def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataF
     return Build(replace(dataset, set_names=dataset.set_names | {_MODES}), ratios, reports)
 
 
+def count_ratio_rows(ratios: DataFrame) -> DataFrame:
+    """Each distinct generated ratio with the number of rows that are written for it."""
+    return ratios.groupBy("param", "technology", "fuel", "op_mode", "val").agg(
+        F.sum(F.size("years")).alias("n_rows")
+    )
+
+
 def untranslated_rows(
     base: DataFrame, crosswalk: DataFrame, settings: Settings, rules: Rules
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """Reports on the translated model. ``translated`` is a long frame with one row per key."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.catalog import CORE_LAYOUTS
 from gridloom.functions.codes import (
     country_of,
     fuel_of,
@@ -16,7 +19,7 @@ from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.structure.sets import POWER_UNIT
 from gridloom.translation.rules import REGIONAL_EMISSION
 
-_YEARLY_COLUMNS = {
+_COLUMNS = {
     "CapitalCost": "capital_cost",
     "FixedCost": "fixed_cost",
     "VariableCost": "variable_cost",
@@ -24,8 +27,6 @@ _YEARLY_COLUMNS = {
     "TotalAnnualMaxCapacity": "max_capacity",
     "CapacityFactor": "capacity_factor",
     "EmissionActivityRatio": "co2_ratio",
-}
-_YEARLESS_COLUMNS = {
     "OperationalLife": "operational_life",
     "CapacityToActivityUnit": "capacity_to_activity",
 }
@@ -35,10 +36,18 @@ def _in_region(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(F.col("region_code") == settings.region)
 
 
-def _side_by_side(rows: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
-    """The mean of each parameter per key, as a column of its own."""
-    means = (f"avg(IF(param = '{name}', val, NULL)) AS {column}" for name, column in columns.items())
-    return filter_members(rows, "param", columns).groupBy(*keys).agg(*map(F.expr, means))
+def _as_columns(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """The mean of each named parameter per technology and year; yearless ones repeat each year."""
+    means = (f"avg(IF(param = '{name}', val, NULL)) AS {_COLUMNS[name]}" for name in names)
+    all_years = Window.partitionBy("technology")
+    yearless = [_COLUMNS[name] for name in names if "model_year" not in CORE_LAYOUTS[name]]
+    return (
+        filter_members(rows, "param", names)
+        .groupBy("technology", "model_year")
+        .agg(*map(F.expr, means))
+        .withColumns({column: F.max(column).over(all_years) for column in yearless})
+        .where("model_year IS NOT NULL")
+    )
 
 
 def capacity_mix(capacity: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -68,17 +77,12 @@ def generation_adequacy(
     Trade and losses are ignored.
     """
     plants = _in_region(translated, settings).where(is_nodal_plant(F.col("technology")))
-    yearly = {"ResidualCapacity": "capacity", "CapacityFactor": "factor"}
-    units = _side_by_side(plants, ["technology"], {"CapacityToActivityUnit": "unit"})
+    output = f"coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, {POWER_UNIT})"
     supply = (
-        _side_by_side(plants, ["technology", "model_year"], yearly)
-        .where("capacity IS NOT NULL")
-        .join(units, "technology", "left")
-        .select(
-            node_of("technology").alias("node"),
-            "model_year",
-            F.expr(f"capacity * coalesce(factor, 1) * coalesce(unit, {POWER_UNIT}) AS supply"),
-        )
+        _as_columns(plants, ["ResidualCapacity", "CapacityFactor", "CapacityToActivityUnit"])
+        .where("residual_capacity IS NOT NULL")
+        .withColumn("node", node_of("technology"))
+        .selectExpr("node", "model_year", f"residual_capacity * {output} AS supply")
     )
     demand = (
         _in_region(demands, settings)
@@ -101,5 +105,4 @@ def technology_data_sheet(translated: DataFrame, settings: Settings = DEFAULT_SE
         .where("technology IS NOT NULL")
         .withColumn("val", F.expr(f"IF({other_emission}, NULL, val)"))
     )
-    yearly = _side_by_side(rows, ["technology", "model_year"], _YEARLY_COLUMNS)
-    return yearly.join(_side_by_side(rows, ["technology"], _YEARLESS_COLUMNS), "technology", "left")
+    return _as_columns(rows, _COLUMNS)

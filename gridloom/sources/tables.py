@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.catalog import CORE_LAYOUTS, SET_NAMES
+from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS
 from gridloom.dataset import Dataset, blank_unindexed, coerce_integers, set_members
 from gridloom.functions.numbers import nan_to_null
 
+MAX_TABLES = 1000
+
 _CODES = "region_code string, technology string, fuel string, emission string, timeslice string"
 
 SCHEMAS = {
@@ -67,9 +69,21 @@ class Tables:
         return set_members(self["base_sets"].withColumnRenamed("line_id", "position"))
 
     def base(self) -> Dataset:
-        """The base dataset."""
-        return Dataset(self.base_params(), self.base_sets(), CORE_LAYOUTS, frozenset(SET_NAMES))
+        """The base dataset. A parameter that is not a core one keeps all seven index columns."""
+        params, sets = self.base_params(), self.base_sets()
+        layouts = {
+            name: CORE_LAYOUTS.get(name, INDEX_COLUMNS)
+            for name in _table_names(self["base_params"], "param")
+        }
+        return Dataset(params, sets, layouts, frozenset(_table_names(sets, "set_name")))
 
     def cluster_lines(self) -> DataFrame:
         """The lines of the land cluster files, ordered by ``position``."""
         return self["cluster_lines"].withColumnRenamed("line_id", "position")
+
+
+def _table_names(rows: DataFrame, column: str) -> list[str]:
+    names = [name for (name,) in rows.select(column).distinct().take(MAX_TABLES + 1)]
+    if len(names) > MAX_TABLES:
+        raise ValueError(f"a dataset has at most {MAX_TABLES} tables, but {column} names more")
+    return names

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.joins import Lookup
+from gridloom.operators.relational import sort_friendly
 from gridloom.store.documents import COORDINATES, unpack_entries
 
 
@@ -20,7 +21,7 @@ def compare_scenarios(documents: DataFrame, baseline: str = "baseline") -> DataF
         others.attach_to(old, ["model_name"], ["doc_id", "place"])
     )
     key = ["model_name", "scenario", "doc_name", *COORDINATES]
-    compared = both_sides.groupBy(*key).agg(
+    compared = both_sides.groupBy(*sort_friendly(key)).agg(
         F.expr("bool_and(is_old) AS only_old"),
         F.expr("bool_and(NOT is_old) AS only_new"),
         F.expr("max_by(val, struct(doc_id, place)) FILTER (WHERE is_old) AS old_val"),

@@ -15,7 +15,7 @@ DEMAND_PROFILE = "SpecifiedDemandProfile"
 
 def uniform_profile(crosswalk: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """A profile that gives every timeslice the same share of each demand in all ``years``."""
-    yearly = in_years(spread(demand_commodities(crosswalk), "fuel"), settings.horizon)
+    yearly = in_years(spread(demand_commodities(crosswalk)), settings.horizon)
     return expand(yearly, "timeslice", settings.timeslices).select(
         F.lit(settings.region).alias("region_code"),
         "fuel",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.catalog import NATIONAL_KEY
+from gridloom.operators.relational import sort_friendly
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.demand import ANNUAL_DEMAND
 
@@ -30,7 +31,7 @@ def interpolate_years(national: DataFrame, settings: Settings = DEFAULT_SETTINGS
         .groupBy(*SERIES_KEY, F.col("model_year").alias("from_year"))
         .agg(F.avg("val").alias("from_val"))
     )
-    by_year = Window.partitionBy(*SERIES_KEY).orderBy("from_year")
+    by_year = Window.partitionBy(*sort_friendly(SERIES_KEY)).orderBy("from_year")
     gaps = known.withColumns(
         {"to_year": F.lead("from_year").over(by_year), "to_val": F.lead("from_val").over(by_year)}
     )

@@ -6,11 +6,12 @@ Values move between two timeslices in proportion to the hours of the year that b
 
 import calendar
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.literals import constant_table
+from gridloom.functions.literals import constant_table, sql_array, sql_literal
 from gridloom.operators.relational import clip_years, expand_records, filter_members
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.crosswalk import DEMANDS, POWER_PLANTS, feeds
@@ -63,33 +64,33 @@ def _plain(label: str) -> str:
     return label.upper().translate(str.maketrans("", "", " _-"))
 
 
-def _with_overlaps(slices: DataFrame, known: Mapping[str, Coverage], settings: Settings):
-    """Copy each national slice to every ``regional`` one, with the ``hours`` that they share.
-
-    ``own_hours`` is the length of the national slice. One with an unknown label spans the year.
-    """
-    targets = regional_timeslices(settings)
-    labels = {_plain(label): covered for label, covered in (targets | dict(known)).items()}
+def _with_overlaps(
+    slices: DataFrame, known: Mapping[str, Coverage], targets: Mapping[str, Coverage]
+) -> DataFrame:
+    """Add the ``hours`` that a slice shares with each target; an unknown label spans the year."""
+    labels = {_plain(label): covered for label, covered in {**targets, **known}.items()}
     overlaps = constant_table(
         slices.sparkSession,
         [
             (label, [_shared_hours(covered, target) for target in targets.values()])
             for label, covered in labels.items()
         ],
-        "label string, shared array<int>",
+        "label string, hours array<int>",
     )
     lengths = [_shared_hours(target, target) for target in targets.values()]
-    placed = (
+    return (
         slices.withColumn("label", F.expr("upper(translate(timeslice, ' _-', ''))"))
         .join(overlaps, "label", "left")
-        .withColumn("shared", F.coalesce("shared", F.lit(lengths)))
-        .withColumn("own_hours", F.expr(" + ".join(f"shared[{at}]" for at in range(len(targets)))))
-    )
-    return expand_records(placed, enumerate(targets), "place int, regional string").withColumn(
-        "hours", F.expr("shared[place]")
+        .withColumn("hours", F.coalesce("hours", F.lit(lengths)))
     )
 
 
+def _per_timeslice(expression: str, settings: Settings, joined_by: str = ", ") -> str:
+    """A SQL expression once for each regional timeslice, whose index stands in for ``#``."""
+    places = range(len(settings.timeslices))
+    return joined_by.join(expression.replace("#", str(place)) for place in places)
+
+
 def remap_timeslices(
     national: DataFrame,
     crosswalk: DataFrame,
@@ -120,40 +121,45 @@ def remap_timeslices(
         )
         .agg(F.avg("val").alias("val"))
     )
-    tech_class = F.expr(f"IF(param = 'CapacityFactor', '{POWER_PLANTS}', '{DEMANDS}') tech_class")
+    known = conventional_timeslices() if known is None else known
+    each = partial(_per_timeslice, settings=settings)
+    is_rate = f"tech_class = '{POWER_PLANTS}'"
+
+    moved = f"""IF({is_rate}, try_divide(sum(val * hours[#]), sum(hours[#])),
+                   sum(IF(param = '{DEMAND_PROFILE}', val * try_divide(hours[#], length), NULL)))"""
     sources = (
-        _with_overlaps(slices, conventional_timeslices() if known is None else known, settings)
-        .groupBy("country", tech_class, "source_code", "model_year", "regional")
+        _with_overlaps(slices, known, regional_timeslices(settings))
+        .selectExpr(
+            "*",
+            f"IF(param = 'CapacityFactor', '{POWER_PLANTS}', '{DEMANDS}') AS tech_class",
+            f"{each('hours[#]', joined_by=' + ')} AS length",
+        )
+        .groupBy("country", "tech_class", "source_code", "model_year")
         .agg(
-            F.expr("try_divide(sum(val * hours), sum(hours)) AS rate"),
-            F.expr(
-                f"""sum(val * try_divide(hours, own_hours))
-                    FILTER (WHERE param = '{DEMAND_PROFILE}') AS share"""
-            ),
+            F.expr(f"array({each(moved)}) AS shape"),
             F.expr(f"max(val) FILTER (WHERE param = '{ANNUAL_DEMAND}' AND val > 0) AS demand"),
         )
-        .where(f"IF(tech_class = '{DEMANDS}', share, rate) IS NOT NULL")
+        .where(f"coalesce({each('shape[#]')}) IS NOT NULL")
     )
+
+    pooled = f"""CASE WHEN {is_rate} THEN avg(shape[#])
+                      WHEN count(demand) = count(*) THEN sum(shape[#] * demand)
+                      ELSE sum(shape[#]) END"""
+    mapping = feeds(crosswalk, [POWER_PLANTS, DEMANDS])
     regional = (
-        sources.join(
-            feeds(crosswalk, [POWER_PLANTS, DEMANDS]), ["country", "tech_class", "source_code"]
-        )
-        .groupBy("tech_class", "regional_code", "model_year", "regional")
-        .agg(
-            F.avg("rate").alias("rate"),
-            F.expr("IF(count(demand) = count(*), sum(share * demand), sum(share)) AS amount"),
-            F.count("*").alias("n_sources"),
-        )
+        sources.join(mapping, ["country", "tech_class", "source_code"])
+        .groupBy("tech_class", "regional_code", "model_year")
+        .agg(F.expr(f"array({each(pooled)}) AS shape"), F.count("*").alias("n_sources"))
+        .withColumn("whole", F.expr(f"IF({is_rate}, 1, {each('shape[#]', joined_by=' + ')})"))
+        .selectExpr("*", "posexplode(shape) AS (place, part)")
     )
-    yearly = F.sum("amount").over(Window.partitionBy("tech_class", "regional_code", "model_year"))
-    is_demand = F.col("tech_class") == DEMANDS
-    return regional.select(
-        F.when(is_demand, DEMAND_PROFILE).otherwise("CapacityFactor").alias("param"),
-        F.lit(settings.region).alias("region_code"),
-        F.when(~is_demand, F.col("regional_code")).alias("technology"),
-        F.when(is_demand, F.col("regional_code")).alias("fuel"),
-        F.col("regional").alias("timeslice"),
+    return regional.selectExpr(
+        f"IF({is_rate}, 'CapacityFactor', '{DEMAND_PROFILE}') AS param",
+        f"{sql_literal(settings.region)} AS region_code",
+        f"IF({is_rate}, regional_code, NULL) AS technology",
+        f"IF({is_rate}, NULL, regional_code) AS fuel",
+        f"{sql_array(settings.timeslices)}[place] AS timeslice",
         "model_year",
-        F.when(is_demand, F.try_divide("amount", yearly)).otherwise(F.col("rate")).alias("val"),
+        "try_divide(part, whole) AS val",
         "n_sources",
     ).where("val IS NOT NULL")

@@ -100,6 +100,12 @@ def _national_line(draw):
     )
 
 
+def _demand_that_ends_early(draw):
+    for year in [2015, 2020, 2020, 2021, 2030, 2040, None]:
+        codes = ("R", None, "FADING", None, None, None)
+        yield "BBB", "SpecifiedAnnualDemand", *codes, year, draw.uniform(1, 2), draw.moment()
+
+
 def _base_line(draw):
     return (
         draw.choice([*CORE_LAYOUTS, "OutputActivityRatio", "DiscountRate", "Unheard of"]),
@@ -187,7 +193,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ("AAA", ["AAASO"], "D"),
     ]
     return {
-        "national_params": draw.numbered([_national_line(draw) for _ in range(2500)]),
+        "national_params": draw.numbered(
+            [*(_national_line(draw) for _ in range(2500)), *_demand_that_ends_early(draw)]
+        ),
         "national_files": draw.numbered([_delivered_file(draw) for _ in range(40)]),
         "crosswalk": [
             (

@@ -8,12 +8,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom.sources.tables import SCHEMAS
 
+SPARK_FAILURE = (Py4JJavaError, PySparkException)
+
 
 def _arrow(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -55,6 +59,19 @@ def table_lines(folder: str, name: str) -> list[str]:
     return [header, *(line for lines in texts for line in lines[1:])]
 
 
+def fail_once(monkeypatch, owner: type, method: str, after: bool) -> None:
+    """Make the next call of a method stop the job, before or after doing its work."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments):
+        monkeypatch.setattr(owner, method, original)
+        if after:
+            original(*arguments)
+        raise InterruptedError(method)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def _sort_key(row: tuple) -> tuple:
     codes = [repr(None if isinstance(value, float) else value) for value in row]
     return codes, [value if isinstance(value, float) else -math.inf for value in row]
@@ -98,5 +115,6 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     expected = run_sql(folder, statement)
+    assert expected.num_rows, "the tables give this query nothing to be tested on"
     assert result.columns == expected.column_names
     assert_rows(result, _tuples(expected))
