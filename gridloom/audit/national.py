@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridloom.catalog import NATIONAL_KEY
 from gridloom.functions.codes import country_of
 from gridloom.functions.literals import sql_in
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.ordering import exact_medians
 from gridloom.operators.relational import expand, filter_members
 from gridloom.settings import DEFAULT_SETTINGS, Settings
@@ -26,7 +26,8 @@ def missing_tables(
     The ``verdict`` is ``absent`` without lines, ``partial`` if a year or every value is missing,
     and otherwise ``complete``.
     """
-    covers = f"val IS NOT NULL AND model_year BETWEEN {settings.first_year} AND {settings.last_year}"
+    horizon = settings.horizon
+    covers = f"val IS NOT NULL AND model_year BETWEEN {horizon[0]} AND {horizon[-1]}"
     delivered = (
         filter_members(national, "param", RULES)
         .groupBy("country", "param")
@@ -42,7 +43,7 @@ def missing_tables(
         expand(countries, "param", RULES)
         .join(delivered, ["country", "param"], "left")
         .fillna(0)
-        .withColumn("absent_years", F.expr(f"int(IF({yearly}, {len(settings.horizon)} - n_years, 0))"))
+        .withColumn("absent_years", F.expr(f"int(IF({yearly}, {len(horizon)} - n_years, 0))"))
         .drop("n_years")
         .selectExpr(
             "*",
@@ -95,13 +96,13 @@ def cost_outliers(
     costs = filter_members(national, "param", COSTS).dropna(subset=["model_year", "val"])
     peers = ["param", "tech_class", "target_code", "model_year"]
     shown = ["line_id", "tech_class", "target_code", "country", "param", "technology", "model_year"]
-    lines = materialize(
-        costs.join(technology_labels(crosswalk), ["country", "technology"]).select(*shown, "val")
-    )
-    medians = exact_medians(lines, peers, "val").where(f"n_values >= {min_peers} AND median > 0")
+    labels = technology_labels(crosswalk)
+    labelled = join_lookup(costs, labels, ["country", "technology"], ["line_id"])
+    lines = materialize(labelled.select(*shown, "val"))
+    medians = exact_medians(lines, peers, "val", "line_id")
+    usable = medians.where(f"n_values >= {min_peers} AND median > 0")
     return (
-        Lookup(medians)
-        .attach_to(lines, peers, ["line_id"])
+        join_lookup(lines, usable, peers, ["line_id"])
         .where(f"val > {factor} * median OR val < median / {factor}")
         .selectExpr(*shown, "val", "median AS peer_median", "n_values AS n_peers")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.audit import coverage, model, national
+from gridloom.dataset import Dataset
 from gridloom.plans.assembly import assemble
 from gridloom.plans.definition import ModelDefinition
 from gridloom.sources.tables import Tables
@@ -13,6 +14,11 @@ from gridloom.translation.figures import translate_parameters
 from gridloom.translation.rules import only
 
 
+def _assembled(tables: Tables) -> Dataset:
+    definition = ModelDefinition.from_tables(tables)
+    return assemble(definition, tables.base(), tables.national(), tables["crosswalk"]).dataset
+
+
 def scope_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Countries that are in the crosswalk or in the model's scope, but not in both."""
     tables = Tables(spark, sf_dir)
@@ -75,10 +81,17 @@ def undeclared_fuels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def undeclared_model_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Codes that the assembled model's parameters use but its sets do not declare."""
-    tables = Tables(spark, sf_dir)
-    definition = ModelDefinition.from_tables(tables)
-    build = assemble(definition, tables.base(), tables.national(), tables["crosswalk"])
-    return model.undeclared_codes(build.dataset)
+    return model.undeclared_codes(_assembled(Tables(spark, sf_dir)))
+
+
+def unused_set_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Members of the assembled model's sets that none of its parameters use."""
+    return model.unused_members(_assembled(Tables(spark, sf_dir)))
+
+
+def repeated_solver_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys that the assembled model would hand to the solver more than once."""
+    return model.repeated_keys(_assembled(Tables(spark, sf_dir)))
 
 
 def orphan_commodities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,6 +108,5 @@ def capacity_limit_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spans of years in which translated existing capacity exceeds the translated limit."""
     tables = Tables(spark, sf_dir)
     rules = only("ResidualCapacity", "TotalAnnualMaxCapacity")
-    return model.capacity_limit_conflicts(
-        translate_parameters(tables.national(), tables["crosswalk"], tables.base_params(), rules=rules)
-    )
+    inputs = (tables.national(), tables["crosswalk"], tables.base_params())
+    return model.capacity_limit_conflicts(translate_parameters(*inputs, rules=rules))

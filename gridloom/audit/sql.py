@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from gridloom.catalog import DIMENSIONS
 from gridloom.plans.sql import ASSEMBLED_DATASET
 from gridloom.sources.sql import BASE_LINES, NATIONAL_LINES
 from gridloom.structure.sql import MERGED_SETS, NETWORK_EDGES
@@ -114,16 +115,25 @@ WHERE model_year BETWEEN 2022 AND 2050 AND param IN (
     'CapitalCost', 'FixedCost', 'VariableCost', 'ResidualCapacity', 'TotalAnnualMaxCapacity')
 GROUP BY ALL"""
 
-UNDECLARED_CODES = f"""
+_CODE_USES = f"""
 SELECT param, set_name, code, count(*) AS n_rows
 FROM (FROM (SELECT param, region_code AS "REGION", technology AS "TECHNOLOGY", fuel AS "FUEL",
                    emission AS "EMISSION", timeslice AS "TIMESLICE",
                    op_mode::VARCHAR AS "MODE_OF_OPERATION", model_year::VARCHAR AS "YEAR"
             FROM ({ASSEMBLED_DATASET}))
       UNPIVOT (code FOR set_name IN (COLUMNS(* EXCLUDE (param)))))
-ANTI JOIN ({MERGED_SETS}) USING (set_name, code)
 GROUP BY ALL"""
 
+UNDECLARED_CODES = f"FROM ({_CODE_USES}) ANTI JOIN ({MERGED_SETS}) USING (set_name, code)"
+
+UNUSED_MEMBERS = f"""
+SELECT set_name, code FROM ({MERGED_SETS}) WHERE set_name IN {list(DIMENSIONS)}
+EXCEPT SELECT set_name, code FROM ({_CODE_USES})"""
+
+REPEATED_KEYS = f"""
+SELECT {KEY}, count(*) AS n_rows, count(DISTINCT [val]) > 1 AS differs
+FROM ({ASSEMBLED_DATASET}) GROUP BY ALL HAVING n_rows > 1"""
+
 ORPHAN_COMMODITIES = f"""
 WITH flows AS (
     SELECT fuel, count(DISTINCT technology) FILTER (gives) AS n_out,

@@ -22,6 +22,7 @@ NATIONAL_KEY = ("country", "param", *INDEX_COLUMNS)
 VALUE_HEADING = "VALUE"
 SET_NAMES = (*DIMENSIONS, "STORAGE", "SEASON", "DAYTYPE", "DAILYTIMEBRACKET")
 FUEL_SET_ALIAS = "COMMODITY"
+MODE_SET = "MODE_OF_OPERATION"
 
 INPUT_RATIO = "InputActivityRatio"
 OUTPUT_RATIO = "OutputActivityRatio"

@@ -9,6 +9,7 @@ from gridloom.ingestion.deliveries import ingest_folders
 from gridloom.plans import jobs
 from gridloom.session import build_session
 from gridloom.sources import config
+from gridloom.workspace import scratch_scope
 
 _OPTIONS = {
     "structure": "YAML file with the countries, sectors, fuels, plants and land uses",
@@ -52,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
-    settings = config.calendar_settings(config.read_document(args.calendar) if args.calendar else {})
+    calendar = config.read_document(args.calendar) if args.calendar else {}
+    settings = config.calendar_settings(calendar)
     if "structure" in args:
         structure = config.read_document(args.structure)
         model = config.model_definition(spark, structure, settings)
@@ -85,4 +87,6 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    print(_run(build_session(), args))
+    spark = build_session()
+    with scratch_scope(spark):
+        print(_run(spark, args))

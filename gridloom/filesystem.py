@@ -3,20 +3,13 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder."""
-
-    path: str
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
+def base_name(path: str) -> str:
+    """The last name in a path."""
+    return path.rpartition("/")[2]
 
 
 class FileSystem:
@@ -45,16 +38,16 @@ class FileSystem:
         """Bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def children(self, folder: str) -> list[Entry]:
-        """The visible entries of a folder by name; none if the folder does not exist."""
+    def children(self, folder: str) -> list[str]:
+        """The paths of a folder's visible entries, sorted; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        entries = map(_entry, self._fs.listStatus(self._path(folder)))
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        return self._visible(self._fs.listStatus(self._path(folder)))
 
-    def glob(self, pattern: str) -> Iterator[Entry]:
-        """The entries that match a pattern, fetched one at a time."""
-        return map(_entry, self._fs.globStatus(self._path(pattern)) or [])
+    def glob(self, pattern: str) -> list[str]:
+        """The visible paths that match a pattern, sorted."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return [] if matches is None else self._visible(matches)
 
     def first_line(self, path: str) -> str:
         """The first line of a text file, without any byte-order mark."""
@@ -92,6 +85,9 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(path), True)
 
-
-def _entry(status) -> Entry:
-    return Entry(status.getPath().toString(), status.isDirectory())
+    def _visible(self, statuses) -> list[str]:
+        """The paths are fetched as one string, because every call into the JVM takes a while."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        found = filter(None, listed.mkString("\0").split("\0"))
+        return sorted(path for path in found if not base_name(path).startswith(("_", ".")))

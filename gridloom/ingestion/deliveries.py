@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS, INTEGER_COLUMNS, heading_of
 from gridloom.functions.literals import sql_array, sql_literal
 from gridloom.functions.text import split_fields, to_double, to_integer
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import compute_once, spread
 from gridloom.sinks.revisions import Revisions, current_folder
@@ -93,14 +93,14 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Delivered files and the data lines of the accepted ones, each with any reason to reject it."""
+    """Delivered files and the data lines of accepted ones, each with any reason to reject it."""
 
     files: DataFrame
     lines: DataFrame
 
     @classmethod
     def from_bodies(cls, uploads: DataFrame) -> "Deliveries":
-        """Files held in a table of ``file_id``, ``file_path``, ``sent_at`` and the text ``body``."""
+        """Files held in a table of ``file_id``, ``file_path``, ``sent_at`` and ``body``."""
         header = F.regexp_extract("body", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
         files = _judge_files(uploads.withColumn("header", header))
         lines = (
@@ -146,12 +146,32 @@ class Deliveries:
         """One typed row per accepted line. Empty fields and NaN are null; codes stay as written."""
         return self.lines.where("reason IS NULL").select(*ROW_COLUMNS)
 
+    def current_rows(self) -> DataFrame:
+        """The accepted rows of the files that no more recent one has replaced."""
+        current = current_files(self.accepted_files()).select("file_id")
+        return join_lookup(self.accepted_rows(), current, ["file_id"], ["line_no"], "left_semi")
+
     def quarantine(self) -> DataFrame:
         """Every rejected file and line with its reason."""
         files = self.files.selectExpr("file_id", "0 AS line_no", "file_path", "reason")
         lines = self.lines.select(*files.columns, "raw_line")
         return lines.unionByName(files, allowMissingColumns=True).where("reason IS NOT NULL")
 
+    def write_rows(self, folder: str) -> None:
+        self.accepted_rows().write.partitionBy("param").parquet(f"{folder}/rows")
+
+    def write_quarantine(self, folder: str) -> None:
+        self.quarantine().write.parquet(f"{folder}/quarantine")
+
+
+def current_files(accepted: DataFrame) -> DataFrame:
+    """Each country's last sent ``file_id`` of each table and ``n_versions``; no time is oldest."""
+    sent_at = "sent_at" if "sent_at" in accepted.columns else "NULL"
+    return accepted.groupBy("country", "param").agg(
+        F.expr(f"max(struct({sent_at}, file_id)).file_id AS file_id"),
+        F.count("*").alias("n_versions"),
+    )
+
 
 def ingest_folders(
     spark: SparkSession, inbox: str, output: str, arrivals: DataFrame | None = None
@@ -163,9 +183,7 @@ def ingest_folders(
     deliveries = Deliveries.from_folders(spark, inbox, arrivals)
     with Revisions(spark, output).drafting() as draft:
         side_by_side(
-            spark,
-            lambda: deliveries.accepted_rows().write.partitionBy("param").parquet(f"{draft}/rows"),
-            lambda: deliveries.quarantine().write.parquet(f"{draft}/quarantine"),
+            spark, lambda: deliveries.write_rows(draft), lambda: deliveries.write_quarantine(draft)
         )
     return current_folder(spark, output)
 

@@ -2,11 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.ingestion.deliveries import Deliveries
+from gridloom.ingestion.deliveries import Deliveries, read_quarantine
+from gridloom.sinks.revisions import Revisions
 from gridloom.sources.tables import Tables
-from gridloom.workspace import materialize
+from gridloom.translation.figures import translate_parameters
+from gridloom.workspace import output_folder
 
 
-def quarantine_national_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_national_files(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Every rejected file and line with its reason, written as a table and read back."""
-    return materialize(Deliveries.from_bodies(Tables(spark, sf_dir)["national_files"]).quarantine())
+    deliveries = Deliveries.from_bodies(Tables(spark, sf_dir)["national_files"])
+    folder = output_folder(spark, output, "quarantine")
+    with Revisions(spark, folder).drafting() as draft:
+        deliveries.write_quarantine(draft)
+    return read_quarantine(spark, folder)
+
+
+def translate_delivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The translated parameters straight from each country's most recent accepted files."""
+    tables = Tables(spark, sf_dir)
+    national = Deliveries.from_bodies(tables["national_files"]).current_rows()
+    return translate_parameters(national, tables["crosswalk"], tables.base_params())

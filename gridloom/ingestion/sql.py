@@ -2,6 +2,7 @@
 
 from gridloom.catalog import CORE_LAYOUTS, heading_of
 from gridloom.functions.sql import decimal_number, whole_number
+from gridloom.translation.sql import TRANSLATED_PARAMETERS
 
 _TABLES = ", ".join(
     f"('{name}', {[heading_of(column) for column in (*index, 'val')]})"
@@ -60,3 +61,15 @@ QUARANTINE = f"""
 SELECT file_id, line_no, file_path, reason, raw_line FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL
 UNION ALL SELECT file_id, 0, file_path, reason, NULL FROM ({JUDGED_FILES}) WHERE reason IS NOT NULL
 """
+
+NEWEST_FILES = f"""
+SELECT country, param, file_id, count(*) OVER (PARTITION BY country, param) AS n_versions
+FROM ({JUDGED_FILES}) WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY country, param
+                           ORDER BY sent_at DESC NULLS LAST, file_id DESC) = 1"""
+
+TRANSLATED_DELIVERIES = f"""
+WITH national_params AS (
+    SELECT *, NULL AS sent_at FROM ({INGESTED_ROWS})
+    WHERE file_id IN (SELECT file_id FROM ({NEWEST_FILES})))
+{TRANSLATED_PARAMETERS}"""

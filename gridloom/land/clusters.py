@@ -128,3 +128,25 @@ class ClusterFiles:
             cell["evap"].alias("evap"),
             cell["deficit"].alias("deficit"),
         )
+
+    def gaps(self) -> DataFrame:
+        """Per land region: its clusters, their crop modes, and how many of those lack each figure.
+
+        A deficit is needed only under irrigation. A region without a yield file has zeros.
+        """
+        lacking = {
+            "no_yield": "crop_yield IS NULL",
+            "no_precip": "precip IS NULL",
+            "no_evap": "evap IS NULL",
+            "no_deficit": "deficit IS NULL AND water_kind <> 'R'",
+        }
+        counted = (
+            self.measures()
+            .groupBy("country")
+            .agg(
+                F.count_distinct("cluster_id").alias("n_clusters"),
+                F.count("*").alias("n_modes"),
+                *(F.expr(f"count_if({test}) AS {name}") for name, test in lacking.items()),
+            )
+        )
+        return self.regions.select("country").join(counted, "country", "left").fillna(0)

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.catalog import MODE_SET
 from gridloom.land.clusters import ClusterFiles
 from gridloom.land.use import LandUse
 from gridloom.land.water import cooling_water_links, water_supply_links
+from gridloom.sinks.csv_folders import table_path, write_table
+from gridloom.sinks.revisions import Revisions
 from gridloom.sources.tables import Tables
 from gridloom.structure.chains import edges
 from gridloom.structure.geography import land_regions
-from gridloom.structure.queries import load_spec
+from gridloom.structure.queries import declare, load_spec
+from gridloom.workspace import output_folder
 
 
 def cluster_files(tables: Tables) -> ClusterFiles:
@@ -31,19 +35,23 @@ def align_cluster_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_files(Tables(spark, sf_dir)).measures()
 
 
-def number_land_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mode number of every crop combination and other land use."""
-    return _land_use(spark, sf_dir).modes()
+def number_land_modes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The mode number of every crop combination and other land use. Writes the new mode set."""
+    land = _land_use(spark, sf_dir)
+    with Revisions(spark, output_folder(spark, output, "mode-set")).drafting() as draft:
+        numbers = land.modes().selectExpr("op_mode AS val")
+        write_table(numbers, (), table_path(draft, MODE_SET), order=["val"])
+    return land.modes()
 
 
-def land_supply_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges of the land resource and of its allocation to every mode."""
-    return edges(_land_use(spark, sf_dir).supply_links())
+def land_supply_chain(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Edges of the land resource and its allocation. Writes the members, crops included."""
+    return declare(_land_use(spark, sf_dir).supply_links(), output)
 
 
-def water_supply_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges of each land region's water supply to farms and the public."""
-    return edges(water_supply_links(land_regions(Tables(spark, sf_dir)["country_nodes"])))
+def water_supply_chain(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Edges of each land region's water supply. Writes the members that it declares."""
+    return declare(water_supply_links(land_regions(Tables(spark, sf_dir)["country_nodes"])), output)
 
 
 def cluster_land_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,3 +78,8 @@ def cooling_water(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Edges that connect named plants to cooling water on their grid."""
     tables = Tables(spark, sf_dir)
     return edges(cooling_water_links(tables["grid_plants"], land_regions(tables["country_nodes"])))
+
+
+def cluster_file_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many figures each land region's cluster files lack, whose ratios would drop out."""
+    return cluster_files(Tables(spark, sf_dir)).gaps()

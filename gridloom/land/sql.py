@@ -41,6 +41,14 @@ LEFT JOIN (FROM cells WHERE file_kind = 'evap') e USING (country, cluster_id, co
 LEFT JOIN (FROM cells WHERE file_kind = 'deficit') d USING (country, cluster_id, combo)
 LEFT JOIN (FROM cells WHERE file_kind = 'precip') p USING (country, cluster_id)"""
 
+CLUSTER_GAPS = f"""
+WITH measures AS ({CLUSTER_MEASURES})
+SELECT country, count(DISTINCT cluster_id) AS n_clusters, count(combo) AS n_modes,
+       count(combo) - count(crop_yield) AS no_yield, count(combo) - count(precip) AS no_precip,
+       count(combo) - count(evap) AS no_evap,
+       count(*) FILTER (combo NOT LIKE '%R' AND deficit IS NULL) AS no_deficit
+FROM ({LAND_REGIONS}) LEFT JOIN measures USING (country) GROUP BY country"""
+
 LAND_MODES = f"""
 SELECT row_number() OVER (ORDER BY kind, first_seen, code)::INT AS op_mode, kind, code, descr
 FROM (SELECT 'crop' AS kind, combo AS code, combo AS descr, min([entry_id, place]) AS first_seen

@@ -23,7 +23,9 @@ from gridloom.structure.spec import StructureSpec
 LEAST_IRRIGATION = 0.0001
 
 _LAND_RESOURCE = Technology("MINLNDTOT", [gives("LTOT")])
-_ALLOCATION = Technology("LND{code}TOT", [takes("LTOT"), gives("L{code}TOT"), declares("CRP{crop}")])
+_ALLOCATION = Technology(
+    "LND{code}TOT", [takes("LTOT"), gives("L{code}TOT"), declares("CRP{crop}")]
+)
 
 _LAND_INPUT = takes("L{code}TOT", "op_mode")
 _CROP_OUTPUT = gives("CRP{crop}", "op_mode", "calibrated_yield")

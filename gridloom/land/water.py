@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import grid_of
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.structure.chains import Technology, declares, gives, stamp, takes
 
 # Electricity used to pump one unit of groundwater.
@@ -43,6 +43,6 @@ def cooling_water_links(plants: DataFrame, regions: DataFrame) -> DataFrame:
     """Each named plant's cooling water, drawn from the first land region on its grid."""
     hosts = regions.groupBy("grid").agg(F.min_by("country", "entry_id").alias("country"))
     located = plants.withColumn("grid", grid_of("plant"))
-    cooled = Lookup(hosts).attach_to(located, ["grid"], ["plant"])
+    cooled = join_lookup(located, hosts, ["grid"], ["plant"])
     intakes = stamp(cooled.select("country").distinct(), _INTAKE)
     return stamp(cooled, _COOLED_PLANT).unionByName(intakes)

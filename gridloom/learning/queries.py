@@ -1,4 +1,4 @@
-"""Learning jobs over a folder of Parquet tables. They save their models to the shared folder."""
+"""Learning jobs over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,25 @@ from gridloom.learning.regimes import water_regimes
 from gridloom.learning.targets import suggest_targets
 from gridloom.learning.yields import impute_yields
 from gridloom.sources.tables import Tables
-from gridloom.workspace import scratch_path
+from gridloom.workspace import output_folder
 
 
-def suggest_crosswalk_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A class and target for unmapped national technologies, learned from the crosswalk."""
+def suggest_crosswalk_targets(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """A class and target for unmapped national technologies. Saves the model and its accuracy."""
     tables = Tables(spark, sf_dir)
-    return suggest_targets(tables.national(), tables["crosswalk"], scratch_path(spark, "targets"))
+    folder = output_folder(spark, output, "target-model")
+    return suggest_targets(tables.national(), tables["crosswalk"], folder)
 
 
-def regroup_land_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The land clusters of all regions, grouped into six water regimes."""
+def regroup_land_clusters(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The land clusters of all regions in six water regimes. Writes the mean of each regime."""
     measures = cluster_files(Tables(spark, sf_dir)).measures()
-    return water_regimes(measures, scratch_path(spark, "regimes"))
+    return water_regimes(measures, output_folder(spark, output, "regimes"))
 
 
-def impute_missing_yields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Yields for the cells that cluster files leave empty, learned from the other cells."""
+def impute_missing_yields(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Yields for the cells that cluster files leave empty. Saves the model and its error."""
     measures = cluster_files(Tables(spark, sf_dir)).measures()
-    return impute_yields(measures, scratch_path(spark, "yields"))
+    return impute_yields(measures, output_folder(spark, output, "yield-model"))

@@ -43,8 +43,8 @@ def water_regimes(measures: DataFrame, folder: str, regimes: int = 6, seed: int
         points = clusters.withColumn("features", array_to_vector(F.array(*standardised)))
         # The seeded start picks rows by their place, so the rows need a place that never changes.
         placed = spread(points, *CLUSTER).sortWithinPartitions(*CLUSTER)
-        model = KMeans(k=regimes, seed=seed, maxIter=60, tol=0.01, predictionCol="regime").fit(placed)
-        grouped = model.transform(points).drop("features")
+        learner = KMeans(k=regimes, seed=seed, maxIter=60, tol=0.01, predictionCol="regime")
+        grouped = learner.fit(placed).transform(points).drop("features")
     else:
         grouped = clusters.withColumn("regime", F.lit(0))
 

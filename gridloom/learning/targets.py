@@ -80,7 +80,8 @@ def suggest_targets(
         .fillna(False, ["is_mapped"])
         .withColumn("held_out", F.expr(f"is_mapped AND first_line % {hold_out_every} = 0"))
     )
-    training, asked = items.where("is_mapped AND NOT held_out"), items.where("held_out OR NOT is_mapped")
+    training = items.where("is_mapped AND NOT held_out")
+    asked = items.where("held_out OR NOT is_mapped")
     if training.isEmpty():
         log.warning("the crosswalk maps no technology to learn from")
         return asked.selectExpr(*ITEM, "held_out", *(f"string(NULL) AS {name}" for name in LABEL))

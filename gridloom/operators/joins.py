@@ -5,33 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.filesystem import FileSystem
-from gridloom.workspace import scratch_path
+from gridloom.workspace import materialize
 
-_SALTS = 32
+# Any key outside the largest thousand holds less than a thousandth of the rows.
+_HOT_KEYS = 1000
+_ROWS_PER_SALT = 200_000
+_STREAM_SALTS = 16
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts a frame's size within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 class Lookup:
-    """A table with few rows per group, such as the header of each file, written out and measured.
+    """A table with few rows per key, such as the header of each file, written out and measured.
 
-    Within the session's broadcast threshold it is broadcast, and the rows it is joined to stay
-    where they are. Beyond that the join is salted, so a hot group is still shared by many tasks.
+    Within the broadcast threshold it is broadcast, and the rows it is joined to stay where they
+    are. Beyond that the join is shuffled, with each hot key salted in proportion to its size.
     """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        path = scratch_path(spark, "lookup")
-        rows.write.parquet(path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        self.is_small = FileSystem(spark, path).size(path) <= threshold
+        self.rows = materialize(rows)
+        self.is_small = _fits_broadcast(self.rows)
 
     def attach_to(
         self, facts: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join the table to ``facts``, whose ``salt_by`` columns vary within a group."""
+        """Join the table to ``facts``, whose ``salt_by`` columns vary within a key."""
+        on = list(on)
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("salt", F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
-        copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+            return facts.join(F.broadcast(self.rows), on, how)
+        sides = (facts, self.rows)
+        if facts.isStreaming:
+            left, right = (side.withColumn("salts", F.lit(_STREAM_SALTS)) for side in sides)
+        else:
+            hot = F.broadcast(_salts_of_hot_keys(facts, on))
+            left, right = (side.join(hot, on, "left").fillna(1, ["salts"]) for side in sides)
+        salted = left.withColumn("salt", F.pmod(F.hash(*salt_by), "salts")).drop("salts")
+        copies = right.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
         return salted.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = facts.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {_ROWS_PER_SALT})) AS salts"))
+    return materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(_HOT_KEYS))
+
+
+def join_lookup(
+    facts: DataFrame, rows: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join as a :class:`Lookup` does, without writing a table that Spark broadcasts anyway."""
+    if _fits_broadcast(rows):
+        return facts.join(rows, list(on), how)
+    return Lookup(rows).attach_to(facts, on, salt_by, how)

@@ -50,9 +50,12 @@ def number_runs(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` and ``n_values`` of each group, for rows without null groups or values."""
-    ranked = number_rows(rows.select(*groups, value), groups, [value], "rank")
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """The ``median`` and ``n_values`` of each group, for rows without null groups or values.
+
+    ``row_id`` breaks ties, which lets the sort split even a run of equal values between tasks.
+    """
+    ranked = number_rows(rows.select(*groups, value, row_id), groups, [value, row_id], "rank")
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("n_values"))
     middles = sizes.withColumn(
         "rank", F.expr("explode(array((n_values + 1) DIV 2, n_values DIV 2 + 1))")

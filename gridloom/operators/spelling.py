@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import spread
 
 MAX_EDITS = 2
@@ -21,8 +22,9 @@ def _folded(codes: DataFrame, group: str) -> DataFrame:
 
 
 def _near_in_length(codes: DataFrame, others: DataFrame, group: str) -> DataFrame:
-    sizes = others.selectExpr(group, f"explode(sequence(size - {MAX_EDITS}, size + {MAX_EDITS})) size")
-    return codes.join(sizes.distinct(), [group, "size"], "left_semi")
+    sizes = F.expr(f"explode(sequence(size - {MAX_EDITS}, size + {MAX_EDITS})) AS size")
+    reachable = others.select(group, sizes).distinct()
+    return join_lookup(codes, reachable, [group, "size"], ["code"], "left_semi")
 
 
 def _remainders(codes: DataFrame, group: str) -> DataFrame:

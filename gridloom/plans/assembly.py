@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.audit.coverage import scope_mismatch
 from gridloom.audit.model import undeclared_fuels
-from gridloom.catalog import ACTIVITY_RATIOS, CORE_LAYOUTS
+from gridloom.catalog import ACTIVITY_RATIOS, CORE_LAYOUTS, MODE_SET
 from gridloom.dataset import Dataset
 from gridloom.functions.literals import sql_in
 from gridloom.land.clusters import ClusterFiles
@@ -36,7 +36,6 @@ from gridloom.workspace import materialize, side_by_side
 
 _GENERATED = (*ACTIVITY_RATIOS, "ResidualCapacity", "CapitalCost")
 _UNITS = "CapacityToActivityUnit"
-_MODES = "MODE_OF_OPERATION"
 
 
 @dataclass(frozen=True)
@@ -128,8 +127,10 @@ def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataF
     declared = chains.merge_members(network.members(), chains.declared_members(links))
     before_conversions = materialize(extend_sets(existing, declared, model.spec))
     extended = extend_sets(before_conversions, chains.declared_members(conversions))
-    modes = land.modes().selectExpr(f"'{_MODES}' set_name", "string(op_mode) code", "op_mode position")
-    sets = append_rows(extended.where(F.col("set_name") != _MODES), modes)
+    modes = land.modes().selectExpr(
+        f"'{MODE_SET}' AS set_name", "string(op_mode) AS code", "op_mode AS position"
+    )
+    sets = append_rows(extended.where(F.col("set_name") != MODE_SET), modes)
 
     dataset = _overlay(model, base, ratios, sets)
     reports = {
@@ -137,7 +138,7 @@ def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataF
         "created_fuels": listed.created_fuels(model.transformations, before_conversions),
         "modes": land.modes(),
     }
-    return Build(replace(dataset, set_names=dataset.set_names | {_MODES}), ratios, reports)
+    return Build(replace(dataset, set_names=dataset.set_names | {MODE_SET}), ratios, reports)
 
 
 def count_ratio_rows(ratios: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole-dataset jobs over a folder of Parquet tables. They write to the shared folder."""
+"""Whole-dataset jobs over a folder of Parquet tables."""
 
 from datetime import UTC, datetime
 
@@ -13,7 +13,7 @@ from gridloom.plans.export import export_tables
 from gridloom.plans.refresh import RefreshableDataset
 from gridloom.sources.csv_folders import number_lines, read_dataset
 from gridloom.sources.tables import Tables
-from gridloom.workspace import scratch_path
+from gridloom.workspace import output_folder
 
 DELIVERY_DEADLINE = datetime(2026, 3, 1, tzinfo=UTC)
 
@@ -28,27 +28,32 @@ def read_base_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return numbered_members(Tables(spark, sf_dir).base_sets())
 
 
-def build_fresh_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_fresh_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Build a model from the settings alone, write it as CSV and read its parameters back."""
     model = ModelDefinition.from_tables(Tables(spark, sf_dir))
-    folder = jobs.build_fresh_model(model, jobs.CsvOutput(scratch_path(spark, "fresh-model")))
+    destination = jobs.CsvOutput(output_folder(spark, output, "fresh-model"))
+    folder = jobs.build_fresh_model(model, destination)
     return read_dataset(spark, folder).rows().drop("emission", "timeslice")
 
 
-def export_solver_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_solver_tables(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the base parameters sorted by key, and read each line back with its number."""
-    folder = export_tables(Tables(spark, sf_dir).base_params(), scratch_path(spark, "export"))
+    params = Tables(spark, sf_dir).base_params()
+    folder = export_tables(params, output_folder(spark, output, "export"))
     lines = number_lines(read_dataset(spark, folder).params)
     return lines.select("param", "line_no", *INDEX_COLUMNS, "val")
 
 
 def refresh_after_late_delivery(
-    spark: SparkSession, sf_dir: str, deadline: datetime = DELIVERY_DEADLINE
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    deadline: datetime = DELIVERY_DEADLINE,
 ) -> DataFrame:
     """Translate what was sent before the deadline, apply the rest, and list what that touched."""
     tables = Tables(spark, sf_dir)
     national = tables.national()
     is_late = F.coalesce(F.col("sent_at") >= deadline, F.lit(False))
-    dataset = RefreshableDataset(scratch_path(spark, "refreshed"), tables["crosswalk"])
+    dataset = RefreshableDataset(output_folder(spark, output, "refreshed"), tables["crosswalk"])
     dataset.create(tables.base_params(), national.where(~is_late))
     return dataset.refresh(national.where(is_late), "late")

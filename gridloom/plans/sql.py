@@ -42,7 +42,8 @@ def _translated_dataset(base: str) -> str:
     FROM ({translated_over("FROM underlying")})
     UNION ALL BY NAME SELECT 'SpecifiedDemandProfile' AS param, * FROM ({UNIFORM_DEMAND_PROFILE})
     UNION ALL BY NAME SELECT {KEY}, val FROM underlying
-                      WHERE param NOT IN {TRANSLATED_PARAMS} AND param <> 'SpecifiedDemandProfile'"""
+                      WHERE param NOT IN {TRANSLATED_PARAMS}
+                        AND param <> 'SpecifiedDemandProfile'"""
 
 
 TRANSLATED_DATASET = _translated_dataset(BASE_LINES)

@@ -30,6 +30,17 @@ _COLUMNS = {
     "OperationalLife": "operational_life",
     "CapacityToActivityUnit": "capacity_to_activity",
 }
+_YEARLY_OUTPUT = f"coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, {POWER_UNIT})"
+
+ADEQUACY_FROM = ("ResidualCapacity", "CapacityFactor", "CapacityToActivityUnit")
+LEVELIZED_FROM = (
+    "CapitalCost",
+    "FixedCost",
+    "VariableCost",
+    "OperationalLife",
+    "CapacityFactor",
+    "CapacityToActivityUnit",
+)
 
 
 def _in_region(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -77,12 +88,11 @@ def generation_adequacy(
     Trade and losses are ignored.
     """
     plants = _in_region(translated, settings).where(is_nodal_plant(F.col("technology")))
-    output = f"coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, {POWER_UNIT})"
     supply = (
-        _as_columns(plants, ["ResidualCapacity", "CapacityFactor", "CapacityToActivityUnit"])
+        _as_columns(plants, ADEQUACY_FROM)
         .where("residual_capacity IS NOT NULL")
         .withColumn("node", node_of("technology"))
-        .selectExpr("node", "model_year", f"residual_capacity * {output} AS supply")
+        .selectExpr("node", "model_year", f"residual_capacity * {_YEARLY_OUTPUT} AS supply")
     )
     demand = (
         _in_region(demands, settings)
@@ -97,7 +107,9 @@ def generation_adequacy(
     )
 
 
-def technology_data_sheet(translated: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def technology_data_sheet(
+    translated: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each technology's parameters side by side per year, as means over modes and timeslices."""
     other_emission = f"param = 'EmissionActivityRatio' AND NOT emission <=> '{REGIONAL_EMISSION}'"
     rows = (
@@ -106,3 +118,32 @@ def technology_data_sheet(translated: DataFrame, settings: Settings = DEFAULT_SE
         .withColumn("val", F.expr(f"IF({other_emission}, NULL, val)"))
     )
     return _as_columns(rows, _COLUMNS)
+
+
+def levelized_costs(
+    translated: DataFrame, settings: Settings = DEFAULT_SETTINGS, discount_rate: float = 0.05
+) -> DataFrame:
+    """What a unit of output costs, fuel aside, from a plant built in each year.
+
+    ``merit`` ranks the plants of a node from the cheapest, which shows before solving what the
+    solver will want to build. Plants without a capital cost, a lifetime or any output are left out.
+    """
+    plants = _in_region(translated, settings).where(is_nodal_plant(F.col("technology")))
+    rate = f"double({discount_rate})"
+    annuity = f"IF({rate} = 0, operational_life, (1 - pow(1 + {rate}, -operational_life)) / {rate})"
+    costs = (
+        _as_columns(plants, LEVELIZED_FROM)
+        .withColumn("output", F.expr(_YEARLY_OUTPUT))
+        .where("capital_cost IS NOT NULL AND operational_life > 0 AND output > 0")
+        .select(
+            node_of("technology").alias("node"),
+            "technology",
+            "model_year",
+            F.expr(
+                f"""(try_divide(capital_cost, {annuity}) + coalesce(fixed_cost, 0)) / output
+                    + coalesce(variable_cost, 0) AS unit_cost"""
+            ),
+        )
+    )
+    by_cost = Window.partitionBy("node", "model_year").orderBy(F.round("unit_cost", 6))
+    return costs.withColumn("merit", F.rank().over(by_cost))

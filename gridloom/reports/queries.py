@@ -23,7 +23,7 @@ def capacity_mix_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def generation_adequacy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each node's electricity demand against what its existing plants can generate."""
     tables = Tables(spark, sf_dir)
-    rules = only("ResidualCapacity", "CapacityFactor", "CapacityToActivityUnit")
+    rules = only(*power.ADEQUACY_FROM)
     demands = annual_demand(tables.national(), tables["crosswalk"])
     return power.generation_adequacy(_translated(tables, rules), demands)
 
@@ -33,6 +33,11 @@ def technology_data_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     return power.technology_data_sheet(_translated(Tables(spark, sf_dir), RULES))
 
 
+def levelized_plant_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each plant's cost per unit of output as the solver will see it, ranked within its node."""
+    return power.levelized_costs(_translated(Tables(spark, sf_dir), only(*power.LEVELIZED_FROM)))
+
+
 def approx_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of every national parameter per year, to set plausible ranges."""
     return profiles.value_quantiles(Tables(spark, sf_dir).national())

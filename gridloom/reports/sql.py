@@ -48,3 +48,13 @@ FROM (SELECT technology, model_year,
 LEFT JOIN (SELECT technology, max(val) FILTER (param = 'OperationalLife') AS operational_life,
                   max(val) FILTER (param = 'CapacityToActivityUnit') AS capacity_to_activity
            FROM figures GROUP BY ALL) USING (technology)"""
+
+LEVELIZED_COSTS = f"""
+SELECT *, rank() OVER (PARTITION BY node, model_year ORDER BY round(unit_cost, 6))::INT AS merit
+FROM (SELECT technology[7:11] AS node, technology, model_year,
+             (capital_cost * 0.05 / (1 - pow(1.05, -operational_life)) + coalesce(fixed_cost, 0))
+                 / yearly + coalesce(variable_cost, 0) AS unit_cost
+      FROM (SELECT *, coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, 31.536) yearly
+            FROM ({TECHNOLOGY_DATA_SHEET}))
+      WHERE length(technology) = 13 AND technology LIKE 'PWR%01'
+        AND capital_cost IS NOT NULL AND operational_life > 0 AND yearly > 0)"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import heading_of
 from gridloom.dataset import Dataset, expand_years
-from gridloom.filesystem import Entry, FileSystem
+from gridloom.filesystem import FileSystem, base_name
 from gridloom.functions.numbers import plain_decimal
 from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.workspace import materialize, side_by_side
@@ -66,16 +66,16 @@ def write_table(
         writer.csv(staging)
         parts = sorted(files.children(staging), key=_task_and_file_number)
         if single_file:
-            files.rename(parts[0].path, path)
+            files.rename(parts[0], path)
             return
         files.make_folder(f"{staging}/table")
         for number, part in enumerate(parts):
-            files.rename(part.path, f"{staging}/table/part-{number:07d}.csv")
+            files.rename(part, f"{staging}/table/part-{number:07d}.csv")
         files.rename(f"{staging}/table", path)
 
 
-def _task_and_file_number(part: Entry) -> tuple[int, int]:
-    numbers = re.findall(r"\d+", part.name)
+def _task_and_file_number(part: str) -> tuple[int, int]:
+    numbers = re.findall(r"\d+", base_name(part))
     return int(numbers[0]), int(numbers[-1])
 
 
@@ -128,7 +128,10 @@ def write_dataset(
         side_by_side(
             spark,
             partial(write_sets, dataset.sets, dataset.set_names, draft, single_file),
-            *(partial(write_parameter, dataset, name, draft, single_file) for name in dataset.layouts),
+            *(
+                partial(write_parameter, dataset, name, draft, single_file)
+                for name in dataset.layouts
+            ),
             *(partial(write_report, rows, draft, name) for name, rows in (reports or {}).items()),
         )
     return current_folder(spark, root)

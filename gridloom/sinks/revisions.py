@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from gridloom.filesystem import FileSystem
+from gridloom.filesystem import FileSystem, base_name
 
 _LABEL = r"[A-Za-z0-9_.-]*"
 _NAME = re.compile(rf"rev-(\d+)-?({_LABEL})")
@@ -36,8 +36,8 @@ class Revisions:
 
     def completed(self) -> list[Revision]:
         """All revisions, oldest first."""
-        named = ((_NAME.fullmatch(entry.name), entry) for entry in self.files.children(self.root))
-        return sorted(Revision(int(name[1]), name[2], entry.path) for name, entry in named if name)
+        named = {path: _NAME.fullmatch(base_name(path)) for path in self.files.children(self.root)}
+        return sorted(Revision(int(name[1]), name[2], path) for path, name in named.items() if name)
 
     def next_number(self) -> int:
         return max((revision.number for revision in self.completed()), default=0) + 1

@@ -73,16 +73,17 @@ class Tables:
         params, sets = self.base_params(), self.base_sets()
         layouts = {
             name: CORE_LAYOUTS.get(name, INDEX_COLUMNS)
-            for name in _table_names(self["base_params"], "param")
+            for name in table_names(self["base_params"], "param")
         }
-        return Dataset(params, sets, layouts, frozenset(_table_names(sets, "set_name")))
+        return Dataset(params, sets, layouts, frozenset(table_names(sets, "set_name")))
 
     def cluster_lines(self) -> DataFrame:
         """The lines of the land cluster files, ordered by ``position``."""
         return self["cluster_lines"].withColumnRenamed("line_id", "position")
 
 
-def _table_names(rows: DataFrame, column: str) -> list[str]:
+def table_names(rows: DataFrame, column: str) -> list[str]:
+    """The tables that a long frame has rows of."""
     names = [name for (name,) in rows.select(column).distinct().take(MAX_TABLES + 1)]
     if len(names) > MAX_TABLES:
         raise ValueError(f"a dataset has at most {MAX_TABLES} tables, but {column} names more")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import sort_friendly
 from gridloom.store.documents import COORDINATES, unpack_entries
 
@@ -15,10 +15,10 @@ def compare_scenarios(documents: DataFrame, baseline: str = "baseline") -> DataF
     """
     is_baseline = F.col("scenario") == baseline
     entries = unpack_entries(documents).withColumn("is_old", is_baseline)
-    others = Lookup(documents.where(~is_baseline).select("model_name", "scenario").distinct())
+    others = documents.where(~is_baseline).select("model_name", "scenario").distinct()
     old = entries.where("is_old").drop("scenario")
     both_sides = entries.where("NOT is_old").unionByName(
-        others.attach_to(old, ["model_name"], ["doc_id", "place"])
+        join_lookup(old, others, ["model_name"], ["doc_id", "place"])
     )
     key = ["model_name", "scenario", "doc_name", *COORDINATES]
     compared = both_sides.groupBy(*sort_friendly(key)).agg(

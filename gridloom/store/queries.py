@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import INPUT_RATIO, OUTPUT_RATIO
 from gridloom.functions.literals import constant_table
+from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.sources.tables import Tables
 from gridloom.store import comparison, documents
 from gridloom.store.scenarios import ScenarioStore, UnknownModelError
@@ -14,7 +15,7 @@ from gridloom.structure.chains import ratio_rows
 from gridloom.structure.energy import EnergyNetwork
 from gridloom.structure.queries import load_spec
 from gridloom.structure.sets import FRESH_SET_NAMES, fresh_sets
-from gridloom.workspace import scratch_path, side_by_side
+from gridloom.workspace import output_folder, scratch_path, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +26,14 @@ def _copy_of_store(tables: Tables) -> ScenarioStore:
     return store
 
 
-def bundle_ratio_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a fresh model's activity ratios as JSON bundles; gives each bundle's span and total."""
+def bundle_ratio_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write a fresh model's activity ratios as JSON bundles; gives each one's span and total."""
     tables = Tables(spark, sf_dir)
     network = EnergyNetwork.generate(tables["country_nodes"], load_spec(tables))
-    folder = scratch_path(spark, "bundles")
-    documents.write_bundles(documents.bundle_yearly_rows(ratio_rows(network.edges())), folder)
-    return documents.read_bundles(spark, folder).select(
+    folder = output_folder(spark, output, "bundles")
+    with Revisions(spark, folder).drafting() as draft:
+        documents.write_bundles(documents.bundle_yearly_rows(ratio_rows(network.edges())), draft)
+    return documents.read_bundles(spark, current_folder(spark, folder)).select(
         "param",
         "bundle_no",
         F.size("entries").alias("n_entries"),
@@ -61,7 +63,7 @@ def publish_scenario(
 
 
 def replace_scenario_parameter(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
-    """Reset the policy inputs to the base lines and empty the drought outputs; gives all entries."""
+    """Reset the policy inputs to the base lines, empty the drought outputs, give all entries."""
     tables = Tables(spark, sf_dir)
     store = _copy_of_store(tables)
     inputs = tables.base_params().where(F.col("param") == INPUT_RATIO)

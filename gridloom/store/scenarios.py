@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import ACTIVITY_RATIOS, FUEL_SET_ALIAS
 from gridloom.functions.literals import constant_table
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import filter_members, union_all
 from gridloom.sinks.changes import ReplaceTable
 from gridloom.store.documents import (
@@ -71,9 +71,9 @@ class ScenarioStore:
         """The members of each model's newest document of each set, with their ``member_no``."""
         pages = self.pages().where("scenario IS NULL")
         key = ["model_name", "doc_name"]
-        newest = Lookup(pages.groupBy(*key).agg(F.max("doc_id").alias("doc_id")))
+        newest = pages.groupBy(*key).agg(F.max("doc_id").alias("doc_id"))
         return (
-            newest.attach_to(pages, [*key, "doc_id"], ["first_item"], "left_semi")
+            join_lookup(pages, newest, [*key, "doc_id"], ["first_item"], "left_semi")
             .selectExpr(*key, "first_item", "posexplode(members) AS (place, member)")
             .selectExpr(*key, "first_item + place + 1 AS member_no", "member.*")
         )
@@ -97,7 +97,8 @@ class ScenarioStore:
 
         Without rows the parameter is emptied.
         """
-        bundles = bundle_rows(rows.withColumn("param", F.lit(name)), ["position"], self._bundle_size)
+        named = rows.withColumn("param", F.lit(name))
+        bundles = bundle_rows(named, ["position"], self._bundle_size)
         self._write(self._parameter_pages(model, scenario, [name], bundles))
 
     def upsert_sets(self, model: str, members: DataFrame, names: Iterable[str]) -> dict[str, str]:
@@ -181,5 +182,5 @@ class ScenarioStore:
             F.expr("0L AS first_item"),
             "entries",
         )
-        marks = constant_table(self._spark, [(model, scenario, name, None) for name in names], _HEAD)
-        return union_all([marks, pages])
+        marks = [(model, scenario, name, None) for name in names]
+        return union_all([constant_table(self._spark, marks, _HEAD), pages])

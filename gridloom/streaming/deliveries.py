@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.ingestion.deliveries import QUARANTINE_SCHEMA, ROW_SCHEMA, Deliveries
+from gridloom.ingestion.deliveries import QUARANTINE_SCHEMA, ROW_SCHEMA, Deliveries, current_files
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import union_all
 from gridloom.sinks.changes import AppendTable, ReplaceTable
 from gridloom.streaming.job import StreamJob
@@ -35,20 +36,14 @@ class DeliveriesJob(StreamJob):
         )
         # Each winning file also writes a row without a line, so that an empty one replaces too.
         winners = (
-            self._current_files()
+            current_files(self._files.read())
             .join(deliveries.files, "file_id", "left_semi")
             .select(*_TABLE, "file_id")
         )
-        rows = deliveries.accepted_rows().join(winners, "file_id", "left_semi")
+        accepted = deliveries.accepted_rows()
+        rows = join_lookup(accepted, winners, ["file_id"], ["line_no"], "left_semi")
         self._rows.write(union_all([rows, winners]), label)
 
-    def _current_files(self) -> DataFrame:
-        return (
-            self._files.read()
-            .groupBy(*_TABLE)
-            .agg(F.expr("max(struct(sent_at, file_id)).file_id file_id"), F.expr("count(*) n_versions"))
-        )
-
     def current_rows(self) -> DataFrame:
         """The accepted lines of every current file."""
         return self._rows.read().where("line_no IS NOT NULL")
@@ -65,7 +60,7 @@ class DeliveriesJob(StreamJob):
             .agg(F.count("*").alias("n_rows"), F.sum("val").alias("total"))
         )
         return (
-            self._current_files()
+            current_files(self._files.read())
             .join(contents, "file_id", "left")
             .selectExpr(*_TABLE, "file_id", "n_versions", "coalesce(n_rows, 0) AS n_rows", "total")
         )

@@ -1,15 +1,12 @@
 """DuckDB statements of where the streams must end up, which tests compare the jobs with."""
 
-from gridloom.ingestion.sql import INGESTED_ROWS, JUDGED_FILES
+from gridloom.ingestion.sql import INGESTED_ROWS, NEWEST_FILES
 from gridloom.sources.sql import NATIONAL_LINES
 from gridloom.translation.sql import KEY, TRANSLATED_PARAMS
 
 CURRENT_FILES = f"""
 SELECT country, param, file_id, n_versions, coalesce(n_rows, 0) AS n_rows, total
-FROM (SELECT country, param, file_id, count(*) OVER (PARTITION BY country, param) AS n_versions
-      FROM ({JUDGED_FILES}) WHERE reason IS NULL
-      QUALIFY row_number() OVER (PARTITION BY country, param
-                                 ORDER BY sent_at DESC NULLS LAST, file_id DESC) = 1)
+FROM ({NEWEST_FILES})
 LEFT JOIN (SELECT file_id, count(*) AS n_rows, sum(val) AS total FROM ({INGESTED_ROWS})
            GROUP BY file_id) USING (file_id)"""
 

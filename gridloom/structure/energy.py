@@ -92,27 +92,26 @@ def extraction_chains(
     return unless_member(links, "technology", existing)
 
 
-def _missing_plants(
-    nodes: DataFrame, types: list, existing: DataFrame | None, *technologies: Technology
-) -> DataFrame:
+def _missing_plants(nodes: DataFrame, types: list, existing: DataFrame | None) -> DataFrame:
     rows = expand_records(nodes, types, "fuel string, ratio double")
     plants = rows.withColumn("plant", compose_code("PWR{fuel}{node}01"))
-    links = stamp(unless_member(plants, "plant", existing), *technologies)
-    return unless_member(links, "technology", existing)
+    return unless_member(plants, "plant", existing)
 
 
 def renewable_plants(
     nodes: DataFrame, spec: StructureSpec, existing: DataFrame | None
 ) -> DataFrame:
     """The renewable plants that nodes lack, each with its local resource."""
-    types = spec.plant_types(renewable=True)
-    return _missing_plants(nodes, types, existing, _RENEWABLE_PLANT, _RESOURCE)
+    plants = _missing_plants(nodes, spec.plant_types(renewable=True), existing)
+    return unless_member(stamp(plants, _RENEWABLE_PLANT, _RESOURCE), "technology", existing)
 
 
 def thermal_plants(nodes: DataFrame, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
     """The fuel-burning plants that nodes lack, with the extraction and markets that they need."""
-    types = spec.plant_types(renewable=False)
-    return _missing_plants(nodes, types, existing, _THERMAL_PLANT, _EXTRACTION, _MARKET)
+    plants = _missing_plants(nodes, spec.plant_types(renewable=False), existing)
+    # Every plant of a fuel asks for the same market, which would be a hot key in the join.
+    links = stamp(plants, _THERMAL_PLANT, _EXTRACTION, _MARKET).distinct()
+    return unless_member(links, "technology", existing)
 
 
 def trade_chains(spark: SparkSession, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:

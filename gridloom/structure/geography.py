@@ -7,7 +7,7 @@ many entries, and is also a land region.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import first_seen
 
@@ -37,7 +37,7 @@ def _country_order(entries: DataFrame) -> DataFrame:
 
 def numbered_nodes(entries: DataFrame) -> DataFrame:
     """The nodes with a ``node_no`` that follows the order of the countries, then of mention."""
-    nodes = Lookup(_country_order(entries)).attach_to(model_nodes(entries), ["country"], ["node"])
+    nodes = join_lookup(model_nodes(entries), _country_order(entries), ["country"], ["node"])
     numbered = number_rows(nodes, [], ["country_order", "entry_id", "place"], "node_no")
     return numbered.select("node", "country", "is_default", "node_no")
 

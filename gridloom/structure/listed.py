@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import fuel_of, grid_of
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import join_lookup
 from gridloom.structure.chains import Technology, flag_new, gives, stamp, takes, unless_member
 
 _GRID_PLANT = Technology(
@@ -52,7 +52,7 @@ def describe_transformations(entries: DataFrame, existing: DataFrame | None) ->
         "technology", "is_new", "IF(is_new, descr, NULL) AS descr"
     )
     flows = transformation_edges(entries)
-    described = Lookup(technologies).attach_to(flows, ["technology"], ["entry_id"])
+    described = join_lookup(flows, technologies, ["technology"], ["entry_id"])
     return described.select(*flows.columns, "is_new", "descr")
 
 

@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.catalog import SET_NAMES
 from gridloom.sinks.csv_folders import write_report, write_sets
-from gridloom.sources.tables import Tables
+from gridloom.sinks.revisions import Revisions
+from gridloom.sources.tables import Tables, table_names
 from gridloom.structure import energy, farms, geography, listed, sets
 from gridloom.structure.chains import declared_members, edges
 from gridloom.structure.spec import StructureSpec
 from gridloom.structure.spec import flatten_spec as flatten_spec_table
-from gridloom.workspace import scratch_path, side_by_side
+from gridloom.workspace import materialize, output_folder, side_by_side
 
 
 def load_spec(tables: Tables) -> StructureSpec:
@@ -24,6 +24,14 @@ def network_over_base(tables: Tables, spec: StructureSpec) -> energy.EnergyNetwo
     return energy.EnergyNetwork.generate(tables["country_nodes"], spec, tables.base_sets())
 
 
+def declare(links: DataFrame, output: str | None) -> DataFrame:
+    """Write the set members that the links declare, with descriptions, and give their edges."""
+    spark = links.sparkSession
+    with Revisions(spark, output_folder(spark, output, "members")).drafting() as draft:
+        write_report(declared_members(links), draft, "declared_members")
+    return edges(links)
+
+
 def _nodal_edges(spark: SparkSession, sf_dir: str, generator: Callable) -> DataFrame:
     tables = Tables(spark, sf_dir)
     nodes = geography.model_nodes(tables["country_nodes"])
@@ -81,24 +89,24 @@ def energy_network_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return network_over_base(tables, load_spec(tables)).edges()
 
 
-def transformation_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges of the listed conversions. Also writes the extended sets and the fuels created."""
+def transformation_chain(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Edges of the listed conversions. Writes the extended sets and reports the fuels created."""
     tables = Tables(spark, sf_dir)
     entries, existing = tables["transformations"], tables.base_sets()
     extended = sets.extend_sets(existing, declared_members(listed.transformation_links(entries)))
-    folder = scratch_path(spark, "transformations")
-    described, _, _ = side_by_side(
-        spark,
-        lambda: listed.describe_transformations(entries, existing),
-        lambda: write_sets(extended, SET_NAMES, folder),
-        lambda: write_report(listed.created_fuels(entries, existing), folder, "created_fuels"),
-    )
+    with Revisions(spark, output_folder(spark, output, "conversion-sets")).drafting() as draft:
+        described, _, _ = side_by_side(
+            spark,
+            lambda: listed.describe_transformations(entries, existing),
+            lambda: write_sets(extended, ["TECHNOLOGY", "FUEL"], draft),
+            lambda: write_report(listed.created_fuels(entries, existing), draft, "created_fuels"),
+        )
     return described
 
 
-def grid_plant_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edges that connect named plants to their fuel and to the electricity of their grid."""
-    return edges(listed.grid_plant_links(Tables(spark, sf_dir)["grid_plants"]))
+def grid_plant_chain(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Edges between named plants, their fuel and their grid. Writes the members they declare."""
+    return declare(listed.grid_plant_links(Tables(spark, sf_dir)["grid_plants"]), output)
 
 
 def flatten_spec(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,9 +122,12 @@ def build_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sets.fresh_sets(network.members(), spec).drop("position")
 
 
-def merge_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The base sets extended with the generated technologies, commodities and emissions."""
-    return _merged_sets(Tables(spark, sf_dir)).drop("position")
+def merge_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The base sets with the generated members added. Writes each set, its base members first."""
+    merged = materialize(_merged_sets(Tables(spark, sf_dir)))
+    with Revisions(spark, output_folder(spark, output, "merged-sets")).drafting() as draft:
+        write_sets(merged, table_names(merged, "set_name"), draft)
+    return merged.drop("position")
 
 
 def default_capacity_units(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ class StructureSpec:
         return [pair for pair in self._fuel_pairs("fuel_role") if pair[0] in FUEL_ROLES]
 
     def plant_types(self, renewable: bool) -> list[tuple[str, float | None]]:
-        """Fuel and input ratio of the renewable or the other plants; a fuel's first entry counts."""
+        """Fuel and input ratio of the renewable or other plants; a fuel's first entry counts."""
         by_fuel: dict[str, SpecEntry] = {}
         for entry in self.listed("plant"):
             by_fuel.setdefault(entry.code[3:6], entry)

@@ -17,7 +17,7 @@ _STEP = [*PROCESS, "in_fuel", "out_fuel", "gain"]
 
 
 def _best_walks(origins: DataFrame, moves: DataFrame, max_length: int) -> DataFrame:
-    """The greatest ``product`` of gains for each ``search``, ``origin``, end ``here`` and length."""
+    """The greatest ``product`` of gains per ``search``, ``origin``, end ``here`` and length."""
     level = origins.selectExpr("search", "origin", "origin AS here", "1D AS product")
     levels = [level.withColumn("length", F.lit(0))]
     for length in range(1, max_length + 1):
@@ -75,7 +75,9 @@ def gaining_loops(
     via_hub = (
         ends.join(to_hub, "out_fuel")
         .join(from_hub, ["hub", "in_fuel"])
-        .selectExpr("in_fuel", "out_fuel", "length + length_to length", "product * product_to product")
+        .selectExpr(
+            "in_fuel", "out_fuel", "length + length_to AS length", "product * product_to AS product"
+        )
     )
     returns = (
         union_all([direct, via_hub.where(f"length < {max_steps}")])

@@ -15,7 +15,7 @@ WHERE technology NOTNULL AND fuel NOTNULL AND op_mode NOTNULL AND val > 0 GROUP
 
 
 def _depths(edges: str) -> str:
-    """Each pass lists all that can be made within that many stages, until the list stops growing."""
+    """Each pass lists all that can be made in that many stages, until the list stops growing."""
     return f"""
     WITH RECURSIVE processes AS MATERIALIZED (
         SELECT coalesce(list(fuel) FILTER (side = 'in'), []) AS inputs,

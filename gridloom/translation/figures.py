@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridloom.catalog import CORE_LAYOUTS
 from gridloom.functions.literals import sql_array, sql_in, sql_literal
 from gridloom.functions.numbers import nan_to_null
+from gridloom.operators.joins import Lookup
 from gridloom.operators.relational import upsert
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.crosswalk import feeds
@@ -55,16 +56,16 @@ def fan_out(lines: DataFrame, mapping: DataFrame, code: str, keep: Sequence[str]
     """Tallies of the lines, with ``code`` replaced by each regional code that it feeds.
 
     Lines are added up per national code first, so a code with very many lines meets the mapping
-    as one row for each value of ``keep``. A stream may aggregate only once and skips that step.
+    as one row for each value of ``keep``. A stream may aggregate only once, so its lines are looked
+    up one by one.
     """
-    tallies = as_tallies(lines)
-    if not lines.isStreaming:
-        tallies = add_tallies(tallies, ["country", code, *keep])
-    return (
-        tallies.withColumnRenamed(code, "source_code")
-        .join(mapping, ["country", "source_code"])
-        .withColumnRenamed("regional_code", code)
-    )
+    source = ["country", "source_code"]
+    tallies = as_tallies(lines).withColumnRenamed(code, "source_code")
+    if lines.isStreaming:
+        fed = Lookup(mapping).attach_to(tallies, source, ["line_id"])
+    else:
+        fed = add_tallies(tallies, [*source, *keep]).join(mapping, source)
+    return fed.withColumnRenamed("regional_code", code)
 
 
 def tally_figures(

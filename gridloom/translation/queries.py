@@ -82,6 +82,12 @@ def capacity_weighted_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return variants.capacity_weighted_costs(tables.national(), tables["crosswalk"])
 
 
+def apportion_national_capacity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Existing capacity shared among the nodes that list it, instead of counted fully at each."""
+    tables = Tables(spark, sf_dir)
+    return variants.apportioned_capacity(tables.national(), tables["crosswalk"])
+
+
 def translate_emissions_by_species(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emission ratios translated separately for each emission."""
     tables = Tables(spark, sf_dir)

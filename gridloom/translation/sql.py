@@ -105,6 +105,13 @@ FROM costs LEFT JOIN weights USING (country, technology, model_year)
 JOIN ({TECHNOLOGY_FEEDS}) USING (country, technology)
 GROUP BY param, regional_code, model_year"""
 
+APPORTIONED_CAPACITY = f"""
+SELECT 'GLOBAL' AS region_code, regional_code AS technology, model_year, sum(share) AS val
+FROM (SELECT *, coalesce(val, 0) / count(*) OVER (PARTITION BY line_id) AS share
+      FROM ({NATIONAL_LINES}) JOIN ({TECHNOLOGY_FEEDS}) USING (country, technology))
+WHERE param = 'ResidualCapacity' AND model_year BETWEEN 2022 AND 2050
+GROUP BY regional_code, model_year"""
+
 EMISSIONS_BY_SPECIES = f"""
 SELECT 'GLOBAL' AS region_code, regional_code AS technology, emission,
        unnest([1, 2]) AS op_mode, model_year, avg(val) AS val

@@ -8,11 +8,11 @@ import calendar
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.literals import constant_table, sql_array, sql_literal
-from gridloom.operators.relational import clip_years, expand_records, filter_members
+from gridloom.operators.relational import clip_years, filter_members
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.crosswalk import DEMANDS, POWER_PLANTS, feeds
 from gridloom.translation.demand import ANNUAL_DEMAND, DEMAND_PROFILE

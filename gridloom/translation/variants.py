@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import clip_years, expand, filter_members
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.crosswalk import feeds
@@ -39,6 +40,25 @@ def capacity_weighted_costs(
     )
 
 
+def apportioned_capacity(
+    national: DataFrame, crosswalk: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Existing capacity with each source divided equally among the technologies that it feeds.
+
+    The standard rule counts a plant in full at every node that lists it. Here the regional total
+    equals the total of the listed national lines.
+    """
+    lines = clip_years(national.where("param = 'ResidualCapacity'"), settings.horizon)
+    mapping, source = feeds(crosswalk), ["country", "source_code"]
+    reach = mapping.groupBy(*source).agg(F.count("*").alias("targets"))
+    shares = join_lookup(mapping, reach, source, ["regional_code"])
+    return (
+        fan_out(lines, shares, "technology", ["model_year"])
+        .groupBy(F.lit(settings.region).alias("region_code"), "technology", "model_year")
+        .agg(F.expr("coalesce(sum(total / targets), 0) AS val"))
+    )
+
+
 def emissions_by_species(
     national: DataFrame, crosswalk: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import threading
@@ -12,12 +13,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.filesystem import FileSystem
+
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Action = Callable[[], object]
 
 _ACTIONS_AT_ONCE = 16
 _fallback_lock = threading.Lock()
+_scopes: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +48,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/gridloom/{purpose}-{uuid.uuid4().hex}"
+    parent = _scopes[-1] if _scopes else f"{shared_folder(spark)}/gridloom"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder chosen for a job's output, or else a new one in the shared folder."""
+    folder = output or scratch_path(spark, purpose)
+    log.info("writing %s to %s", purpose, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends; its frames are then unusable."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        _scopes.append(folder)
+        try:
+            yield
+        finally:
+            _scopes.remove(folder)
 
 
 def materialize(frame: DataFrame, by: str | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame, or of some of its columns, in a fixed order."""
-    return sorted(_tuples((result.select(*columns) if columns else result).toArrow()), key=_sort_key)
+    chosen = result.select(*columns) if columns else result
+    return sorted(_tuples(chosen.toArrow()), key=_sort_key)
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:

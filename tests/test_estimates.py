@@ -41,14 +41,16 @@ def report(spark, folder, name):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     statement = f"""SELECT param, model_year, list(val ORDER BY val) AS ordered
                     FROM ({NATIONAL_LINES}) WHERE val IS NOT NULL GROUP BY ALL"""
-    exact = {(r["param"], r["model_year"]): r["ordered"] for r in run_sql(folder, statement).to_pylist()}
+    groups = run_sql(folder, statement).to_pylist()
+    exact = {(group["param"], group["model_year"]): group["ordered"] for group in groups}
     found = rows(approx_value_quantiles(spark, folder))
     assert len(found) == len(exact)
     for param, year, count, low, high, *quantiles in found:
         values = exact[param, year]
         assert (count, low, high) == (len(values), values[0], values[-1])
         for share, value in zip((0.05, 0.5, 0.95), quantiles):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), count / 100 + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            slack = count / 100 + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -127,7 +129,8 @@ def test_learning_copes_with_untidy_tables(spark, odd_dir, tmp_path):
 
 def test_with_nothing_to_learn_from_predictions_are_null(tables, measures, tmp_path):
     folder = str(tmp_path)
-    proposals = targets.suggest_targets(tables.national(), tables["crosswalk"].where("false"), folder)
+    no_entries = tables["crosswalk"].where("false")
+    proposals = targets.suggest_targets(tables.national(), no_entries, folder)
     assert set(rows(proposals, "held_out", *targets.LABEL)) == {(False, None, None)}
     one_cluster = measures.where("country = 'QZA' AND cluster_id = '10'")
     assert set(rows(yields.impute_yields(one_cluster, folder), "predicted")) == {(None,)}

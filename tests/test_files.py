@@ -20,7 +20,8 @@ LIFE_ROWS = "param string, region_code string, technology string, val double, po
 
 
 def test_a_table_is_read_by_its_headings(spark, tmp_path):
-    text = "\N{BYTE ORDER MARK}VALUE,YEAR,NOTE,TECHNOLOGY,REGION\r\n1.5,2022.0,x,A,R\r\nNaN,?,,B,\r\n"
+    header = "\N{BYTE ORDER MARK}VALUE,YEAR,NOTE,TECHNOLOGY,REGION\r\n"
+    text = header + "1.5,2022.0,x,A,R\r\nNaN,?,,B,\r\n"
     folder = write_files(tmp_path, {"FixedCost.csv": text, "OperationalLife.csv": LIFE})
     table = read_parameter(spark, f"{folder}/FixedCost.csv", "FixedCost")
     assert_rows(table, [("R", "A", 2022, 1.5), (None, "B", None, None)])
@@ -79,7 +80,7 @@ def test_national_folders(spark, tmp_path):
     }
     root = write_files(tmp_path / "a b", files)
     lines = read_national(spark, root, ["OperationalLife", "FixedCost", "CapitalCost"])
-    assert_rows(lines.select("country", "technology", "val"), [("AAA", "A", 1.0), ("Ñ +", "B", 2.0)])
+    assert rows(lines, "country", "technology", "val") == [("AAA", "A", 1.0), ("Ñ +", "B", 2.0)]
 
     write_files(tmp_path / "a b", {"DDD/OperationalLife.csv": "TECHNOLOGY,REGION,VALUE\nD,R,3\n"})
     with pytest.raises(SPARK_FAILURE, match="DDD"):
@@ -120,7 +121,8 @@ def test_upsert_table_skips_replays_and_folds_its_history(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     table.fold_after = 2
     assert table.read().isEmpty()
-    for number, update in enumerate([[("a", 1), (None, 1)], [("a", None)], [(None, 3)], [("b", 4)]]):
+    updates = [[("a", 1), (None, 1)], [("a", None)], [(None, 3)], [("b", 4)]]
+    for number, update in enumerate(updates):
         assert table.write(frame(spark, KEYED, update), f"batch-{number}")
     assert not table.write(frame(spark, KEYED, [("a", 9)]), "batch-0")
     assert_rows(table.read(), [("a", None), (None, 3), ("b", 4)])

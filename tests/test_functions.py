@@ -44,7 +44,7 @@ def test_rounding_sends_written_ties_to_even(spark):
 
 def test_rounding_agrees_with_decimal_arithmetic(spark):
     draw = random.Random(5)
-    values = [float(f"{digits}e{power}") for digits in range(95, 1005, 5) for power in range(-40, 40)]
+    values = [float(f"{lead}e{power}") for lead in range(95, 1005, 5) for power in range(-40, 40)]
     values += [draw.uniform(-10, 10) * 10.0 ** draw.randint(-300, 300) for _ in range(5000)]
     for digits in (2, 4):
         context = Context(digits, ROUND_HALF_EVEN)

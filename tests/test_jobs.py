@@ -128,7 +128,8 @@ def test_the_land_model_declares_its_members_and_replaces_the_modes(spark, run):
     assert table_lines(folder, "MODE_OF_OPERATION") == ["VALUE", "1", "2", "3"]
 
     lines = table_lines(folder, "InputActivityRatio") + table_lines(folder, "OutputActivityRatio")
-    irrigated = [line.split(",") for line in lines if ",LNDAGRAAAC03," in line and ",2,2030," in line]
+    in_cluster = [line for line in lines if ",LNDAGRAAAC03," in line]
+    irrigated = [line.split(",") for line in in_cluster if ",2,2030," in line]
     assert {fields[2]: fields[5] for fields in irrigated} == {
         "LOATLITOT": "1.0",
         "CRPOAT": "0.000011",

@@ -6,7 +6,9 @@ from functools import cache
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridloom.operators import joins
 from gridloom.operators.components import connected_components
 from gridloom.operators.joins import Lookup
 from gridloom.operators.ordering import exact_medians, number_rows
@@ -76,13 +78,14 @@ def test_medians_are_exact(lopsided):
     data, table = lopsided
     groups = {name: [row[1] for row in data if row[0] == name] for name in ("hot", "a", "b")}
     expected = [(name, len(values), statistics.median(values)) for name, values in groups.items()]
-    assert_rows(exact_medians(table.dropna(), ["g"], "val"), expected)
+    assert_rows(exact_medians(table.dropna(), ["g"], "val", "id"), expected)
 
 
 @pytest.mark.parametrize(("threshold", "is_small"), [("1m", True), ("10", False)])
 def test_lookup_is_broadcast_only_within_the_threshold(
-    spark, configure, lopsided, threshold, is_small
+    spark, configure, lopsided, threshold, is_small, monkeypatch
 ):
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 100)
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     data, table = lopsided
     notes = {"hot": "x", "a": "y"}
@@ -90,6 +93,17 @@ def test_lookup_is_broadcast_only_within_the_threshold(
     assert lookup.is_small == is_small
     joined = lookup.attach_to(table, ["g"], ["id"], "left")
     assert_rows(joined, [(*row, notes.get(row[0])) for row in data])
+    unknown = lookup.attach_to(table, ["g"], ["id"], "left_anti")
+    assert_rows(unknown, [row for row in data if row[0] not in notes])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_shared_between_tasks(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 10)
+    notes = frame(spark, "g string, note string", [("hot", "x")])
+    joined = joins.join_lookup(lopsided[1], notes, ["g"], ["id"])
+    per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 2
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -128,7 +142,8 @@ def test_nearest_spelling_equals_comparing_all_pairs(spark):
     unknown, known = codes(150), codes(120)
     expected = []
     for group, code in unknown:
-        distance, best = min((edits(fold(code), fold(other)), other) for g, other in known if g == group)
+        others = [other for other_group, other in known if other_group == group]
+        distance, best = min((edits(fold(code), fold(other)), other) for other in others)
         if distance <= 2:
             expected.append((group, code, best, distance))
     asked, offered = (frame(spark, "g string, code string", side) for side in (unknown, known))

@@ -25,7 +25,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [uniform_demand_profile, energy_network_edges, crop_water_balance, technology_data_sheet]
+    "query",
+    [uniform_demand_profile, energy_network_edges, crop_water_balance, technology_data_sheet],
 )
 def test_no_cross_joins_and_no_python(spark, odd_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(query(spark, odd_dir)))

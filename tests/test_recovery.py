@@ -57,7 +57,8 @@ def test_a_refresh_equals_translating_everything_even_if_repeated(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     tables = Tables(spark, odd_dir)
-    first, second, third = (tables.national().where(f"line_id % 4 {n}") for n in ("< 2", "= 2", "= 3"))
+    shares = ["line_id % 4 < 2", "line_id % 4 = 2", "line_id % 4 = 3"]
+    first, second, third = map(tables.national().where, shares)
     dataset = RefreshableDataset(str(tmp_path), tables["crosswalk"])
     with pytest.raises(FileNotFoundError):
         dataset.refresh(second, "march")

@@ -29,10 +29,11 @@ def line(param, code, val, **others):
 def translate(spark):
     def run(name, lines, base=(), entries=None, **options):
         crosswalk = entries or [("AAAXX", "PowerPlants", "HYD", ["DAM", "RIVER", "DAM"])]
+        national = [line(name, *item[:2], **dict(item[2:])) for item in lines]
         defaults = [(name, PLANT, *row, "GLOBAL", "S1D1") for row in base]
         return translate_parameter(
             name,
-            frame(spark, "national_params", [line(name, *item[:2], **dict(item[2:])) for item in lines]),
+            frame(spark, "national_params", national),
             frame(spark, "crosswalk", crosswalk),
             frame(spark, BASE, defaults),
             **options,
