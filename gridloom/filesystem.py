@@ -6,12 +6,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def base_name(path: str) -> str:
     """The last name in a path."""
     return path.rpartition("/")[2]
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have reads in the block list folders in one task per core rather than one per folder.
+
+    A session that has its own setting for this keeps it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 

@@ -24,18 +24,16 @@ def to_integer(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line, however many; null if its quotes do not balance."""
+    """The fields of one CSV line, however many, still quoted; null if its quotes do not balance."""
     quotes = F.regexp_count(line, F.lit('"'))
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        quotes % 2 == 0, F.transform(quoted, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote(field: Column) -> Column:
+    """The text that a CSV field stands for."""
+    inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
 
 
 def decode_path(path: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS, INTEGER_COLUMNS, heading_of
 from gridloom.functions.literals import sql_array, sql_literal
-from gridloom.functions.text import split_fields, to_double, to_integer
+from gridloom.functions.text import split_fields, to_double, to_integer, unquote
 from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import compute_once, spread
@@ -46,11 +46,12 @@ def _judge_files(files: DataFrame) -> DataFrame:
         f"{sql_literal(name)}, {sql_array(map(heading_of, (*index, 'val')))}"
         for name, index in CORE_LAYOUTS.items()
     )
+    header = F.regexp_replace("header", "\\A\N{BYTE ORDER MARK}", "")
     named = compute_once(
         files,
         country=F.regexp_extract("file_path", _PATH, 1),
         param=F.regexp_extract("file_path", _PATH, 2),
-        headings=split_fields(F.regexp_replace("header", "\\A\N{BYTE ORDER MARK}", "")),
+        headings=F.transform(split_fields(header), unquote),
     ).withColumn("needed", F.expr(f"try_element_at(map({needed}), param)"))
     return named.selectExpr(
         "*",
@@ -68,9 +69,11 @@ def _judge_files(files: DataFrame) -> DataFrame:
 def _judge_lines(lines: DataFrame) -> DataFrame:
     """Parse lines that carry their file's layout, and give the bad ones a ``reason``."""
     split = compute_once(lines, fields=split_fields(F.col("raw_line")))
-    texts = split.withColumns(
-        {name: F.expr(f"nullif(get(fields, places[{at}]), '')") for at, name in enumerate(_FIELDS)}
+    cells = split.selectExpr(
+        "*", *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(_FIELDS))
     )
+    unquoted = compute_once(cells, **{f"{name}_text": unquote(F.col(name)) for name in _FIELDS})
+    texts = unquoted.withColumns({name: F.expr(f"nullif({name}_text, '')") for name in _FIELDS})
     numbers = {name: to_integer(F.col(name)) for name in INTEGER_COLUMNS}
     numbers["val"] = to_double(F.col("val"))
     parsed = compute_once(texts, **{f"{name}_read": number for name, number in numbers.items()})

@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.relational import spread
+from gridloom.functions.numbers import nan_to_null
 from gridloom.sinks.csv_folders import write_report
 from gridloom.sinks.revisions import Revisions
 from gridloom.workspace import materialize
@@ -15,6 +15,7 @@ FEATURES = ["precip", "mean_evap", "mean_deficit"]
 
 # Sums differ in their last bits with the order of the rows, which must not reach the clustering.
 _STABLE_DECIMALS = 9
+_POINTS_PER_TASK = 100_000
 
 
 def water_features(measures: DataFrame) -> DataFrame:
@@ -27,6 +28,11 @@ def water_features(measures: DataFrame) -> DataFrame:
     )
 
 
+def _standardised(name: str, mean: float, spread: float) -> Column:
+    score = nan_to_null(F.try_divide(F.col(name) - mean, F.lit(spread)))
+    return F.round(F.coalesce(score, F.lit(0.0)), _STABLE_DECIMALS)
+
+
 def water_regimes(measures: DataFrame, folder: str, regimes: int = 6, seed: int = 7) -> DataFrame:
     """Each cluster's features and its ``regime``, from k-means on the standardised features.
 
@@ -34,15 +40,13 @@ def water_regimes(measures: DataFrame, folder: str, regimes: int = 6, seed: int
     """
     clusters = materialize(water_features(measures))
     moments = (f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread)" for name in FEATURES)
-    scales = clusters.selectExpr(*moments).first()
+    count, *scales = clusters.selectExpr("count(*)", *moments).first()
     if any(scale.spread for scale in scales):
-        standardised = [
-            F.round((F.col(name) - scale.mean) / (scale.spread or float("inf")), _STABLE_DECIMALS)
-            for name, scale in zip(FEATURES, scales)
-        ]
-        points = clusters.withColumn("features", array_to_vector(F.array(*standardised)))
-        # The seeded start picks rows by their place, so the rows need a place that never changes.
-        placed = spread(points, *CLUSTER).sortWithinPartitions(*CLUSTER)
+        scores = (_standardised(name, *scale) for name, scale in zip(FEATURES, scales))
+        points = clusters.withColumn("features", array_to_vector(F.array(*scores)))
+        # The seeded start picks rows by their place, so that must depend on the data alone.
+        tasks = 2 + count // _POINTS_PER_TASK
+        placed = points.repartition(tasks, *CLUSTER).sortWithinPartitions(*CLUSTER)
         learner = KMeans(k=regimes, seed=seed, maxIter=60, tol=0.01, predictionCol="regime")
         grouped = learner.fit(placed).transform(points).drop("features")
     else:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.dataset import Dataset
-from gridloom.filesystem import FileSystem
+from gridloom.filesystem import FileSystem, batched_listing
 from gridloom.sinks.csv_folders import set_writers, table_path, write_parameter
 from gridloom.sinks.revisions import Revisions
 from gridloom.workspace import submitted
@@ -24,7 +24,9 @@ _RUN_NOTE = "_RUN"
 
 def input_fingerprint(folders: Iterable[str], table: DataFrame, settings: object) -> str:
     """A key that changes when a file in the folders, a row of the table or a setting does."""
-    listing = table.sparkSession.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    spark = table.sparkSession
+    with batched_listing(spark):
+        listing = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
     digest = "sum(cast(xxhash64(to_json(struct(*))) AS decimal(38, 0)))"
     parts = [rows.selectExpr(digest).first()[0] for rows in (listing.drop("content"), table)]
     return hashlib.sha256(repr((parts, settings)).encode()).hexdigest()[:16]

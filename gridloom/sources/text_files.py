@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.filesystem import FileSystem
+from gridloom.filesystem import FileSystem, batched_listing
 from gridloom.functions.text import decode_path
 from gridloom.operators.ordering import number_runs, row_in_task
 from gridloom.workspace import materialize
@@ -29,7 +29,8 @@ class TextFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        with batched_listing(spark):
+            self._scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
 
     def _relative(self, uri: str) -> Column:
         return decode_path(path_below(self._spark, self._folder, uri)).alias("file_path")

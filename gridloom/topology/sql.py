@@ -15,19 +15,20 @@ WHERE technology NOTNULL AND fuel NOTNULL AND op_mode NOTNULL AND val > 0 GROUP
 
 
 def _depths(edges: str) -> str:
-    """Each pass lists all that can be made in that many stages, until the list stops growing."""
+    """Each pass adds the outputs of the processes whose inputs have all been made by then."""
     return f"""
-    WITH RECURSIVE processes AS MATERIALIZED (
-        SELECT coalesce(list(fuel) FILTER (side = 'in'), []) AS inputs,
-               list(fuel) FILTER (side = 'out') AS outputs
-        FROM ({edges}) GROUP BY technology, op_mode),
-    made(depth, fuels) AS (
-        SELECT 0, []::VARCHAR[]
+    WITH RECURSIVE flows AS MATERIALIZED ({edges}),
+    made(fuel, depth) USING KEY (fuel) AS (
+        SELECT fuel, 1
+        FROM flows ANTI JOIN (FROM flows WHERE side = 'in') USING (technology, op_mode)
         UNION ALL
-        SELECT any_value(depth) + 1, list_distinct(flatten(list(outputs))) AS grown
-        FROM made JOIN processes ON list_has_all(fuels, inputs)
-        HAVING len(grown) > any_value(len(fuels)))
-    SELECT fuel, min(depth) AS depth FROM made, unnest(fuels) listed(fuel) GROUP BY fuel"""
+        SELECT fuel, min(stage)
+        FROM (SELECT technology, op_mode, max(depth) + 1 AS stage
+              FROM flows LEFT JOIN recurring.made USING (fuel) WHERE side = 'in'
+              GROUP BY technology, op_mode HAVING count(depth) = count(*))
+        JOIN flows USING (technology, op_mode)
+        WHERE fuel NOT IN (SELECT fuel FROM recurring.made) GROUP BY fuel)
+    FROM made"""
 
 
 PRODUCIBLE_COMMODITIES = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import clean_code, compose_code, pad_cluster_id, parse_crop_label
 from gridloom.functions.literals import constant_table, sql_array, sql_in
 from gridloom.functions.numbers import plain_decimal, round_significant
-from gridloom.functions.text import decode_path, split_fields, strip, to_double, to_integer
+from gridloom.functions.text import decode_path, split_fields, strip, to_double, to_integer, unquote
 from tests.support import frame, rows
 
 
@@ -62,7 +62,8 @@ def test_plain_decimals_have_no_exponent_and_lose_nothing(spark):
 def test_fields_split_as_a_csv_reader_splits_them(spark):
     lines = ["a,b", ",,", '"a,b",c', '"say ""hi""",""', ' a ,"b",']
     expected = {line: next(csv.reader([line])) for line in lines}
-    check(spark, split_fields, "string", expected | {'a,"b': None})
+    expected['a,"b'] = None
+    check(spark, lambda line: F.transform(split_fields(line), unquote), "string", expected)
 
 
 def test_crop_labels(spark):
