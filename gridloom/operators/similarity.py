@@ -49,7 +49,7 @@ def nearest_sets(holdings: DataFrame, tolerance: float) -> DataFrame:
     likely = _likely_partners(shared, copies.attach_to(owners.rows, ["fingerprint"], ["owner"]))
     first = Lookup(_closest(_score(likely.withColumn("hits", F.lit(0)), shared, shared)))
     marked = materialize(_mark_searched(shared, first.rows, tolerance))
-    better = _score(_candidates(marked), marked.where("NOT searched"), shared)
+    better = _score(materialize(_candidates(marked)), marked.where("NOT searched"), shared)
 
     best = _closest(union_all([first.rows, better]))
     return owners.rows.join(best, "owner", "left").selectExpr(

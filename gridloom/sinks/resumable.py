@@ -47,7 +47,7 @@ def write_resumably(
     spark = dataset.params.sparkSession
     revisions = Revisions(spark, root)
     files = revisions.files
-    draft = revisions.draft_path(f"{job_key}-{revisions.next_number()}")
+    draft = f"{root}/_unfinished-{revisions.next_number()}-{job_key}"
     run_no = len(files.children(f"{draft}/_runs")) + 1
     files.write_line(f"{draft}/_runs/{run_no}", "started")
 

@@ -6,7 +6,6 @@ A folder has one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -42,10 +41,6 @@ class Revisions:
     def next_number(self) -> int:
         return max((revision.number for revision in self.completed()), default=0) + 1
 
-    def draft_path(self, name: str | None = None) -> str:
-        """A hidden path for unfinished work; without a name, one that nothing has used yet."""
-        return f"{self.root}/_drafts/{name or uuid.uuid4().hex}"
-
     def publish(self, draft: str, label: str = "") -> str:
         """Make a draft the newest revision and return its path."""
         if not re.fullmatch(_LABEL, label):
@@ -56,10 +51,10 @@ class Revisions:
 
     @contextmanager
     def drafting(self, label: str = "") -> Iterator[str]:
-        """Give a draft path to write to, and publish it unless the block fails."""
-        draft = self.draft_path()
-        yield draft
-        self.publish(draft, label)
+        """Give a new draft path to write to. It is published, or dropped if the block fails."""
+        with self.files.temporary_folder(self.root) as draft:
+            yield draft
+            self.publish(draft, label)
 
 
 def current_folder(spark: SparkSession, root: str) -> str:

@@ -11,10 +11,10 @@ from tests.support import write_tables
 
 # The tests run thousands of tiny jobs, so quick start-up matters more than peak speed.
 _FOR_SMALL_JOBS = {
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.shuffle.partitions": "3",
 }
 

@@ -10,7 +10,7 @@ from gridloom.plans.export import export_tables
 from gridloom.sinks.changes import AppendTable, ReplaceTable, UpsertTable
 from gridloom.sinks.csv_folders import write_dataset
 from gridloom.sinks.revisions import current_folder
-from gridloom.sources.csv_folders import read_dataset, read_national, read_parameter
+from gridloom.sources.csv_folders import read_dataset, read_national, read_parameter, read_sets
 from gridloom.sources.tables import Tables
 from gridloom.sources.text_files import TextFolder
 from tests.support import SPARK_FAILURE, assert_rows, frame, rows, table_lines, write_files
@@ -46,6 +46,7 @@ def test_sets_are_cleaned_and_other_tables_are_carried_along(spark, tmp_path):
     dataset = read_dataset(spark, write_files(tmp_path / "in", files))
     folder = write_dataset(dataset, str(tmp_path / "out"), single_file=True)
     assert table_lines(folder, "FUEL") == ["VALUE", "GAS", '"OIL,CRUDE"']
+    assert rows(read_sets(spark, folder), "code") == [("GAS",), ("OIL,CRUDE",)]
     assert table_lines(folder, "SEASON") == ["VALUE"]
     assert table_lines(folder, "TechnologyToStorage") == [storage, "R,PUMP,LAKE,1,1.0"]
     assert table_lines(folder, "Homemade") == ["_REGION,VALUE", "R2,0.00001"]
@@ -112,6 +113,7 @@ def test_a_failed_write_leaves_the_last_revision_current(spark, tmp_path):
     with pytest.raises(SPARK_FAILURE):
         write_dataset(read_dataset(spark, base), output)
     assert current_folder(spark, output) == first
+    assert [path.name for path in Path(output).iterdir()] == ["rev-000001"]
 
 
 KEYED = "key string, val int"
