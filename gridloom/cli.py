@@ -24,25 +24,27 @@ _OPTIONS = {
     "scenario": "name of the scenario to publish into",
 }
 _COMMANDS = {
-    "assemble": (jobs.assemble_regional_model, "structure crosswalk base national output"),
-    "append": (jobs.append_structure_to_base, "structure base output"),
-    "translate": (jobs.translate_national_models, "crosswalk base national output"),
-    "translate-resumably": (jobs.translate_resumably, "crosswalk base national output"),
-    "fresh": (jobs.build_fresh_model, "structure output"),
-    "publish": (jobs.build_fresh_model, "structure store model scenario"),
-    "land": (jobs.build_land_water_model, "structure base clusters output"),
-    "ingest": (ingest_folders, "inbox output"),
+    "assemble": ("append, then translate", "structure crosswalk base national output"),
+    "append": ("add generated structure to a base dataset", "structure base output"),
+    "translate": ("merge national models into a base dataset", "crosswalk base national output"),
+    "translate-resumably": ("translate, resuming a stopped run", "crosswalk base national output"),
+    "fresh": ("build a model that has no base", "structure output"),
+    "publish": ("build a fresh model into a stored scenario", "structure store model scenario"),
+    "land": ("build energy, land and water structure", "structure clusters output"),
+    "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, required) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
+    for name, (summary, required) in _COMMANDS.items():
+        command = commands.add_parser(name, help=summary)
         command.set_defaults(calendar=None)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
+        if name == "land":
+            command.add_argument("--base", help=f"{_OPTIONS['base']}, if the model has one")
         if name != "ingest":
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
         if name in ("assemble", "append", "translate", "fresh", "land"):

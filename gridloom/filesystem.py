@@ -38,10 +38,6 @@ class FileSystem:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def qualified(self, path: str) -> str:
-        """The absolute path with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toString()
-
     def depth(self, path: str) -> int:
         """The number of names in the absolute path."""
         return self._fs.makeQualified(self._path(path)).depth()
@@ -52,10 +48,6 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in everything below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def children(self, folder: str) -> list[str]:
         """The paths of a folder's visible entries, sorted; none if the folder does not exist."""
         if not self.exists(folder):

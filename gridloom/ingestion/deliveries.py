@@ -40,7 +40,7 @@ ROW_COLUMNS = ("file_id", "line_no", "country", "param", *_FIELDS)
 _PATH = r"\A[^/]+/([^/]+)/([^/]+)\.csv\z"
 
 
-def _judge_files(files: DataFrame) -> DataFrame:
+def _check_files(files: DataFrame) -> DataFrame:
     """Add to files with a ``header`` their table, the place of each column and any ``reason``."""
     needed = ", ".join(
         f"{sql_literal(name)}, {sql_array(map(heading_of, (*index, 'val')))}"
@@ -66,7 +66,7 @@ def _judge_files(files: DataFrame) -> DataFrame:
     ).drop("header", "headings", "needed")
 
 
-def _judge_lines(lines: DataFrame) -> DataFrame:
+def _parse_lines(lines: DataFrame) -> DataFrame:
     """Parse lines that carry their file's layout, and give the bad ones a ``reason``."""
     split = compute_once(lines, fields=split_fields(F.col("raw_line")))
     cells = split.selectExpr(
@@ -77,7 +77,7 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
     numbers = {name: to_integer(F.col(name)) for name in INTEGER_COLUMNS}
     numbers["val"] = to_double(F.col("val"))
     parsed = compute_once(texts, **{f"{name}_read": number for name, number in numbers.items()})
-    judged = parsed.withColumn(
+    checked = parsed.withColumn(
         "reason",
         F.expr(
             """CASE WHEN fields IS NULL OR size(fields) <> width THEN 'field_count'
@@ -86,7 +86,7 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
                     WHEN val <> 'NaN' AND val_read IS NULL THEN 'bad_value' END"""
         ),
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         *(f"{name}_read AS {name}" if name in numbers else name for name in ROW_COLUMNS),
         "file_path",
         "reason",
@@ -105,14 +105,14 @@ class Deliveries:
     def from_bodies(cls, uploads: DataFrame) -> "Deliveries":
         """Files held in a table of ``file_id``, ``file_path``, ``sent_at`` and ``body``."""
         header = F.regexp_extract("body", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-        files = _judge_files(uploads.withColumn("header", header))
+        files = _check_files(uploads.withColumn("header", header))
         lines = (
             files.where("reason IS NULL")
             .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("place", "raw_line"))
             .where("place > 0 AND raw_line <> ''")
             .withColumn("line_no", F.expr("place + 1"))
         )
-        return cls(files.drop("body"), _judge_lines(spread(lines, "file_id", "line_no")))
+        return cls(files.drop("body"), _parse_lines(spread(lines, "file_id", "line_no")))
 
     @classmethod
     def from_folders(
@@ -131,10 +131,10 @@ class Deliveries:
             arrivals = arrivals.withColumn("stored_path", F.col("file_path"))
         text = folder.lines().selectExpr("file_path AS stored_path", "int(line_no)", "raw_line")
         headers = text.where("line_no = 1").selectExpr("stored_path", "raw_line AS header")
-        files = Lookup(_judge_files(arrivals.join(headers, "stored_path", "left")))
+        files = Lookup(_check_files(arrivals.join(headers, "stored_path", "left")))
         body = text.where("line_no > 1 AND raw_line <> ''")
         lines = files.attach_to(body, ["stored_path"], ["line_no"]).where("reason IS NULL")
-        return cls(files.rows, _judge_lines(lines))
+        return cls(files.rows, _parse_lines(lines))
 
     def materialized(self) -> "Deliveries":
         """The same deliveries, parsed once for several uses."""
@@ -192,7 +192,7 @@ def ingest_folders(
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted rows of the latest ingestion, ready to be translated."""
+    """The accepted rows of the latest ingestion, from every version of every file."""
     path = f"{current_folder(spark, folder)}/rows"
     return spark.read.schema(ROW_SCHEMA).parquet(path).select(*ROW_COLUMNS)
 

@@ -24,7 +24,7 @@ def _cell(heading: str) -> str:
     )
 
 
-JUDGED_FILES = rf"""
+CHECKED_FILES = rf"""
 SELECT *, CASE WHEN needed IS NULL THEN 'unknown_table'
                WHEN list_sort([h FOR h IN headings IF h IN needed])
                     IS DISTINCT FROM list_sort(needed) THEN 'bad_header' END AS reason
@@ -35,7 +35,7 @@ FROM (SELECT *, {_fields("regexp_replace(lines[1], '^' || chr(65279), '')")} AS
             FROM national_files))
 LEFT JOIN (VALUES {_TABLES}) tables(param, needed) USING (param)"""
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
 SELECT *, CASE WHEN len(fields) IS DISTINCT FROM len(headings) THEN 'field_count'
                WHEN year_text IS NOT NULL AND {whole_number("year_text")} IS NULL
                  OR mode_text IS NOT NULL AND {whole_number("mode_text")} IS NULL THEN 'bad_integer'
@@ -46,7 +46,7 @@ FROM (SELECT *, {_cell("YEAR")} AS year_text, {_cell("MODE_OF_OPERATION")} AS mo
       FROM (SELECT *, {_fields("raw_line")} AS fields
             FROM (SELECT * EXCLUDE (reason, lines), unnest(lines) AS raw_line,
                          generate_subscripts(lines, 1)::INT AS line_no
-                  FROM ({JUDGED_FILES}) WHERE reason IS NULL)
+                  FROM ({CHECKED_FILES}) WHERE reason IS NULL)
             WHERE line_no > 1 AND raw_line <> ''))"""
 
 INGESTED_ROWS = f"""
@@ -55,16 +55,17 @@ SELECT file_id, line_no, country, param, {_cell("REGION")} AS region_code,
        {_cell("EMISSION")} AS emission, {_cell("TIMESLICE")} AS timeslice,
        {whole_number("mode_text")} AS op_mode, {whole_number("year_text")} AS model_year,
        {decimal_number("val_text")} AS val
-FROM ({_JUDGED_LINES}) WHERE reason IS NULL"""
+FROM ({_CHECKED_LINES}) WHERE reason IS NULL"""
 
 QUARANTINE = f"""
-SELECT file_id, line_no, file_path, reason, raw_line FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL
-UNION ALL SELECT file_id, 0, file_path, reason, NULL FROM ({JUDGED_FILES}) WHERE reason IS NOT NULL
+SELECT file_id, line_no, file_path, reason, raw_line FROM ({_CHECKED_LINES})
+WHERE reason IS NOT NULL
+UNION ALL SELECT file_id, 0, file_path, reason, NULL FROM ({CHECKED_FILES}) WHERE reason IS NOT NULL
 """
 
 NEWEST_FILES = f"""
 SELECT country, param, file_id, count(*) OVER (PARTITION BY country, param) AS n_versions
-FROM ({JUDGED_FILES}) WHERE reason IS NULL
+FROM ({CHECKED_FILES}) WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY country, param
                            ORDER BY sent_at DESC NULLS LAST, file_id DESC) = 1"""
 

@@ -3,6 +3,9 @@
 Two texts within two edits of each other become equal when at most two characters are deleted from
 each (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). So codes are
 joined on such remainders, and the edit distance is computed only for those that share one.
+
+A very long code would have too many remainders. It is cut into a few segments instead, of which
+two edits leave all but two intact.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -15,19 +18,58 @@ from gridloom.operators.relational import spread
 
 MAX_EDITS = 2
 
+_LONGEST_BY_CHARACTER = 64
+_SEGMENTS = 8
+_SIZES_IN_REACH = f"explode(sequence(size - {MAX_EDITS}, size + {MAX_EDITS}))"
+
+
+def nearest_spelling(unknown: DataFrame, known: DataFrame, group: str) -> DataFrame:
+    """For each unknown ``code``, the closest known one of its group within two edits, if any.
+
+    Outer spaces and the case of a to z are ignored, and ties go to the smallest ``suggestion``.
+    """
+    asked, offered = _folded(unknown, group), _folded(known, group)
+    is_long = F.col("size") > _LONGEST_BY_CHARACTER
+    pairs = _pairs_by_character(asked, offered.where(~is_long), group).unionByName(
+        _pairs_by_segment(asked, offered.where(is_long), group)
+    )
+    return (
+        pairs.withColumn("distance", F.expr(f"levenshtein(text, other.text, {MAX_EDITS})"))
+        .where("distance >= 0")
+        .groupBy(group, "code")
+        .agg(F.expr("min(struct(distance, other.code AS suggestion)) AS best"))
+        .select(group, "code", "best.suggestion", "best.distance")
+    )
+
 
 def _folded(codes: DataFrame, group: str) -> DataFrame:
     text = F.translate(F.trim("code"), ascii_lowercase, ascii_uppercase)
     return codes.select(group, "code", text.alias("text"), F.length(text).alias("size"))
 
 
+def _pairs_by_character(asked: DataFrame, offered: DataFrame, group: str) -> DataFrame:
+    """Each asked code with the ``other`` codes that it shares a remainder with.
+
+    Known codes that leave the same remainder by the same deletions line up with an unknown code
+    in the same way, so only the smallest of them can be the answer. Keeping just that one limits
+    the candidates per remainder by the length of a code, however many look-alikes there are.
+    """
+    probes = _without_characters(_near_in_length(asked, offered, group), group)
+    candidates = (
+        _without_characters(_near_in_length(offered, asked, group), group)
+        .join(probes.select(group, "rest"), [group, "rest"], "left_semi")
+        .groupBy(group, "rest", "first", "second")
+        .agg(F.min(F.struct("code", "text")).alias("other"))
+    )
+    return probes.join(candidates, [group, "rest"]).select(group, "code", "text", "other")
+
+
 def _near_in_length(codes: DataFrame, others: DataFrame, group: str) -> DataFrame:
-    sizes = F.expr(f"explode(sequence(size - {MAX_EDITS}, size + {MAX_EDITS})) AS size")
-    reachable = others.select(group, sizes).distinct()
+    reachable = others.selectExpr(group, f"{_SIZES_IN_REACH} AS size").distinct()
     return join_lookup(codes, reachable, [group, "size"], ["code"], "left_semi")
 
 
-def _remainders(codes: DataFrame, group: str) -> DataFrame:
+def _without_characters(codes: DataFrame, group: str) -> DataFrame:
     """What is left of each text without the characters at ``first`` and ``second``; 0 is none."""
 
     def without(text: str, place: str) -> str:
@@ -42,28 +84,36 @@ def _remainders(codes: DataFrame, group: str) -> DataFrame:
     )
 
 
-def nearest_spelling(unknown: DataFrame, known: DataFrame, group: str) -> DataFrame:
-    """For each unknown ``code``, the closest known one of its group within two edits, if any.
+def _pairs_by_segment(asked: DataFrame, offered: DataFrame, group: str) -> DataFrame:
+    """Each asked code with the long ``other`` codes that it has all but two segments of."""
+    guesses = (
+        asked.selectExpr(group, "code", "text", f"{_SIZES_IN_REACH} AS size")
+        .where(f"size > {_LONGEST_BY_CHARACTER}")
+        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+    )
+    others = _without_segments(offered.withColumn("shift", F.lit(0)))
+    return (
+        _without_segments(guesses)
+        .join(others.selectExpr(group, "rest", "struct(code, text) AS other"), [group, "rest"])
+        .select(group, "code", "text", "other")
+    )
 
-    Outer spaces and the case of a to z are ignored, and ties go to the smallest ``suggestion``.
 
-    Known codes that leave the same remainder by the same deletions line up with an unknown code
-    in the same way, so only the smallest of them can be the answer. Keeping just that one limits
-    the candidates per remainder by the length of a code, however many look-alikes there are.
+def _without_segments(codes: DataFrame) -> DataFrame:
+    """A hash of each text without two segments of a text of that ``size``.
+
+    The part between the two is taken ``shift`` characters on, as edits in the first may move it.
     """
-    asked, offered = _folded(unknown, group), _folded(known, group)
-    probes = _remainders(_near_in_length(asked, offered, group), group)
-    candidates = (
-        _remainders(_near_in_length(offered, asked, group), group)
-        .join(probes.select(group, "rest"), [group, "rest"], "left_semi")
-        .groupBy(group, "rest", "first", "second")
-        .agg(F.min(F.struct("code", "text")).alias("other"))
-    )
+
+    def start(segment: str) -> str:
+        return f"int(({segment}) * size DIV {_SEGMENTS})"
+
+    after_first = start("first + 1")
+    head = f"left(text, {start('first')})"
+    middle = f"substring(text, {after_first} + shift + 1, {start('second')} - {after_first})"
+    tail = f"right(text, size - {start('second + 1')})"
     return (
-        probes.join(candidates, [group, "rest"])
-        .withColumn("distance", F.expr(f"levenshtein(text, other.text, {MAX_EDITS})"))
-        .where("distance >= 0")
-        .groupBy(group, "code")
-        .agg(F.expr("min(struct(distance, other.code AS suggestion)) AS best"))
-        .select(group, "code", "best.suggestion", "best.distance")
+        codes.selectExpr("*", f"explode(sequence(1, {_SEGMENTS - 1})) AS second")
+        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
+        .withColumn("rest", F.expr(f"xxhash64(size, first, second, {head}, {middle}, {tail})"))
     )

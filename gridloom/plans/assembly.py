@@ -9,7 +9,7 @@ from gridloom.audit.coverage import scope_mismatch
 from gridloom.audit.model import undeclared_fuels
 from gridloom.catalog import ACTIVITY_RATIOS, CORE_LAYOUTS, MODE_SET
 from gridloom.dataset import Dataset
-from gridloom.functions.literals import sql_in
+from gridloom.functions.literals import constant_table, sql_in
 from gridloom.land.clusters import ClusterFiles
 from gridloom.land.use import LandUse
 from gridloom.land.water import cooling_water_links, water_supply_links
@@ -85,6 +85,14 @@ def fresh_model(model: ModelDefinition) -> Build:
     return Build(dataset, ratios, {"undeclared_fuels": warnings})
 
 
+def blank_base(model: ModelDefinition) -> Dataset:
+    """A base for a model that has none: its years, regions, timeslices and emissions, no more."""
+    spark = model.countries.sparkSession
+    nothing_declared = constant_table(spark, [], "set_name string, code string, descr string")
+    sets = fresh_sets(nothing_declared, model.spec, model.settings)
+    return Dataset(constant_table(spark, [], "param string"), sets, {}, frozenset(FRESH_SET_NAMES))
+
+
 def append_structure(model: ModelDefinition, base: Dataset) -> Build:
     """The base with the energy network that it lacks and the farm figures added.
 

@@ -1,23 +1,25 @@
 """Writing datasets as the folders of headed CSV tables that a solver reads.
 
-Each table is a Spark job of its own, and the jobs run side by side. Selecting one table from the
-long frame lets Spark drop the other tables' inputs from that job's plan.
+Each parameter is a Spark job of its own, and the jobs run side by side. Selecting one table from
+the long frame lets Spark drop the other tables' inputs from that job's plan.
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from gridloom.catalog import heading_of
+from gridloom.catalog import VALUE_HEADING, heading_of
 from gridloom.dataset import Dataset, expand_years
 from gridloom.filesystem import FileSystem, base_name
+from gridloom.functions.literals import sql_array
 from gridloom.functions.numbers import plain_decimal
+from gridloom.operators.relational import filter_members
 from gridloom.sinks.revisions import Revisions, current_folder
-from gridloom.workspace import materialize, side_by_side
+from gridloom.workspace import side_by_side
 
 LINES_PER_PART = 500_000
 
@@ -56,22 +58,27 @@ def write_table(
         rows = rows.orderBy(*order)
     value = plain_decimal("val") if dict(rows.dtypes)["val"] == "double" else F.col("val")
     lines = expand_years(rows).select(*(f"`{column}`" for column in index), value)
-    writer = lines.toDF(*map(heading_of, (*index, "val"))).write.options(
-        **_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART
-    )
-
-    # Spark's own file names differ from run to run, so the parts are renamed to plain numbers.
     files = FileSystem(rows.sparkSession, path)
-    with files.temporary_folder(path.rpartition("/")[0]) as staging:
-        writer.csv(staging)
-        parts = sorted(files.children(staging), key=_task_and_file_number)
-        if single_file:
-            files.rename(parts[0], path)
-            return
-        files.make_folder(f"{staging}/table")
-        for number, part in enumerate(parts):
-            files.rename(part, f"{staging}/table/part-{number:07d}.csv")
-        files.rename(f"{staging}/table", path)
+    with files.temporary_folder(path.rpartition("/")[0] or ".") as staging:
+        _writer(lines.toDF(*map(heading_of, (*index, "val"))), single_file).csv(staging)
+        _move_parts(files, staging, path, single_file)
+
+
+def _writer(lines: DataFrame, single_file: bool) -> DataFrameWriter:
+    return lines.write.options(**_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART)
+
+
+def _move_parts(files: FileSystem, written: str, path: str, single_file: bool) -> None:
+    """Move what Spark wrote to its place. Parts get plain numbers, the same in every run."""
+    parts = sorted(files.children(written), key=_task_and_file_number)
+    if single_file:
+        (only,) = parts
+        files.rename(only, path)
+        return
+    files.make_folder(f"{written}/table")
+    for number, part in enumerate(parts):
+        files.rename(part, f"{written}/table/part-{number:07d}.csv")
+    files.rename(f"{written}/table", path)
 
 
 def _task_and_file_number(part: str) -> tuple[int, int]:
@@ -87,25 +94,29 @@ def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool
     write_table(rows, index, table_path(folder, name), order, single_file)
 
 
-def set_writers(
-    sets: DataFrame, names: Iterable[str], single_file: bool = False
-) -> dict[str, Callable[[str], None]]:
-    """For each set, a function that writes it into a folder with its members in order."""
-    members = materialize(sets.selectExpr("set_name", "code AS val", "position"), by="set_name")
-
-    def write(name: str, folder: str) -> None:
-        rows = members.where(F.col("set_name") == name)
-        write_table(rows, (), table_path(folder, name), ["position"], single_file)
-
-    return {name: partial(write, name) for name in names}
-
-
 def write_sets(
     sets: DataFrame, names: Iterable[str], folder: str, single_file: bool = False
 ) -> None:
-    """Write each named set as a one-column table."""
-    writers = set_writers(sets, names, single_file).values()
-    side_by_side(sets.sparkSession, *(partial(write, folder) for write in writers))
+    """Write each named set as a one-column table, its members in order, all in one Spark job."""
+    names = sorted(names)
+    if not names:
+        return
+    members = filter_members(sets, "set_name", names).withColumn(
+        "set_no", F.expr(f"array_position({sql_array(names)}, set_name)")
+    )
+    if single_file:
+        members = members.repartition("set_no").sortWithinPartitions("set_no", "position")
+    else:
+        members = members.orderBy("set_no", "position")
+    lines = members.selectExpr("set_no", f"code AS {VALUE_HEADING}")
+    files = FileSystem(sets.sparkSession, folder)
+    with files.temporary_folder(folder) as staging:
+        _writer(lines, single_file).partitionBy("set_no").csv(staging)
+        for number, name in enumerate(names, 1):
+            written = f"{staging}/set_no={number}"
+            if not files.exists(written):
+                files.write_line(f"{written}/part-0.csv", VALUE_HEADING)
+            _move_parts(files, written, table_path(folder, name), single_file)
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.dataset import Dataset
 from gridloom.filesystem import FileSystem, batched_listing
-from gridloom.sinks.csv_folders import set_writers, table_path, write_parameter
+from gridloom.sinks.csv_folders import table_path, write_parameter, write_sets
 from gridloom.sinks.revisions import Revisions
 from gridloom.workspace import submitted
 
@@ -54,23 +54,24 @@ def write_resumably(
     def undone(names: Iterable[str]) -> list[str]:
         return [name for name in sorted(names) if not files.exists(table_path(draft, name))]
 
-    writers = {name: partial(write_parameter, dataset, name) for name in undone(dataset.layouts)}
-    if set_names := undone(dataset.set_names):
-        writers |= set_writers(dataset.sets, set_names)
-
-    names = list(writers)
-    for start in range(0, len(names), tables_at_once):
-        step = names[start : start + tables_at_once]
-        with (
-            files.temporary_folder(root) as staging,
-            submitted(spark, [partial(writers[name], staging) for name in step]) as writes,
-        ):
-            for name, write in zip(step, writes):
-                write.result()
-                files.write_line(f"{table_path(staging, name)}/{_RUN_NOTE}", str(run_no))
-                files.rename(table_path(staging, name), table_path(draft, name))
-                if on_table:
-                    on_table(name, table_path(draft, name))
+    def finish(name: str, staging: str) -> None:
+        files.write_line(f"{table_path(staging, name)}/{_RUN_NOTE}", str(run_no))
+        files.rename(table_path(staging, name), table_path(draft, name))
+        if on_table:
+            on_table(name, table_path(draft, name))
+
+    parameters, sets = undone(dataset.layouts), undone(dataset.set_names)
+    with files.temporary_folder(root) as staging:
+        for start in range(0, len(parameters), tables_at_once):
+            step = parameters[start : start + tables_at_once]
+            actions = [partial(write_parameter, dataset, name, staging) for name in step]
+            with submitted(spark, actions) as writes:
+                for name, write in zip(step, writes):
+                    write.result()
+                    finish(name, staging)
+        write_sets(dataset.sets, sets, staging)
+        for name in sets:
+            finish(name, staging)
     return revisions.publish(draft)
 
 

@@ -54,7 +54,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     """The folder chosen for a job's output, or else a new one in the shared folder."""
-    folder = output or scratch_path(spark, purpose)
+    folder = output or f"{shared_folder(spark)}/gridloom/{purpose}-{uuid.uuid4().hex}"
     log.info("writing %s to %s", purpose, folder)
     return folder
 

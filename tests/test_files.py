@@ -67,9 +67,13 @@ def test_line_order_survives_splitting(spark, tmp_path):
         TextFolder(spark, folder).lines().where("line_no > 1").select("line_no", "raw_line"),
         enumerate(lines, 2),
     )
+    members = [line.split(",")[1] for line in lines]
+    sets = {"FUEL": ["VALUE", *members[:200]], "TECHNOLOGY": ["VALUE", *members]}
+    write_files(tmp_path / "in", {f"{name}.csv": "\n".join(sets[name]) for name in sets})
     for _ in range(2):
         folder = write_dataset(read_dataset(spark, folder), str(tmp_path / "out"))
-        assert len(list(Path(folder.removeprefix("file:")).glob("*.csv/part-*"))) > 1
+        assert len(list(Path(folder.removeprefix("file:")).glob("*.csv/part-*"))) > 6
+        assert {name: table_lines(folder, name) for name in sets} == sets
         assert table_lines(folder, "OperationalLife")[1:] == lines
 
 

@@ -6,6 +6,9 @@ import pytest
 
 from gridloom.catalog import PARAMETER_COLUMNS
 from gridloom.cli import main
+from gridloom.ingestion.deliveries import Deliveries
+from gridloom.plans import jobs
+from gridloom.sources import config
 from gridloom.sources.csv_folders import read_dataset
 from gridloom.store.scenarios import ScenarioStore
 from tests.support import frame, rows, table_lines, write_files
@@ -148,6 +151,12 @@ def test_the_land_model_declares_its_members_and_replaces_the_modes(spark, run):
     assert report(spark, folder, "created_fuels") == [("ELCAAANO02", "1", "PWRTRNAAANO")]
 
 
+def test_the_land_model_needs_no_base(run):
+    folder = run("land", "structure", "clusters", "output")
+    assert table_lines(folder, "REGION") == ["VALUE", "GLOBAL"]
+    assert "GLOBAL,LNDAGRAAAC03,CRPOAT,1,2026,2.2" in table_lines(folder, "OutputActivityRatio")
+
+
 def test_ingesting_an_inbox_without_an_upload_log(spark, run, tmp_path):
     # The empty file, the stray note and the last line are wrong on purpose.
     files = {
@@ -164,3 +173,22 @@ def test_ingesting_an_inbox_without_an_upload_log(spark, run, tmp_path):
         (2, 4, "d1/AAA/FixedCost.csv", "bad_integer", "R,A,soon,2"),
         (3, 0, "d1/read me.txt", "unknown_table", None),
     ]
+
+
+def test_the_newest_deliveries_can_be_translated_with_their_annual_demand(spark, tmp_path):
+    files = {
+        "inbox/d1/AAA/CapitalCost.csv": YEARLY + "A,TURBINE_OLD,2025,300\n",
+        "inbox/d2/AAA/CapitalCost.csv": "VALUE,YEAR,TECHNOLOGY,REGION\n350,2025,TURBINE_OLD,A\n",
+        "inbox/d1/AAA/SpecifiedAnnualDemand.csv": "REGION,FUEL,YEAR,VALUE\nA,LOAD_HOUSE,2025,9\n",
+        "base/SpecifiedAnnualDemand.csv": "REGION,FUEL,YEAR,VALUE\nGLOBAL,OLD,2025,1\n",
+    }
+    root = write_files(tmp_path, files)
+    folder = jobs.translate_national_models(
+        config.crosswalk_table(spark, config.read_document(EXAMPLES / "crosswalk.yaml")),
+        f"{root}/base",
+        Deliveries.from_folders(spark, f"{root}/inbox").current_rows(),
+        jobs.CsvOutput(f"{root}/output", single_file=True),
+        with_annual_demand=True,
+    )
+    assert table_lines(folder, "CapitalCost")[1:] == ["GLOBAL,PWRGASAAANO01,2025,350.0"]
+    assert table_lines(folder, "SpecifiedAnnualDemand")[1:] == ["GLOBAL,HOMELCAAANO02,2025,9.0"]

@@ -2,8 +2,8 @@
 
 import random
 import statistics
-from functools import cache
 from itertools import groupby
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,19 +122,29 @@ def test_components_of_long_chains_and_stars(spark):
     )
 
 
-@cache
-def edits(a: str, b: str) -> int:
-    if not (a and b):
-        return len(a + b)
-    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
+def edits(a: str, b: str, limit: int = 3) -> int:
+    """The edit distance, or the limit if it is greater."""
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if not (a and b and limit):
+        return min(len(a + b), limit)
+    return 1 + min(edits(*rest, limit - 1) for rest in [(a[1:], b), (a, b[1:]), (a[1:], b[1:])])
 
 
-def test_nearest_spelling_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("lengths", [range(8), range(63, 69)], ids=["short", "long"])
+def test_nearest_spelling_equals_comparing_all_pairs(spark, lengths):
     draw = random.Random(4)
+    letters = "ABaÑñ_ "
+    stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
+
+    def mistyped(code):
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randint(0, len(code))
+            code = code[:at] + draw.choice(["", "", *letters]) + code[at + draw.randint(0, 1) :]
+        return code
 
     def codes(count):
-        drawn = ("".join(draw.choices("ABaÑñ_ ", k=draw.randint(0, 7))) for _ in range(count))
-        return sorted({(draw.choice("xy"), code) for code in drawn})
+        return sorted({(draw.choice("xy"), mistyped(draw.choice(stems))) for _ in range(count)})
 
     def fold(code):
         return code.strip(" ").replace("a", "A")
