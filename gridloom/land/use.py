@@ -101,12 +101,13 @@ class LandUse:
         return self._in_mode(expand_records(self._files.clusters(), uses, schema), "land_use")
 
     def _with_yield(self, crop_rows: DataFrame) -> DataFrame:
+        # The factors are settings, whose number was checked when they were loaded.
         factors = constant_table(
             self._spark,
             [(entry.code, entry.ratio) for entry in self._spec.listed("yield_factor")],
             "crop_prefix string, factor double",
         )
-        rows = crop_rows.join(factors, F.expr("left(crop, 3) = crop_prefix"), "left")
+        rows = crop_rows.join(F.broadcast(factors), F.expr("left(crop, 3) = crop_prefix"), "left")
         return _round(rows, {"calibrated_yield": F.expr("crop_yield * factor")})
 
     def _with_crop_water(self, crop_rows: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.relational import shuffle_partitions
 from gridloom.workspace import materialize
 
 # Any key outside the largest thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
-_ROWS_PER_SALT = 200_000
+_ROWS_PER_SALT = 250
+_SALTS_PER_PARTITION = 4
 _STREAM_SALTS = 16
 
 
@@ -49,8 +51,12 @@ class Lookup:
 
 
 def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = facts.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {_ROWS_PER_SALT})) AS salts"))
-    return materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(_HOT_KEYS))
+    """The largest keys, each with ``salts`` enough to spread it, at most over all partitions."""
+    most = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sizes = facts.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    largest = sizes.where(f"n_rows > {_ROWS_PER_SALT}").orderBy(F.desc("n_rows")).limit(_HOT_KEYS)
+    salts = f"int(least(ceil(n_rows / {_ROWS_PER_SALT}), {most})) AS salts"
+    return materialize(largest.selectExpr(*keys, salts))
 
 
 def join_lookup(

@@ -7,7 +7,7 @@ rows before the shuffle and a key that is repeated a billion times costs no more
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.literals import records, sql_array, sql_in
@@ -38,14 +38,17 @@ def expand_records(rows: DataFrame, entries: Iterable[Sequence], schema: str) ->
     return rows.select("*", F.inline(records(entries, schema)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, so it would give a small frame to a single task however much
     that task goes on to produce.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -14,7 +14,7 @@ This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Simi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.relational import union_all
 from gridloom.workspace import materialize, side_by_side
 
@@ -99,8 +99,7 @@ def _candidates(marked: DataFrame) -> DataFrame:
     holders = marked.selectExpr("item", "owner AS other", "size AS other_size")
     unsearched = marked.groupBy("owner").agg(F.expr("count_if(NOT searched) AS unsearched"))
     return (
-        marked.where("searched")
-        .join(unsearched, "owner")
+        join_lookup(marked.where("searched"), unsearched, ["owner"], ["item"])
         .join(holders, "item")
         .where("owner <> other AND least(size, other_size) / greatest(size, other_size) >= bar")
         .groupBy(*_PAIR, "bar", "unsearched")

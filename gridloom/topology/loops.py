@@ -9,6 +9,7 @@ and a walk through a hub is put together from those halves. Suspects follow only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import union_all
 from gridloom.topology.network import PROCESS, conversion_steps
 from gridloom.workspace import materialize
@@ -30,39 +31,39 @@ def _best_walks(origins: DataFrame, moves: DataFrame, max_length: int) -> DataFr
     return union_all(levels)
 
 
-def gaining_loops(
-    edges: DataFrame, max_steps: int = 6, threshold: float = 1.000001, hub_degree: int = 32
-) -> DataFrame:
-    """Each suspect on a loop of at most ``max_steps`` whose gains multiply to above the threshold.
+def _continued_steps(edges: DataFrame) -> DataFrame:
+    """The steps that have a step before and after them; no others can lie on a loop."""
+    kept = steps = materialize(conversion_steps(edges).where("in_fuel IS NOT NULL"))
+    for end, other_end in (("in_fuel", "out_fuel"), ("out_fuel", "in_fuel")):
+        met = steps.selectExpr(f"{other_end} AS {end}").distinct()
+        kept = join_lookup(kept, met, [end], PROCESS, "left_semi")
+    return materialize(kept)
 
-    ``n_steps`` is the length of its shortest such loop and ``loop_gain`` the best of that length.
-    ``hub_degree`` changes how the work is done, never the result.
-    """
-    steps = conversion_steps(edges).where("in_fuel IS NOT NULL")
-    fed = steps.selectExpr("out_fuel AS in_fuel").distinct()
-    used = steps.selectExpr("in_fuel AS out_fuel").distinct()
-    steps = materialize(steps.join(fed, "in_fuel", "left_semi").join(used, "out_fuel", "left_semi"))
-    suspects = steps.where("gain > 1")
 
+def _walks(steps: DataFrame, starts: DataFrame, max_length: int, hub_degree: int) -> DataFrame:
+    """The best ``direct`` walks from the starts, and the best ``from_hub`` and ``to_hub`` ones."""
     hubs = steps.groupBy("in_fuel").count().where(f"count > {hub_degree}").select("in_fuel")
+    hub_free = join_lookup(steps, hubs, ["in_fuel"], PROCESS, "left_anti")
     forward = ["in_fuel AS here", "out_fuel AS there", "gain"]
     moves = union_all(
         [
-            steps.join(hubs, "in_fuel", "left_anti").selectExpr("'direct' AS search", *forward),
+            hub_free.selectExpr("'direct' AS search", *forward),
             steps.selectExpr("'from_hub' AS search", *forward),
             steps.selectExpr("'to_hub' AS search", "out_fuel AS here", "in_fuel AS there", "gain"),
         ]
     )
     origins = union_all(
         [
-            suspects.selectExpr("'direct' AS search", "out_fuel AS origin").distinct(),
+            starts.selectExpr("'direct' AS search", "out_fuel AS origin").distinct(),
             hubs.selectExpr("explode(array('from_hub', 'to_hub')) AS search", "in_fuel AS origin"),
         ]
     )
     best_moves = moves.groupBy("search", "here", "there").agg(F.max("gain").alias("gain"))
-    walks = _best_walks(origins, materialize(best_moves), max_steps - 1)
+    return _best_walks(origins, materialize(best_moves), max_length)
 
-    ends = suspects.select("in_fuel", "out_fuel").distinct()
+
+def _returns(ends: DataFrame, walks: DataFrame) -> DataFrame:
+    """The best ``product`` per ``length`` of the walks from ``out_fuel`` back to ``in_fuel``."""
     direct = walks.where("search = 'direct'").selectExpr(
         "origin AS out_fuel", "here AS in_fuel", "length", "product"
     )
@@ -79,14 +80,28 @@ def gaining_loops(
             "in_fuel", "out_fuel", "length + length_to AS length", "product * product_to AS product"
         )
     )
-    returns = (
-        union_all([direct, via_hub.where(f"length < {max_steps}")])
+    return (
+        union_all([direct, via_hub])
         .groupBy("in_fuel", "out_fuel", "length")
         .agg(F.max("product").alias("product"))
     )
+
+
+def gaining_loops(
+    edges: DataFrame, max_steps: int = 6, threshold: float = 1.000001, hub_degree: int = 32
+) -> DataFrame:
+    """Each suspect on a loop of at most ``max_steps`` whose gains multiply to above the threshold.
+
+    ``n_steps`` is the length of its shortest such loop and ``loop_gain`` the best of that length.
+    ``hub_degree`` changes how the work is done, never the result.
+    """
+    steps = _continued_steps(edges)
+    suspects = steps.where("gain > 1")
+    ends = suspects.select("in_fuel", "out_fuel").distinct()
+    returns = _returns(ends, _walks(steps, ends, max_steps - 1, hub_degree))
     return (
         suspects.join(returns, ["in_fuel", "out_fuel"])
-        .where(f"gain * product > double({threshold})")
+        .where(f"length < {max_steps} AND gain * product > double({threshold})")
         .groupBy(*_STEP)
         .agg(F.expr("min(length) + 1 n_steps"), F.expr("min_by(gain * product, length) loop_gain"))
     )

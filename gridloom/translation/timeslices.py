@@ -6,7 +6,6 @@ Values move between two timeslices in proportion to the hours of the year that b
 
 import calendar
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ Coverage = tuple[Iterable[int], Iterable[int]]
 _ALL_MONTHS = range(1, 13)
 _ALL_HOURS = range(1, 25)
 _DAYS = {month: calendar.monthrange(2023, month)[1] for month in _ALL_MONTHS}
+_IS_RATE = f"tech_class = '{POWER_PLANTS}'"
 
 
 def conventional_timeslices() -> dict[str, Coverage]:
@@ -69,6 +69,7 @@ def _with_overlaps(
 ) -> DataFrame:
     """Add the ``hours`` that a slice shares with each target; an unknown label spans the year."""
     labels = {_plain(label): covered for label, covered in {**targets, **known}.items()}
+    # One row per label in the settings, so this does not grow with the data.
     overlaps = constant_table(
         slices.sparkSession,
         [
@@ -80,86 +81,101 @@ def _with_overlaps(
     lengths = [_shared_hours(target, target) for target in targets.values()]
     return (
         slices.withColumn("label", F.expr("upper(translate(timeslice, ' _-', ''))"))
-        .join(overlaps, "label", "left")
+        .join(F.broadcast(overlaps), "label", "left")
         .withColumn("hours", F.coalesce("hours", F.lit(lengths)))
     )
 
 
-def _per_timeslice(expression: str, settings: Settings, joined_by: str = ", ") -> str:
-    """A SQL expression once for each regional timeslice, whose index stands in for ``#``."""
+def _each(expression: str, settings: Settings, joined_by: str = ", ") -> str:
+    """A SQL expression once for each regional timeslice, whose index stands in for ``#``.
+
+    A year's timeslices travel as one array, so that they do not multiply the shuffled rows.
+    """
     places = range(len(settings.timeslices))
     return joined_by.join(expression.replace("#", str(place)) for place in places)
 
 
-def remap_timeslices(
-    national: DataFrame,
-    crosswalk: DataFrame,
-    settings: Settings = DEFAULT_SETTINGS,
-    known: Mapping[str, Coverage] | None = None,
-) -> DataFrame:
-    """Capacity factors and demand profiles per regional code, regional timeslice and year.
-
-    A capacity factor is a rate, so a regional timeslice gets the hour-weighted mean of the slices
-    that overlap it, averaged over the plant's sources. A demand share is an amount, so it is
-    divided among the timeslices that it overlaps. A commodity's sources are weighted by their
-    annual demand if all of them have one, and its shares add up to 1 in each year.
-
-    ``known`` gives the months and hours of national labels, by default
-    :func:`conventional_timeslices`. A timeslice that no national value overlaps has no capacity
-    factor and no share of the demand.
-    """
+def _national_slices(national: DataFrame, settings: Settings) -> DataFrame:
+    """The mean of each source's lines per parameter, national timeslice and year."""
     lines = filter_members(national, "param", ["CapacityFactor", DEMAND_PROFILE, ANNUAL_DEMAND])
-    slices = (
+    return (
         clip_years(lines, settings.horizon)
         .where("val IS NOT NULL AND (param = 'CapacityFactor' OR val >= 0)")
         .groupBy(
             "country",
             "param",
+            F.expr(f"IF(param = 'CapacityFactor', '{POWER_PLANTS}', '{DEMANDS}') AS tech_class"),
             F.expr("IF(param = 'CapacityFactor', technology, fuel) AS source_code"),
             F.expr(f"IF(param = '{ANNUAL_DEMAND}', NULL, timeslice) AS timeslice"),
             "model_year",
         )
         .agg(F.avg("val").alias("val"))
     )
-    known = conventional_timeslices() if known is None else known
-    each = partial(_per_timeslice, settings=settings)
-    is_rate = f"tech_class = '{POWER_PLANTS}'"
 
-    moved = f"""IF({is_rate}, try_divide(sum(val * hours[#]), sum(hours[#])),
+
+def _source_shapes(slices: DataFrame, settings: Settings) -> DataFrame:
+    """Each source's ``shape`` over the regional timeslices of a year, and any annual ``demand``."""
+    moved = f"""IF({_IS_RATE}, try_divide(sum(val * hours[#]), sum(hours[#])),
                    sum(IF(param = '{DEMAND_PROFILE}', val * try_divide(hours[#], length), NULL)))"""
-    sources = (
-        _with_overlaps(slices, known, regional_timeslices(settings))
-        .selectExpr(
-            "*",
-            f"IF(param = 'CapacityFactor', '{POWER_PLANTS}', '{DEMANDS}') AS tech_class",
-            f"{each('hours[#]', joined_by=' + ')} AS length",
-        )
+    return (
+        slices.withColumn("length", F.expr(_each("hours[#]", settings, " + ")))
         .groupBy("country", "tech_class", "source_code", "model_year")
         .agg(
-            F.expr(f"array({each(moved)}) AS shape"),
+            F.expr(f"array({_each(moved, settings)}) AS shape"),
             F.expr(f"max(val) FILTER (WHERE param = '{ANNUAL_DEMAND}' AND val > 0) AS demand"),
         )
-        .where(f"coalesce({each('shape[#]')}) IS NOT NULL")
+        .where(f"coalesce({_each('shape[#]', settings)}) IS NOT NULL")
     )
 
-    pooled = f"""CASE WHEN {is_rate} THEN avg(shape[#])
+
+def _regional_shapes(sources: DataFrame, crosswalk: DataFrame, settings: Settings) -> DataFrame:
+    """The pooled ``shape`` of each regional code and year, and the ``whole`` to divide it by."""
+    pooled = f"""CASE WHEN {_IS_RATE} THEN avg(shape[#])
                       WHEN count(demand) = count(*) THEN sum(shape[#] * demand)
                       ELSE sum(shape[#]) END"""
     mapping = feeds(crosswalk, [POWER_PLANTS, DEMANDS])
-    regional = (
+    return (
         sources.join(mapping, ["country", "tech_class", "source_code"])
         .groupBy("tech_class", "regional_code", "model_year")
-        .agg(F.expr(f"array({each(pooled)}) AS shape"), F.count("*").alias("n_sources"))
-        .withColumn("whole", F.expr(f"IF({is_rate}, 1, {each('shape[#]', joined_by=' + ')})"))
-        .selectExpr("*", "posexplode(shape) AS (place, part)")
+        .agg(F.expr(f"array({_each(pooled, settings)}) AS shape"), F.count("*").alias("n_sources"))
+        .withColumn("whole", F.expr(f"IF({_IS_RATE}, 1, {_each('shape[#]', settings, ' + ')})"))
+    )
+
+
+def remap_timeslices(
+    national: DataFrame,
+    crosswalk: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    known: Mapping[str, Coverage] | None = None,
+) -> DataFrame:
+    """Capacity factors and demand profiles per regional code, regional timeslice and year.
+
+    A capacity factor is a rate, so a regional timeslice gets the hour-weighted mean of the slices
+    that overlap it, averaged over the plant's sources. A demand share is an amount, so it is
+    divided among the timeslices that it overlaps. A commodity's sources are weighted by their
+    annual demand if all of them have one, and its shares add up to 1 in each year.
+
+    ``known`` gives the months and hours of national labels, by default
+    :func:`conventional_timeslices`. A timeslice that no national value overlaps has no capacity
+    factor and no share of the demand.
+    """
+    slices = _with_overlaps(
+        _national_slices(national, settings),
+        conventional_timeslices() if known is None else known,
+        regional_timeslices(settings),
+    )
+    shapes = _regional_shapes(_source_shapes(slices, settings), crosswalk, settings)
+    return (
+        shapes.selectExpr("*", "posexplode(shape) AS (place, part)")
+        .selectExpr(
+            f"IF({_IS_RATE}, 'CapacityFactor', '{DEMAND_PROFILE}') AS param",
+            f"{sql_literal(settings.region)} AS region_code",
+            f"IF({_IS_RATE}, regional_code, NULL) AS technology",
+            f"IF({_IS_RATE}, NULL, regional_code) AS fuel",
+            f"{sql_array(settings.timeslices)}[place] AS timeslice",
+            "model_year",
+            "try_divide(part, whole) AS val",
+            "n_sources",
+        )
+        .where("val IS NOT NULL")
     )
-    return regional.selectExpr(
-        f"IF({is_rate}, 'CapacityFactor', '{DEMAND_PROFILE}') AS param",
-        f"{sql_literal(settings.region)} AS region_code",
-        f"IF({is_rate}, regional_code, NULL) AS technology",
-        f"IF({is_rate}, NULL, regional_code) AS fuel",
-        f"{sql_array(settings.timeslices)}[place] AS timeslice",
-        "model_year",
-        "try_divide(part, whole) AS val",
-        "n_sources",
-    ).where("val IS NOT NULL")
