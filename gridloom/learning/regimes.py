@@ -47,7 +47,10 @@ def water_regimes(measures: DataFrame, folder: str, regimes: int = 6, seed: int
         # The seeded start picks rows by their place, so that must depend on the data alone.
         tasks = 2 + count // _POINTS_PER_TASK
         placed = points.repartition(tasks, *CLUSTER).sortWithinPartitions(*CLUSTER)
-        learner = KMeans(k=regimes, seed=seed, maxIter=60, tol=0.01, predictionCol="regime")
+        # Only the row solver copes with fewer distinct points than regimes.
+        learner = KMeans(
+            k=regimes, seed=seed, maxIter=60, tol=0.01, solver="row", predictionCol="regime"
+        )
         grouped = learner.fit(placed).transform(points).drop("features")
     else:
         grouped = clusters.withColumn("regime", F.lit(0))

@@ -15,7 +15,7 @@ from gridloom.sources.sql import NATIONAL_LINES
 from gridloom.sources.tables import Tables
 from gridloom.translation.crosswalk import technology_labels
 from gridloom.workspace import materialize
-from tests.support import rows, run_sql
+from tests.support import frame, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,14 @@ def test_water_regimes_are_tight_and_do_not_depend_on_partitioning(spark, measur
     assert [row[5] for row in again] == list(groups)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_fewer_kinds_of_cluster_than_regimes(spark, tmp_path, kinds):
+    schema = "country string, cluster_id string, precip double, evap double, deficit double"
+    clusters = [("AAA", str(n), *[1.0 + (n % kinds) ** 2] * 3) for n in range(12)]
+    grouped = regimes.water_regimes(frame(spark, schema, clusters), str(tmp_path))
+    assert len(set(rows(grouped, "regime"))) == len(set(rows(grouped, "regime", "precip"))) == kinds
+
+
 def test_imputed_yields_beat_the_mean_of_each_combination(spark, measures, tmp_path):
     filled = yields.impute_yields(measures, str(tmp_path))
     result, cells = filled.toPandas(), measures.toPandas()

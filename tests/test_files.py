@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.catalog import PARAMETER_COLUMNS
+from gridloom.dataset import numbered_members
 from gridloom.plans.export import export_tables
 from gridloom.sinks.changes import AppendTable, ReplaceTable, UpsertTable
 from gridloom.sinks.csv_folders import write_dataset
@@ -52,6 +53,12 @@ def test_sets_are_cleaned_and_other_tables_are_carried_along(spark, tmp_path):
     assert table_lines(folder, "Homemade") == ["_REGION,VALUE", "R2,0.00001"]
 
 
+def test_two_commodity_files_follow_one_another(spark, tmp_path):
+    folder = write_files(tmp_path, {"COMMODITY.csv": "VALUE\nC\nB\n", "FUEL.csv": "A\nB\n"})
+    members = numbered_members(read_sets(spark, folder))
+    assert rows(members) == [("FUEL", "A", 3, 1), ("FUEL", "B", 2, 2), ("FUEL", "C", 1, 1)]
+
+
 def test_an_untidy_dataset_survives_a_round_trip(spark, odd_dir, tmp_path):
     dataset = Tables(spark, odd_dir).base()
     copy = read_dataset(spark, write_dataset(dataset, str(tmp_path)))
