@@ -68,7 +68,7 @@ class YieldModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "YieldModel":
         """Learn from aligned cluster measures that all have a finite yield."""
-        level = "greatest(avg(crop_yield), 0) AS level"
+        level = f"greatest({_finite('avg(crop_yield)')}, 0) AS level"
         spans = [
             f"struct(avg({_finite(figure)}) mean, stddev_pop({_finite(figure)}) spread) AS {name}"
             for name, figure in _WATER.items()

@@ -57,11 +57,13 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, row_id: st
     """
     ranked = number_rows(rows.select(*groups, value, row_id), groups, [value, row_id], "rank")
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("n_values"))
+    # Each group has two middle ranks, which are the same one if its size is odd.
     middles = sizes.withColumn(
         "rank", F.expr("explode(array((n_values + 1) DIV 2, n_values DIV 2 + 1))")
     )
+    low, high = F.min(value), F.max(value)
     return (
         ranked.join(middles, [*groups, "rank"])
         .groupBy(*groups, "n_values")
-        .agg(F.avg(value).alias("median"))
+        .agg(F.when(low == high, low).otherwise(low / 2 + high / 2).alias("median"))
     )

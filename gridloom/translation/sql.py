@@ -130,7 +130,8 @@ WITH known AS (
     GROUP BY {_SERIES}, model_year
     WINDOW series AS (PARTITION BY {_SERIES} ORDER BY model_year))
 SELECT {_SERIES}, model_year,
-       from_val + (to_val - from_val) * (model_year - from_year) / (to_year - from_year) AS val,
+       from_val + (to_val - from_val) * (model_year::DOUBLE - from_year)
+                / (to_year::DOUBLE - from_year) AS val,
        from_year, to_year
 FROM known JOIN {YEARS} ON model_year > from_year AND model_year < to_year"""
 
