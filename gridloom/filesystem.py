@@ -86,6 +86,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that this run has made."""
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Give a new hidden path under ``parent`` and remove it again when the block ends."""
@@ -93,7 +97,7 @@ class FileSystem:
         try:
             yield path
         finally:
-            self._fs.delete(self._path(path), True)
+            self.remove(path)
 
     def _visible(self, statuses) -> list[str]:
         """The paths are fetched as one string, because every call into the JVM takes a while."""

@@ -1,67 +1,72 @@
 """Connected components by repeated contraction.
 
-Each task merges the vertices that its own edges connect, and the edges are then rewritten between
-the merged vertices. A task sees a vertex together with its neighbours, so every pass shrinks a
-component by a constant factor at least, and most components vanish in the first.
+Edges are range-sorted by vertex, so a task sees vertices together with their neighbours while the
+edges of a hub are shared between tasks. Each task merges what its own edges connect into groups.
+Groups that have a vertex in common are the edges of the next pass, which is smaller by a constant
+factor at least. No step joins the edges on a vertex.
 """
 
-from collections.abc import Callable, Iterator
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.workspace import materialize
-
-
-def _local_merger() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The work of one task. It is a closure so that executors need not import this package."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for edges in batches:
-            ends = pd.DataFrame(
-                {
-                    "layer": np.tile(edges["layer"].to_numpy(), 2),
-                    "vertex": np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]),
-                    "lot": np.concatenate([edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()]),
-                }
-            )
-            by_lot = ends.groupby(["lot", "layer", "vertex"])
-            a, b = by_lot.ngroup().to_numpy().reshape(2, -1)
-            vertices = by_lot.size().reset_index()[["layer", "vertex", "lot"]]
-            root = np.arange(len(vertices))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield vertices.assign(
-                lot=vertices["lot"].to_numpy()[root], leader=vertices["vertex"].to_numpy()[root]
-            )
-
-    return merge
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the one with the lowest lot among those that tasks found connected to it."""
-    both_ways = edges.selectExpr("layer", "stack(2, a, b, b, a) AS (a, b)").distinct()
-    drawn = both_ways.orderBy("layer", "a", "b").selectExpr(
-        "*", f"xxhash64({seed}, a) AS a_lot", f"xxhash64({seed}, b) AS b_lot"
+from gridloom.operators.joins import join_lookup
+from gridloom.workspace import materialize, release
+
+# Tasks carry this module's functions with them, so that executors need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_TASK = 250_000
+
+
+def smallest_connected(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each vertex numbered from 0, the smallest one that the edges ``a``-``b`` join it to."""
+    root = np.arange(n_vertices)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _merge_locally(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Name each group of one task's vertices after the member that draws the lowest lot."""
+    if not (frames := list(batches)):
+        return
+    edges = pd.concat(frames)
+    ends = pd.DataFrame(
+        {"layer": np.tile(edges["layer"], 2), "vertex": np.concatenate([edges["a"], edges["b"]])}
     )
+    ends["lot"] = pd.util.hash_array(pd.util.hash_array(ends["vertex"].to_numpy()) + seed)
+    by_lot = ends.groupby(["lot", "layer", "vertex"])
+    vertices = by_lot.size().reset_index()[["layer", "vertex"]]
+    root = smallest_connected(len(vertices), *by_lot.ngroup().to_numpy().reshape(2, -1))
+    yield vertices.assign(leader=vertices["vertex"].to_numpy()[root])
+
+
+def _local_groups(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+    """A ``leader`` for each vertex from every task that met it."""
+    if n_tasks == 1:
+        dealt = edges.coalesce(1)
+    else:
+        both_ways = edges.selectExpr("layer", "stack(2, a, b, b, a) AS (a, b)")
+        dealt = both_ways.repartitionByRange(n_tasks, "layer", "a", "b")
     types = dict(edges.dtypes)
-    schema = f"layer {types['layer']}, vertex {types['a']}, lot bigint, leader {types['a']}"
-    return (
-        drawn.mapInPandas(_local_merger(), schema)
-        .groupBy("layer", "vertex")
-        .agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
-    )
+    schema = f"layer {types['layer']}, vertex {types['a']}, leader {types['a']}"
+    return materialize(dealt.mapInPandas(partial(_merge_locally, seed), schema))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the vertices in a column by their leaders, where they have one."""
-    renamed = leaders.selectExpr("layer", f"vertex AS {column}", "leader AS next")
-    joined = rows.join(renamed, ["layer", column], "left")
-    return joined.withColumn(column, F.coalesce("next", column)).drop("next")
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a <> b").selectExpr("layer", "least(a, b) a", "greatest(a, b) b")
+    return materialize(ordered.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,14 +75,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the undirected ends ``a`` and ``b``, and a ``layer`` that separates independent
     graphs. None of them is null.
     """
-    remaining = materialize(edges.where("a <> b").distinct())
+    remaining = _distinct_edges(edges)
     passes = []
-    while not passes or not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, len(passes)))
-        passes.append(leaders)
-        contracted = _follow(_follow(remaining, "a", leaders), "b", leaders)
-        remaining = materialize(contracted.where("a <> b"))
-    final = passes.pop()
-    while passes:
-        final = _follow(passes.pop(), "leader", final)
-    return final.select("layer", "vertex", "leader")
+    while (n_tasks := math.ceil(remaining.count() / EDGES_PER_TASK)) > 1:
+        groups = _local_groups(remaining, n_tasks, len(passes))
+        chosen = materialize(groups.groupBy("layer", "vertex").agg(F.min("leader").alias("via")))
+        passes.append(chosen)
+        touching = groups.join(chosen, ["layer", "vertex"]).selectExpr("layer", "leader a", "via b")
+        superseded, remaining = remaining, _distinct_edges(touching)
+        release(groups, superseded)
+    final = _local_groups(remaining, 1, len(passes))
+    release(remaining)
+    for chosen in reversed(passes):
+        onward = final.withColumnRenamed("vertex", "via")
+        final = join_lookup(chosen, onward, ["layer", "via"], ["vertex"], "left").selectExpr(
+            "layer", "vertex", "coalesce(leader, via) AS leader"
+        )
+    return final

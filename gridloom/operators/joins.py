@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gridloom.operators.relational import shuffle_partitions
 from gridloom.workspace import materialize
@@ -15,10 +16,16 @@ _SALTS_PER_PARTITION = 4
 _STREAM_SALTS = 16
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner puts a frame's size within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table, once uncompressed, is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    texts = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
+    return threshold >= 0 and (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= threshold
 
 
 class Lookup:
@@ -47,7 +54,8 @@ class Lookup:
             left, right = (side.join(hot, on, "left").fillna(1, ["salts"]) for side in sides)
         salted = left.withColumn("salt", F.pmod(F.hash(*salt_by), "salts")).drop("salts")
         copies = right.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
-        return salted.join(copies, [*on, "salt"], how).drop("salt")
+        # Without the hint Spark would go by the compressed size and might broadcast after all.
+        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +70,5 @@ def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_lookup(
     facts: DataFrame, rows: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join as a :class:`Lookup` does, without writing a table that Spark broadcasts anyway."""
-    if _fits_broadcast(rows):
-        return facts.join(rows, list(on), how)
+    """Join ``rows`` to ``facts`` as a :class:`Lookup` that is needed only once."""
     return Lookup(rows).attach_to(facts, on, salt_by, how)

@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,8 @@ Action = Callable[[], object]
 
 _ACTIONS_AT_ONCE = 16
 _fallback_lock = threading.Lock()
-_scopes: list[str] = []
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    parent = _scopes[-1] if _scopes else f"{shared_folder(spark)}/gridloom"
+    parent = _scope.get() or f"{shared_folder(spark)}/gridloom"
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -61,14 +64,18 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables of a block when it ends; its frames are then unusable."""
+    """Remove the intermediate tables of a block when it ends; its frames are then unusable.
+
+    The scope belongs to the calling thread and the actions that it submits, so jobs that run at
+    the same time keep their tables apart.
+    """
     shared = shared_folder(spark)
     with FileSystem(spark, shared).temporary_folder(shared) as folder:
-        _scopes.append(folder)
+        outer = _scope.set(folder)
         try:
             yield
         finally:
-            _scopes.remove(folder)
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame, by: str | None = None) -> DataFrame:
@@ -81,7 +88,16 @@ def materialize(frame: DataFrame, by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path, partitionBy=by)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing is left to read them."""
+    for table in tables:
+        path = _written.pop(table)
+        FileSystem(table.sparkSession, path).remove(path)
 
 
 @contextmanager
@@ -89,7 +105,8 @@ def submitted(spark: SparkSession, actions: Iterable[Action]) -> Iterator[list[F
     """Run Spark actions in the background; leaving the block drops those not yet started."""
     pool = ThreadPoolExecutor(_ACTIONS_AT_ONCE)
     try:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        yield [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     finally:
         pool.shutdown(cancel_futures=True)
 
