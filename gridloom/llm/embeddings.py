@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from gridloom.llm.arrays import list_array
 from gridloom.llm.frames import bound_batches, settle, smallest_reachable
 from gridloom.operators.components import smallest_connected
+from gridloom.operators.grouping import map_groups
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import spread
 from gridloom.workspace import release
 
 THRESHOLD = 0.9
@@ -134,9 +134,9 @@ def _within_reach(
     return rows, columns
 
 
-def _compare_tile(axes: Broadcast, threshold: float, tile: pa.Table) -> pa.Table:
+def _compare_tile(axes: Broadcast, threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """The linked vectors of a tile, each with its links there and one that it is connected to."""
-    vectors, norms = _scaled(tile["embedding"].combine_chunks())
+    vectors, norms = _scaled(tile["embedding"])
     factors = _bound_factors(vectors / norms[:, None], _Axes(*axes.value), threshold)
     blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -185,16 +185,10 @@ def _link_points(points: DataFrame, threshold: float, block_rows: int) -> DataFr
     blocks = number_rows(projected, ["length"], ["along", "fingerprint"], "place").withColumn(
         "block", F.expr(f"(place - 1) DIV {size}")
     )
-    tile = ["length", "low", "high"]
     dealt = blocks.join(_tiles(blocks, threshold), ["length", "block"]).drop("along", "place")
-    return settle(
-        spread(dealt, *tile)
-        .groupBy(*tile)
-        .applyInArrow(
-            lambda rows: _compare_tile(shared, threshold, rows),
-            "fingerprint binary, first_id bigint, linked_id bigint, n_links bigint",
-        )
-    )
+    compare = partial(_compare_tile, shared, threshold)
+    fields = "fingerprint binary, first_id bigint, linked_id bigint, n_links bigint"
+    return settle(map_groups(dealt, ["low", "high", "length"], compare, fields))
 
 
 def link_embeddings(
