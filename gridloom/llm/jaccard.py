@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ SETS_PER_CHUNK = 2048
 SHINGLES_PER_CHUNK = 400_000
 HOT_SHINGLES = 1 << 18
 HOT_FROM_SETS = 64
+MOST_COPIED_SETS = 1 << 16
 
 _FEWEST_BUCKETS = 64
 _HOT_RANK = 1 << 30
@@ -78,11 +80,11 @@ class _ShingleSets:
         self.sizes = np.diff(self.offsets)
         self.fingerprints = row_sums(self.shingles, self.offsets)
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle with the text that has it, leaving out all but one of equal sets."""
-        is_copy = pd.MultiIndex.from_arrays([self.fingerprints, self.sizes]).duplicated()
-        holder = owners(self.offsets)
-        return self.shingles[~is_copy[holder]], holder[~is_copy[holder]]
+    def entries(self, is_spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle with the text that has it, without spare texts and further equal ones."""
+        is_copy = pd.MultiIndex.from_arrays([self.fingerprints, self.sizes, is_spare]).duplicated()
+        wanted = np.repeat(~(is_copy | is_spare), self.sizes)
+        return self.shingles[wanted], owners(self.offsets)[wanted]
 
 
 def _tally(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -103,7 +105,7 @@ def _identify(width: int, docs: pa.RecordBatch) -> Iterator[dict]:
 
 def _count_nearby(width: int, docs: pa.RecordBatch) -> Iterator[dict]:
     sets = _ShingleSets(docs["text"], width)
-    shingles, holder = sets.entries()
+    shingles, holder = sets.entries(np.zeros(len(docs), bool))
     _, distinct, counts, first = _tally(shingles, sets.fingerprints[holder])
     yield {"shingle": distinct[counts > 1], "n": counts[counts > 1], "first": first[counts > 1]}
 
@@ -124,10 +126,21 @@ def _hot_shingles(texts: DataFrame, width: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast((pd.Index(shingles), ranks, first))
 
 
-def _deal(width: int, n_buckets: int, hot: Broadcast, docs: pa.RecordBatch) -> Iterator[dict]:
+def _most_copied(sets: DataFrame) -> Broadcast:
+    """The sets with the most copies, each with the id of the one copy that stands for all."""
+    largest = sets.where("copies > 1").orderBy(F.desc("copies"), *_SET).limit(MOST_COPIED_SETS)
+    first_ids = {(row.fingerprint, row.size): row.first_id for row in largest.collect()}
+    return sets.sparkSession.sparkContext.broadcast(first_ids)
+
+
+def _deal(
+    width: int, n_buckets: int, hot: Broadcast, copied: Broadcast, docs: pa.RecordBatch
+) -> Iterator[dict]:
     """Each set's shingles by bucket. A hot shingle needs no count and is salted by its set."""
     sets = _ShingleSets(docs["text"], width)
-    shingles, holder = sets.entries()
+    members = zip(zip(sets.fingerprints.tolist(), sets.sizes.tolist()), docs["doc_id"].to_pylist())
+    is_spare = np.array([copied.value.get(key, doc_id) != doc_id for key, doc_id in members])
+    shingles, holder = sets.entries(is_spare)
     is_hot = hot.value[0].get_indexer(shingles) >= 0
     for chosen, keys in ((~is_hot, shingles), (is_hot, sets.fingerprints[holder])):
         buckets = (keys[chosen].view(np.uint64) >> 32) * n_buckets >> 32
@@ -143,6 +156,9 @@ def _deal(width: int, n_buckets: int, hot: Broadcast, docs: pa.RecordBatch) -> I
 
 def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
     """The shingles of a bucket that several sets have, with ranks: the count above the cell."""
+    # Copies of a set that lie in different portions of the corpus have sent the same rows.
+    rows = [*bucket.select(_SET).columns, pc.list_element(bucket["shingles"], 0)]
+    bucket = bucket.filter(~pd.MultiIndex.from_arrays(list(map(np.asarray, rows))).duplicated())
     values, offsets = flat_items(bucket["shingles"].combine_chunks())
     holders = np.repeat(bucket["fingerprint"].to_numpy(), np.diff(offsets))
     codes, distinct, counts, first = _tally(values.to_numpy(), holders)
@@ -161,12 +177,14 @@ def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
     )
 
 
-def _matchable_sets(texts: DataFrame, n_shingles: int, width: int, limit: Fraction) -> DataFrame:
+def _matchable_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
     """The sets that share enough to have a link, with their shared shingles and their cells."""
     hot = _hot_shingles(texts, width)
+    n_shingles = sets.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
     fields = f"{_SET_FIELDS}, shingles array<bigint>"
-    dealt = map_texts(texts, partial(_deal, width, n_buckets, hot), f"bucket int, {fields}")
+    deal = partial(_deal, width, n_buckets, hot, _most_copied(sets))
+    dealt = map_texts(texts, deal, f"bucket int, {fields}")
     shared = dealt.groupBy("bucket").applyInArrow(
         lambda bucket: _keep_shared(hot, bucket), f"{fields}, ranks array<bigint>"
     )
@@ -248,8 +266,7 @@ def _join_tile(limit: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _link_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
-    n_shingles = sets.agg(F.sum("size")).first()[0] or 0
-    matchable = settle(_matchable_sets(texts, n_shingles, width, limit).join(sets, _SET))
+    matchable = settle(_matchable_sets(texts, sets, width, limit).join(sets, _SET))
     tile = ["cell", "low", "high"]
     links = settle(
         spread(_tiles(matchable), *tile)
@@ -275,7 +292,7 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         .groupBy(*_SET)
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    links = _link_sets(texts.select("text"), sets, width, Fraction(threshold).limit_denominator())
+    links = _link_sets(texts.drop("variant"), sets, width, Fraction(threshold).limit_denominator())
     components = smallest_reachable(links.selectExpr("first_id AS a", "linked_id AS b"))
     classes = settle(
         sets.join(links.groupBy(*_SET).agg(F.sum("n_links").alias("n_links")), _SET, "left")
