@@ -43,7 +43,7 @@ from gridloom.llm.frames import (
 )
 from gridloom.llm.set_relations import SetIndex
 from gridloom.llm.words import LOWER_CASED, SequenceHasher, Words
-from gridloom.operators.relational import spread
+from gridloom.operators.grouping import group_offsets, map_groups, map_whole_groups
 from gridloom.workspace import release
 
 SHINGLE_WORDS = 5
@@ -59,8 +59,10 @@ MOST_COPIED_SETS = 1 << 16
 
 _FEWEST_BUCKETS = 64
 _HOT_RANK = 1 << 30
+_CELL_BITS = (1 << 32) - 1
 _SET = ["fingerprint", "size"]
 _SET_FIELDS = "fingerprint bigint, size int"
+_RANKED_FIELDS = f"{_SET_FIELDS}, shingles array<bigint>, ranks array<bigint>"
 
 
 class _ShingleSets:
@@ -154,12 +156,12 @@ def _deal(
         }
 
 
-def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
+def _keep_shared(hot: Broadcast, bucket: pa.RecordBatch) -> pa.RecordBatch:
     """The shingles of a bucket that several sets have, with ranks: the count above the cell."""
     # Copies of a set that lie in different portions of the corpus have sent the same rows.
     rows = [*bucket.select(_SET).columns, pc.list_element(bucket["shingles"], 0)]
     bucket = bucket.filter(~pd.MultiIndex.from_arrays(list(map(np.asarray, rows))).duplicated())
-    values, offsets = flat_items(bucket["shingles"].combine_chunks())
+    values, offsets = flat_items(bucket["shingles"])
     holders = np.repeat(bucket["fingerprint"].to_numpy(), np.diff(offsets))
     codes, distinct, counts, first = _tally(values.to_numpy(), holders)
     hot_shingles, hot_ranks, hot_first = hot.value
@@ -168,7 +170,7 @@ def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
     counts[is_hot], first[is_hot] = hot_ranks[slots[is_hot]], hot_first[slots[is_hot]]
     shared = np.flatnonzero((counts > 1)[codes])
     codes, offsets = codes[shared], shared.searchsorted(offsets)
-    ranks = counts[codes] << 32 | first[codes] & 0xFFFFFFFF
+    ranks = counts[codes] << 32 | first[codes] & _CELL_BITS
     return (
         bucket.select(_SET)
         .append_column("shingles", list_array(distinct[codes], offsets))
@@ -177,27 +179,34 @@ def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
     )
 
 
-def _matchable_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
-    """The sets that share enough to have a link, with their shared shingles and their cells."""
+def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """For each set, in several rows, its shingles that another set has too, and their ranks."""
     hot = _hot_shingles(texts, width)
     n_shingles = sets.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
-    fields = f"{_SET_FIELDS}, shingles array<bigint>"
-    deal = partial(_deal, width, n_buckets, hot, _most_copied(sets))
-    dealt = map_texts(texts, deal, f"bucket int, {fields}")
-    shared = dealt.groupBy("bucket").applyInArrow(
-        lambda bucket: _keep_shared(hot, bucket), f"{fields}, ranks array<bigint>"
-    )
-    needed = f"(size * {limit.numerator}L + {limit.denominator - 1}) DIV {limit.denominator}"
-    cells = "transform(slice(sort_array(ranks), 1, prefix), rank -> rank & 4294967295)"
+    fields = f"bucket int, {_SET_FIELDS}, shingles array<bigint>"
+    dealt = map_texts(texts, partial(_deal, width, n_buckets, hot, _most_copied(sets)), fields)
+    return map_groups(dealt, ["bucket"], partial(_keep_shared, hot), _RANKED_FIELDS)
+
+
+def _keep_matchable(limit: Fraction, parts: pa.RecordBatch) -> pa.RecordBatch:
+    """The sets that share enough to have a link, each as one row that lists its cells too."""
+    runs = group_offsets(parts, _SET)
+    shingles, offsets = flat_items(parts["shingles"])
+    ranks, offsets = parts["ranks"].flatten().to_numpy(), offsets[runs]
+    sets = parts.select(_SET).take(runs[:-1])
+    sizes = sets["size"].to_numpy().astype(np.int64)
+    needed = (sizes * limit.numerator + limit.denominator - 1) // limit.denominator
+    prefixes = np.diff(offsets) - needed + 1
+    cells = [
+        np.unique(np.sort(ranks[offsets[at] : offsets[at + 1]])[: prefixes[at]] & _CELL_BITS)
+        for at in np.flatnonzero(prefixes > 0)
+    ]
     return (
-        shared.repartition(*_SET)
-        .groupBy(*_SET)
-        .agg(F.expr("collect_list(struct(shingles, ranks)) AS parts"))
-        .selectExpr(*_SET, "flatten(parts.shingles) AS shingles", "flatten(parts.ranks) AS ranks")
-        .withColumn("prefix", F.expr(f"int(size(ranks) - {needed} + 1)"))
-        .where("prefix > 0")
-        .selectExpr(*_SET, "shingles", "ranks", f"array_distinct({cells}) AS cells")
+        sets.append_column("shingles", list_array(shingles, offsets))
+        .append_column("ranks", list_array(ranks, offsets))
+        .filter(prefixes > 0)
+        .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
     )
 
 
@@ -238,14 +247,14 @@ def _met_first_here(
     return np.flatnonzero(found)
 
 
-def _join_tile(limit: Fraction, tile: pa.Table) -> pa.Table:
+def _join_tile(limit: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
     """The linked sets of a tile, each with its links there and one set that it is connected to."""
-    shingles, offsets = flat_items(tile["shingles"].combine_chunks())
-    ranks = tile["ranks"].combine_chunks().flatten().to_numpy()
+    shingles, offsets = flat_items(tile["shingles"])
+    ranks = tile["ranks"].flatten().to_numpy()
     order = np.lexsort([shingles.to_numpy(), ranks, owners(offsets)])
     index = SetIndex(shingles.to_numpy()[order], offsets, tile["size"].to_numpy(), limit)
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    in_cell = ranks[order] & 0xFFFFFFFF == cell
+    in_cell = ranks[order] & _CELL_BITS == cell
     chunks, copies = tile["chunk"].to_numpy(), tile["copies"].to_numpy()
     unvisited = chunks == high
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -266,15 +275,15 @@ def _join_tile(limit: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _link_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
-    matchable = settle(_matchable_sets(texts, sets, width, limit).join(sets, _SET))
-    tile = ["cell", "low", "high"]
+    shared = settle(_shared_shingles(texts, sets, width))
+    fields = f"{_RANKED_FIELDS}, cells array<bigint>"
+    matchable = settle(
+        map_whole_groups(shared, _SET, partial(_keep_matchable, limit), fields).join(sets, _SET)
+    )
+    release(shared)
+    fields = f"{_SET_FIELDS}, first_id bigint, linked_id bigint, n_links bigint"
     links = settle(
-        spread(_tiles(matchable), *tile)
-        .groupBy(*tile)
-        .applyInArrow(
-            lambda rows: _join_tile(limit, rows),
-            f"{_SET_FIELDS}, first_id bigint, linked_id bigint, n_links bigint",
-        )
+        map_groups(_tiles(matchable), ["cell", "low", "high"], partial(_join_tile, limit), fields)
     )
     release(matchable)
     return links
