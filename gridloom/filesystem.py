@@ -38,6 +38,10 @@ class FileSystem:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path in a form that means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute path."""
         return self._fs.makeQualified(self._path(path)).depth()
@@ -54,11 +58,6 @@ class FileSystem:
             return []
         return self._visible(self._fs.listStatus(self._path(folder)))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The visible paths that match a pattern, sorted."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return [] if matches is None else self._visible(matches)
-
     def first_line(self, path: str) -> str:
         """The first line of a text file, without any byte-order mark."""
         io = self._jvm.java.io

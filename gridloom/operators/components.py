@@ -7,21 +7,19 @@ factor at least. No step joins the edges on a vertex.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.joins import join_lookup
+from gridloom.workers import ship_with_tasks
 from gridloom.workspace import materialize, release
 
-# Tasks carry this module's functions with them, so that executors need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 250_000
 

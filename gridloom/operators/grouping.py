@@ -4,20 +4,18 @@
 which many small groups turn into gigabytes. Here one stream of sorted rows is cut into groups.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from gridloom.operators.relational import spread
+from gridloom.workers import Batches, map_batches, ship_with_tasks
 
-# Tasks carry this module's functions with them, so that executors need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -29,9 +27,7 @@ def group_offsets(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(np.pad(changes, 1, constant_values=True))
 
 
-def _apply_to_whole_groups(
-    keys: Sequence[str], function: BatchFunction, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _by_whole_groups(keys: Sequence[str], function: BatchFunction, batches: Batches) -> Batches:
     unfinished = []
     for batch in batches:
         last_start = group_offsets(batch, keys)[-2]
@@ -55,7 +51,7 @@ def map_whole_groups(
 ) -> DataFrame:
     """Apply a function to batches of whole, sorted groups. The keys are numbers and never null."""
     in_order = spread(rows, *keys).sortWithinPartitions(*keys)
-    return in_order.mapInArrow(partial(_apply_to_whole_groups, keys, function), schema)
+    return map_batches(in_order, partial(_by_whole_groups, keys, function), schema)
 
 
 def map_groups(
