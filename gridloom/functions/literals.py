@@ -27,7 +27,7 @@ def sql_in(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({listed})" if listed else "FALSE"
 
 
-def records(rows: Iterable[Sequence], schema: str) -> Column:
+def _records(rows: Iterable[Sequence], schema: str) -> Column:
     """Tuples as one constant array of structs; ``schema`` lists flat fields like ``a int``."""
     names = [field.split()[0] for field in schema.split(",")]
     text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
@@ -36,4 +36,4 @@ def records(rows: Iterable[Sequence], schema: str) -> Column:
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Tuples as a frame that, unlike ``createDataFrame``, needs no Python worker to be read."""
-    return spark.range(0, 1, 1, 1).select(F.inline(records(rows, schema)))
+    return spark.range(0, 1, 1, 1).select(F.inline(_records(rows, schema)))

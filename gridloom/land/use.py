@@ -10,12 +10,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.literals import constant_table
 from gridloom.functions.numbers import round_significant
 from gridloom.land.clusters import ClusterFiles
 from gridloom.operators.joins import Lookup
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import expand_records, union_all
+from gridloom.operators.relational import union_all
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.structure.chains import Technology, declares, edges, gives, stamp, takes
 from gridloom.structure.spec import StructureSpec
@@ -69,11 +68,7 @@ class LandUse:
             .agg(F.min(F.struct("entry_id", "yield_at")).alias("first_seen"))
             .selectExpr("'crop' AS kind", "combo AS code", "combo AS descr", "crop", "first_seen")
         )
-        others = constant_table(
-            self._spark,
-            [("land_use", use.code, use.descr) for use in self._spec.listed("land_use")],
-            "kind string, code string, descr string",
-        )
+        others = self._spec.listed("land_use").selectExpr("list_name AS kind", "code", "descr")
         numbered = number_rows(
             union_all([combos, others]), [], ["kind", "first_seen", "code"], "op_mode"
         )
@@ -93,21 +88,14 @@ class LandUse:
 
     @cached_property
     def _cover_rows(self) -> DataFrame:
-        uses = [
-            (use.code, use.evap_share, use.groundwater_share)
-            for use in self._spec.listed("land_use")
-        ]
-        schema = "code string, evap_share double, groundwater_share double"
-        return self._in_mode(expand_records(self._files.clusters(), uses, schema), "land_use")
+        uses = self._spec.listed("land_use").select("code", "evap_share", "groundwater_share")
+        covered = self._spec.lookup(uses).apply_to_all(self._files.clusters())
+        return self._in_mode(covered, "land_use")
 
     def _with_yield(self, crop_rows: DataFrame) -> DataFrame:
-        # The factors are settings, whose number was checked when they were loaded.
-        factors = constant_table(
-            self._spark,
-            [(entry.code, entry.ratio) for entry in self._spec.listed("yield_factor")],
-            "crop_prefix string, factor double",
-        )
-        rows = crop_rows.join(F.broadcast(factors), F.expr("left(crop, 3) = crop_prefix"), "left")
+        factors = self._spec.listed("yield_factor").selectExpr("code crop_prefix", "ratio factor")
+        keyed = crop_rows.withColumn("crop_prefix", F.substring("crop", 1, 3))
+        rows = self._spec.lookup(factors).attach_to(keyed, ["crop_prefix"], ["technology"], "left")
         return _round(rows, {"calibrated_yield": F.expr("crop_yield * factor")})
 
     def _with_crop_water(self, crop_rows: DataFrame) -> DataFrame:

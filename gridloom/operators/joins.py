@@ -1,12 +1,13 @@
 """Joining rows to facts about their group when one group may hold much of the table."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gridloom.operators.relational import shuffle_partitions
+from gridloom.operators.relational import expand, shuffle_partitions
 from gridloom.workspace import materialize
 
 # Any key outside the largest thousand holds less than a thousandth of the rows.
@@ -17,7 +18,7 @@ _STREAM_SALTS = 16
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table, once uncompressed, is within the session's broadcast threshold."""
+    """Whether a stored table, once uncompressed, is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     texts = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
@@ -33,12 +34,24 @@ class Lookup:
 
     Within the broadcast threshold it is broadcast, and the rows it is joined to stay where they
     are. Beyond that the join is shuffled, with each hot key salted in proportion to its size.
+    ``is_stored`` spares the write for rows that are a plain scan already.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, is_stored: bool = False):
+        self.rows = rows if is_stored else materialize(rows)
         self.is_small = _fits_broadcast(self.rows)
 
+    def derive(self, rows: DataFrame) -> "Lookup":
+        """A lookup of rows that are made from these and no larger, so need not be measured."""
+        derived = copy(self)
+        derived.rows = rows
+        return derived
+
+    def apply_to_all(self, facts: DataFrame) -> DataFrame:
+        """Each of the facts once with every row of the table, as a setting applies to all nodes."""
+        keyed, table = (expand(rows, "everyone", [0]) for rows in (facts, self.rows))
+        return self.derive(table).attach_to(keyed, ["everyone"], facts.columns).drop("everyone")
+
     def attach_to(
         self, facts: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:

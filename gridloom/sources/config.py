@@ -11,6 +11,7 @@ from pathlib import Path
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.functions.literals import constant_table
 from gridloom.plans.definition import ModelDefinition
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources.tables import SCHEMAS
@@ -68,6 +69,12 @@ def calendar_settings(document: Mapping, settings: Settings = DEFAULT_SETTINGS)
     return replace(settings, **changes)
 
 
+def geographic_scope(spark: SparkSession, document: Mapping) -> DataFrame | None:
+    """Each ``country`` of a calendar file's ``geographic_scope``, if it has one."""
+    countries = _codes(document.get("geographic_scope"))
+    return None if countries is None else constant_table(spark, zip(countries), "country string")
+
+
 def crosswalk_table(spark: SparkSession, document: Mapping) -> DataFrame:
     """The entries of a mapping from node to class to target to national codes.
 
@@ -120,7 +127,7 @@ def model_definition(
         for plant, (descr, *ratios) in document.get("GridPlants", {}).items()
     ]
     return ModelDefinition(
-        StructureSpec(list(_spec_entries(document))),
+        StructureSpec.from_entries(spark, _spec_entries(document)),
         numbered("country_nodes", countries),
         numbered("farm_assets", assets),
         numbered("transformations", conversions),

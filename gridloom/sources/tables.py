@@ -1,13 +1,14 @@
 """Model inputs kept as Parquet tables in one folder."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS
 from gridloom.dataset import Dataset, blank_unindexed, coerce_integers, set_members
 from gridloom.functions.numbers import nan_to_null
 
-MAX_TABLES = 1000
-
 _CODES = "region_code string, technology string, fuel string, emission string, timeslice string"
 
 SCHEMAS = {
@@ -41,6 +42,10 @@ SCHEMAS = {
         "members array<struct<code string, descr string, color string>>, "
         "entries array<struct<c array<string>, v double>>"
     ),
+    "national_timeslices": (
+        "entry_id bigint, node string, timeslice string, months array<int>, "
+        "start_hour int, end_hour int"
+    ),
 }
 
 
@@ -69,22 +74,23 @@ class Tables:
         return set_members(self["base_sets"].withColumnRenamed("line_id", "position"))
 
     def base(self) -> Dataset:
-        """The base dataset. A parameter that is not a core one keeps all seven index columns."""
-        params, sets = self.base_params(), self.base_sets()
-        layouts = {
-            name: CORE_LAYOUTS.get(name, INDEX_COLUMNS)
-            for name in table_names(self["base_params"], "param")
-        }
-        return Dataset(params, sets, layouts, frozenset(table_names(sets, "set_name")))
+        """The base dataset, with all its rows but no tables named; see :func:`name_tables`."""
+        return Dataset(self.base_params(), self.base_sets(), {}, frozenset())
 
     def cluster_lines(self) -> DataFrame:
         """The lines of the land cluster files, ordered by ``position``."""
         return self["cluster_lines"].withColumnRenamed("line_id", "position")
 
 
-def table_names(rows: DataFrame, column: str) -> list[str]:
-    """The tables that a long frame has rows of."""
-    names = [name for (name,) in rows.select(column).distinct().take(MAX_TABLES + 1)]
-    if len(names) > MAX_TABLES:
-        raise ValueError(f"a dataset has at most {MAX_TABLES} tables, but {column} names more")
-    return names
+def name_tables(dataset: Dataset) -> Dataset:
+    """The dataset with every table that it has rows of named, as it must be to be written.
+
+    Each parameter is then a Spark job of its own. One that is not core has all seven index columns.
+    """
+
+    def names(rows: DataFrame, column: str) -> Iterator[str]:
+        return (name for (name,) in rows.select(column).distinct().toLocalIterator())
+
+    parameters = names(dataset.params, "param")
+    layouts = {name: CORE_LAYOUTS.get(name, INDEX_COLUMNS) for name in parameters}
+    return replace(dataset, layouts=layouts, set_names=frozenset(names(dataset.sets, "set_name")))

@@ -7,12 +7,12 @@ never made again, so generating over an earlier result adds nothing.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import ELECTRICITY, compose_code
-from gridloom.functions.literals import constant_table
-from gridloom.operators.relational import expand_records, union_all
+from gridloom.operators.joins import Lookup
+from gridloom.operators.relational import union_all
 from gridloom.structure.chains import (
     Technology,
     declared_members,
@@ -72,14 +72,14 @@ def demand_chains(nodes: DataFrame, spec: StructureSpec, existing: DataFrame | N
 
     Electricity is taken at level ``02``, which is after the local grid.
     """
-    uses = [(sector, fuel, "02" if fuel == ELECTRICITY else "") for sector, fuel in spec.end_uses()]
-    rows = expand_records(nodes, uses, "sector string, fuel string, level string")
+    uses = spec.end_uses().withColumn("level", F.expr(f"IF(fuel = '{ELECTRICITY}', '02', '')"))
+    rows = spec.lookup(uses).apply_to_all(nodes)
     return _only_declare_if_existing(stamp(rows, _DEMAND), existing)
 
 
 def supply_chains(nodes: DataFrame, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
     """Each node's supply of each fuel: imported in mode 1, from its own country in mode 2."""
-    rows = expand_records(nodes, zip(spec.supplied_fuels()), "fuel string")
+    rows = spec.lookup(spec.supplied_fuels()).apply_to_all(nodes)
     return _only_declare_if_existing(stamp(rows, _SUPPLY), existing)
 
 
@@ -87,14 +87,13 @@ def extraction_chains(
     producers: DataFrame, spec: StructureSpec, existing: DataFrame | None
 ) -> DataFrame:
     """Extraction in the given countries, and a world market, for fuels that the base lacks."""
-    rows = expand_records(producers, zip(spec.supplied_fuels()), "fuel string")
+    rows = spec.lookup(spec.supplied_fuels()).apply_to_all(producers)
     links = stamp(unless_member(rows, "fuel", existing, "FUEL"), _EXTRACTION, _MARKET)
     return unless_member(links, "technology", existing)
 
 
-def _missing_plants(nodes: DataFrame, types: list, existing: DataFrame | None) -> DataFrame:
-    rows = expand_records(nodes, types, "fuel string, ratio double")
-    plants = rows.withColumn("plant", compose_code("PWR{fuel}{node}01"))
+def _missing_plants(nodes: DataFrame, types: Lookup, existing: DataFrame | None) -> DataFrame:
+    plants = types.apply_to_all(nodes).withColumn("plant", compose_code("PWR{fuel}{node}01"))
     return unless_member(plants, "plant", existing)
 
 
@@ -102,22 +101,23 @@ def renewable_plants(
     nodes: DataFrame, spec: StructureSpec, existing: DataFrame | None
 ) -> DataFrame:
     """The renewable plants that nodes lack, each with its local resource."""
-    plants = _missing_plants(nodes, spec.plant_types(renewable=True), existing)
+    plants = _missing_plants(nodes, spec.lookup(spec.plant_types(renewable=True)), existing)
     return unless_member(stamp(plants, _RENEWABLE_PLANT, _RESOURCE), "technology", existing)
 
 
 def thermal_plants(nodes: DataFrame, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
     """The fuel-burning plants that nodes lack, with the extraction and markets that they need."""
-    plants = _missing_plants(nodes, spec.plant_types(renewable=False), existing)
+    plants = _missing_plants(nodes, spec.lookup(spec.plant_types(renewable=False)), existing)
     # Every plant of a fuel asks for the same market, which would be a hot key in the join.
     links = stamp(plants, _THERMAL_PLANT, _EXTRACTION, _MARKET).distinct()
     return unless_member(links, "technology", existing)
 
 
-def trade_chains(spark: SparkSession, spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
+def trade_chains(spec: StructureSpec, existing: DataFrame | None) -> DataFrame:
     """Model-wide import, mining, renewable and export technologies for the listed fuels."""
-    roles = [(_TRADE_PREFIXES[role], fuel) for role, fuel in spec.fuel_roles()]
-    links = stamp(constant_table(spark, roles, "prefix string, fuel string"), _TRADE).withColumn(
+    prefixes = F.map_from_arrays(F.lit([*_TRADE_PREFIXES]), F.lit([*_TRADE_PREFIXES.values()]))
+    roles = spec.fuel_roles().withColumn("prefix", prefixes[F.col("role")])
+    links = stamp(roles, _TRADE).withColumn(
         "side", F.expr("IF(startswith(technology, 'EXP'), 'in', side)")
     )
     return _only_declare_if_existing(links, existing)
@@ -145,7 +145,7 @@ class EnergyNetwork:
                 thermal_plants(nodes, spec, existing),
             ]
         ).withColumn("is_trade", F.lit(False))
-        trade = trade_chains(countries.sparkSession, spec, existing)
+        trade = trade_chains(spec, existing)
         return cls(nodes, nodal.unionByName(trade.withColumn("is_trade", F.lit(True))))
 
     def materialized(self) -> "EnergyNetwork":

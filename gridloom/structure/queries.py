@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.sinks.csv_folders import write_report, write_sets
 from gridloom.sinks.revisions import Revisions
-from gridloom.sources.tables import Tables, table_names
+from gridloom.sources.tables import Tables
 from gridloom.structure import energy, farms, geography, listed, sets
 from gridloom.structure.chains import declared_members, edges
 from gridloom.structure.spec import StructureSpec
@@ -16,7 +16,7 @@ from gridloom.workspace import materialize, output_folder, side_by_side
 
 def load_spec(tables: Tables) -> StructureSpec:
     """The structure settings among the tables."""
-    return StructureSpec.from_table(tables["model_spec"])
+    return StructureSpec(tables["model_spec"])
 
 
 def network_over_base(tables: Tables, spec: StructureSpec) -> energy.EnergyNetwork:
@@ -80,7 +80,7 @@ def thermal_plants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fuel_trade_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Edges of the new import, mining, renewable and export technologies."""
     tables = Tables(spark, sf_dir)
-    return edges(energy.trade_chains(spark, load_spec(tables), tables.base_sets()))
+    return edges(energy.trade_chains(load_spec(tables), tables.base_sets()))
 
 
 def energy_network_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def merge_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> D
     """The base sets with the generated members added. Writes each set, its base members first."""
     merged = materialize(_merged_sets(Tables(spark, sf_dir)))
     with Revisions(spark, output_folder(spark, output, "merged-sets")).drafting() as draft:
-        write_sets(merged, table_names(merged, "set_name"), draft)
+        write_sets(merged, None, draft)
     return merged.drop("position")
 
 

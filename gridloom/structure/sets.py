@@ -1,12 +1,10 @@
 """The sets of a model: fresh ones, and those of a base dataset with new members added."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.literals import constant_table
-from gridloom.operators.relational import insert_absent
+from gridloom.operators.relational import insert_absent, union_all
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.structure.spec import StructureSpec
 
@@ -16,21 +14,19 @@ DEFAULT_COLOR = "#000000"
 # Petajoules that one gigawatt gives in a year.
 POWER_UNIT = 31.536
 
-_MEMBER = "set_name string, code string, descr string, color string, place int"
+_MEMBER = "set_name string, code string, descr string, color string, place bigint"
 
 
-def _listed_members(spec: StructureSpec, list_names: Iterable[str]) -> list[tuple]:
-    return [
-        (list_name.upper(), entry.code, entry.descr, entry.color, place)
-        for list_name in list_names
-        for place, entry in enumerate(spec.listed(list_name))
-    ]
+def _listed_members(spec: StructureSpec, *list_names: str) -> DataFrame:
+    return spec.listed(*list_names).selectExpr(
+        "upper(list_name) AS set_name", "code", "descr", "color", "entry_id AS place"
+    )
 
 
-def _in_order(spark: SparkSession, declared: DataFrame, listed: list[tuple]) -> DataFrame:
+def _in_order(declared: DataFrame, *listed: DataFrame) -> DataFrame:
     """Listed members in their own order, and declared ones by code."""
-    generated = declared.withColumns({"color": F.lit(DEFAULT_COLOR), "place": F.lit(0)})
-    members = constant_table(spark, listed, _MEMBER).unionByName(generated)
+    generated = declared.withColumns({"color": F.lit(DEFAULT_COLOR), "place": F.expr("0L")})
+    members = union_all([*listed, generated])
     return members.withColumn("position", F.struct("place", "code")).drop("place")
 
 
@@ -39,8 +35,8 @@ def fresh_sets(
 ) -> DataFrame:
     """The six sets of a model that has no base, with each member's ``descr`` and ``color``."""
     years = [("YEAR", str(year), None, DEFAULT_COLOR, year) for year in settings.years]
-    listed = _listed_members(spec, ["emission", "timeslice", "region"])
-    return _in_order(declared.sparkSession, declared, years + listed)
+    listed = _listed_members(spec, "emission", "timeslice", "region")
+    return _in_order(declared, constant_table(declared.sparkSession, years, _MEMBER), listed)
 
 
 def extend_sets(
@@ -50,8 +46,8 @@ def extend_sets(
 
     ``origin`` tells ``base`` members from ``generated`` ones.
     """
-    emissions = _listed_members(spec, ["emission"]) if spec else []
-    additions = _in_order(existing.sparkSession, declared, emissions)
+    emissions = [_listed_members(spec, "emission")] if spec else []
+    additions = _in_order(declared, *emissions)
     return insert_absent(
         existing.selectExpr("set_name", "code", "'base' AS origin", "position"),
         additions.selectExpr("set_name", "code", "'generated' AS origin", "position"),

@@ -1,23 +1,26 @@
 """The structure settings: sectors, fuels, plant types, land uses and the like.
 
-These are hand-written lists that do not grow with the data. They are loaded once, behind a size
-check, and enter query plans as constants, so that nodes are expanded without any join.
+They stay a table and are joined to the nodes that they apply to. Hand-written lists are measured
+to be small and broadcast; longer ones take a shuffled join.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import ELECTRICITY
+from gridloom.functions.literals import constant_table
 from gridloom.functions.numbers import nan_to_null
+from gridloom.operators.joins import Lookup
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import first_seen
+from gridloom.operators.relational import filter_members, first_seen
+from gridloom.sources.tables import SCHEMAS
 
 FUEL_ROLES = ("import", "mining", "renewable", "export")
-MAX_ENTRIES = 10_000
+
+_NUMBERS = ("ratio", "evap_share", "groundwater_share")
 
 
 @dataclass(frozen=True)
@@ -43,64 +46,55 @@ class SpecEntry:
     groundwater_share: float | None = None
 
 
-@dataclass(frozen=True)
 class StructureSpec:
-    """The entries of all lists, in their order."""
+    """The lists in a table that has ``entry_id``, their order, and the fields of an entry."""
 
-    entries: Sequence[SpecEntry]
+    def __init__(self, table: DataFrame):
+        self._lookup = Lookup(table, is_stored=True)
+        # Within one task, picking the distinct entries of a small table takes no shuffle.
+        entries = table.coalesce(1) if self._lookup.is_small else table
+        self._entries = entries.withColumns({name: nan_to_null(name) for name in _NUMBERS})
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "StructureSpec":
-        """Load the settings from a table that has ``entry_id`` and the fields of an entry."""
-        rows = table.take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise ValueError(f"structure settings have at most {MAX_ENTRIES} entries")
-        names = [field.name for field in fields(SpecEntry)]
-        return cls(
-            [
-                SpecEntry(*(_without_nan(row[name]) for name in names))
-                for row in sorted(rows, key=lambda row: row["entry_id"])
-            ]
+    def from_entries(cls, spark: SparkSession, entries: Iterable[SpecEntry]) -> "StructureSpec":
+        """The settings with these entries, in this order."""
+        numbered = [(number, *astuple(entry)) for number, entry in enumerate(entries)]
+        return cls(constant_table(spark, numbered, SCHEMAS["model_spec"]))
+
+    def lookup(self, entries: DataFrame) -> Lookup:
+        """Rows taken from the settings, ready to be joined."""
+        return self._lookup.derive(entries)
+
+    def listed(self, *list_names: str) -> DataFrame:
+        """The entries of some lists."""
+        return filter_members(self._entries, "list_name", list_names)
+
+    def end_uses(self) -> DataFrame:
+        """Each ``sector`` with each ``fuel`` that it uses."""
+        return self._fuel_pairs("end_use").toDF("sector", "fuel")
+
+    def supplied_fuels(self) -> DataFrame:
+        """Each end-use ``fuel`` that needs a supply chain, which is all but electricity."""
+        return self.end_uses().select("fuel").where(F.col("fuel") != ELECTRICITY).distinct()
+
+    def fuel_roles(self) -> DataFrame:
+        """Each ``role`` with each ``fuel`` that has it."""
+        pairs = self._fuel_pairs("fuel_role").toDF("role", "fuel")
+        return filter_members(pairs, "role", FUEL_ROLES)
+
+    def plant_types(self, renewable: bool) -> DataFrame:
+        """``fuel`` and input ``ratio`` of renewable or other plants, by each fuel's first entry."""
+        is_renewable = F.min_by(F.col("kind").eqNullSafe("RNW"), "entry_id")
+        return (
+            self.listed("plant")
+            .groupBy(F.substring("code", 4, 3).alias("fuel"))
+            .agg(F.min_by("ratio", "entry_id").alias("ratio"), is_renewable.alias("is_renewable"))
+            .where(F.col("is_renewable") == renewable)
+            .drop("is_renewable")
         )
 
-    def listed(self, list_name: str) -> list[SpecEntry]:
-        return [entry for entry in self.entries if entry.list_name == list_name]
-
-    def end_uses(self) -> list[tuple[str, str]]:
-        """Each sector with each fuel that it uses."""
-        return self._fuel_pairs("end_use")
-
-    def supplied_fuels(self) -> list[str]:
-        """The end-use fuels that need a supply chain, which is all but electricity."""
-        return sorted({fuel for _, fuel in self.end_uses()} - {ELECTRICITY})
-
-    def fuel_roles(self) -> list[tuple[str, str]]:
-        """Each role with each fuel that has it."""
-        return [pair for pair in self._fuel_pairs("fuel_role") if pair[0] in FUEL_ROLES]
-
-    def plant_types(self, renewable: bool) -> list[tuple[str, float | None]]:
-        """Fuel and input ratio of the renewable or other plants; a fuel's first entry counts."""
-        by_fuel: dict[str, SpecEntry] = {}
-        for entry in self.listed("plant"):
-            by_fuel.setdefault(entry.code[3:6], entry)
-        return [
-            (fuel, entry.ratio)
-            for fuel, entry in by_fuel.items()
-            if (entry.kind == "RNW") == renewable
-        ]
-
-    def _fuel_pairs(self, list_name: str) -> list[tuple[str, str]]:
-        pairs = (
-            (entry.code, fuel)
-            for entry in self.listed(list_name)
-            for fuel in entry.fuels or ()
-            if fuel is not None
-        )
-        return list(dict.fromkeys(pairs))
-
-
-def _without_nan(value):
-    return None if isinstance(value, float) and math.isnan(value) else value
+    def _fuel_pairs(self, list_name: str) -> DataFrame:
+        return self.listed(list_name).select("code", F.explode("fuels")).dropna().distinct()
 
 
 def flatten_spec(table: DataFrame) -> DataFrame:
@@ -120,5 +114,5 @@ def flatten_spec(table: DataFrame) -> DataFrame:
         "descr",
         "color",
         "kind",
-        *(nan_to_null(name).alias(name) for name in ("ratio", "evap_share", "groundwater_share")),
+        *(nan_to_null(name).alias(name) for name in _NUMBERS),
     )
