@@ -32,10 +32,12 @@ class Dataset:
 
     Attributes:
         params: ``param``, the index columns, ``val``, ``position`` and optionally ``years``.
+            Lines that come straight from files, and so before all others, also have a ``run``.
         sets: ``set_name``, ``code`` and ``position``, one row per member.
         layouts: Index columns of every parameter table, the empty ones included.
         set_names: Name of every set, the empty ones included.
         unique: The parameters known to have each key once, whose order therefore means nothing.
+        other_files: A folder whose files, as far as they are not these tables, belong with them.
     """
 
     params: DataFrame
@@ -43,10 +45,11 @@ class Dataset:
     layouts: Mapping[str, tuple[str, ...]]
     set_names: frozenset[str]
     unique: frozenset[str] = frozenset()
+    other_files: str | None = None
 
     def rows(self) -> DataFrame:
         """One row per line of the parameter tables."""
-        return expand_years(self.params).drop("position")
+        return expand_years(self.params).drop("position", "run")
 
     def parameter(self, name: str) -> DataFrame:
         """One parameter table with just its own columns."""

@@ -1,5 +1,8 @@
 """Reading and writing the text of model files."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inside).otherwise(field)
 
 
+def escape_name(name: str) -> str:
+    """Any text as a file name that is not hidden, with percent escapes."""
+    return re.sub("^[_.]|~", lambda found: f"%{ord(found[0]):X}", quote(name, safe=" "))
+
+
+def encode_name(name: Column | str) -> Column:
+    """:func:`escape_name` for a column."""
+    encoded = F.translate(F.url_encode(name), "+", " ")
+    for pattern, escape in ((r"\*", "%2A"), ("^_", "%5F"), (r"^\.", "%2E")):
+        encoded = F.regexp_replace(encoded, pattern, escape)
+    return encoded
+
+
 def decode_path(path: Column) -> Column:
     """A path with its percent escapes resolved; one that has no valid escapes stays as it is."""
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

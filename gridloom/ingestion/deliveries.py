@@ -126,7 +126,7 @@ class Deliveries:
         """
         folder = TextFolder(spark, inbox)
         if arrivals is None:
-            arrivals = number_rows(folder.paths(), [], ["file_path"], "file_id")
+            arrivals = number_rows(materialize(folder.paths()), [], ["file_path"], "file_id")
         if "stored_path" not in arrivals.columns:
             arrivals = arrivals.withColumn("stored_path", F.col("file_path"))
         text = folder.lines().selectExpr("file_path AS stored_path", "int(line_no)", "raw_line")

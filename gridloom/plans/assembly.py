@@ -13,7 +13,7 @@ from gridloom.functions.literals import constant_table, sql_in
 from gridloom.land.clusters import ClusterFiles
 from gridloom.land.use import LandUse
 from gridloom.land.water import cooling_water_links, water_supply_links
-from gridloom.operators.relational import append_rows, union_all
+from gridloom.operators.relational import append_rows, filter_members, union_all
 from gridloom.plans.definition import ModelDefinition
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.structure import chains, farms, listed
@@ -68,7 +68,7 @@ def _overlay(model: ModelDefinition, base: Dataset, ratios: DataFrame, sets: Dat
     )
     layouts = {**base.layouts, **_layouts(*_GENERATED, _UNITS)}
     set_names = base.set_names | {"EMISSION", "FUEL", "TECHNOLOGY"}
-    return Dataset(params, sets, layouts, set_names, unique=frozenset([_UNITS]))
+    return Dataset(params, sets, layouts, set_names, frozenset([_UNITS]), base.other_files)
 
 
 def fresh_model(model: ModelDefinition) -> Build:
@@ -149,10 +149,16 @@ def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataF
     return Build(replace(dataset, set_names=dataset.set_names | {MODE_SET}), ratios, reports)
 
 
-def count_ratio_rows(ratios: DataFrame) -> DataFrame:
-    """Each distinct generated ratio with the number of rows that are written for it."""
-    return ratios.groupBy("param", "technology", "fuel", "op_mode", "val").agg(
-        F.sum(F.size("years")).alias("n_rows")
+def count_added_ratios(dataset: Dataset, base: Dataset) -> DataFrame:
+    """Each distinct activity ratio with how many more rows of it the dataset has than the base."""
+    signed = union_all(
+        filter_members(side.rows(), "param", ACTIVITY_RATIOS).withColumn("sign", F.lit(sign))
+        for side, sign in ((dataset, 1), (base, -1))
+    )
+    return (
+        signed.groupBy("param", "technology", "fuel", "op_mode", "val")
+        .agg(F.sum("sign").alias("n_rows"))
+        .where("n_rows <> 0")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS, INTEGER_COLUMNS
 from gridloom.dataset import expand_years
 from gridloom.operators.relational import append_rows, filter_members
-from gridloom.sinks.csv_folders import table_path, write_table
+from gridloom.sinks.csv_folders import carry_over, table_path, write_table
 from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.sources.csv_folders import read_dataset
 from gridloom.workspace import materialize, side_by_side
@@ -27,16 +27,26 @@ def export_tables(
 
     Empty fields sort first, and lines of one key keep the order of their ``position``. With
     ``overwrite`` the revision holds just these rows; with ``append`` it also has those of the
-    revision before, ahead of new rows of the same key. Returns the revision's folder.
+    revision before, ahead of new rows of the same key; a table that gets no new rows is copied
+    as it is. Returns the revision's folder.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode is 'overwrite' or 'append', not {mode!r}")
     spark = params.sparkSession
     revisions = Revisions(spark, root)
     rows = filter_members(params, "param", layouts)
-    if mode == "append" and revisions.completed():
-        earlier = read_dataset(spark, root)
-        rows, layouts = append_rows(earlier.params, rows), {**earlier.layouts, **layouts}
+    earlier = current_folder(spark, root) if mode == "append" and revisions.completed() else None
+    if earlier:
+        before = read_dataset(spark, earlier)
+        extended = {name for (name,) in rows.select("param").distinct().collect()}
+        layouts = {
+            name: index
+            for name, index in {**before.layouts, **layouts}.items()
+            if name in extended
+            or name not in before.layouts
+            or revisions.files.is_folder(table_path(earlier, name)) == single_file
+        }
+        rows = append_rows(filter_members(before.params, "param", layouts), rows)
     codes = set(rows.columns) & set(INDEX_COLUMNS) - set(INTEGER_COLUMNS)
     blanks = {name: F.expr(f"nullif({name}, '')") for name in codes}
     tables = materialize(expand_years(rows).withColumns(blanks), by="param")
@@ -47,4 +57,6 @@ def export_tables(
 
     with revisions.drafting() as draft:
         side_by_side(spark, *(partial(write, name, draft) for name in layouts))
+        if earlier:
+            carry_over(spark, earlier, draft, layouts)
     return current_folder(spark, root)

@@ -1,27 +1,31 @@
 """Writing datasets as the folders of headed CSV tables that a solver reads.
 
 Each parameter is a Spark job of its own, and the jobs run side by side. Selecting one table from
-the long frame lets Spark drop the other tables' inputs from that job's plan.
+the long frame lets Spark drop the other tables' inputs from that job's plan. Parts keep the names
+that Spark gives them, so a table takes one rename however many it has.
 """
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.catalog import VALUE_HEADING, heading_of
+from gridloom.catalog import FUEL_SET_ALIAS, VALUE_HEADING, heading_of
 from gridloom.dataset import Dataset, expand_years
 from gridloom.filesystem import FileSystem, base_name
-from gridloom.functions.literals import sql_array
+from gridloom.functions.literals import constant_table, sql_in
 from gridloom.functions.numbers import plain_decimal
+from gridloom.functions.text import encode_name, escape_name
 from gridloom.operators.relational import filter_members
+from gridloom.raw_files import COPY_FIELDS, copy_files, list_files
 from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.workspace import side_by_side
 
 LINES_PER_PART = 500_000
+REPORTS = "reports"
+CARRIED_FILES = "carried_files"
 
 _FORMAT = {
     "header": True,
@@ -29,11 +33,40 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_RUN_DIGITS = 10
 
 
 def table_path(folder: str, name: str) -> str:
     """Where a dataset folder has a table."""
-    return f"{folder}/{quote(name, safe=' ()')}.csv"
+    return f"{folder}/{escape_name(name)}.csv"
+
+
+def table_file(name: Column | str) -> Column:
+    """The last part of :func:`table_path`, for names in a column."""
+    return F.concat(encode_name(name), F.lit(".csv"))
+
+
+def as_lines(rows: DataFrame, index: Sequence[str], *others: str) -> DataFrame:
+    """The index columns and ``val`` under their headings, numbers without an exponent."""
+    value = plain_decimal("val") if dict(rows.dtypes)["val"] == "double" else F.col("val")
+    lines = expand_years(rows).select(*(f"`{column}`" for column in index), value, *others)
+    return lines.toDF(*map(heading_of, (*index, "val")), *others)
+
+
+def _writer(lines: DataFrame, single_file: bool) -> DataFrameWriter:
+    return lines.write.options(**_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART)
+
+
+def _writer_by(lines: DataFrame, column: str, single_file: bool) -> DataFrameWriter:
+    """A writer of a folder for each value of a column, in which the lines keep their order."""
+    counted = lines.withColumn("line_no", F.monotonically_increasing_id())
+    in_order = counted.sortWithinPartitions(column, "line_no").drop("line_no")
+    return _writer(in_order, single_file).partitionBy(column)
+
+
+def _place(files: FileSystem, written: str, path: str, single_file: bool) -> None:
+    (source,) = files.children(written) if single_file else [written]
+    files.rename(source, path)
 
 
 def write_table(
@@ -43,7 +76,7 @@ def write_table(
     order: Sequence[str] = (),
     single_file: bool = False,
 ) -> None:
-    """Write the index columns and ``val`` as a table at a new path. Numbers get no exponent.
+    """Write the index columns and ``val`` as a table at a new path.
 
     The table is a folder of part files, which each have the header and, if an order is given,
     follow one another in that order. An empty table keeps its header.
@@ -56,72 +89,109 @@ def write_table(
         rows = rows.repartition(1).sortWithinPartitions(*(order or present))
     elif order:
         rows = rows.orderBy(*order)
-    value = plain_decimal("val") if dict(rows.dtypes)["val"] == "double" else F.col("val")
-    lines = expand_years(rows).select(*(f"`{column}`" for column in index), value)
     files = FileSystem(rows.sparkSession, path)
     with files.temporary_folder(path.rpartition("/")[0] or ".") as staging:
-        _writer(lines.toDF(*map(heading_of, (*index, "val"))), single_file).csv(staging)
-        _move_parts(files, staging, path, single_file)
-
-
-def _writer(lines: DataFrame, single_file: bool) -> DataFrameWriter:
-    return lines.write.options(**_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART)
+        _writer(as_lines(rows, index), single_file).csv(staging)
+        _place(files, staging, path, single_file)
 
 
-def _move_parts(files: FileSystem, written: str, path: str, single_file: bool) -> None:
-    """Move what Spark wrote to its place. Parts get plain numbers, the same in every run."""
-    parts = sorted(files.children(written), key=_task_and_file_number)
-    if single_file:
-        (only,) = parts
-        files.rename(only, path)
-        return
-    files.make_folder(f"{written}/table")
-    for number, part in enumerate(parts):
-        files.rename(part, f"{written}/table/part-{number:07d}.csv")
-    files.rename(f"{written}/table", path)
+def _write_runs(rows: DataFrame, index: Sequence[str], path: str) -> int:
+    """Write each ``run`` of lines that were read from files as one file, where its task has it.
 
-
-def _task_and_file_number(part: str) -> tuple[int, int]:
-    numbers = re.findall(r"\d+", base_name(part))
-    return int(numbers[0]), int(numbers[-1])
+    Returns the first number that is free after them.
+    """
+    named = rows.withColumn("run", F.lpad(F.col("run").cast("string"), _RUN_DIGITS, "0"))
+    writer = _writer_by(as_lines(named, index, "run"), "run", single_file=True)
+    writer.option("mapreduce.output.basename", "lines").csv(path)
+    runs = FileSystem(rows.sparkSession, path).children(path)
+    return int(runs[-1].rpartition("=")[2]) + 1 if runs else 0
 
 
 def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool = False) -> None:
-    """Write one parameter of a dataset, in row order unless it has each key only once."""
+    """Write one parameter of a dataset, in row order unless it has each key only once.
+
+    Lines that come straight from files are in order already and are not shuffled. They go into
+    numbered subfolders, and only the rows that are added after them are sorted, into the last.
+    """
     rows = dataset.params.where(F.col("param") == name)
-    index = dataset.layouts[name]
+    index, path = dataset.layouts[name], table_path(folder, name)
     order = () if name in dataset.unique else ("position", *index, "val")
-    write_table(rows, index, table_path(folder, name), order, single_file)
+    if order and "run" in rows.columns and not single_file:
+        last_run = _write_runs(rows.where("run IS NOT NULL"), index, path)
+        rows, path = rows.where("run IS NULL"), f"{path}/run={last_run:0{_RUN_DIGITS}d}"
+    write_table(rows, index, path, order, single_file)
+
+
+def write_tables(
+    lines: DataFrame, folder: str, wanted: DataFrame | None = None, single_file: bool = False
+) -> None:
+    """Write any number of tables with the same headings in one Spark job.
+
+    Each line has the path below the folder, ``table``, that it goes to. Those of the ``wanted``
+    tables that get no line are written as a header alone.
+    """
+    files = FileSystem(lines.sparkSession, folder)
+    with files.temporary_folder(folder) as staging:
+        _writer_by(lines, "table", single_file).csv(staging)
+        for written in files.children(staging):
+            path = f"{folder}/{unquote(base_name(written).removeprefix('table='))}"
+            files.make_folder(path.rpartition("/")[0])
+            _place(files, written, path, single_file)
+    header = ",".join(lines.drop("table").columns)
+    for (table,) in () if wanted is None else wanted.select("table").toLocalIterator():
+        if not files.exists(path := f"{folder}/{table}"):
+            files.write_line(path if single_file else f"{path}/part-00000.csv", header)
 
 
 def write_sets(
-    sets: DataFrame, names: Iterable[str], folder: str, single_file: bool = False
+    sets: DataFrame, names: Iterable[str] | None, folder: str, single_file: bool = False
 ) -> None:
-    """Write each named set as a one-column table, its members in order, all in one Spark job."""
-    names = sorted(names)
-    if not names:
-        return
-    members = filter_members(sets, "set_name", names).withColumn(
-        "set_no", F.expr(f"array_position({sql_array(names)}, set_name)")
-    )
+    """Write the named sets, or else all that have members, as one-column tables in order."""
+    table, wanted = table_file("set_name").alias("table"), None
+    if names is not None:
+        if not (names := sorted(names)):
+            return
+        sets = filter_members(sets, "set_name", names)
+        wanted = constant_table(sets.sparkSession, zip(names), "set_name string").select(table)
     if single_file:
-        members = members.repartition("set_no").sortWithinPartitions("set_no", "position")
+        members = sets.repartition("set_name").sortWithinPartitions("set_name", "position")
     else:
-        members = members.orderBy("set_no", "position")
-    lines = members.selectExpr("set_no", f"code AS {VALUE_HEADING}")
-    files = FileSystem(sets.sparkSession, folder)
-    with files.temporary_folder(folder) as staging:
-        _writer(lines, single_file).partitionBy("set_no").csv(staging)
-        for number, name in enumerate(names, 1):
-            written = f"{staging}/set_no={number}"
-            if not files.exists(written):
-                files.write_line(f"{written}/part-0.csv", VALUE_HEADING)
-            _move_parts(files, written, table_path(folder, name), single_file)
+        members = sets.orderBy("set_name", "position")
+    lines = members.select(table, F.col("code").alias(VALUE_HEADING))
+    write_tables(lines, folder, wanted, single_file)
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
     """Write findings for people to read as ``<folder>/reports/<name>``."""
-    report.write.options(**_FORMAT).csv(f"{folder}/reports/{name}")
+    files = FileSystem(report.sparkSession, folder)
+    with files.temporary_folder(f"{folder}/{REPORTS}") as staging:
+        report.write.options(**_FORMAT).csv(staging)
+        files.rename(staging, f"{folder}/{REPORTS}/{name}")
+
+
+def carry_over(spark: SparkSession, source: str, folder: str, own_tables: Iterable[str]) -> None:
+    """Complete a dataset folder with the files of another, of any type, byte for byte.
+
+    The folder's own tables are never replaced, and the other's reports and hidden files stay
+    behind. If anything is copied, the report ``carried_files`` lists the copies and marks the
+    work as done.
+    """
+    if FileSystem(spark, folder).exists(f"{folder}/{REPORTS}/{CARRIED_FILES}"):
+        return
+    own = (base_name(table_path(folder, name)) for name in (*own_tables, FUEL_SET_ALIAS))
+    superseded = {*own, REPORTS}
+    if not superseded.issuperset(map(base_name, FileSystem(spark, source).children(source))):
+        stays_behind = sql_in("substring_index(file_path, '/', 1)", sorted(superseded))
+        paths = list_files(spark, source).where(f"NOT {stays_behind}")
+        write_report(copy_files(paths, source, folder), folder, CARRIED_FILES)
+
+
+def carried_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files carried over into a folder, with the size and SHA-256 that they had there."""
+    path = f"{folder}/{REPORTS}/{CARRIED_FILES}"
+    if not FileSystem(spark, folder).exists(path):
+        return constant_table(spark, [], COPY_FIELDS)
+    return spark.read.schema(COPY_FIELDS).options(**_FORMAT, multiLine=True).csv(path)
 
 
 def write_dataset(
@@ -145,4 +215,6 @@ def write_dataset(
             ),
             *(partial(write_report, rows, draft, name) for name, rows in (reports or {}).items()),
         )
+        if dataset.other_files:
+            carry_over(spark, dataset.other_files, draft, [*dataset.layouts, *dataset.set_names])
     return current_folder(spark, root)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.dataset import Dataset
 from gridloom.filesystem import FileSystem, batched_listing
-from gridloom.sinks.csv_folders import table_path, write_parameter, write_sets
+from gridloom.sinks.csv_folders import carry_over, table_path, write_parameter, write_sets
 from gridloom.sinks.revisions import Revisions
 from gridloom.workspace import submitted
 
@@ -72,6 +72,8 @@ def write_resumably(
         write_sets(dataset.sets, sets, staging)
         for name in sets:
             finish(name, staging)
+    if dataset.other_files:
+        carry_over(spark, dataset.other_files, draft, [*dataset.layouts, *dataset.set_names])
     return revisions.publish(draft)
 
 

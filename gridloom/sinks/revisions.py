@@ -56,6 +56,12 @@ class Revisions:
             yield draft
             self.publish(draft, label)
 
+    def archive(self, folder: str) -> None:
+        """Move all revisions but the newest to another folder, where they are kept as they are."""
+        self.files.make_folder(folder)
+        for revision in self.completed()[:-1]:
+            self.files.rename(revision.path, f"{folder}/{base_name(revision.path)}")
+
 
 def current_folder(spark: SparkSession, root: str) -> str:
     """The newest revision of an output folder, or the folder itself if it has no revisions."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridloom.filesystem import FileSystem, batched_listing
 from gridloom.functions.text import decode_path
 from gridloom.operators.ordering import number_runs, row_in_task
+from gridloom.raw_files import list_files
 from gridloom.workspace import materialize
 
 CLUSTER_PREFIXES = {"yield": "yield_", "precip": "precip_", "evap": "evap_", "deficit": "deficit_"}
@@ -37,8 +38,7 @@ class TextFolder:
 
     def paths(self) -> DataFrame:
         """The path of every file, the empty ones included."""
-        listed = self._spark.createDataFrame(list(zip(self._scan.inputFiles())), "uri string")
-        return listed.select(self._relative("uri"))
+        return list_files(self._spark, self._folder)
 
     def unnumbered_lines(self) -> DataFrame:
         """Each ``raw_line`` without its line end; ``run`` and ``counter`` order those of a file."""
