@@ -1,21 +1,24 @@
 """The scenario store.
 
 Documents are grouped by model, scenario and name. Set documents have no scenario, as all of a
-model's scenarios share them. Each change replaces whole groups in one revision and does not touch
-the files of any other group, so a job that stops leaves the store either as it was or changed.
+model's scenarios share them. Every group has a folder of its own. A change is one revision, which
+holds new folders for the groups that it replaces and a manifest of where each group now is. So no
+other group is rewritten, and a job that stops leaves the store either as it was or changed.
 """
 
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridloom.catalog import ACTIVITY_RATIOS, FUEL_SET_ALIAS
+from gridloom.filesystem import batched_listing
 from gridloom.functions.literals import constant_table
 from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import filter_members, union_all
-from gridloom.sinks.changes import ReplaceTable
+from gridloom.sinks.revisions import Revisions
 from gridloom.store.documents import (
     BUNDLE_SIZE,
     ENTRIES_TYPE,
@@ -36,6 +39,7 @@ GROUP = ("model_name", "scenario", "doc_name")
 # the items on its earlier pages. A row without ``doc_id`` only says that its group was replaced.
 _HEAD = "model_name string, scenario string, doc_name string, doc_id bigint"
 _SCHEMA = f"{_HEAD}, first_item bigint, members {MEMBERS_TYPE}, entries {ENTRIES_TYPE}"
+_MANIFEST = "model_name string, scenario string, doc_name string, folder string, revision int"
 
 
 class UnknownModelError(LookupError):
@@ -52,24 +56,33 @@ class ScenarioStore:
 
     def __init__(self, spark: SparkSession, folder: str, bundle_size: int = BUNDLE_SIZE):
         self._spark = spark
-        self._table = ReplaceTable(spark, folder, _SCHEMA, GROUP)
+        self._revisions = Revisions(spark, folder)
         self._bundle_size = bundle_size
 
     def load(self, documents: DataFrame) -> None:
         """Import whole documents; they replace any that the store has in the same groups."""
-        self._table.write(documents.withColumn("first_item", F.lit(0).cast("bigint")))
+        self._write(documents.withColumn("first_item", F.lit(0).cast("bigint")))
 
-    def pages(self) -> DataFrame:
-        """The pages of all current documents."""
-        return self._table.read().where("doc_id IS NOT NULL")
+    def groups(self) -> DataFrame:
+        """The manifest: each group with the ``revision`` and ``folder`` that hold it."""
+        completed = self._revisions.completed()
+        return self._read(_MANIFEST, [f"{newest.path}/manifest" for newest in completed[-1:]])
 
-    def entries(self) -> DataFrame:
-        """Every parameter entry of every scenario."""
-        return unpack_entries(self.pages()).drop("doc_id", "place")
+    def pages(self, groups: Column | str = "TRUE") -> DataFrame:
+        """The pages of the groups that meet a condition. No file of another group is opened."""
+        paths = {revision.number: revision.path for revision in self._revisions.completed()}
+        # Spark lists the files of a scan on its own side, so their folders are needed here.
+        chosen = self.groups().where(groups).select("revision", "folder").toLocalIterator()
+        folders = [f"{paths[revision]}/pages/folder={folder}" for revision, folder in chosen]
+        return self._read(_SCHEMA, folders).where("doc_id IS NOT NULL")
+
+    def entries(self, groups: Column | str = "scenario IS NOT NULL") -> DataFrame:
+        """Every parameter entry of the groups that meet a condition."""
+        return unpack_entries(self.pages(groups)).drop("doc_id", "place")
 
     def set_members(self) -> DataFrame:
         """The members of each model's newest document of each set, with their ``member_no``."""
-        pages = self.pages().where("scenario IS NULL")
+        pages = self.pages("scenario IS NULL")
         key = ["model_name", "doc_name"]
         newest = pages.groupBy(*key).agg(F.max("doc_id").alias("doc_id"))
         return (
@@ -118,7 +131,7 @@ class ScenarioStore:
 
         The rows of ``ratios`` list their ``years``. Returns what :meth:`upsert_sets` does.
         """
-        if self.pages().where(F.col("model_name") == model).isEmpty():
+        if self.pages(F.col("model_name") == model).isEmpty():
             raise UnknownModelError(f"the store has no model named {model!r}")
         outcomes = self._set_outcomes(model, names)
         set_pages, bundles = side_by_side(
@@ -129,16 +142,24 @@ class ScenarioStore:
         self._write(set_pages, self._parameter_pages(model, scenario, ACTIVITY_RATIOS, bundles))
         return outcomes
 
+    def _read(self, schema: str, folders: list[str]) -> DataFrame:
+        with batched_listing(self._spark):
+            return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
     def _write(self, *pages: DataFrame) -> None:
-        rows = union_all(pages)
-        lists = {"members": MEMBERS_TYPE, "entries": ENTRIES_TYPE}
-        absent = {name: F.lit(None).cast(lists[name]) for name in lists if name not in rows.columns}
-        self._table.write(rows.withColumns(absent))
+        rows = union_all(pages).to(StructType.fromDDL(_SCHEMA))
+        folder = F.md5(F.to_json(F.array(*GROUP))).alias("folder")
+        revision = F.lit(self._revisions.next_number()).alias("revision")
+        with self._revisions.drafting() as draft:
+            rows.select("*", folder).write.parquet(f"{draft}/pages", partitionBy="folder")
+            written = self._read(_SCHEMA, [f"{draft}/pages"]).select(*GROUP, folder, revision)
+            places = self.groups().unionByName(written).groupBy(*GROUP, "folder")
+            places.agg(F.max("revision").alias("revision")).write.parquet(f"{draft}/manifest")
 
     def _set_outcomes(self, model: str, set_names: Iterable[str]) -> dict[str, str]:
         names = [document_name(name) for name in set_names]
         stored = (
-            filter_members(self.pages().where("scenario IS NULL"), "doc_name", names)
+            filter_members(self.pages("scenario IS NULL"), "doc_name", names)
             .groupBy("doc_name")
             .agg(F.bool_or(F.col("model_name") == model))
         )

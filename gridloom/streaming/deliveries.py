@@ -21,11 +21,11 @@ class DeliveriesJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         files = "country string, param string, file_id bigint, sent_at timestamp"
         self._files = AppendTable(spark, f"{folder}/files", files)
         self._rows = ReplaceTable(spark, f"{folder}/rows", ROW_SCHEMA, _TABLE)
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        super().__init__(folder, self._files, self._rows, self._quarantine)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         deliveries = Deliveries.from_bodies(batch).materialized()

@@ -18,9 +18,9 @@ class DeliveryProgressJob(AggregatingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         schema = "country string, sent_day date, n_lines bigint, n_missing bigint, param_bits int"
         self._days = UpsertTable(spark, f"{folder}/days", schema, ["country", "sent_day"])
+        super().__init__(folder, self._days)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         micros = "unix_micros(sent_at)"

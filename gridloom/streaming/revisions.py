@@ -22,10 +22,10 @@ class LatestRevisionsJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         self._lines = UpsertTable(
             spark, f"{folder}/lines", SCHEMAS["national_params"], NATIONAL_KEY, _RECENCY
         )
+        super().__init__(folder, self._lines)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         latest = last_seen(batch, NATIONAL_KEY, F.struct(*_RECENCY))
