@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 
 from gridloom.ingestion.deliveries import ingest_folders
 from gridloom.plans import jobs
+from gridloom.plans.pools import split_by_pool
 from gridloom.session import build_session
 from gridloom.sources import config
+from gridloom.sources.csv_folders import read_dataset
+from gridloom.store.export import export_scenarios
+from gridloom.store.scenarios import ScenarioStore
 from gridloom.workspace import scratch_scope
 
 _OPTIONS = {
@@ -31,6 +35,8 @@ _COMMANDS = {
     "fresh": ("build a model that has no base", "structure output"),
     "publish": ("build a fresh model into a stored scenario", "structure store model scenario"),
     "land": ("build energy, land and water structure", "structure clusters output"),
+    "split": ("cut a dataset into one per power pool", "structure base output"),
+    "export-store": ("write every stored scenario as a dataset", "store output"),
     "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
 }
 
@@ -45,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         if name == "land":
             command.add_argument("--base", help=f"{_OPTIONS['base']}, if the model has one")
-        if name != "ingest":
+        if name == "translate-resumably":
+            command.add_argument("--archive", help="folder that takes the output's older revisions")
+        if name not in ("ingest", "export-store"):
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
         if name in ("assemble", "append", "translate", "fresh", "land"):
             command.add_argument(
@@ -72,9 +80,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
         case "append":
             return jobs.append_structure_to_base(model, args.base, output)
         case "translate":
-            return jobs.translate_national_models(*inputs, output, settings)
+            scope = config.geographic_scope(spark, calendar)
+            return jobs.translate_national_models(*inputs, output, settings, scope=scope)
         case "translate-resumably":
-            return jobs.translate_resumably(*inputs, args.output, settings)
+            return jobs.translate_resumably(*inputs, args.output, settings, args.archive)
         case "fresh":
             return jobs.build_fresh_model(model, output)
         case "publish":
@@ -82,7 +91,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
             return jobs.build_fresh_model(model, store)
         case "land":
             prefixes = config.cluster_prefixes(structure)
-            return jobs.build_land_water_model(model, args.base, args.clusters, output, prefixes)[0]
+            return jobs.build_land_water_model(model, args.base, args.clusters, output, prefixes)
+        case "split":
+            return split_by_pool(read_dataset(spark, args.base), model.countries, args.output)
+        case "export-store":
+            return export_scenarios(ScenarioStore(spark, args.store).pages(), args.output)
         case _:
             return ingest_folders(spark, args.inbox, args.output)
 

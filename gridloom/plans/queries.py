@@ -5,14 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.catalog import INDEX_COLUMNS
+from gridloom.catalog import INDEX_COLUMNS, PARAMETER_COLUMNS
 from gridloom.dataset import coerce_integers, numbered_members
-from gridloom.plans import jobs
+from gridloom.plans import assembly, jobs, pools
 from gridloom.plans.definition import ModelDefinition
 from gridloom.plans.export import export_tables
 from gridloom.plans.refresh import RefreshableDataset
 from gridloom.sources.csv_folders import number_lines, read_dataset
-from gridloom.sources.tables import Tables
+from gridloom.sources.tables import Tables, name_tables
 from gridloom.workspace import output_folder
 
 DELIVERY_DEADLINE = datetime(2026, 3, 1, tzinfo=UTC)
@@ -57,3 +57,14 @@ def refresh_after_late_delivery(
     dataset = RefreshableDataset(output_folder(spark, output, "refreshed"), tables["crosswalk"])
     dataset.create(tables.base_params(), national.where(~is_late))
     return dataset.refresh(national.where(is_late), "late")
+
+
+def split_model_by_power_pool(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Assemble the model, write it as one dataset per power pool and read those back."""
+    tables = Tables(spark, sf_dir)
+    model, base = ModelDefinition.from_tables(tables), name_tables(tables.base())
+    dataset = assembly.assemble(model, base, tables.national(), tables["crosswalk"]).dataset
+    folder = pools.split_by_pool(dataset, model.countries, output_folder(spark, output, "pools"))
+    return pools.read_pools(spark, folder, dataset.layouts).select("grid", *PARAMETER_COLUMNS)

@@ -93,3 +93,19 @@ SELECT param, technology, model_year, count(*) FILTER (is_late) AS n_late,
 FROM (SELECT *, coalesce(sent_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00', false) AS is_late
       FROM ({FEEDING_LINES}))
 GROUP BY param, technology, model_year HAVING n_late > 0"""
+
+POOL_DATASETS = f"""
+WITH pools AS (
+    SELECT grid, list(country) AS countries
+    FROM (FROM country_nodes QUALIFY row_number() OVER (PARTITION BY country ORDER BY entry_id) = 1)
+    WHERE grid IS NOT NULL GROUP BY grid),
+named AS (
+    SELECT *, CASE WHEN param IN ('SpecifiedAnnualDemand', 'SpecifiedDemandProfile')
+                       THEN [if(fuel LIKE 'ELC%', fuel[4:6], fuel[7:9])]
+                   WHEN technology[:3] IN ('PWR', 'RNW', 'SUP') THEN [technology[7:9]]
+                   WHEN technology[:3] = 'DEM' THEN [technology[10:12]]
+                   WHEN technology[:3] = 'TRN' THEN [technology[4:6], technology[9:11]]
+                   WHEN technology[:3] = 'LND' THEN [left(right(technology, 5), 3)]
+                   ELSE [] END AS its_countries
+    FROM ({ASSEMBLED_DATASET}))
+SELECT grid, {KEY}, val FROM named JOIN pools ON list_has_all(countries, its_countries)"""

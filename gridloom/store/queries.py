@@ -9,7 +9,7 @@ from gridloom.catalog import INPUT_RATIO, OUTPUT_RATIO
 from gridloom.functions.literals import constant_table
 from gridloom.sinks.revisions import Revisions, current_folder
 from gridloom.sources.tables import Tables
-from gridloom.store import comparison, documents
+from gridloom.store import comparison, documents, export
 from gridloom.store.scenarios import ScenarioStore, UnknownModelError
 from gridloom.structure.chains import ratio_rows
 from gridloom.structure.energy import EnergyNetwork
@@ -90,3 +90,12 @@ def upsert_set_documents(spark: SparkSession, sf_dir: str, model: str = "atlas")
 def compare_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The parameter entries in which each stored scenario differs from its model's baseline."""
     return comparison.compare_scenarios(Tables(spark, sf_dir)["store_docs"])
+
+
+def export_stored_scenarios(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every stored scenario as a dataset for the solver, and read its parameters back."""
+    root = output_folder(spark, output, "scenarios")
+    folder = export.export_scenarios(Tables(spark, sf_dir)["store_docs"], root)
+    return export.read_exported(spark, folder)

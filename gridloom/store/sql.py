@@ -1,6 +1,6 @@
 """DuckDB statements of what the store holds after each job, which tests compare the jobs with."""
 
-from gridloom.functions.sql import present
+from gridloom.functions.sql import present, whole_number
 from gridloom.sources.sql import BASE_LINES
 from gridloom.structure.sql import FRESH_NETWORK_EDGES, FRESH_SETS, ratio_rows
 
@@ -84,3 +84,16 @@ SELECT model_name, scenario, unnest(coalesce(b.spot, s.spot)),
 FROM expected b FULL JOIN (FROM counted WHERE scenario <> 'baseline') s
 USING (model_name, scenario, spot)
 WHERE outcome <> 'changed' OR b.val IS DISTINCT FROM s.val"""
+
+EXPORTED_SCENARIOS = f"""
+SELECT * EXCLUDE (doc_id, place)
+FROM (SELECT model_name, scenario, doc_name AS param, e.c[1] AS region_code, e.c[2] AS technology,
+             e.c[3] AS fuel, {whole_number("e.c[4]")} AS op_mode,
+             {whole_number("e.c[5]")} AS model_year, {present("e.v")} AS val, doc_id, place
+      FROM (SELECT * EXCLUDE (members, entries), unnest(entries) AS e,
+                   generate_subscripts(entries, 1) AS place
+            FROM store_docs WHERE scenario IS NOT NULL))
+WHERE region_code <> '' AND technology <> '' AND fuel <> '' AND op_mode + model_year::BIGINT NOTNULL
+QUALIFY val NOTNULL AND row_number() OVER (
+    PARTITION BY model_name, scenario, param, region_code, technology, fuel, op_mode, model_year
+    ORDER BY doc_id DESC, place DESC) = 1"""
