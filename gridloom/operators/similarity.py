@@ -5,20 +5,31 @@ Joining sets on their items would pair up everyone who holds a common item. Inst
 1. Every set gets a first partner from a linear number of likely ones. That sets the bar.
 2. An item is searched on only if a set whose rarest shared item it is could clear the bar by more
    than the tolerance. The commonest items fail that test, as do all items of a set with a copy.
-3. Sets met in the search are scored exactly if their best case clears the bar too.
+3. Sets of like size are put into blocks, and a set visits each block in which one of its searched
+   items occurs. There one task scores it against the whole block and returns only the best.
 
 This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search"
-(2007), with a threshold of its own for each set. No candidate is dropped on any other ground.
+(2007), with a threshold of its own for each set. No candidate is dropped on any other ground. Where
+all similarities are low, every set has to visit every block, but no pairs are listed even then.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.operators.grouping import map_groups
 from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.relational import union_all
+from gridloom.workers import ship_with_tasks
 from gridloom.workspace import materialize, side_by_side
 
+ship_with_tasks(__name__)
+
+ITEMS_PER_BLOCK = 200_000
+
 _PAIR = ["owner", "size", "other", "other_size"]
+_TILE = ["block", "turn", "part"]
 
 
 def _jaccard(shared: str, other_size: str = "other_size") -> str:
@@ -47,9 +58,13 @@ def nearest_sets(holdings: DataFrame, tolerance: float) -> DataFrame:
     shared = materialize(items.attach_to(sized, ["item"], ["owner"]).where("holders > 1"))
 
     likely = _likely_partners(shared, copies.attach_to(owners.rows, ["fingerprint"], ["owner"]))
-    first = Lookup(_closest(_score(likely.withColumn("hits", F.lit(0)), shared, shared)))
-    marked = materialize(_mark_searched(shared, first.rows, tolerance))
-    better = _score(materialize(_candidates(marked)), marked.where("NOT searched"), shared)
+    first = Lookup(_closest(_similarities(_common_items(likely, shared))))
+    marked = _blocks(owners.rows).attach_to(
+        _mark_searched(shared, first.rows, tolerance), ["owner"], ["item"]
+    )
+    fields = first.rows.selectExpr("owner", "0L size", "other", "0L other_size", "0L hits").schema
+    tiles = _tiles(materialize(marked))
+    better = _similarities(map_groups(tiles, _TILE, _best_in_tile, fields.toDDL()))
 
     best = _closest(union_all([first.rows, better]))
     return owners.rows.join(best, "owner", "left").selectExpr(
@@ -94,34 +109,84 @@ def _mark_searched(shared: DataFrame, first: DataFrame, tolerance: float) -> Dat
     return marked.selectExpr("owner", "size", "item", "bar", f"{best_case} >= bar AS searched")
 
 
-def _candidates(marked: DataFrame) -> DataFrame:
-    """The pairs that meet on searched items and could clear the bar, with those ``hits``."""
-    holders = marked.selectExpr("item", "owner AS other", "size AS other_size")
-    unsearched = marked.groupBy("owner").agg(F.expr("count_if(NOT searched) AS unsearched"))
-    return (
-        join_lookup(marked.where("searched"), unsearched, ["owner"], ["item"])
-        .join(holders, "item")
-        .where("owner <> other AND least(size, other_size) / greatest(size, other_size) >= bar")
-        .groupBy(*_PAIR, "bar", "unsearched")
-        .agg(F.count("*").alias("hits"))
-        .where(f"{_jaccard('least(hits + unsearched, other_size)')} >= bar")
+def _blocks(owners: DataFrame) -> Lookup:
+    """A ``block`` for each owner. Its sets are within a factor of four, from ``least_size`` on."""
+    classed = owners.withColumn("size_class", F.floor(F.log2("size") / 2))
+    n_blocks = classed.groupBy("size_class").agg(F.expr(f"ceil(sum(size) / {ITEMS_PER_BLOCK}) n"))
+    # There are fewer than 32 classes.
+    return Lookup(
+        classed.join(F.broadcast(n_blocks), "size_class").selectExpr(
+            "owner",
+            "pmod(xxhash64(owner), n) * 32 + size_class AS block",
+            "pow(4, size_class) AS least_size",
+        )
     )
 
 
-def _score(pairs: DataFrame, unchecked: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ``similarity`` of pairs, from their ``hits`` and the owner's items not yet looked at."""
-    more = (
-        pairs.select(*_PAIR)
-        .join(unchecked.select("owner", "item"), "owner")
-        .join(shared.selectExpr("owner AS other", "item"), ["other", "item"], "left_semi")
+def _tiles(marked: DataFrame) -> DataFrame:
+    """The items of each block and of its visitors, who come in as many turns as they need.
+
+    Sets too large for one task are cut into parts by their items.
+    """
+    places = marked.select("item", "block", "least_size").distinct()
+    searched = marked.where("searched").drop("block", "least_size")
+    visits = materialize(
+        join_lookup(searched, places, ["item"], ["owner"])
+        .where("size * bar <= 4 * least_size AND least_size * bar <= size")
+        .select("owner", "size", "block", "least_size")
+        .distinct()
+    )
+    n_parts = f"ceil(max(greatest(size, 4 * least_size)) / {ITEMS_PER_BLOCK})"
+    n_turns = f"ceil(sum(size) / {n_parts} / {ITEMS_PER_BLOCK}) AS turns"
+    plans = Lookup(visits.groupBy("block").agg(F.expr(f"{n_parts} AS parts"), F.expr(n_turns)))
+    planned = plans.attach_to(visits.select("owner", "block"), ["block"], ["owner"])
+    visitors = join_lookup(marked.select("owner", "size", "item"), planned, ["owner"], ["item"])
+    hosts = plans.attach_to(marked, ["block"], ["owner", "item"])
+    columns = ["block", "pmod(xxhash64(item), parts) AS part", "parts", "owner", "size", "item"]
+    return visitors.selectExpr(*columns, "pmod(hash(owner), turns) turn", "true visits").union(
+        hosts.selectExpr(*columns, "explode(sequence(0, turns - 1))", "false")
     )
+
+
+def _best_in_tile(tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Each visitor's ``hits`` with its most similar host, or with all if these are just parts."""
+    for name in ("owner", "item"):
+        tile = tile.append_column(f"{name}_no", tile[name].dictionary_encode().indices)
+    owners = tile.take(np.unique(tile["owner_no"], return_index=True)[1])
+    sizes, is_visitor = owners["size"].to_numpy(), np.asarray(tile["visits"])
+    hosts = tile.filter(~is_visitor).sort_by("item_no")
+    holders = hosts["owner_no"].to_numpy()
+    lists = hosts["item_no"].to_numpy().searchsorted(np.arange(len(tile) + 1))
+    visitors = tile.filter(is_visitor).sort_by("owner_no")
+    found = [np.empty((3, 0), np.int64)]
+    bounds = visitors["owner_no"].to_numpy().searchsorted(np.arange(1, len(owners)))
+    for owner, items in enumerate(np.split(visitors["item_no"].to_numpy(), bounds)):
+        counts = lists[items + 1] - lists[items]
+        shifts = np.repeat(lists[items + 1] - counts.cumsum(), counts)
+        met = holders[shifts + np.arange(len(shifts))]
+        others, hits = np.unique(met[met != owner], return_counts=True)
+        if len(others) and tile["parts"][0].as_py() == 1:
+            best = [np.argmax(hits / (sizes[owner] + sizes[others] - hits))]
+            others, hits = others[best], hits[best]
+        found.append(np.stack([np.full(len(others), owner), others, hits]))
+    owner, other, hits = np.concatenate(found, axis=1)
+    sides = [owners[name].take(side) for side in (owner, other) for name in ("owner", "size")]
+    return pa.record_batch([*sides, hits], [*_PAIR, "hits"])
+
+
+def _common_items(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """A hit for each item that the two sets of a pair have in common."""
     return (
-        union_all([pairs.select(*_PAIR, "hits"), more.selectExpr(*_PAIR, "1 AS hits")])
-        .groupBy(*_PAIR)
-        .agg(F.expr(f"{_jaccard('sum(hits)')} AS similarity"))
+        join_lookup(shared.select("owner", "item"), pairs, ["owner"], ["item"])
+        .join(shared.selectExpr("owner AS other", "item"), ["other", "item"], "left_semi")
+        .withColumn("hits", F.lit(1))
     )
 
 
+def _similarities(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_PAIR).agg(F.expr(f"{_jaccard('sum(hits)')} AS similarity"))
+
+
 def _closest(scored: DataFrame) -> DataFrame:
     best = F.max(F.struct("similarity", "other")).alias("best")
     return scored.where("similarity > 0").groupBy("owner").agg(best).select("owner", "best.*")

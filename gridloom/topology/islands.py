@@ -8,19 +8,20 @@ from gridloom.operators.components import connected_components
 from gridloom.operators.joins import Lookup
 from gridloom.operators.relational import clip_years, expand
 from gridloom.settings import DEFAULT_SETTINGS, Settings
-from gridloom.workspace import materialize
 
 
-def transmission_links(params: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
+def transmission_links(params: DataFrame, nodes: Lookup, settings: Settings) -> DataFrame:
     """The model nodes ``a`` and ``b`` of each ``TRN{a}{b}``, per year in which it delivers."""
     links = (
         clip_years(params, settings.horizon)
         .where(f"param = '{OUTPUT_RATIO}' AND val > 0")
         .where("startswith(technology, 'TRN') AND length(technology) = 13")
         .selectExpr("model_year", "substring(technology, 4, 5) a", "substring(technology, 9, 5) b")
+        .distinct()
     )
     for end in ("a", "b"):
-        links = links.join(nodes.selectExpr(f"node AS {end}"), end, "left_semi")
+        known = nodes.derive(nodes.rows.selectExpr(f"node AS {end}"))
+        links = known.attach_to(links, [end], links.columns, "left_semi")
     return links
 
 
@@ -28,11 +29,11 @@ def grid_islands(
     params: DataFrame, nodes: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each node's ``island`` in every year, named by its smallest node, with its size."""
-    nodes = materialize(nodes.select("node", "country"))
-    links = transmission_links(params, nodes, settings).withColumnRenamed("model_year", "layer")
+    known = Lookup(nodes.select("node", "country"))
+    links = transmission_links(params, known, settings).withColumnRenamed("model_year", "layer")
     leaders = connected_components(links).toDF("model_year", "node", "leader")
     placed = (
-        expand(nodes, "model_year", settings.years)
+        expand(known.rows, "model_year", settings.years)
         .join(leaders, ["model_year", "node"], "left")
         .withColumn("leader", F.coalesce("leader", "node"))
     )

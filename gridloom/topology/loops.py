@@ -1,89 +1,112 @@
 """Conversion loops that return more than they consume, with which a solver makes free energy.
 
 A suspect is a step whose own gain is above one. For each, the best walks from its output back to
-its input are needed, one per length. Following every suspect through a commodity that feeds very
-many others would multiply the two. So such *hubs* are searched from once, forward and backward,
-and a walk through a hub is put together from those halves. Suspects follow only hub-free walks.
+its input are needed, one per length. They are searched from both ends and meet in the middle, so
+a loop of six steps takes walks of three steps forward and two back.
+
+Following every suspect through a commodity with very many steps would multiply the two. So such
+*hubs* are searched from once, in both directions, and a walk through a hub is put together from
+those halves. Suspects follow only hub-free walks, of which each has a bounded number.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.joins import join_lookup
+from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.relational import union_all
 from gridloom.topology.network import PROCESS, conversion_steps
-from gridloom.workspace import materialize
+from gridloom.workspace import materialize, release
 
 _STEP = [*PROCESS, "in_fuel", "out_fuel", "gain"]
+_ENDS = ["in_fuel", "out_fuel"]
+
+# Trimming changes no result, and a long chain would lose only its two ends in each round.
+_WORTH_ANOTHER_TRIM = 0.5
+
+
+def _degrees(steps: DataFrame) -> DataFrame:
+    """The ``fewer`` and the ``more`` of the steps that lead to and from each ``fuel``."""
+    ends = steps.selectExpr("stack(2, in_fuel, true, out_fuel, false) AS (fuel, leaves)")
+    counts = (F.count_if("leaves"), F.count_if(~F.col("leaves")))
+    return ends.groupBy("fuel").agg(
+        F.least(*counts).alias("fewer"), F.greatest(*counts).alias("more")
+    )
+
+
+def _by_both_ends(steps: DataFrame, fuels: Lookup, how: str) -> DataFrame:
+    for end in _ENDS:
+        steps = fuels.derive(fuels.rows.toDF(end)).attach_to(steps, [end], PROCESS, how)
+    return steps
+
+
+def _trimmed_steps(edges: DataFrame) -> DataFrame:
+    """The steps left when those with no step before or after them are dropped, again and again."""
+    steps = materialize(conversion_steps(edges).where("in_fuel IS NOT NULL"))
+    n_before = steps.count()
+    while True:
+        passed = Lookup(_degrees(steps).where("fewer > 0").select("fuel"))
+        superseded, steps = steps, materialize(_by_both_ends(steps, passed, "left_semi"))
+        release(superseded, passed.rows)
+        if (n_steps := steps.count()) >= _WORTH_ANOTHER_TRIM * n_before:
+            return steps
+        n_before = n_steps
 
 
 def _best_walks(origins: DataFrame, moves: DataFrame, max_length: int) -> DataFrame:
-    """The greatest ``product`` of gains per ``search``, ``origin``, end ``here`` and length."""
-    level = origins.selectExpr("search", "origin", "origin AS here", "1D AS product")
-    levels = [level.withColumn("length", F.lit(0))]
+    """The greatest ``product`` of gains per ``search``, ``origin``, end ``here`` and ``length``.
+
+    Each origin has the ``reach`` up to which its walks are followed.
+    """
+    level = Lookup(origins.selectExpr("*", "origin AS here", "0 AS length", "1D AS product"))
+    levels = [level.rows]
     for length in range(1, max_length + 1):
-        level = materialize(
-            level.join(moves, ["search", "here"])
-            .groupBy("search", "origin", F.col("there").alias("here"))
-            .agg(F.expr("max(product * gain) AS product"))
+        going_on = level.derive(level.rows.where(F.col("reach") >= length))
+        level = Lookup(
+            going_on.attach_to(moves, ["search", "here"], ["there"])
+            .groupBy("search", "origin", "reach", F.col("there").alias("here"))
+            .agg(F.lit(length).alias("length"), F.expr("max(product * gain) AS product"))
         )
-        levels.append(level.withColumn("length", F.lit(length)))
-    return union_all(levels)
-
-
-def _continued_steps(edges: DataFrame) -> DataFrame:
-    """The steps that have a step before and after them; no others can lie on a loop."""
-    kept = steps = materialize(conversion_steps(edges).where("in_fuel IS NOT NULL"))
-    for end, other_end in (("in_fuel", "out_fuel"), ("out_fuel", "in_fuel")):
-        met = steps.selectExpr(f"{other_end} AS {end}").distinct()
-        kept = join_lookup(kept, met, [end], PROCESS, "left_semi")
-    return materialize(kept)
-
-
-def _walks(steps: DataFrame, starts: DataFrame, max_length: int, hub_degree: int) -> DataFrame:
-    """The best ``direct`` walks from the starts, and the best ``from_hub`` and ``to_hub`` ones."""
-    hubs = steps.groupBy("in_fuel").count().where(f"count > {hub_degree}").select("in_fuel")
-    hub_free = join_lookup(steps, hubs, ["in_fuel"], PROCESS, "left_anti")
-    forward = ["in_fuel AS here", "out_fuel AS there", "gain"]
-    moves = union_all(
-        [
-            hub_free.selectExpr("'direct' AS search", *forward),
-            steps.selectExpr("'from_hub' AS search", *forward),
-            steps.selectExpr("'to_hub' AS search", "out_fuel AS here", "in_fuel AS there", "gain"),
-        ]
+        levels.append(level.rows)
+    return union_all(levels).drop("reach")
+
+
+def _walks(steps: DataFrame, ends: DataFrame, max_length: int, hub_degree: int) -> DataFrame:
+    """The best walks ``ahead`` of and ``behind`` suspects, and ``from_hub`` and ``to_hub``."""
+    hubs = Lookup(_degrees(steps).where(F.col("more") > hub_degree).select("fuel"))
+    both_ways = "stack(2, '{}', in_fuel, out_fuel, '{}', out_fuel, in_fuel) (search, here, there)"
+    hub_free = _by_both_ends(steps, hubs, "left_anti")
+    moves = hub_free.selectExpr(both_ways.format("ahead", "behind"), "gain").union(
+        steps.selectExpr(both_ways.format("from_hub", "to_hub"), "gain")
     )
+    halves = f"'ahead', out_fuel, {(max_length + 1) // 2}, 'behind', in_fuel, {max_length // 2}"
+    whole = f"'from_hub', fuel, {max_length}, 'to_hub', fuel, {max_length}"
     origins = union_all(
-        [
-            starts.selectExpr("'direct' AS search", "out_fuel AS origin").distinct(),
-            hubs.selectExpr("explode(array('from_hub', 'to_hub')) AS search", "in_fuel AS origin"),
-        ]
+        rows.selectExpr(f"stack(2, {searches}) AS (search, origin, reach)")
+        for rows, searches in ((ends, halves), (hubs.rows, whole))
     )
-    best_moves = moves.groupBy("search", "here", "there").agg(F.max("gain").alias("gain"))
-    return _best_walks(origins, materialize(best_moves), max_length)
+    best_moves = materialize(moves.groupBy("search", "here", "there").agg(F.expr("max(gain) gain")))
+    walks = _best_walks(origins.distinct(), best_moves, max_length)
+    release(best_moves, hubs.rows)
+    return walks
 
 
 def _returns(ends: DataFrame, walks: DataFrame) -> DataFrame:
     """The best ``product`` per ``length`` of the walks from ``out_fuel`` back to ``in_fuel``."""
-    direct = walks.where("search = 'direct'").selectExpr(
-        "origin AS out_fuel", "here AS in_fuel", "length", "product"
-    )
-    to_hub = walks.where("search = 'to_hub'").selectExpr(
-        "origin AS hub", "here AS out_fuel", "length AS length_to", "product AS product_to"
-    )
-    from_hub = walks.where("search = 'from_hub'").selectExpr(
-        "origin AS hub", "here AS in_fuel", "length", "product"
-    )
-    via_hub = (
-        ends.join(to_hub, "out_fuel")
-        .join(from_hub, ["hub", "in_fuel"])
-        .selectExpr(
-            "in_fuel", "out_fuel", "length + length_to AS length", "product * product_to AS product"
-        )
+    halves = walks.withColumn("via_hub", F.col("search").endswith("hub")).selectExpr(
+        "search IN ('ahead', 'to_hub') AS is_first",
+        "via_hub",
+        "IF(via_hub, origin, here) AS middle",
+        "IF(via_hub, here, origin) AS fuel",
+        "struct(length, product) AS half",
     )
+    meeting = ["via_hub", "middle"]
+    first = halves.where("is_first").selectExpr(*meeting, "fuel AS out_fuel", "half AS there")
+    second = halves.where("NOT is_first").selectExpr(*meeting, "fuel AS in_fuel", "half AS back")
     return (
-        union_all([direct, via_hub])
-        .groupBy("in_fuel", "out_fuel", "length")
-        .agg(F.max("product").alias("product"))
+        join_lookup(ends, second, ["in_fuel"], ["out_fuel"])
+        .join(first, ["out_fuel", *meeting])
+        .groupBy(*_ENDS, F.expr("there.length + back.length AS length"))
+        .agg(F.expr("max(there.product * back.product) AS product"))
     )
 
 
@@ -95,12 +118,12 @@ def gaining_loops(
     ``n_steps`` is the length of its shortest such loop and ``loop_gain`` the best of that length.
     ``hub_degree`` changes how the work is done, never the result.
     """
-    steps = _continued_steps(edges)
+    steps = _trimmed_steps(edges)
     suspects = steps.where("gain > 1")
-    ends = suspects.select("in_fuel", "out_fuel").distinct()
+    ends = suspects.select(*_ENDS).distinct()
     returns = _returns(ends, _walks(steps, ends, max_steps - 1, hub_degree))
     return (
-        suspects.join(returns, ["in_fuel", "out_fuel"])
+        suspects.join(returns, _ENDS)
         .where(f"length < {max_steps} AND gain * product > double({threshold})")
         .groupBy(*_STEP)
         .agg(F.expr("min(length) + 1 n_steps"), F.expr("min_by(gain * product, length) loop_gain"))
