@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.catalog import CORE_LAYOUTS
@@ -14,10 +14,13 @@ from gridloom.functions.codes import (
     node_of,
 )
 from gridloom.functions.literals import sql_literal
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import filter_members, union_all
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.structure.sets import POWER_UNIT
 from gridloom.translation.rules import REGIONAL_EMISSION
+from gridloom.translation.timeslices import regional_hours
+from gridloom.workspace import materialize
 
 _COLUMNS = {
     "CapitalCost": "capital_cost",
@@ -32,6 +35,11 @@ _COLUMNS = {
 }
 _YEARLY_OUTPUT = f"coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, {POWER_UNIT})"
 
+DEFAULT_DISCOUNT_RATE = 0.05
+HOURS_PER_YEAR = 8760
+PEAK_TOLERANCE = 1e-9
+
+PEAK_FROM = ("ResidualCapacity", "CapacityFactor")
 ADEQUACY_FROM = ("ResidualCapacity", "CapacityFactor", "CapacityToActivityUnit")
 LEVELIZED_FROM = (
     "CapitalCost",
@@ -107,6 +115,64 @@ def generation_adequacy(
     )
 
 
+def _peaks(demands: DataFrame, remapped: DataFrame, settings: Settings) -> DataFrame:
+    """Each node's ``peak_load`` in a year, and the first ``timeslice`` that has it."""
+    hours = dict(sorted(zip(settings.timeslices, regional_hours(settings))))
+    shares = F.map_from_entries(F.collect_list(F.struct("timeslice", "val"))).alias("shares")
+    profiles = remapped.where("fuel IS NOT NULL").groupBy("fuel", "model_year").agg(shares)
+
+    def load_in(timeslice: str) -> Column:
+        fallback = F.when(F.isnull("shares"), 1 / len(hours)).otherwise(0)
+        energy = F.sum(F.col("val") * F.coalesce(F.col("shares")[timeslice], fallback))
+        return energy / (POWER_UNIT * hours[timeslice] / HOURS_PER_YEAR)
+
+    at_peak = f"load -> load = peak_load OR peak_load - load <= {PEAK_TOLERANCE} * abs(peak_load)"
+    place = F.expr(f"int(array_position(transform(loads, {at_peak}), true)) - 1")
+    return (
+        _in_region(demands, settings)
+        .where(F.isnotnull("val") & is_electricity_demand(F.col("fuel")))
+        .join(profiles, ["fuel", "model_year"], "left")
+        .groupBy(node_of("fuel").alias("node"), "model_year")
+        .agg(F.array(*map(load_in, hours)).alias("loads"))
+        .withColumn("peak_load", F.array_max("loads"))
+        .select("node", "model_year", F.lit(list(hours))[place].alias("timeslice"), "peak_load")
+    )
+
+
+def peak_load(
+    translated: DataFrame,
+    demands: DataFrame,
+    remapped: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Each node's highest electricity load in a year, against the capacity available then.
+
+    A demand follows its ``remapped`` profile, or else is the same in every timeslice. A plant has
+    its remapped capacity factor, or else its translated one, or else 1. Trade and losses are
+    ignored.
+    """
+    remapped, translated = materialize(remapped), materialize(_in_region(translated, settings))
+    peaks = materialize(_peaks(demands, remapped, settings))
+    capacities = (
+        translated.where("param = 'ResidualCapacity'")
+        .where(is_nodal_plant(F.col("technology")))
+        .select(node_of("technology").alias("node"), "technology", "model_year", "val")
+    )
+    plants = join_lookup(capacities, peaks, ["node", "model_year"], ["technology"])
+    key = ["technology", "timeslice", "model_year"]
+    for name, rows in (("shaped", remapped), ("flat", translated)):
+        factors = rows.where("param = 'CapacityFactor'").selectExpr(*key, f"val AS {name}")
+        plants = plants.join(factors, key, "left")
+    available = plants.groupBy("node", "model_year").agg(
+        F.expr("sum(val * coalesce(shaped, flat, 1)) AS available_capacity")
+    )
+    return (
+        peaks.join(available, ["node", "model_year"], "left")
+        .fillna(0, ["available_capacity"])
+        .withColumn("coverage", F.try_divide("available_capacity", "peak_load"))
+    )
+
+
 def technology_data_sheet(
     translated: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -120,20 +186,35 @@ def technology_data_sheet(
     return _as_columns(rows, _COLUMNS)
 
 
+def discount_rate(base: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> float:
+    """The region's last ``DiscountRate`` in the base lines, or the solver's default without one."""
+    lines = _in_region(base, settings).where("param = 'DiscountRate'")
+    (rate,) = lines.agg(F.max_by("val", "position")).first()
+    return DEFAULT_DISCOUNT_RATE if rate is None else rate
+
+
 def levelized_costs(
-    translated: DataFrame, settings: Settings = DEFAULT_SETTINGS, discount_rate: float = 0.05
+    translated: DataFrame, base: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """What a unit of output costs, fuel aside, from a plant built in each year.
 
-    ``merit`` ranks the plants of a node from the cheapest, which shows before solving what the
-    solver will want to build. Plants without a capital cost, a lifetime or any output are left out.
+    The discount rate and each plant's ``AvailabilityFactor`` come from the base lines, as they are
+    not translated. ``merit`` ranks the plants of a node from the cheapest. Plants without a capital
+    cost, a lifetime or any output are left out.
     """
     plants = _in_region(translated, settings).where(is_nodal_plant(F.col("technology")))
-    rate = f"double({discount_rate})"
+    availability = (
+        _in_region(base, settings)
+        .where("param = 'AvailabilityFactor'")
+        .groupBy("technology", "model_year")
+        .agg(F.max_by("val", "position").alias("availability"))
+    )
+    rate = f"double('{discount_rate(base, settings)}')"
     annuity = f"IF({rate} = 0, operational_life, (1 - pow(1 + {rate}, -operational_life)) / {rate})"
     costs = (
         _as_columns(plants, LEVELIZED_FROM)
-        .withColumn("output", F.expr(_YEARLY_OUTPUT))
+        .join(availability, ["technology", "model_year"], "left")
+        .withColumn("output", F.expr(f"{_YEARLY_OUTPUT} * coalesce(availability, 1)"))
         .where("capital_cost IS NOT NULL AND operational_life > 0 AND output > 0")
         .select(
             node_of("technology").alias("node"),

@@ -8,6 +8,7 @@ from gridloom.sources.tables import Tables
 from gridloom.translation.demand import annual_demand
 from gridloom.translation.figures import translate_parameters
 from gridloom.translation.rules import RULES, Rules, only
+from gridloom.translation.timeslices import remap_timeslices
 
 
 def _translated(tables: Tables, rules: Rules) -> DataFrame:
@@ -34,8 +35,19 @@ def technology_data_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def levelized_plant_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each plant's cost per unit of output as the solver will see it, ranked within its node."""
-    return power.levelized_costs(_translated(Tables(spark, sf_dir), only(*power.LEVELIZED_FROM)))
+    """Each plant's cost per unit of output, fuel aside, ranked within its node."""
+    tables = Tables(spark, sf_dir)
+    translated = _translated(tables, only(*power.LEVELIZED_FROM))
+    return power.levelized_costs(translated, tables.base_params())
+
+
+def peak_load_by_node(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each node's highest electricity load of a year, against the capacity available then."""
+    tables = Tables(spark, sf_dir)
+    inputs = (tables.national(), tables["crosswalk"])
+    remapped = remap_timeslices(*inputs, tables["national_timeslices"])
+    translated = _translated(tables, only(*power.PEAK_FROM))
+    return power.peak_load(translated, annual_demand(*inputs), remapped)
 
 
 def approx_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB statements of the exact reports, which tests compare the Spark jobs with."""
 
+from gridloom.sources.sql import BASE_LINES
 from gridloom.translation.sql import ANNUAL_DEMAND, TRANSLATED_PARAMETERS
 
 _PLANT_ROWS = f"""
@@ -50,11 +51,19 @@ LEFT JOIN (SELECT technology, max(val) FILTER (param = 'OperationalLife') AS ope
            FROM figures GROUP BY ALL) USING (technology)"""
 
 LEVELIZED_COSTS = f"""
+WITH lines AS (FROM ({BASE_LINES}) WHERE region_code = 'GLOBAL'),
+discount AS (
+    SELECT coalesce(last(val ORDER BY line_id), 0.05) AS r FROM lines WHERE param = 'DiscountRate'),
+availability AS (
+    SELECT technology, model_year, last(val ORDER BY line_id) AS available
+    FROM lines WHERE param = 'AvailabilityFactor' GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY node, model_year ORDER BY round(unit_cost, 6))::INT AS merit
 FROM (SELECT technology[7:11] AS node, technology, model_year,
-             (capital_cost * 0.05 / (1 - pow(1.05, -operational_life)) + coalesce(fixed_cost, 0))
-                 / yearly + coalesce(variable_cost, 0) AS unit_cost
-      FROM (SELECT *, coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, 31.536) yearly
-            FROM ({TECHNOLOGY_DATA_SHEET}))
+             (capital_cost / if(r = 0, operational_life, (1 - pow(1 + r, -operational_life)) / r)
+                 + coalesce(fixed_cost, 0)) / yearly + coalesce(variable_cost, 0) AS unit_cost
+      FROM (SELECT *, coalesce(capacity_factor, 1) * coalesce(capacity_to_activity, 31.536)
+                          * coalesce(available, 1) AS yearly
+            FROM ({TECHNOLOGY_DATA_SHEET}) LEFT JOIN availability USING (technology, model_year)),
+           discount
       WHERE length(technology) = 13 AND technology LIKE 'PWR%01'
         AND capital_cost IS NOT NULL AND operational_life > 0 AND yearly > 0)"""

@@ -107,4 +107,12 @@ def extend_demand_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remap_national_timeslices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Capacity factors and demand profiles on the regional timeslices, with their shape kept."""
     tables = Tables(spark, sf_dir)
-    return timeslices.remap_timeslices(tables.national(), tables["crosswalk"])
+    calendars = tables["national_timeslices"]
+    return timeslices.remap_timeslices(tables.national(), tables["crosswalk"], calendars)
+
+
+def unknown_national_timeslices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that a node's calendar gives no hours, and whose values remapping leaves out."""
+    tables = Tables(spark, sf_dir)
+    calendars = tables["national_timeslices"]
+    return timeslices.unknown_timeslices(tables.national(), tables["crosswalk"], calendars)

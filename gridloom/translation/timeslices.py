@@ -1,88 +1,72 @@
 """Carrying the seasonal and daily shape of national data onto the regional timeslices.
 
-Every timeslice, national or regional, covers some months of the year and some hours of the day.
+Every timeslice, national or regional, covers some hours of the day in some months of the year.
 Values move between two timeslices in proportion to the hours of the year that both cover.
+
+What a national label covers is given for each node by ``calendars``: entries of ``node``,
+``timeslice``, ``months``, ``start_hour`` and ``end_hour``. Hours count from 1, the end is not
+included, and an end before the start runs through midnight. No months stand for all twelve, no
+start for 1 and no end for 25. A label covers the hours of all its entries, and none without any.
 """
 
 import calendar
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.literals import constant_table, sql_array, sql_literal
+from gridloom.functions.literals import sql_array, sql_literal
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import clip_years, filter_members
 from gridloom.settings import DEFAULT_SETTINGS, Settings
-from gridloom.translation.crosswalk import DEMANDS, POWER_PLANTS, feeds
+from gridloom.translation.crosswalk import DEMANDS, POWER_PLANTS, listings
 from gridloom.translation.demand import ANNUAL_DEMAND, DEMAND_PROFILE
 
-Coverage = tuple[Iterable[int], Iterable[int]]
-
-_ALL_MONTHS = range(1, 13)
-_ALL_HOURS = range(1, 25)
-_DAYS = {month: calendar.monthrange(2023, month)[1] for month in _ALL_MONTHS}
+_DAYS = {month: calendar.monthrange(2023, month)[1] for month in range(1, 13)}
 _IS_RATE = f"tech_class = '{POWER_PLANTS}'"
+_SOURCE = ["country", "tech_class", "source_code"]
+_FIGURE = ["tech_class", "regional_code", "model_year"]
 
 
-def conventional_timeslices() -> dict[str, Coverage]:
-    """The months and hours that customary labels are taken to cover.
-
-    ``M01`` to ``M12`` are months, ``WET`` is May to October and ``DRY`` the rest of the year.
-    ``B1`` to ``B4`` are the quarters of a day, ``DAY`` is hours 7 to 18 and ``NIGHT`` the rest.
-    A label may join one of each kind, as in ``M03B2`` or ``DRY_NIGHT``.
-    """
-    periods = {"": _ALL_MONTHS, "WET": range(5, 11), "DRY": (1, 2, 3, 4, 11, 12)}
-    periods |= {f"M{month:02d}": (month,) for month in _ALL_MONTHS}
-    parts = {"": _ALL_HOURS, "DAY": range(7, 19), "NIGHT": (*range(1, 7), *range(19, 25))}
-    parts |= {f"B{block + 1}": range(6 * block + 1, 6 * block + 7) for block in range(4)}
-    return {
-        period + part: (months, hours)
-        for period, months in periods.items()
-        for part, hours in parts.items()
-    }
-
-
-def regional_timeslices(settings: Settings) -> dict[str, Coverage]:
-    """The months and hours of each regional timeslice; a daypart may run through midnight."""
-    return {
-        season + daypart: (months, _hours(*bounds))
-        for season, months in settings.seasons.items()
-        for daypart, bounds in settings.dayparts.items()
-    }
+def _regional_timeslices(settings: Settings) -> list[tuple[Sequence[int], int]]:
+    """The months of each regional timeslice, and its hours of the day as bits."""
+    return [
+        (sorted(set(months)), _hour_bits(*bounds))
+        for months in settings.seasons.values()
+        for bounds in settings.dayparts.values()
+    ]
 
 
-def _hours(first: int, end: int) -> list[int]:
-    return [(hour - 1) % 24 + 1 for hour in range(first, end if end > first else end + 24)]
+def _hour_bits(first: int, end: int) -> int:
+    return sum({1 << (hour - 1) % 24 for hour in range(first, end if end > first else end + 24)})
 
 
-def _shared_hours(one: Coverage, other: Coverage) -> int:
-    days = sum(_DAYS[month] for month in set(one[0]) & set(other[0]))
-    return days * len(set(one[1]) & set(other[1]))
+def regional_hours(settings: Settings) -> list[int]:
+    """The number of hours of a year in each of the regional timeslices."""
+    covered = _regional_timeslices(settings)
+    return [sum(map(_DAYS.get, months)) * bits.bit_count() for months, bits in covered]
 
 
-def _plain(label: str) -> str:
-    return label.upper().translate(str.maketrans("", "", " _-"))
-
-
-def _with_overlaps(
-    slices: DataFrame, known: Mapping[str, Coverage], targets: Mapping[str, Coverage]
-) -> DataFrame:
-    """Add the ``hours`` that a slice shares with each target; an unknown label spans the year."""
-    labels = {_plain(label): covered for label, covered in {**targets, **known}.items()}
-    # One row per label in the settings, so this does not grow with the data.
-    overlaps = constant_table(
-        slices.sparkSession,
-        [
-            (label, [_shared_hours(covered, target) for target in targets.values()])
-            for label, covered in labels.items()
-        ],
-        "label string, hours array<int>",
+def _overlaps(calendars: DataFrame, settings: Settings) -> DataFrame:
+    """The ``hours`` that a node's label shares with each regional timeslice, and their sum."""
+    before_start, before_end = (
+        f"(shiftleft(1, least(greatest(coalesce({name}, {default}), 1), 25) - 1) - 1)"
+        for name, default in (("start_hour", 1), ("end_hour", 25))
+    )
+    bits = f"""IF(coalesce(end_hour, 25) < coalesce(start_hour, 1),
+                  {before_end} | ~{before_start}, {before_end} & ~{before_start})"""
+    in_month = "coalesce(array_size(months), 0) = 0 OR array_contains(months, {})"
+    by_month = (f"bit_or(IF({in_month.format(month)}, bits, 0)) AS m{month}" for month in _DAYS)
+    shared = (
+        " + ".join(f"{_DAYS[month]} * bit_count(m{month} & {own_bits})" for month in months)
+        for months, own_bits in _regional_timeslices(settings)
     )
-    lengths = [_shared_hours(target, target) for target in targets.values()]
     return (
-        slices.withColumn("label", F.expr("upper(translate(timeslice, ' _-', ''))"))
-        .join(F.broadcast(overlaps), "label", "left")
-        .withColumn("hours", F.coalesce("hours", F.lit(lengths)))
+        calendars.withColumn("bits", F.expr(bits))
+        .groupBy("node", "timeslice")
+        .agg(*map(F.expr, by_month))
+        .selectExpr("node", "timeslice", f"array({', '.join(shared)}) AS hours")
+        .withColumn("length", F.expr(_each("hours[#]", settings, " + ")))
     )
 
 
@@ -109,17 +93,28 @@ def _national_slices(national: DataFrame, settings: Settings) -> DataFrame:
             F.expr(f"IF(param = '{ANNUAL_DEMAND}', NULL, timeslice) AS timeslice"),
             "model_year",
         )
-        .agg(F.avg("val").alias("val"))
+        .agg(F.avg("val").alias("val"), F.count("*").alias("n_lines"))
     )
 
 
+def _slices_at_nodes(
+    national: DataFrame, crosswalk: DataFrame, calendars: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each national slice for each regional code that it feeds, with its hours at that node."""
+    mapping = listings(crosswalk, [POWER_PLANTS, DEMANDS]).drop("target_code").distinct()
+    fed = join_lookup(
+        _national_slices(national, settings), mapping, _SOURCE, ["timeslice", "model_year"]
+    )
+    overlaps = _overlaps(calendars, settings)
+    return join_lookup(fed, overlaps, ["node", "timeslice"], ["source_code", "model_year"], "left")
+
+
 def _source_shapes(slices: DataFrame, settings: Settings) -> DataFrame:
     """Each source's ``shape`` over the regional timeslices of a year, and any annual ``demand``."""
     moved = f"""IF({_IS_RATE}, try_divide(sum(val * hours[#]), sum(hours[#])),
-                   sum(IF(param = '{DEMAND_PROFILE}', val * try_divide(hours[#], length), NULL)))"""
+                   sum(val * try_divide(hours[#], length)))"""
     return (
-        slices.withColumn("length", F.expr(_each("hours[#]", settings, " + ")))
-        .groupBy("country", "tech_class", "source_code", "model_year")
+        slices.groupBy(*_FIGURE, "source_code")
         .agg(
             F.expr(f"array({_each(moved, settings)}) AS shape"),
             F.expr(f"max(val) FILTER (WHERE param = '{ANNUAL_DEMAND}' AND val > 0) AS demand"),
@@ -128,15 +123,13 @@ def _source_shapes(slices: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _regional_shapes(sources: DataFrame, crosswalk: DataFrame, settings: Settings) -> DataFrame:
+def _regional_shapes(sources: DataFrame, settings: Settings) -> DataFrame:
     """The pooled ``shape`` of each regional code and year, and the ``whole`` to divide it by."""
     pooled = f"""CASE WHEN {_IS_RATE} THEN avg(shape[#])
                       WHEN count(demand) = count(*) THEN sum(shape[#] * demand)
                       ELSE sum(shape[#]) END"""
-    mapping = feeds(crosswalk, [POWER_PLANTS, DEMANDS])
     return (
-        sources.join(mapping, ["country", "tech_class", "source_code"])
-        .groupBy("tech_class", "regional_code", "model_year")
+        sources.groupBy(*_FIGURE)
         .agg(F.expr(f"array({_each(pooled, settings)}) AS shape"), F.count("*").alias("n_sources"))
         .withColumn("whole", F.expr(f"IF({_IS_RATE}, 1, {_each('shape[#]', settings, ' + ')})"))
     )
@@ -145,8 +138,8 @@ def _regional_shapes(sources: DataFrame, crosswalk: DataFrame, settings: Setting
 def remap_timeslices(
     national: DataFrame,
     crosswalk: DataFrame,
+    calendars: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-    known: Mapping[str, Coverage] | None = None,
 ) -> DataFrame:
     """Capacity factors and demand profiles per regional code, regional timeslice and year.
 
@@ -155,18 +148,13 @@ def remap_timeslices(
     divided among the timeslices that it overlaps. A commodity's sources are weighted by their
     annual demand if all of them have one, and its shares add up to 1 in each year.
 
-    ``known`` gives the months and hours of national labels, by default
-    :func:`conventional_timeslices`. A timeslice that no national value overlaps has no capacity
-    factor and no share of the demand.
+    A timeslice that no national value overlaps has no capacity factor and no share of the demand.
+    Values whose label covers no hours go nowhere; :func:`unknown_timeslices` lists them.
     """
-    slices = _with_overlaps(
-        _national_slices(national, settings),
-        conventional_timeslices() if known is None else known,
-        regional_timeslices(settings),
-    )
-    shapes = _regional_shapes(_source_shapes(slices, settings), crosswalk, settings)
+    slices = _slices_at_nodes(national, crosswalk, calendars, settings)
     return (
-        shapes.selectExpr("*", "posexplode(shape) AS (place, part)")
+        _regional_shapes(_source_shapes(slices, settings), settings)
+        .selectExpr("*", "posexplode(shape) AS (place, part)")
         .selectExpr(
             f"IF({_IS_RATE}, 'CapacityFactor', '{DEMAND_PROFILE}') AS param",
             f"{sql_literal(settings.region)} AS region_code",
@@ -179,3 +167,20 @@ def remap_timeslices(
         )
         .where("val IS NOT NULL")
     )
+
+
+def unknown_timeslices(
+    national: DataFrame,
+    crosswalk: DataFrame,
+    calendars: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The labels that cover no hours at a node which they feed, with the ``n_lines`` left out."""
+    return (
+        _slices_at_nodes(national, crosswalk, calendars, settings)
+        .where(f"param <> '{ANNUAL_DEMAND}' AND coalesce(length, 0) = 0")
+        .select("node", "param", "timeslice", "source_code", "model_year", "n_lines")
+        .distinct()
+        .groupBy("node", "param", "timeslice")
+        .agg(F.sum("n_lines").alias("n_lines"))
+    )
