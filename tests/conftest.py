@@ -3,7 +3,9 @@
 import os
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridloom.session import build_session
 from tests.odd_tables import odd_tables
@@ -57,9 +59,24 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture
+def written_rows(spark, monkeypatch) -> dict[str, int]:
+    """The path and number of rows of each Parquet table that a test writes."""
+    counts, write = {}, DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        counts[path] = ds.dataset(path.removeprefix("file:")).count_rows()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts

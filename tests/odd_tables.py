@@ -246,4 +246,16 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "cluster_lines": draw.numbered(list(_cluster_lines(draw))),
         "store_docs": draw.numbered([_document(draw) for _ in range(70)]),
+        "national_timeslices": draw.numbered(
+            [
+                (
+                    draw.choice([*NODES[:4], "OUTXX"]),
+                    draw.maybe(["WET", "DRY", "wet"]),
+                    draw.maybe([draw.some([0, 1, 2, 6, 7, 12, 13], 4)]),
+                    draw.maybe([0, 1, 7, 19, 30]),
+                    draw.maybe([1, 7, 16, 25]),
+                )
+                for _ in range(40)
+            ]
+        ),
     }

@@ -53,7 +53,7 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 def table_lines(folder: str, name: str) -> list[str]:
     """The lines of a written table, with the header, which every part must have, once."""
     table = Path(folder.removeprefix("file:")) / f"{name}.csv"
-    parts = sorted(table.glob("part-*")) if table.is_dir() else [table]
+    parts = sorted(table.rglob("[!._]*.csv")) if table.is_dir() else [table]
     texts = [part.read_text().splitlines() for part in parts]
     (header,) = {lines[0] for lines in texts}
     return [header, *(line for lines in texts for line in lines[1:])]

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import PARAMETER_COLUMNS
 from gridloom.dataset import numbered_members
+from gridloom.filesystem import FileSystem
 from gridloom.plans.export import export_tables
+from gridloom.sinks import csv_folders
 from gridloom.sinks.changes import AppendTable, ReplaceTable, UpsertTable
 from gridloom.sinks.csv_folders import write_dataset
 from gridloom.sinks.revisions import current_folder
-from gridloom.sources.csv_folders import read_dataset, read_national, read_parameter, read_sets
-from gridloom.sources.tables import Tables
+from gridloom.sources.csv_folders import (
+    number_lines,
+    read_dataset,
+    read_national,
+    read_parameter,
+    read_sets,
+)
+from gridloom.sources.tables import Tables, name_tables
 from gridloom.sources.text_files import TextFolder
 from tests.support import SPARK_FAILURE, assert_rows, frame, rows, table_lines, write_files
 
@@ -60,7 +68,7 @@ def test_two_commodity_files_follow_one_another(spark, tmp_path):
 
 
 def test_an_untidy_dataset_survives_a_round_trip(spark, odd_dir, tmp_path):
-    dataset = Tables(spark, odd_dir).base()
+    dataset = name_tables(Tables(spark, odd_dir).base())
     copy = read_dataset(spark, write_dataset(dataset, str(tmp_path)))
     assert rows(copy.rows(), *PARAMETER_COLUMNS) == rows(dataset.rows(), *PARAMETER_COLUMNS)
     assert rows(copy.sets, "set_name", "code") == rows(dataset.sets, "set_name", "code")
@@ -79,7 +87,7 @@ def test_line_order_survives_splitting(spark, tmp_path):
     write_files(tmp_path / "in", {f"{name}.csv": "\n".join(sets[name]) for name in sets})
     for _ in range(2):
         folder = write_dataset(read_dataset(spark, folder), str(tmp_path / "out"))
-        assert len(list(Path(folder.removeprefix("file:")).glob("*.csv/part-*"))) > 6
+        assert len(list(Path(folder.removeprefix("file:")).glob("*.csv/**/*.csv"))) > 6
         assert {name: table_lines(folder, name) for name in sets} == sets
         assert table_lines(folder, "OperationalLife")[1:] == lines
 
@@ -94,11 +102,50 @@ def test_national_folders(spark, tmp_path):
     lines = read_national(spark, root, ["OperationalLife", "FixedCost", "CapitalCost"])
     assert rows(lines, "country", "technology", "val") == [("AAA", "A", 1.0), ("Ñ +", "B", 2.0)]
 
-    write_files(tmp_path / "a b", {"DDD/OperationalLife.csv": "TECHNOLOGY,REGION,VALUE\nD,R,3\n"})
-    with pytest.raises(SPARK_FAILURE, match="DDD"):
+
+def test_each_country_is_read_on_its_own_terms(spark, tmp_path):
+    # The table of OUT is corrupted on purpose.
+    files = {
+        "AAA/OperationalLife.csv": LIFE + "R,NA,NA\nR,B,null\n",
+        "DDD/OperationalLife.csv": "VALUE,TECHNOLOGY,REGION\n3,D,R\nN/A,,R\n",
+        "OUT/OperationalLife.csv": LIFE + "R,A,forty\n",
+    }
+    root = write_files(tmp_path, files)
+    countries = frame(spark, "country string", zip(["AAA", "DDD", "DDD", "EEE"]))
+    lines = read_national(spark, root, ["OperationalLife"], countries)
+    assert not any("OUT" in path for path in lines.inputFiles())
+    assert_rows(
+        lines.select("country", "technology", "val"),
+        [("AAA", "NA", None), ("AAA", "B", None), ("DDD", "D", 3.0), ("DDD", None, None)],
+    )
+    with pytest.raises(SPARK_FAILURE, match="OUT.*forty"):
         read_national(spark, root, ["OperationalLife"]).collect()
 
 
+def test_a_table_takes_one_rename_however_many_parts_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folders, "LINES_PER_PART", 2)
+    renamed, rename = [], FileSystem.rename
+    monkeypatch.setattr(FileSystem, "rename", lambda *args: renamed.append(args) or rename(*args))
+    lines = spark.range(60).selectExpr("'R' region_code", "'T' technology", "double(id) val")
+    path = f"{tmp_path}/OperationalLife.csv"
+    csv_folders.write_table(lines, ["region_code", "technology"], path, order=["val"])
+    assert len(renamed) == 1 and len(list(Path(path).glob("part-*"))) >= 30
+    numbered = number_lines(read_dataset(spark, str(tmp_path)).params)
+    assert_rows(numbered.select("line_no", "val"), [(n + 1, float(n)) for n in range(60)])
+
+
+def test_lines_that_only_pass_through_are_not_shuffled(spark, tmp_path, monkeypatch, capsys):
+    writer = csv_folders._writer
+    monkeypatch.setattr(csv_folders, "_writer", lambda *args: args[0].explain() or writer(*args))
+    parts = {f"OperationalLife.csv/part-{n}.csv": LIFE + f"R,T,{n}.0\n" * n for n in (1, 2, 10)}
+    dataset = read_dataset(spark, write_files(tmp_path / "in", parts))
+    folder = write_dataset(dataset, str(tmp_path / "out"))
+    plans = capsys.readouterr().out
+    assert "FileScan csv" in plans and "Exchange" not in plans
+    expected = [f"R,T,{n}.0" for n in (1, 2, 10) for _ in range(n)]
+    assert table_lines(folder, "OperationalLife")[1:] == expected
+
+
 def test_export_overwrites_or_appends_in_key_order(spark, tmp_path):
     def export(mode, *lines):
         params = frame(spark, LIFE_ROWS, [("OperationalLife", "R", *line) for line in lines])
@@ -115,6 +162,20 @@ def test_export_overwrites_or_appends_in_key_order(spark, tmp_path):
     assert export("overwrite") == []
 
 
+def test_appending_copies_the_tables_that_get_no_rows(spark, tmp_path):
+    layouts = dict.fromkeys(["OperationalLife", "Other"], ("region_code", "technology"))
+    folders = [
+        export_tables(params, str(tmp_path), "append", layouts=layouts)
+        for params in (frame(spark, LIFE_ROWS, [(name, "R", "T", 1.0, 1)]) for name in layouts)
+    ]
+    first, second = (
+        [part.name for part in Path(folder.removeprefix("file:")).glob("Oper*/part-*")]
+        for folder in folders
+    )
+    assert first == second
+    assert [table_lines(folders[1], name)[1:] for name in layouts] == [["R,T,1.0"]] * 2
+
+
 def test_a_failed_write_leaves_the_last_revision_current(spark, tmp_path):
     base = write_files(tmp_path / "in", {"OperationalLife.csv": LIFE + "R,A,1\n"})
     output = str(tmp_path / "out")
@@ -130,16 +191,19 @@ def test_a_failed_write_leaves_the_last_revision_current(spark, tmp_path):
 KEYED = "key string, val int"
 
 
-def test_upsert_table_skips_replays_and_folds_its_history(spark, tmp_path):
+def test_upsert_table_skips_replays_and_is_compacted_only_on_request(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
-    table.fold_after = 2
     assert table.read().isEmpty()
     updates = [[("a", 1), (None, 1)], [("a", None)], [(None, 3)], [("b", 4)]]
     for number, update in enumerate(updates):
         assert table.write(frame(spark, KEYED, update), f"batch-{number}")
     assert not table.write(frame(spark, KEYED, [("a", 9)]), "batch-0")
     assert_rows(table.read(), [("a", None), (None, 3), ("b", 4)])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 4
+    table.compact()
+    assert not table.write(frame(spark, KEYED, [("a", 9)]), "batch-1")
+    assert_rows(table.read(), [("a", None), (None, 3), ("b", 4)])
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
 
 
 def test_replace_table_swaps_whole_groups(spark, tmp_path):

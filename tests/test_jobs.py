@@ -8,6 +8,8 @@ from gridloom.catalog import PARAMETER_COLUMNS
 from gridloom.cli import main
 from gridloom.ingestion.deliveries import Deliveries
 from gridloom.plans import jobs
+from gridloom.plans.pools import split_by_pool
+from gridloom.sinks.csv_folders import carried_files
 from gridloom.sources import config
 from gridloom.sources.csv_folders import read_dataset
 from gridloom.store.scenarios import ScenarioStore
@@ -85,6 +87,43 @@ def test_assembling_layers_national_figures_over_farm_rows_over_the_base(spark,
     assert all((tmp_path / name).read_text() == text for name, text in INPUTS.items())
 
 
+def test_assembling_copes_with_untidy_countries_and_carries_other_files_over(spark, run, tmp_path):
+    # The folder of ZZZ, which the crosswalk lacks, and the homemade table are broken on purpose.
+    others = {"notes.txt": "\N{BYTE ORDER MARK}a\r\n", "maps/empty": "", "Homemade.csv": 'A,A\n"x'}
+    untidy = {
+        "national/AAA/FixedCost.csv": "VALUE,YEAR,TECHNOLOGY,REGION\n7,2025,TURBINE_OLD,A\n",
+        "national/BBB/FixedCost.csv": YEARLY + "B,CENTRAL_1,2026,NA\n",
+        "national/ZZZ/FixedCost.csv": "no,header\n1\n",
+    }
+    write_files(tmp_path, untidy | {f"base/{name}": text for name, text in others.items()})
+    folder = run("assemble", "structure", "crosswalk", "calendar", "base", "national", "output")
+    assert sorted(table_lines(folder, "FixedCost")[1:]) == [
+        "GLOBAL,PWRGASAAANO01,2025,7.0",
+        "GLOBAL,PWRGASBBBXX01,2026,0.0",
+    ]
+    written = Path(folder.removeprefix("file:"))
+    assert {name: (written / name).read_bytes().decode() for name in others} == others
+    assert rows(carried_files(spark, folder), "file_path") == sorted(zip(others))
+
+
+def test_each_pool_gets_its_own_technologies_and_the_cut_links_are_reported(spark, tmp_path):
+    codes = ["PWRGASAAAXX01", "MINGASINT", "TRNAAAXXBBBXX", "PWRGASBBBXX01", "PWRGASDDDXX01"]
+    files = {
+        "TECHNOLOGY.csv": "\n".join(["VALUE", *codes]),
+        "STORAGE.csv": "VALUE\n",
+        "FixedCost.csv": YEARLY + "".join(f"R,{code},2030,1\n" for code in codes[2:]),
+    }
+    dataset = read_dataset(spark, write_files(tmp_path / "in", files))
+    grids = [(1, "AAA", None, "N"), (2, "BBB", None, "S"), (3, "CCC", None, None)]
+    folder = split_by_pool(dataset, frame(spark, "country_nodes", grids), str(tmp_path / "out"))
+    assert table_lines(f"{folder}/pool-N", "TECHNOLOGY") == ["VALUE", codes[0], codes[1]]
+    assert table_lines(f"{folder}/pool-S", "TECHNOLOGY") == ["VALUE", codes[1], codes[3]]
+    assert table_lines(f"{folder}/pool-N", "FixedCost") == [YEARLY.strip()]
+    assert table_lines(f"{folder}/pool-S", "STORAGE") == ["VALUE"]
+    assert report(spark, folder, "cut_links") == [("TRNAAAXXBBBXX", "N", "S")]
+    assert report(spark, folder, "countries_in_no_pool") == [("CCC",), ("DDD",)]
+
+
 def test_appending_puts_base_rows_first_and_adds_no_structure_twice(run):
     first = run("append", "structure", "base", "output")
     assert table_lines(first, "EMISSION") == ["VALUE", "SO2", "CO2", "NO"]
@@ -108,6 +147,11 @@ def test_translating_the_output_again_changes_nothing(spark, run):
     assert contents(spark, second) == contents(spark, first)
 
 
+def test_translating_reports_countries_that_only_the_scope_has(spark, run):
+    folder = run("translate", "crosswalk", "calendar", "base", "national", "output")
+    assert report(spark, folder, "scope_mismatch") == [("CCC", "scope")]
+
+
 def test_a_fresh_model_follows_a_year_list_with_gaps(run):
     folder = run("fresh", "structure", "output")
     assert table_lines(folder, "YEAR") == ["VALUE", "2025", "2026", "2030"]
@@ -125,6 +169,10 @@ def test_a_fresh_model_can_go_to_the_store(spark, run, tmp_path):
     assert rows(store.set_members(), "code") == [("2025",), ("2026",), ("2030",)]
     assert set(rows(store.entries(), "scenario")) == {("first",)}
 
+    exported = run("export-store", "store", "output") + "/datasets/model-demo/scenario-first"
+    assert table_lines(exported, "YEAR") == ["VALUE", "2025", "2026", "2030"]
+    assert "GLOBAL,PWRGASAAASO01,GASAAA,2,2030,2.5" in table_lines(exported, "InputActivityRatio")
+
 
 def test_the_land_model_declares_its_members_and_replaces_the_modes(spark, run):
     folder = run("land", "structure", "base", "clusters", "output")

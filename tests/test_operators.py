@@ -8,7 +8,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.operators import joins
+from gridloom.operators import components, joins
 from gridloom.operators.components import connected_components
 from gridloom.operators.joins import Lookup
 from gridloom.operators.ordering import exact_medians, number_rows
@@ -23,6 +23,8 @@ from gridloom.operators.similarity import nearest_sets
 from gridloom.operators.spelling import nearest_spelling
 from tests.support import assert_rows, frame, rows
 
+HOLDINGS = "owner int, item int"
+
 
 def test_upsert_prefers_updates_then_the_last_base_row(spark):
     base = [("a", 1.0, 1), ("a", None, 2), ("b", 5.0, 3), (None, 6.0, 5), (None, 7.0, 4)]
@@ -107,18 +109,34 @@ def test_a_hot_key_is_shared_between_tasks(spark, lopsided, monkeypatch):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_of_long_chains_and_stars(spark):
+def test_a_lookup_that_is_small_only_when_compressed_is_shuffled(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    lookup = Lookup(spark.range(500).withColumn("descr", F.repeat(F.lit("long "), 2000)))
+    lookup.attach_to(spark.range(10**6), ["id"], ["id"]).explain()
+    assert not lookup.is_small and "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_the_edges_of_a_star_are_shared_between_tasks(spark):
+    star = spark.range(1, 2001).selectExpr("0 AS layer", "0L AS a", "id AS b")
+    groups = components._local_groups(star, n_tasks=8, seed=0)
+    per_task = [count for _, count in rows(groups.groupBy("_metadata.file_name").count())]
+    assert len(per_task) == 8 and max(per_task) < 1000
+
+
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_components_of_long_chains_and_stars(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     draw = random.Random(3)
     names = [f"v{number}" for number in draw.sample(range(1000), 150)]
-    components = {1: [names[:100], names[100:]], 2: [names[:2], names[2:60]]}
-    edges = [(1, a, b) for part in components[1] for a, b in zip(part, part[1:])]
-    edges += [(2, part[0], other) for part in components[2] for other in part]
+    layers = {1: [names[:100], names[100:]], 2: [names[:2], names[2:60]]}
+    edges = [(1, a, b) for part in layers[1] for a, b in zip(part, part[1:])]
+    edges += [(2, part[0], other) for part in layers[2] for other in part]
     found = {}
     graph = frame(spark, "layer int, a string, b string", edges * 2)
     for layer, vertex, leader in rows(connected_components(graph)):
         found.setdefault((layer, leader), []).append(vertex)
     assert sorted((layer, sorted(part)) for (layer, _), part in found.items()) == sorted(
-        (layer, sorted(part)) for layer, parts in components.items() for part in parts
+        (layer, sorted(part)) for layer, parts in layers.items() for part in parts
     )
 
 
@@ -161,8 +179,23 @@ def test_nearest_spelling_equals_comparing_all_pairs(spark, lengths):
     assert_rows(nearest_spelling(asked, offered, "g"), expected)
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.05])
-def test_nearest_sets_are_within_the_tolerance(spark, tolerance):
+def test_sets_that_all_overlap_a_little_are_compared_without_listing_pairs(spark, written_rows):
+    def rows_written(n_sets: int) -> int:
+        draw = random.Random(n_sets)
+        sets = [set(draw.sample(range(600), 60)) for _ in range(n_sets)]
+        holdings = [(owner, item) for owner, items in enumerate(sets) for item in items]
+        written_rows.clear()
+        for owner, _, _, found in rows(nearest_sets(frame(spark, HOLDINGS, holdings), 0.05)):
+            most = max(len(sets[owner] & other) for other in sets if other is not sets[owner])
+            assert found >= most / (120 - most) - 0.05
+        return sum(written_rows.values())
+
+    assert rows_written(1000) < 2.1 * rows_written(500)
+
+
+@pytest.mark.parametrize(("tolerance", "block"), [(0.0, 20), (0.0, 10_000), (0.05, 10_000)])
+def test_nearest_sets_are_within_the_tolerance(spark, monkeypatch, tolerance, block):
+    monkeypatch.setattr("gridloom.operators.similarity.ITEMS_PER_BLOCK", block)
     draw = random.Random(6)
     sets = {
         f"s{number}": {0, *(int(draw.paretovariate(0.4)) for _ in range(draw.randint(1, 40)))}

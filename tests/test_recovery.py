@@ -1,5 +1,6 @@
 """Jobs that are stopped, restarted or given the same input twice."""
 
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from gridloom.plans.refresh import RefreshableDataset, RegionalTables
 from gridloom.plans.sql import TRANSLATED_DATASET
 from gridloom.settings import Settings
 from gridloom.sinks.resumable import input_fingerprint, run_that_wrote, write_resumably
+from gridloom.sinks.revisions import Revisions
 from gridloom.sources.csv_folders import read_dataset
 from gridloom.sources.tables import Tables
+from gridloom.workspace import materialize, scratch_scope, side_by_side
 from tests.support import SPARK_FAILURE, assert_matches_sql, fail_once, frame, rows, write_files
 
 NAMES = ["CapitalCost", "FixedCost", "ResidualCapacity"]
@@ -40,6 +43,36 @@ def test_a_restart_keeps_finished_tables_and_drops_the_torn_one(spark, tmp_path)
     assert not list(Path(output).glob("**/_temporary*"))
 
 
+def test_archiving_moves_only_older_revisions_and_keeps_them(spark, tmp_path):
+    files = {"rev-000001/Leftover.csv": "old", "rev-000002/YEAR.csv": "new", "notes/me.txt": "own"}
+    Revisions(spark, write_files(tmp_path / "out", files)).archive(str(tmp_path / "kept"))
+    found = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.*")}
+    assert found == {
+        "kept/rev-000001/Leftover.csv": "old",
+        "out/rev-000002/YEAR.csv": "new",
+        "out/notes/me.txt": "own",
+    }
+
+
+def test_jobs_that_run_together_keep_their_own_scratch_tables(spark):
+    entered, written = threading.Event(), threading.Event()
+
+    def short_job():
+        with scratch_scope(spark):
+            entered.set()
+            written.wait(60)
+
+    other = threading.Thread(target=short_job)
+    with scratch_scope(spark):
+        other.start()
+        entered.wait(60)
+        (table,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        written.set()
+        other.join()
+        assert table.count() == 3
+    assert not any(Path(path.removeprefix("file:")).exists() for path in table.inputFiles())
+
+
 def test_changed_inputs_are_another_job(spark, tmp_path):
     def key(text="A", code="X", settings=Settings()):
         if text:

@@ -8,9 +8,10 @@ from gridloom.dataset import expand_years
 from gridloom.settings import Settings
 from gridloom.sinks.revisions import Revisions
 from gridloom.store.documents import COORDINATES, bundle_rows, bundle_yearly_rows
+from gridloom.store.export import export_scenarios
 from gridloom.store.scenarios import ScenarioStore, UnknownModelError
 from gridloom.structure.chains import ratio_rows
-from tests.support import fail_once, frame, rows
+from tests.support import fail_once, frame, rows, table_lines
 
 EDGES = "side string, technology string, fuel string, op_mode int, val double"
 MEMBERS = "set_name string, code string, position int, descr string, color string"
@@ -46,7 +47,8 @@ def test_bundles_are_full_but_for_the_last_and_never_empty(ratios, size, sizes):
 
 def test_publishing_is_all_or_nothing_and_can_be_repeated(spark, store, ratios, monkeypatch):
     members = frame(spark, MEMBERS, [("FUEL", f"F{place}", -place) for place in range(7)])
-    before, files_before = rows(store.summary()), set(store.pages().inputFiles())
+    before = rows(store.summary())
+    files_before = set(store.pages("NOT scenario <=> 'policy'").inputFiles())
 
     def publish(model="demo"):
         return store.publish(model, "policy", members, ["FUEL", "YEAR"], ratios)
@@ -69,3 +71,36 @@ def test_publishing_is_all_or_nothing_and_can_be_repeated(spark, store, ratios,
     assert files_before <= set(store.pages().inputFiles())
     stored = store.set_members().where(F.col("model_name") == "demo")
     assert rows(stored, "member_no", "code") == [(place, f"F{7 - place}") for place in range(1, 8)]
+
+
+def test_replacements_never_touch_or_open_another_group(spark, store, ratios):
+    others = f"NOT (scenario <=> 'policy' AND doc_name = '{INPUT_RATIO}')"
+    files_before = sorted(store.pages().inputFiles())
+    for number in range(38):
+        store.load(frame(spark, "store_docs", [(number, "demo", "policy", INPUT_RATIO, None, [])]))
+    lines = expand_years(ratios).withColumn("position", F.col("model_year"))
+    store.replace_parameter("demo", "policy", INPUT_RATIO, lines)
+    assert store.entries(f"NOT {others}").count() == 20
+    store.replace_parameter("demo", "policy", INPUT_RATIO, lines.limit(0))
+    assert store.entries(f"NOT {others}").isEmpty()
+
+    assert sorted(store.pages(others).inputFiles()) == files_before
+    baseline = store.entries("scenario = 'baseline'")
+    assert len(baseline.inputFiles()) == 1
+    assert rows(baseline) == [("demo", "baseline", INPUT_RATIO, "R", "T", "F", "1", "2022", 2.0)]
+
+
+def test_an_export_has_empty_tables_sets_and_a_quarantine(spark, tmp_path):
+    entries = [{"c": ["R", "T", "F", "1", year], "v": None} for year in ("2030", "soon", "")]
+    documents = [
+        (1, "demo", "dry", INPUT_RATIO, None, entries),
+        (2, "demo", None, "COMMODITY", [{"code": code} for code in "BAB"], None),
+        (3, "other", None, "YEAR", [{"code": "2030"}], None),
+    ]
+    folder = export_scenarios(frame(spark, "store_docs", documents), str(tmp_path))
+    dataset = f"{folder}/datasets/model-demo/scenario-dry"
+    assert len(table_lines(dataset, INPUT_RATIO)) == 1
+    assert table_lines(dataset, "FUEL") == ["VALUE", "B", "A"]
+    quarantine = spark.read.csv(f"{folder}/reports/quarantine", header=True)
+    reasons = [reason for (reason,) in rows(quarantine, "reason")]
+    assert reasons == ["bad_integer", "missing_coordinate", "missing_value"]

@@ -1,11 +1,13 @@
 """The generated network and the datasets assembled from it."""
 
+import pytest
+
 from gridloom.catalog import PARAMETER_COLUMNS
 from gridloom.plans import assembly, sql
 from gridloom.plans.definition import ModelDefinition
 from gridloom.sources.tables import Tables
 from gridloom.structure.chains import declared_members
-from gridloom.structure.energy import EnergyNetwork
+from gridloom.structure.energy import EnergyNetwork, demand_chains
 from gridloom.structure.listed import grid_plant_links, transformation_links
 from gridloom.structure.spec import SpecEntry, StructureSpec
 from tests.support import assert_matches_sql, frame, rows
@@ -18,7 +20,7 @@ def test_a_two_country_network_has_the_size_worked_out_by_hand(spark):
         for number, count in enumerate([6, 7, 10, 7, 4, 6])
     ]
     plants = [SpecEntry("plant", f"PWR{fuel}", kind="MIN", ratio=1.0) for fuel in fuels[:3]]
-    spec = StructureSpec(sectors + plants)
+    spec = StructureSpec.from_entries(spark, sectors + plants)
     countries = frame(spark, "country_nodes", [(1, "BBB"), (2, "AAA")])
     network = EnergyNetwork.generate(countries, spec).materialized()
 
@@ -30,6 +32,15 @@ def test_a_two_country_network_has_the_size_worked_out_by_hand(spark):
     assert EnergyNetwork.generate(countries, spec, members).edges().isEmpty()
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_settings_may_be_of_any_length(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    sectors = [(number, "end_use", f"S{number}", None, None, ["GAS"]) for number in range(10_001)]
+    nodes = frame(spark, "node string, country string", [("AAAXX", "AAA"), ("BBBXX", "BBB")])
+    links = demand_chains(nodes, StructureSpec(frame(spark, "model_spec", sectors)), None)
+    assert links.distinct().count() == 10_001 * 2 * 2
+
+
 def test_a_named_plant_declares_its_grid_but_not_its_fuel(spark):
     plants = frame(spark, "grid_plants", [("PWRGASA1", "Harbour", 2.0), ("PWRSUNA2", None, 0.0)])
     assert rows(declared_members(grid_plant_links(plants))) == [
@@ -57,4 +68,5 @@ def test_land_and_water_ratios_match_their_statement(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     model = ModelDefinition.from_tables(tables)
     build = assembly.land_water_model(model, tables.base(), tables.cluster_lines())
-    assert_matches_sql(assembly.count_ratio_rows(build.ratios), odd_dir, sql.LAND_WATER_RATIOS)
+    added = assembly.count_added_ratios(build.dataset, tables.base())
+    assert_matches_sql(added, odd_dir, sql.LAND_WATER_RATIOS)

@@ -85,13 +85,25 @@ def test_a_source_counts_fully_for_each_node_and_class(translate):
     assert rows(table, "technology", "val") == [("DEMHOMELCAAANO02", 3.0), ("SUPHYDAAASO", 3.0)]
 
 
-def remapped(spark, lines, **options) -> dict:
+WET, DRY = [5, 6, 7, 8, 9, 10], [11, 12, 1, 2, 3, 4]
+CALENDAR = [
+    ("WET_DAY", WET, 7, 19),
+    ("WET_NIGHT", WET, 19, 7),
+    ("dry day", DRY, 7, 19),
+    ("DRY-NIGHT", DRY, 19, 7),
+    ("M01", [1], None, None),
+]
+
+
+def remapped(spark, lines, calendar=CALENDAR, **options) -> dict:
     entries = [
         ("AAAXX", "PowerPlants", "SUN", ["PV", "ROOF"]),
         ("AAAXX", "SpecifiedDemand", "HOMELC", ["TOWN", "FARM"]),
     ]
     national, crosswalk = frame(spark, "national_params", lines), frame(spark, "crosswalk", entries)
-    return dict(rows(remap_timeslices(national, crosswalk, **options), "timeslice", "val"))
+    calendars = frame(spark, "national_timeslices", [(0, "AAAXX", *entry) for entry in calendar])
+    shapes = remap_timeslices(national, crosswalk, calendars, **options)
+    return dict(rows(shapes, "timeslice", "val"))
 
 
 def test_remapping_keeps_the_daily_and_seasonal_shape(spark):
@@ -105,11 +117,17 @@ def test_remapping_keeps_the_daily_and_seasonal_shape(spark):
     assert remapped(spark, lines)["S1D2"] == pytest.approx((120 * 0.6 + 61 * 0.2) / 181)
 
 
-def test_unknown_labels_span_the_year_unless_they_are_explained(spark):
-    lines = [line("CapacityFactor", "PV", 0.4, timeslice="VERANO")]
-    assert list(remapped(spark, lines).values()) == pytest.approx([0.4] * 8)
-    summer_mornings = {"Verano": ([7, 8], range(7, 13))}
-    assert remapped(spark, lines, known=summer_mornings) == pytest.approx({"S2D2": 0.4})
+def test_a_label_covers_each_hour_of_its_entries_once_and_no_others(spark):
+    lines = [line("SpecifiedDemandProfile", "TOWN", 0.4, timeslice="VERANO")]
+    assert remapped(spark, lines) == {}
+    calendar = [
+        ("VERANO", [7, 7, 13, None], 23, 2),
+        ("VERANO", [7], None, 7),
+        ("VERANO", None, 9, 9),
+        ("verano", [], 1, 25),
+    ]
+    shares = {name: share for name, share in remapped(spark, lines, calendar).items() if share}
+    assert shares == pytest.approx({"S2D1": 6 / 8, "S2D4": 2 / 8})
 
 
 def test_demand_shares_are_weighted_by_annual_demand(spark):
@@ -126,6 +144,7 @@ def test_demand_shares_are_weighted_by_annual_demand(spark):
 
 def test_remapped_profiles_add_up_to_one_on_untidy_tables(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    profiles = remap_timeslices(tables.national(), tables["crosswalk"]).where("fuel IS NOT NULL")
+    shapes = remap_timeslices(tables.national(), tables["crosswalk"], tables["national_timeslices"])
+    profiles = shapes.where("fuel IS NOT NULL")
     totals = rows(profiles.groupBy("fuel", "model_year").agg(F.sum("val").alias("total")), "total")
     assert totals and [total for (total,) in totals] == pytest.approx([1.0] * len(totals))
