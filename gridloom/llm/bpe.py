@@ -18,6 +18,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from gridloom.llm.arrays import (
@@ -28,12 +29,12 @@ from gridloom.llm.arrays import (
     owners,
     portions,
     ranges,
+    string_array,
     struct_array,
 )
 from gridloom.llm.byte_level import ByteLevelTokenizer, split_words
 from gridloom.llm.frames import (
     DOCUMENT,
-    arrow_schema,
     keyed_texts,
     map_texts,
     settle,
@@ -42,15 +43,14 @@ from gridloom.llm.frames import (
     with_notes,
 )
 from gridloom.llm.words import hash_bytes
+from gridloom.operators.relational import compute_once
 from gridloom.workspace import release
 
 BROADCAST_BYTES = 24 << 20
 
-_COUNTING_BYTES = 4 << 20
-_ENCODING_BYTES = 1 << 16
+_COUNTING_BYTES = 3 << 20
 _PACKED_BYTES = 1 << 18
-_DECODING_TOKENS = 1 << 18
-_DECODED = "doc_id bigint, ids array<int>, text string"
+_IDS_PER_ROW = 8
 
 
 def _count_words(docs: pa.RecordBatch) -> Iterator[dict]:
@@ -63,11 +63,10 @@ def _encode_words(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(settings.value)
     for batch in batches:
-        for rows in portions(batch["text"], _ENCODING_BYTES):
-            words = batch[rows]
-            found = tokenizer.encode_batch_fast(words["text"].to_pylist(), add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
-            yield pa.record_batch({"word": words["text"], "n": words["n"], "ids": ids})
+        words = batch["text"].to_pylist()
+        found = (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+        ids = pa.array(found, pa.list_(pa.int32()))
+        yield pa.record_batch({"word": batch["text"], "n": batch["n"], "ids": ids})
 
 
 def word_table(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
@@ -142,8 +141,9 @@ def _assemble(common: Broadcast, packed: pa.Array, rare_lists: pa.Array) -> pa.A
         sources = ranges(common_offsets[slots[known]], counts[known])
         ids[np.repeat(known, counts)] = common_ids[sources]
         ids[ranges(starts[places], counts[places])] = rare_ids.to_numpy()
-        encoded.append(list_array(ids, starts[offsets]))
-    return struct_array(ids=pa.concat_arrays(encoded))
+        id_bytes = string_array(ids.astype("<u4"), 4 * starts[offsets]).view(pa.binary())
+        encoded.append(struct_array(ids=list_array(ids, starts[offsets]), id_bytes=id_bytes))
+    return pa.concat_arrays(encoded)
 
 
 def encode(
@@ -151,9 +151,10 @@ def encode(
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each row's whole ``text``, as the library gives them.
 
-    No special tokens are added, but one that is spelled out in a text gets its id. A null or empty
-    text has no ids, and invalid UTF-8 counts as replacement characters. Null and repeated ids and
-    rows come out as they went in. Other columns are ignored.
+    ``id_bytes`` has the same ids as token files do, as little-endian 32-bit numbers. No special
+    tokens are added, but one that is spelled out in a text gets its id. A null or empty text has
+    no ids, and invalid UTF-8 counts as replacement characters. Null and repeated ids and rows come
+    out as they went in. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = keyed_texts(docs.withColumn("text", F.make_valid_utf8("text")))
@@ -169,54 +170,66 @@ def encode(
     )
     release(words)
     packed = with_fields(texts, text_function(spark, _pack, "packed binary")("text")).drop("text")
-    assemble = text_function(spark, partial(_assemble, common), "ids array<int>", _PACKED_BYTES)
+    results = "ids array<int>, id_bytes binary"
+    assemble = text_function(spark, partial(_assemble, common), results, _PACKED_BYTES)
     key = {name: F.col(name) for name in DOCUMENT}
     encoded = with_notes(packed, rare, key, lambda note: assemble("packed", note["rare"]))
-    return encoded.select("doc_id", "ids")
+    return encoded.select("doc_id", "ids", "id_bytes")
 
 
-def _spell_out(schema: pa.Schema, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Whole documents from the rows of their tokens."""
-    tokens = pa.concat_batches(batches)
-    positions = tokens["position"].to_numpy()
-    offsets = np.append(np.flatnonzero(positions <= 0), len(tokens))
-    if (np.maximum(positions, 0) != ranges(0, np.diff(offsets))).any():
-        raise RuntimeError("the join with the vocabulary did not keep the tokens in order")
-    data, bounds = flat_bytes(tokens["piece"])
+def _spell_out(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Whole texts from the ordered rows of their pieces, the first of which has the ``row``."""
+    parts = pa.concat_batches(batches)
+    positions = parts["position"].to_numpy()
+    offsets = np.append(np.flatnonzero(positions == 0), len(parts))
+    if (positions != ranges(0, np.diff(offsets)) * _IDS_PER_ROW).any():
+        raise RuntimeError("the join with the vocabulary did not keep the ids in order")
+    data, bounds = flat_bytes(parts["pieces"])
     spans = pairwise(bounds[offsets].tolist())
-    columns = [
-        tokens["doc_id"].take(offsets[:-1]),
-        list_array(tokens["id"].filter(positions >= 0), offsets_of(positions >= 0)[offsets]),
-        [str(data[start:stop], "utf-8", "replace") for start, stop in spans],
-    ]
-    return pa.record_batch(columns, schema)
+    texts = [str(data[start:stop], "utf-8", "replace") for start, stop in spans]
+    return pa.record_batch({"row": parts["row"].take(offsets[:-1]), "text": texts})
 
 
-def _regroup(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, n_waiting = [], 0
+def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = []
     for batch in batches:
-        n_waiting += len(batch)
-        if n_waiting >= _DECODING_TOKENS:
-            beginnings = np.flatnonzero(batch["position"].to_numpy() <= 0)
-            if len(beginnings) and (waiting or beginnings[-1]):
-                yield _spell_out(schema, [*waiting, batch[: beginnings[-1]]])
-                waiting, n_waiting, batch = [], 0, batch[beginnings[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _spell_out(schema, waiting)
+        beginnings = np.flatnonzero(batch["position"].to_numpy() == 0)
+        if len(beginnings) and (unfinished or beginnings[-1]):
+            yield _spell_out([*unfinished, batch[: beginnings[-1]]])
+            unfinished, batch = [], batch[beginnings[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield _spell_out(unfinished)
 
 
 def decode(encoded: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids`` with the ``text`` that they spell, special tokens included.
+    """Replace each row's ``ids`` by the ``text`` that they spell, special tokens included.
 
-    The vocabulary is broadcast, so tokens stay in their order and are never shuffled. Null and
-    unknown ids spell nothing, a null list counts as empty, and bytes that are not UTF-8 become
-    replacement characters. Rows are decoded one by one, and other columns are ignored.
+    The vocabulary is broadcast, so ids stay in their order and are never shuffled. They are joined
+    several to a row, as a row costs far more than a lookup. Null and unknown ids spell nothing, a
+    null list counts as empty, and bytes that are not UTF-8 become replacement characters. Every
+    row is decoded alone and keeps its other columns.
     """
     pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
+    lanes = range(_IDS_PER_ROW)
+    others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
+    positions = f"explode(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})) AS position"
+    parts = (
+        compute_once(encoded.select(others.alias("others"), "ids"), row=F.col("others"))
+        .selectExpr("row", "ids", positions)
+        .selectExpr(
+            "IF(position = 0, row, NULL) AS row",
+            "position",
+            *(f"get(ids, position + {lane}) AS id_{lane}" for lane in lanes),
+        )
+    )
+    for lane in lanes:
+        piece = pieces.selectExpr(f"id AS id_{lane}", f"string(piece) AS piece_{lane}")
+        parts = parts.join(F.broadcast(piece), f"id_{lane}", "left")
+    spelled = F.concat_ws("", *(f"piece_{lane}" for lane in lanes)).cast("binary")
     return (
-        encoded.selectExpr("bigint(doc_id) AS doc_id", "posexplode_outer(ids) AS (position, id)")
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("doc_id", "coalesce(position, -1) AS position", "int(id) AS id", "piece")
-        .mapInArrow(partial(_regroup, arrow_schema(_DECODED)), _DECODED)
+        parts.select("row", "position", spelled.alias("pieces"))
+        .mapInArrow(_regroup, StructType([parts.schema["row"]]).add("text", "string"))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
     )

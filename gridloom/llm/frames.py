@@ -65,7 +65,7 @@ def with_notes(
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches of long texts small, unless the session has its own setting for that."""
     if not spark.conf.get(_BATCH_BYTES, None):
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def text_function(

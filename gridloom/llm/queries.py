@@ -1,14 +1,9 @@
 """Each corpus operator applied to the whole of a table in a folder of Parquet tables."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm import bpe, toxicity
-from gridloom.llm.arrays import flat_items
 from gridloom.llm.byte_level import ByteLevelTokenizer
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.embeddings import link_embeddings
@@ -79,20 +74,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_items(id_lists)
-    packed = ids.to_numpy().astype("<u4")
-    digests = (hashlib.sha256(packed[start:stop]) for start, stop in pairwise(offsets.tolist()))
-    return pa.array([digest.hexdigest() for digest in digests], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     tokenizer = ByteLevelTokenizer()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "ids"
     )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
