@@ -56,13 +56,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number and the ``text`` that they decode to.
+    """Each document's ``token_ids``, their number and the ``text`` that they decode to.
 
     A null text becomes an empty one without ids.
     """
     tokenizer = ByteLevelTokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "text")
+    encoded = bpe.encode(docs, tokenizer).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "ids"
+    )
+    return bpe.decode(encoded, tokenizer)
 
 
 STAGES = [
