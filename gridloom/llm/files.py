@@ -1,9 +1,5 @@
 """Binary files that tasks read in ranges, so that no file has to fit into one task."""
 
-import re
-from urllib.parse import quote
-
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +8,6 @@ from gridloom.filesystem import FileSystem, batched_listing
 BLOCK_BYTES = 16 << 20
 
 
-def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark writes it."""
-    if uri.startswith(("file:", "/")):
-        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def file_blocks(spark: SparkSession, folder: str, block_bytes: int) -> DataFrame:
     """The byte ranges ``start`` to ``stop`` of all visible files below a folder.
 

@@ -26,7 +26,8 @@ LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTIN
            FROM hits GROUP BY doc_id) USING (doc_id)"""
 
 NEAR_DUPLICATE_DOCUMENTS = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_FOLDED}, {_SPACED}) AS w FROM documents),
+WITH RECURSIVE
+docs AS (SELECT doc_id, regexp_extract_all({_FOLDED}, {_SPACED}) AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
     FROM docs, unnest(range(1, greatest(len(w) - 3, 2))) AS places(i) WHERE len(w) > 0),

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import list_array
-from gridloom.llm.files import BLOCK_BYTES, file_blocks, locate
+from gridloom.llm.files import BLOCK_BYTES, file_blocks
 from gridloom.llm.frames import arrow_schema, settle
 from gridloom.operators.relational import spread
+from gridloom.raw_files import locate
 
 _SCANNED = "file string, block bigint, file_tokens bigint, n_ends int, last_end bigint"
 

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.files import BLOCK_BYTES, file_blocks, locate
+from gridloom.llm.files import BLOCK_BYTES, file_blocks
 from gridloom.llm.frames import arrow_schema, settle
 from gridloom.operators.relational import spread, union_all
+from gridloom.raw_files import locate
 
 NARROW_BYTES = 1 << 18
 WIDE_BYTES = 1 << 25
