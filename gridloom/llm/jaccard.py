@@ -344,4 +344,5 @@ def drop_near_duplicates(
     later = _classes(docs, width, threshold).where("doc_id <> component_id")
     name = spare_name(docs, "later")
     matches = [value == F.col(name)[column] for column, value in document_key().items()]
-    return docs.join(later.select(F.struct(*DOCUMENT).alias(name)), matches, "left_anti")
+    keys = later.select(F.struct(*DOCUMENT).alias(name))
+    return docs.join(keys.hint("merge"), matches, "left_anti")
