@@ -8,7 +8,6 @@ so a vector drops out once that cannot lift any of its cosines to the threshold.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,6 +23,7 @@ from gridloom.llm.frames import bound_batches, settle, smallest_reachable
 from gridloom.operators.components import smallest_connected
 from gridloom.operators.grouping import map_groups
 from gridloom.operators.ordering import number_rows
+from gridloom.workers import Batches
 from gridloom.workspace import release
 
 THRESHOLD = 0.9
@@ -57,7 +57,7 @@ def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _second_moments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _second_moments(length: int, batches: Batches) -> Batches:
     moments = np.zeros((length, length))
     for batch in batches:
         vectors, norms = _scaled(batch["embedding"])
@@ -87,7 +87,7 @@ def _principal_axes(points: DataFrame) -> _Axes:
     return _Axes(rotation[:, ::-1].astype(np.float32), energy[::-1] / energy.sum())
 
 
-def _project(axis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _project(axis: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
         lengths = batch["length"].to_numpy()
         for length in np.unique(lengths):
@@ -203,7 +203,7 @@ def link_embeddings(
     A cosine equal to the threshold is a link. A vector that is null, empty or zero, or has a null
     or non-finite component, links with nothing, and nor do vectors of different lengths. A row
     without an id has no links, a null component, and is kept. Repeated rows are copies like any
-    other, and copies are compared only once.
+    other, and copies are compared only once. Different vectors need different ids.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold is a cosine, from -1 to 1")

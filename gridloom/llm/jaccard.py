@@ -329,7 +329,7 @@ def jaccard_join(
 
     A similarity equal to the threshold is a link. A null or wordless text has no shingles and no
     links, nor has a row without an id, whose component is null. Repeated rows are copies like any
-    other. Texts of any length count whole.
+    other, but different texts need different ids. Texts of any length count whole.
     """
     return _classes(docs, width, threshold).drop("variant")
 

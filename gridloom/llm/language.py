@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import flat_bytes, offsets_of, portions, row_sums, struct_array
 from gridloom.llm.frames import bound_batches, text_function, with_fields
+from gridloom.llm.words import WordRule, Words
+from gridloom.workers import Batches, map_batches
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -26,6 +28,8 @@ SMOOTHING = 0.1
 # With many languages each gets fewer buckets, so that the matrix never has more cells than this.
 MATRIX_CELLS = 1 << 23
 
+# ASCII digits and punctuation say more about the kind of page than about its language.
+_WORDS = WordRule(bytes(code for code in range(128) if not chr(code).isalpha()), lower=False)
 _FEWEST_BITS = 8
 _BLOCK_CHARACTERS = 1 << 17
 _MULTIPLIER = 0x9E3779B1
@@ -44,7 +48,7 @@ class LanguageModel(NamedTuple):
 
 def _gram_blocks(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sparse matrices of texts by buckets, as indices and offsets, that add up to the counts."""
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "")
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(Words(texts, _WORDS).spaced()), " ", "")
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
     characters = flat_bytes(padded)[0].tobytes().decode() + " " * LONGEST_GRAM
     points = np.frombuffer(characters.encode("utf-32-le"), "<u4")
@@ -59,9 +63,7 @@ def _gram_blocks(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray,
             yield buckets, np.clip(offsets - start, 0, size)
 
 
-def _count_grams(
-    languages: list[str], n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_grams(languages: list[str], n_buckets: int, batches: Batches) -> Batches:
     counts = np.zeros(len(languages) * (n_buckets + 1), np.int64)
     for batch in batches:
         row_starts = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() * (n_buckets + 1)
@@ -86,7 +88,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     n_buckets = min(1 << HASH_BITS, MATRIX_CELLS >> (len(languages) - 1).bit_length())
     bound_batches(labelled.sparkSession)
     totals = (
-        examples.mapInArrow(partial(_count_grams, languages, n_buckets), "cell bigint, n bigint")
+        map_batches(examples, partial(_count_grams, languages, n_buckets), "cell bigint, n bigint")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
         .toArrow()

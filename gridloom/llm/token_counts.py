@@ -5,7 +5,6 @@ block cannot know where its first document began, nor how many came before. A pr
 numbers per block, its count of separators and its last one, supplies both.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,13 +17,12 @@ from gridloom.llm.files import BLOCK_BYTES, file_blocks
 from gridloom.llm.frames import arrow_schema, settle
 from gridloom.operators.relational import spread
 from gridloom.raw_files import locate
+from gridloom.workers import Batches
 
 _SCANNED = "file string, block bigint, file_tokens bigint, n_ends int, last_end bigint"
 
 
-def _scan_blocks(
-    schema: pa.Schema, separator: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(schema: pa.Schema, separator: int, dtype: np.dtype, batches: Batches) -> Batches:
     """For each block in which documents end, the places in the file at which they do."""
     for block in (row for batch in batches for row in batch.to_pylist()):
         files, path = locate(block["uri"])

@@ -20,6 +20,7 @@ from gridloom.llm.files import BLOCK_BYTES, file_blocks
 from gridloom.llm.frames import arrow_schema, settle
 from gridloom.operators.relational import spread, union_all
 from gridloom.raw_files import locate
+from gridloom.workers import Batches
 
 NARROW_BYTES = 1 << 18
 WIDE_BYTES = 1 << 25
@@ -85,7 +86,7 @@ def _hash_block(block: dict) -> Iterator[dict]:
         yield record | {"digest": digest.hexdigest()}
 
 
-def _hash_records(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_records(schema: pa.Schema, batches: Batches) -> Batches:
     for batch in batches:
         for block in batch.to_pylist():
             yield pa.RecordBatch.from_pylist(list(_hash_block(block)), schema)

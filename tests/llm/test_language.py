@@ -50,7 +50,7 @@ def test_scores_equal_naive_bayes_without_hashing(spark, model):
     found = rows(identify_language(frame(spark, "text string", zip(texts)), model))
     assert len(found) == len(texts)
     for text, lang, score in found:
-        assert (lang, score) == pytest.approx(plain_naive_bayes(text), rel=1e-3)
+        assert plain_naive_bayes(text) == (lang, pytest.approx(score, rel=1e-3))
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
