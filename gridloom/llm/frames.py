@@ -53,12 +53,13 @@ def with_notes(
 ) -> DataFrame:
     """Give each row the fields of ``result(note)``, for its one row of ``notes`` or else null.
 
-    ``key`` has, for each key column of the notes, its value in ``rows``. Nulls match.
+    ``key`` has, for each key column of the notes, its value in ``rows``. Nulls match. Notes grow
+    with the corpus, so they are never broadcast, however small their compressed files look.
     """
     name = spare_name(rows, "note")
     note = F.col(name)
     matches = [value.eqNullSafe(note[column]) for column, value in key.items()]
-    joined = rows.join(notes.select(F.struct("*").alias(name)), matches, "left")
+    joined = rows.join(notes.select(F.struct("*").alias(name)).hint("merge"), matches, "left")
     return with_fields(joined, result(note)).drop(name)
 
 

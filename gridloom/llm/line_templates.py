@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import flat_items, list_array, owners, ranges, row_sums, struct_array
+from gridloom.llm.arrays import flat_items, list_array, mix, owners, ranges, row_sums, struct_array
 from gridloom.llm.frames import (
     DOCUMENT,
     document_key,
@@ -29,12 +30,13 @@ from gridloom.llm.frames import (
     text_function,
     with_notes,
 )
-from gridloom.llm.words import AS_WRITTEN, Words
+from gridloom.llm.words import AS_WRITTEN, Words, hash_texts
 from gridloom.workspace import release
 
 WILDCARD = "<*>"
 
 _IS_VARIABLE = bytes(code in b"0123456789@/" for code in range(256))
+_BITMAP_WORDS = 1 << 22
 _SHAPE = ["leaf", "shape_id"]
 _TEMPLATE = ["leaf", "template_id"]
 
@@ -57,36 +59,66 @@ class TemplateRules:
 DEFAULT_RULES = TemplateRules()
 
 
-def _mask_lines(similarity: float, docs: pa.RecordBatch) -> Iterator[dict]:
+def _mask_lines(rules: TemplateRules, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``shape`` and ``leaf`` of each line that is not blank."""
     lines, offsets = flat_items(pc.split_pattern(docs["text"], "\n"))
     words = Words(lines, AS_WRITTEN)
     marks = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_IS_VARIABLE), bool))
     variable = np.zeros(len(words), bool)
     variable[words.starts.searchsorted(marks, "right") - 1] = True
     n_constant = words.counts - row_sums(variable.astype(np.int32), words.offsets)
-    variable &= np.repeat(n_constant >= similarity * words.counts, words.counts)
-    tokens = pc.if_else(variable, WILDCARD, words.strings())
-    yield {name: docs[name].take(owners(offsets)) for name in DOCUMENT} | {
+    variable &= np.repeat(n_constant >= rules.similarity * words.counts, words.counts)
+    tokens = list_array(pc.if_else(variable, WILDCARD, words.strings()), words.offsets)
+    leading = hash_texts(pc.binary_join(pc.list_slice(tokens, 0, rules.leading_tokens), " "))
+    columns = {name: docs[name].take(owners(offsets)) for name in DOCUMENT} | {
         "line_no": ranges(0, np.diff(offsets)),
-        "n_tokens": words.counts,
-        "shape": pc.binary_join(list_array(tokens, words.offsets), " "),
+        "leaf": mix(leading + words.counts.astype(np.uint64)).view(np.int64),
+        "shape": pc.binary_join(tokens, " "),
     }
+    return pa.record_batch(columns).filter(words.counts > 0)
+
+
+def _leaves(rules: TemplateRules, docs: pa.RecordBatch) -> Iterator[dict]:
+    lines = _mask_lines(rules, docs)
+    yield {"leaf": lines["leaf"], "variant": lines["variant"]}
+
+
+def _lines_in_bitmap(rules: TemplateRules, bits: Broadcast, docs: pa.RecordBatch) -> Iterator[dict]:
+    lines = _mask_lines(rules, docs)
+    leaves = lines["leaf"].to_numpy()
+    lines = lines.filter(bits.value[(leaves >> 6) % len(bits.value)] >> (leaves & 63) & 1 == 1)
+    yield dict(zip(lines.column_names, lines.columns))
+
+
+def _bitmap(leaves: DataFrame) -> Broadcast:
+    """A bit for each leaf, in an array of bounded size in which other leaves may share it."""
+    bits = np.zeros(min(leaves.count() + 1, _BITMAP_WORDS), np.int64)
+    filled = (
+        leaves.groupBy(F.expr(f"pmod(leaf >> 6, {len(bits)}) AS slot"))
+        .agg(F.expr("bit_or(1L << int(leaf & 63)) AS word"))
+        .toArrow()
+    )
+    bits[filled["slot"].to_numpy()] = filled["word"].to_numpy()
+    return leaves.sparkSession.sparkContext.broadcast(bits)
 
 
 def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose leaf enough different texts reach for a template to recur in it."""
-    fields = "doc_id bigint, variant int, line_no int, n_tokens int, shape string"
-    leaf = F.xxhash64("n_tokens", F.substring_index("shape", " ", rules.leading_tokens))
-    lines = (
-        map_texts(keyed_texts(docs), partial(_mask_lines, rules.similarity), fields)
-        .where("n_tokens > 0")
-        .select(*DOCUMENT, "line_no", leaf.alias("leaf"), "shape")
+    texts = keyed_texts(docs)
+    busy = settle(
+        map_texts(texts, partial(_leaves, rules), "leaf bigint, variant int")
+        .groupBy("leaf")
+        .agg(F.count_distinct("variant").alias("n"))
+        .where(F.col("n") >= rules.min_documents)
+    )
+    fields = "doc_id bigint, variant int, line_no int, leaf bigint, shape string"
+    lines = settle(
+        map_texts(texts, partial(_lines_in_bitmap, rules, _bitmap(busy)), fields)
+        .join(busy.hint("merge"), "leaf", "left_semi")
+        .withColumn("shape_id", F.xxhash64("shape"))
     )
-    texts_by_leaf = lines.groupBy("leaf").agg(F.count_distinct("variant").alias("n"))
-    busy = settle(texts_by_leaf.where(F.col("n") >= rules.min_documents))
-    kept = settle(lines.join(busy, "leaf", "left_semi").withColumn("shape_id", F.xxhash64("shape")))
     release(busy)
-    return kept
+    return lines
 
 
 def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -50,6 +50,12 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole text."""
+    data, offsets = flat_bytes(texts)
+    return hash_bytes(data, offsets[:-1], np.diff(offsets))
+
+
 class Words:
     """The words of some texts, numbered through. A null text has none.
 
