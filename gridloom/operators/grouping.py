@@ -1,7 +1,7 @@
 """Handing groups of rows, each of bounded size, to numpy.
 
-``applyInArrow`` opens an Arrow stream for every group and holds its buffers until the task ends,
-which many small groups turn into gigabytes. Here one stream of sorted rows is cut into groups.
+``applyInArrow`` opens an Arrow stream with buffers of its own for every group, which is costly when
+groups are many and small. Here one stream of sorted rows is cut into groups.
 """
 
 from collections.abc import Callable, Sequence

@@ -20,7 +20,7 @@ from gridloom.workspace import materialize, release
 _STEP = [*PROCESS, "in_fuel", "out_fuel", "gain"]
 _ENDS = ["in_fuel", "out_fuel"]
 
-# Trimming changes no result, and a long chain would lose only its two ends in each round.
+# Trimming changes no result, and a long chain would lose only its two ends in each pass.
 _WORTH_ANOTHER_TRIM = 0.5
 
 
