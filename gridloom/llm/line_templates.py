@@ -146,27 +146,27 @@ def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
-    """The lines that might be boilerplate with their templates, and the templates that recur."""
+    """The lines that might be boilerplate with the ids of their templates, and those templates."""
     lines = _lines_of_busy_leaves(docs, rules)
     templates = _templates_of_shapes(lines, rules)
     parsed = settle(lines.join(templates, _SHAPE).select(*DOCUMENT, "line_no", *_TEMPLATE))
+    release(lines)
+    return parsed, templates
+
+
+def _recurring(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
     counted = parsed.groupBy(*_TEMPLATE).agg(
         F.count_distinct("variant").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.expr("min(struct(isnull(doc_id), doc_id, variant)).variant AS first_variant"),
     )
-    recurring = settle(
-        templates.drop("shape_id")
-        .distinct()
-        .join(counted.where(F.col("n_documents") >= rules.min_documents), _TEMPLATE)
-    )
-    release(lines, templates)
-    return parsed, recurring
+    return settle(counted.where(F.col("n_documents") >= rules.min_documents))
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """Each ``template`` that recurs, with its ``n_documents`` and ``n_lines``."""
-    parsed, recurring = _parse(docs, rules)
+    parsed, templates = _parse(docs, rules)
+    recurring = templates.drop("shape_id").distinct().join(_recurring(parsed, rules), _TEMPLATE)
     release(parsed)
     return recurring.select("template", "n_documents", "n_lines")
 
@@ -197,12 +197,13 @@ def drop_template_lines(
     template recurs from exactly ``min_documents`` on. Blank lines always stay, and lines of any
     length are parsed whole. A null text stays null and has no lines; an empty one has one.
     """
-    parsed, recurring = _parse(docs, rules)
+    parsed, templates = _parse(docs, rules)
+    recurring = _recurring(parsed, rules)
     boilerplate = parsed.join(recurring.select(*_TEMPLATE, "first_variant"), _TEMPLATE)
     if keep_first:
         boilerplate = boilerplate.where("variant <> first_variant")
     notes = settle(boilerplate.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("lines")))
-    release(parsed, recurring)
+    release(parsed, templates, recurring)
     fields = "text string, n_lines bigint, n_dropped bigint"
     drop = text_function(docs.sparkSession, _drop_lines, fields)
     return with_notes(docs, notes, document_key(), lambda note: drop("text", note["lines"]))
