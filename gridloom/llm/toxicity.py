@@ -40,7 +40,7 @@ IDENTITY_TERMS = (
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2048
 PAIRING = 10.0
-SPARSITY = 0.3
+SPARSITY = 0.02
 THRESHOLD = 0.5
 
 _STEM_BYTES = range(4, 8)
@@ -92,12 +92,13 @@ def _count_by_label(examples: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _telling_features(examples: DataFrame, toxic_share: float) -> np.ndarray:
-    """The features that are at least twice as likely in toxic texts, the most significant first."""
+    """The most significant features that recur in toxic texts and are twice as likely there."""
     excess = (F.col("n_toxic") - F.col("n") * toxic_share) / F.sqrt("n")
     chosen = (
         map_texts(examples, _count_by_label, "feature bigint, n bigint, n_toxic bigint")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+        .where("n_toxic > 1")
         .where(F.col("n_toxic") * (1 + toxic_share) >= F.col("n") * 2 * toxic_share)
         .orderBy(excess.desc(), "feature")
         .limit(MAX_FEATURES)
