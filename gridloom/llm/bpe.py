@@ -42,48 +42,38 @@ from gridloom.llm.frames import (
     with_fields,
     with_notes,
 )
-from gridloom.llm.words import hash_bytes
+from gridloom.llm.words import hash_texts
 from gridloom.operators.relational import compute_once
+from gridloom.workers import Batches, map_batches
 from gridloom.workspace import release
 
 BROADCAST_BYTES = 24 << 20
 
-_COUNTING_BYTES = 3 << 20
-_PACKED_BYTES = 1 << 18
+_PACKED_BYTES = 1 << 17
 _IDS_PER_ROW = 8
 
 
 def _count_words(docs: pa.RecordBatch) -> Iterator[dict]:
     counts = split_words(docs["text"])[0].value_counts()
-    yield {"text": counts.field("values"), "n": counts.field("counts")}
+    yield {"word": counts.field("values"), "n": counts.field("counts")}
 
 
-def _encode_words(
-    settings: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode_words(settings: Broadcast, batches: Batches) -> Batches:
     tokenizer = Tokenizer.from_str(settings.value)
     for batch in batches:
-        words = batch["text"].to_pylist()
+        words = batch["word"].to_pylist()
         found = (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
-        ids = pa.array(found, pa.list_(pa.int32()))
-        yield pa.record_batch({"word": batch["text"], "n": batch["n"], "ids": ids})
+        yield batch.append_column("ids", pa.array(found, pa.list_(pa.int32())))
 
 
 def word_table(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     """Each distinct ``word`` of the texts, with its count ``n`` and its ``ids``."""
     settings = docs.sparkSession.sparkContext.broadcast(tokenizer.to_json())
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    return (
-        map_texts(texts, _count_words, "text string, n bigint", _COUNTING_BYTES)
-        .groupBy("text")
-        .agg(F.sum("n").alias("n"))
-        .mapInArrow(partial(_encode_words, settings), "word string, n bigint, ids array<int>")
-    )
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    data, offsets = flat_bytes(words)
-    return hash_bytes(data, offsets[:-1], np.diff(offsets))
+    tallies = map_texts(texts, _count_words, "word string, n bigint")
+    words = tallies.groupBy("word").agg(F.sum("n").alias("n"))
+    fields = "word string, n bigint, ids array<int>"
+    return map_batches(words, partial(_encode_words, settings), fields)
 
 
 def _commonest(words: DataFrame, max_bytes: int) -> Broadcast:
@@ -93,17 +83,17 @@ def _commonest(words: DataFrame, max_bytes: int) -> Broadcast:
     so_far = sizes.withColumn("total", F.sum("bytes").over(Window.orderBy(F.desc("n"))))
     lowest = so_far.where(F.col("total") <= max_bytes).agg(F.min("n")).first()[0]
     table = words.where(F.col("n") >= F.lit(lowest)).select("word", "ids").toArrow()
-    table = table.filter(~pd.Index(_hashes(table["word"].combine_chunks())).duplicated())
+    table = table.filter(~pd.Index(hash_texts(table["word"].combine_chunks())).duplicated())
     spellings = table["word"].combine_chunks()
     ids, offsets = flat_items(table["ids"].combine_chunks())
-    common = (pd.Index(_hashes(spellings)), spellings, ids.to_numpy(), offsets)
+    common = (pd.Index(hash_texts(spellings)), spellings, ids.to_numpy(), offsets)
     return words.sparkSession.sparkContext.broadcast(common)
 
 
 def _look_up(common: Broadcast, words: pa.Array) -> np.ndarray:
     """The place of each word among the common ones, or -1."""
     hashes, spellings, *_ = common.value
-    slots = hashes.get_indexer(_hashes(words))
+    slots = hashes.get_indexer(hash_texts(words))
     same = pc.equal(spellings.take(pa.array(slots, mask=slots < 0)), words).fill_null(False)
     return np.where(same, slots, -1)
 
@@ -190,7 +180,7 @@ def _spell_out(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"row": parts["row"].take(offsets[:-1]), "text": texts})
 
 
-def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _regroup(batches: Batches) -> Batches:
     unfinished = []
     for batch in batches:
         beginnings = np.flatnonzero(batch["position"].to_numpy() == 0)
@@ -226,10 +216,8 @@ def decode(encoded: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     for lane in lanes:
         piece = pieces.selectExpr(f"id AS id_{lane}", f"string(piece) AS piece_{lane}")
         parts = parts.join(F.broadcast(piece), f"id_{lane}", "left")
-    spelled = F.concat_ws("", *(f"piece_{lane}" for lane in lanes)).cast("binary")
-    return (
-        parts.select("row", "position", spelled.alias("pieces"))
-        .mapInArrow(_regroup, StructType([parts.schema["row"]]).add("text", "string"))
-        .select(F.col("row").withField("text", F.col("text")).alias("row"))
-        .select("row.*")
-    )
+    spelled = F.concat_ws("", *(f"piece_{lane}" for lane in lanes)).cast("binary").alias("pieces")
+    schema = StructType([parts.schema["row"]]).add("text", "string")
+    decoded = map_batches(parts.select("row", "position", spelled), _regroup, schema)
+    completed = F.col("row").withField("text", F.col("text"))
+    return decoded.select(completed.alias("row")).select("row.*")

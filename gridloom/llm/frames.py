@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.llm.arrays import PORTION_BYTES, portions
 from gridloom.operators.components import connected_components
+from gridloom.workers import Batches, give_back_memory, map_batches
 from gridloom.workspace import materialize
 
 DOCUMENT = ["doc_id", "variant"]
@@ -66,7 +67,7 @@ def with_notes(
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches of long texts small, unless the session has its own setting for that."""
     if not spark.conf.get(_BATCH_BYTES, None):
-        spark.conf.set(_BATCH_BYTES, "2m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 def text_function(
@@ -77,15 +78,19 @@ def text_function(
     schema = StructType.fromDDL(fields)
     result = to_arrow_type(schema)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = (
-            function(*(column[rows] for column in columns)).cast(result)
-            for rows in portions(columns[0], size)
-        )
-        return pa.chunked_array(parts, result).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch.flatten()
+            parts = (
+                function(*(column[rows] for column in columns)).cast(result)
+                for rows in portions(columns[0], size)
+            )
+            yield pa.chunked_array(parts, result).combine_chunks()
+        give_back_memory()
 
     # Spark would run a deterministic function once more for every filter on its result.
-    return F.arrow_udf(apply, schema).asNondeterministic()
+    batched = F.arrow_udf(apply, schema).asNondeterministic()
+    return lambda *arguments: batched(F.struct(*arguments))
 
 
 def map_texts(
@@ -98,13 +103,13 @@ def map_texts(
     bound_batches(rows.sparkSession)
     schema = arrow_schema(fields)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in batches:
             for portion in portions(batch["text"], size):
                 for columns in function(batch[portion]):
                     yield pa.record_batch(columns, schema)
 
-    return rows.mapInArrow(apply, fields)
+    return map_batches(rows, apply, fields)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
