@@ -44,6 +44,7 @@ from gridloom.llm.frames import (
 from gridloom.llm.set_relations import SetIndex
 from gridloom.llm.words import LOWER_CASED, SequenceHasher, Words
 from gridloom.operators.grouping import group_offsets, map_groups, map_whole_groups
+from gridloom.operators.relational import shuffle_partitions
 from gridloom.workspace import release
 
 SHINGLE_WORDS = 5
@@ -58,6 +59,7 @@ HOT_FROM_SETS = 64
 MOST_COPIED_SETS = 1 << 16
 
 _FEWEST_BUCKETS = 64
+_SETS_WORTH_A_CHUNK = 64
 _HOT_RANK = 1 << 30
 _CELL_BITS = (1 << 32) - 1
 _SET = ["fingerprint", "size"]
@@ -211,12 +213,17 @@ def _keep_matchable(limit: Fraction, parts: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every pair of chunks, ``low`` and ``high``, that it is part of."""
+    """Each set once for every pair of chunks, ``low`` and ``high``, that it is part of.
+
+    Chunks are made smaller than a task could hold until a cell has a tile for every partition.
+    """
     placed = sets.withColumn("cell", F.explode("cells")).drop("cells")
-    load = f"greatest(count(*) / {SETS_PER_CHUNK}, sum(size(ranks)) / {SHINGLES_PER_CHUNK})"
+    filling = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
+    load = f"""greatest(count(*) / {SETS_PER_CHUNK}, sum(size(ranks)) / {SHINGLES_PER_CHUNK},
+                        least(count(*) / {_SETS_WORTH_A_CHUNK}, {filling}))"""
     cells = (
         placed.groupBy("cell")
-        .agg(F.count("*").alias("n_sets"), F.expr(f"int(ceil({load})) AS n_chunks"))
+        .agg(F.count("*").alias("n_sets"), F.expr(f"int(least(ceil({load}), count(*))) n_chunks"))
         .where("n_sets > 1")
     )
     return (
