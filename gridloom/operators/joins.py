@@ -5,7 +5,7 @@ from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from gridloom.operators.relational import expand, shuffle_partitions
 from gridloom.workspace import materialize
@@ -49,6 +49,11 @@ class Lookup:
 
     def apply_to_all(self, facts: DataFrame) -> DataFrame:
         """Each of the facts once with every row of the table, as a setting applies to all nodes."""
+        if self.is_small:
+            # As a constant, the table reaches every task without a stage of its own in each plan.
+            (text,) = self.rows.selectExpr("to_json(collect_list(struct(*)))").first()
+            records = F.from_json(F.lit(text), ArrayType(self.rows.schema))
+            return facts.select("*", F.inline(records))
         keyed, table = (expand(rows, "everyone", [0]) for rows in (facts, self.rows))
         return self.derive(table).attach_to(keyed, ["everyone"], facts.columns).drop("everyone")
 

@@ -201,11 +201,17 @@ def translate_dataset(
     )
 
 
-def assemble(
-    model: ModelDefinition, base: Dataset, national: DataFrame, crosswalk: DataFrame
+def translate_over(
+    built: Build, model: ModelDefinition, national: DataFrame, crosswalk: DataFrame
 ) -> Build:
-    """The whole workflow in one plan: append the structure, then translate over the result."""
-    built = append_structure(model, base)
+    """A model whose structure is appended, with the national figures merged in."""
     dataset = translate_dataset(built.dataset, national, crosswalk, model.settings)
     reports = {**built.reports, "scope_mismatch": scope_mismatch(crosswalk, model.countries)}
     return Build(dataset, built.ratios, reports)
+
+
+def assemble(
+    model: ModelDefinition, base: Dataset, national: DataFrame, crosswalk: DataFrame
+) -> Build:
+    """The whole workflow in one plan: append the structure, then translate over the result."""
+    return translate_over(append_structure(model, base), model, national, crosswalk)

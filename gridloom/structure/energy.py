@@ -26,7 +26,7 @@ from gridloom.structure.chains import (
 )
 from gridloom.structure.geography import first_country, model_nodes
 from gridloom.structure.spec import StructureSpec
-from gridloom.workspace import materialize
+from gridloom.workspace import materialize, side_by_side
 
 _DEMAND = Technology(
     "DEM{sector}{fuel}{node}{level}",
@@ -136,15 +136,15 @@ class EnergyNetwork:
     ) -> "EnergyNetwork":
         """All the chains that a list of countries and the settings call for."""
         nodes = materialize(model_nodes(countries).select("node", "country"))
-        nodal = union_all(
-            [
-                demand_chains(nodes, spec, existing),
-                supply_chains(nodes, spec, existing),
-                extraction_chains(first_country(countries, nodes), spec, existing),
-                renewable_plants(nodes, spec, existing),
-                thermal_plants(nodes, spec, existing),
-            ]
-        ).withColumn("is_trade", F.lit(False))
+        chains = side_by_side(
+            countries.sparkSession,
+            lambda: demand_chains(nodes, spec, existing),
+            lambda: supply_chains(nodes, spec, existing),
+            lambda: extraction_chains(first_country(countries, nodes), spec, existing),
+            lambda: renewable_plants(nodes, spec, existing),
+            lambda: thermal_plants(nodes, spec, existing),
+        )
+        nodal = union_all(chains).withColumn("is_trade", F.lit(False))
         trade = trade_chains(spec, existing)
         return cls(nodes, nodal.unionByName(trade.withColumn("is_trade", F.lit(True))))
 

@@ -40,7 +40,9 @@ def _nodal_edges(spark: SparkSession, sf_dir: str, generator: Callable) -> DataF
 
 def _merged_sets(tables: Tables) -> DataFrame:
     spec = load_spec(tables)
-    return sets.extend_sets(tables.base_sets(), network_over_base(tables, spec).members(), spec)
+    existing = materialize(tables.base_sets())
+    network = energy.EnergyNetwork.generate(tables["country_nodes"], spec, existing)
+    return sets.extend_sets(existing, network.materialized().members(), spec)
 
 
 def resolve_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
