@@ -155,9 +155,12 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
 
 
 def _recurring(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    counted = parsed.groupBy(*_TEMPLATE).agg(
-        F.count_distinct("variant").alias("n_documents"),
-        F.count("*").alias("n_lines"),
+    by_text = parsed.groupBy(*_TEMPLATE, "variant").agg(
+        F.count("*").alias("n_lines"), F.min("doc_id").alias("doc_id")
+    )
+    counted = by_text.groupBy(*_TEMPLATE).agg(
+        F.count("*").alias("n_documents"),
+        F.sum("n_lines").alias("n_lines"),
         F.expr("min(struct(isnull(doc_id), doc_id, variant)).variant AS first_variant"),
     )
     return settle(counted.where(F.col("n_documents") >= rules.min_documents))
