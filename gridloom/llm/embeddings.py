@@ -23,17 +23,19 @@ from gridloom.llm.frames import bound_batches, settle, smallest_reachable
 from gridloom.operators.components import smallest_connected
 from gridloom.operators.grouping import map_groups
 from gridloom.operators.ordering import number_rows
+from gridloom.operators.relational import shuffle_partitions
 from gridloom.workers import Batches
 from gridloom.workspace import release
 
 THRESHOLD = 0.9
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 32_768
 
 # Longer vectors are compared in their own order of dimensions, which bounds the broadcast axes.
 MAX_ROTATED_LENGTH = 4096
 
-_BLOCK_VALUES = 1 << 22
-_STRIP_ROWS = 256
+_BLOCK_VALUES = 1 << 21
+_FEWEST_BLOCK_ROWS = 512
+_STRIP_ROWS = 128
 _STEPS = 3
 # Bounds are in single precision. This is far more than its rounding errors can add up to.
 _SLACK = 1e-3
@@ -181,7 +183,10 @@ def _link_points(points: DataFrame, threshold: float, block_rows: int) -> DataFr
     projected = points.mapInArrow(
         partial(_project, axes.rotation[:, :1].ravel()), f"{points.schema.toDDL()}, along double"
     )
-    size = f"least({block_rows}, {_BLOCK_VALUES} DIV length + 1)"
+    # Larger blocks mean fewer copies of each vector, but every partition should get a tile.
+    filling = points.count() // math.isqrt(2 * shuffle_partitions(points.sparkSession)) + 1
+    most = min(block_rows, max(filling, _FEWEST_BLOCK_ROWS))
+    size = f"least({most}, {_BLOCK_VALUES} DIV length + 1)"
     blocks = number_rows(projected, ["length"], ["along", "fingerprint"], "place").withColumn(
         "block", F.expr(f"(place - 1) DIV {size}")
     )
