@@ -1,6 +1,7 @@
 """Language identification."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -28,7 +29,8 @@ def model(spark):
 
 
 def grams(text: str) -> list[str]:
-    padded = f" {text.lower()} "
+    words = re.findall(r"[^\x00-\x60\x7B-\x7F]+", text.lower())
+    padded = f" {' '.join(words)} "
     return [padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1)]
 
 
