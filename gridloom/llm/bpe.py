@@ -200,7 +200,7 @@ def decode(encoded: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     null list counts as empty, and bytes that are not UTF-8 become replacement characters. Every
     row is decoded alone and keeps its other columns.
     """
-    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
+    pieces = settle(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
     lanes = range(_IDS_PER_ROW)
     others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
     positions = f"explode(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})) AS position"

@@ -94,10 +94,7 @@ def text_function(
 
 
 def map_texts(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Iterable[dict]],
-    fields: str,
-    size: int = PORTION_BYTES,
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], fields: str
 ) -> DataFrame:
     """The rows, given as columns, that ``function`` makes of each portion of a frame of texts."""
     bound_batches(rows.sparkSession)
@@ -105,7 +102,7 @@ def map_texts(
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for portion in portions(batch["text"], size):
+            for portion in portions(batch["text"]):
                 for columns in function(batch[portion]):
                     yield pa.record_batch(columns, schema)
 
