@@ -3,10 +3,14 @@
 The normalised n-grams of the benchmark are hashed into a set, which is broadcast. Every window of
 the corpus is looked up in it, and each hit is then compared word by word with the n-gram that it
 matched. The corpus is scanned where it lies and never shuffled.
+
+The words of the n-grams take ten times the room of their hashes. A benchmark whose words need
+several broadcasts therefore screens the corpus by its hashes alone, and only the documents with a
+hit go on to meet each shard of the words.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -32,7 +36,9 @@ from gridloom.workspace import materialize, release
 
 WINDOW = 10
 SHARD_BYTES = 4 << 20
+SHARDS_PER_SCREEN = 12
 
+_SCREENED = "n_words bigint, is_suspect boolean"
 _FINDINGS = "n_words bigint, hit_words array<int>, items array<string>, clean_text string"
 
 
@@ -51,17 +57,22 @@ def _gram_table(grams: np.ndarray, hashes: np.ndarray, items: np.ndarray) -> dic
     }
 
 
+def _item_windows(words: Words, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length that windows of the items have, their first words and their items."""
+    sizes = np.minimum(words.counts, window)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        first, offsets = words.windows(size)
+        item = owners(offsets)
+        yield size, first[sizes[item] == size], item[sizes[item] == size]
+
+
 def _index(items: pa.Table, window: int) -> dict:
     """The vocabulary of some items, and a table of their n-grams for each length that occurs."""
     words = Words(items["text"].combine_chunks(), NORMALISED)
     hasher = SequenceHasher(words)
     coded = words.strings().dictionary_encode()
-    sizes = np.minimum(words.counts, window)
     tables = {}
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        first, offsets = words.windows(size)
-        item = owners(offsets)
-        first, item = first[sizes[item] == size], item[sizes[item] == size]
+    for size, first, item in _item_windows(words, window):
         grams = np.lib.stride_tricks.sliding_window_view(coded.indices.to_numpy(), size)[first]
         tables[size] = _gram_table(grams, hasher(first, size), item)
     names = items["item_id"].combine_chunks()
@@ -110,14 +121,92 @@ def _scan(shard: Broadcast, texts: pa.Array, hit_before: pa.Array) -> pa.Array:
     )
 
 
-def _shards(benchmark: DataFrame, window: int, shard_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark as broadcast indexes, each over about ``shard_bytes`` of its text at most."""
+def _hash_set(shards: Sequence[DataFrame], window: int) -> tuple[set[int], np.ndarray]:
+    """The lengths that the n-grams of some shards have, and their sorted hashes."""
+    sizes, parts = set(), [np.empty(0, np.int64)]
+    for shard in shards:
+        words = Words(shard.toArrow()["text"].combine_chunks(), NORMALISED)
+        hasher = SequenceHasher(words)
+        for size, first, _ in _item_windows(words, window):
+            sizes.add(size)
+            parts.append(hasher(first, size))
+    hashes = np.concatenate(parts)
+    hashes.sort()
+    return sizes, hashes
+
+
+def _screen(hash_set: Broadcast, texts: pa.Array, suspect_before: pa.Array) -> pa.Array:
+    sizes, known = hash_set.value
+    words = Words(texts, NORMALISED)
+    hasher = SequenceHasher(words)
+    suspect = np.array(suspect_before.fill_null(False))
+    for size in sizes:
+        first, offsets = words.windows(size)
+        hashes = hasher(first, size)
+        # A binary search is several times faster for keys that come in order.
+        order = hashes.argsort()
+        hit = known.take(known.searchsorted(hashes[order]), mode="clip") == hashes[order]
+        suspect[owners(offsets)[order[hit]]] = True
+    return struct_array(n_words=words.counts, is_suspect=suspect)
+
+
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The distinct items, in parts of about ``shard_bytes`` at most."""
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").distinct()
     size = items.selectExpr("sum(octet_length(concat_ws('', item_id, text)))").first()[0]
     n_shards = math.ceil((size or 1) / shard_bytes)
-    for number in range(n_shards):
-        shard = items.where(f"pmod(xxhash64(item_id, text), {n_shards}) = {number}")
-        yield benchmark.sparkSession.sparkContext.broadcast(_index(shard.toArrow(), window))
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+    return [items.where(shard == number) for number in range(n_shards)]
+
+
+def _in_passes(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps with a written table between them, so that a task needs one broadcast only."""
+    rows, written = steps[0](rows), []
+    for step in steps[1:]:
+        table = materialize(rows)
+        release(*written)
+        rows, written = step(table), [table]
+    return rows
+
+
+def _screen_against(
+    shards: Sequence[DataFrame], window: int, name: str, docs: DataFrame
+) -> DataFrame:
+    """Mark, in the column ``name``, the documents that have the hash of an n-gram."""
+    hash_set = docs.sparkSession.sparkContext.broadcast(_hash_set(shards, window))
+    screen = text_function(docs.sparkSession, partial(_screen, hash_set), _SCREENED)
+    return docs.withColumn(name, screen("text", F.col(name)["is_suspect"]))
+
+
+def _verify_against(shard: DataFrame, window: int, name: str, docs: DataFrame) -> DataFrame:
+    """Add the verified hits of one shard to the findings in the column ``name``."""
+    index = docs.sparkSession.sparkContext.broadcast(_index(shard.toArrow(), window))
+    scan = text_function(docs.sparkSession, partial(_scan, index), _FINDINGS)
+    so_far = F.col(name)
+    both = F.struct(scan("text", so_far["hit_words"]).alias("new"), so_far.alias("old"))
+    met = F.flatten(F.array_compact(F.array(so_far["new"]["items"], so_far["old"]["items"])))
+    merged = so_far["new"].withField("items", F.sort_array(F.array_distinct(F.array_compact(met))))
+    return docs.withColumn(name, both).withColumn(name, merged)
+
+
+def _findings(docs: DataFrame, shards: Sequence[DataFrame], window: int, name: str) -> DataFrame:
+    steps = [partial(_verify_against, shard, window, name) for shard in shards]
+    return _in_passes(docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>")), steps)
+
+
+def _screened_findings(
+    docs: DataFrame, shards: Sequence[DataFrame], window: int, name: str
+) -> DataFrame:
+    steps = [
+        partial(_screen_against, shards[start : start + SHARDS_PER_SCREEN], window, name)
+        for start in range(0, len(shards), SHARDS_PER_SCREEN)
+    ]
+    marked = _in_passes(docs.withColumn(name, F.lit(None).cast(f"struct<{_SCREENED}>")), steps)
+    mark = F.col(name)
+    no_hits = F.struct(mark["n_words"], F.array(), F.array(), "text").cast(f"struct<{_FINDINGS}>")
+    clean = marked.where(~mark["is_suspect"]).withColumn(name, no_hits)
+    suspects = materialize(marked.where(mark["is_suspect"]))
+    return clean.union(_findings(suspects, shards, window, name))
 
 
 def find_contamination(
@@ -134,25 +223,12 @@ def find_contamination(
     judged alone, whatever its id and length. A null or empty text has no words and stays as it
     is. An item without an id hits words but is not listed. An empty benchmark hits nothing.
 
-    A benchmark of more than ``shard_bytes`` is broadcast in shards, with one scan for each.
+    A benchmark of more than ``shard_bytes`` is broadcast in shards. The corpus then takes one pass
+    for every :data:`SHARDS_PER_SCREEN` of them, and only its contaminated part one for each.
     """
-    name = spare_name(docs, "found")
-    so_far = F.col(name)
-    scanned = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    written = []
-    for number, shard in enumerate(_shards(benchmark, window, shard_bytes)):
-        if number:
-            scanned = materialize(scanned.withColumn(name, so_far.dropFields("clean_text")))
-            release(*written)
-            written = [scanned]
-        scan = text_function(docs.sparkSession, partial(_scan, shard), _FINDINGS)
-        both = F.struct(scan("text", so_far["hit_words"]).alias("new"), so_far.alias("old"))
-        met = F.flatten(F.array_compact(F.array(so_far["new"]["items"], so_far["old"]["items"])))
-        merged = so_far["new"].withField(
-            "items", F.sort_array(F.array_distinct(F.array_compact(met)))
-        )
-        scanned = scanned.withColumn(name, both).withColumn(name, merged)
-    return with_fields(scanned, so_far).drop(name)
+    name, shards = spare_name(docs, "found"), _shards(benchmark, shard_bytes)
+    find = _findings if len(shards) == 1 else _screened_findings
+    return with_fields(find(docs, shards, window, name), F.col(name)).drop(name)
 
 
 def decontaminate(
