@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.files import BLOCK_BYTES, file_blocks
 from gridloom.llm.frames import arrow_schema, settle
+from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import spread, union_all
 from gridloom.raw_files import locate
 from gridloom.workers import Batches
@@ -137,14 +138,8 @@ def _disputed(nodes: DataFrame, names: Column, depth: int) -> DataFrame:
     )
 
 
-def locate_damage(trees: Mapping[str, DataFrame]) -> DataFrame:
-    """The records in which some of the named trees depart from the others.
-
-    What most trees have at an offset is expected, and in a tie what the first of them has. Each
-    departure gives its ``replica``, ``file``, ``offset``, ``length``, ``digest``, the
-    ``expected_digest`` and the ``problem``: ``changed``, ``missing`` or ``unexpected``. Equal
-    roots give no rows. Lost or added bytes move the later records of a file, which all show up.
-    """
+def _departures(trees: Mapping[str, DataFrame]) -> DataFrame:
+    """Each leaf at which a ``replica`` is outvoted, with what is ``found`` and ``expected``."""
     names = F.lit(list(trees))
     nodes = union_all(tree.withColumn("replica", F.lit(name)) for name, tree in trees.items())
     if _disputed(nodes, names, 0).isEmpty():
@@ -161,16 +156,60 @@ def locate_damage(trees: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("expected", F.expr(winner))
         .selectExpr("file", "offset", "expected", "posexplode(versions) AS (place, found)")
         .where("NOT found <=> expected")
-        .withColumn("replica", names[F.col("place")])
+        .select(names[F.col("place")].alias("replica"), "file", "offset", "found", "expected")
+    )
+
+
+def _paired_by_digest(departures: DataFrame) -> DataFrame:
+    """Each disputed record with the offsets that it is ``found_at`` and ``expected_at``, or null.
+
+    Equal records of one file are paired in order, so that a lost repeat is still missed.
+    """
+    record = ["replica", "file", "digest", "length"]
+    sides = "stack(2, true, found, false, expected) AS (is_found, leaf)"
+    leaves = departures.selectExpr("replica", "file", "offset", sides).where("leaf IS NOT NULL")
+    flat = leaves.select("replica", "file", "offset", "is_found", "leaf.*")
+    return (
+        number_rows(flat, [*record, "is_found"], ["offset"], "repeat")
+        .groupBy(*record, "repeat")
+        .agg(
+            F.expr("max(IF(is_found, offset, NULL)) AS found_at"),
+            F.expr("max(IF(is_found, NULL, offset)) AS expected_at"),
+        )
+    )
+
+
+def locate_damage(trees: Mapping[str, DataFrame]) -> DataFrame:
+    """The records in which some of the named trees depart from the others.
+
+    What most trees have at an offset is expected, and in a tie what the first of them has. Each
+    departure gives its ``replica``, ``file``, ``offset``, ``length``, ``digest``, the
+    ``expected_digest``, the ``expected_offset`` and the ``problem``: ``changed``, ``missing``,
+    ``unexpected`` or ``moved``. A moved record is intact, but stands elsewhere in its file, as all
+    do that follow lost or added bytes. Equal roots give no rows.
+    """
+    place = ["replica", "file", "offset"]
+    records = _paired_by_digest(_departures(trees)).selectExpr(
+        "*",
+        "coalesce(found_at, expected_at) AS offset",
+        "found_at IS NOT NULL AND expected_at IS NOT NULL AS is_moved",
+    )
+    return (
+        records.groupBy(*place, "is_moved")
+        .agg(
+            F.expr("max_by(length, found_at IS NOT NULL) AS length"),
+            F.expr("max_by(digest, found_at) AS digest"),
+            F.expr("max_by(digest, expected_at) AS expected_digest"),
+            F.max("expected_at").alias("expected_offset"),
+        )
         .selectExpr(
-            "replica",
-            "file",
-            "offset",
-            "coalesce(found.length, expected.length) AS length",
-            "CASE WHEN found IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected'"
-            " ELSE 'changed' END AS problem",
-            "found.digest",
-            "expected.digest AS expected_digest",
+            *place,
+            "length",
+            "CASE WHEN is_moved THEN 'moved' WHEN digest IS NULL THEN 'missing'"
+            " WHEN expected_digest IS NULL THEN 'unexpected' ELSE 'changed' END AS problem",
+            "digest",
+            "expected_digest",
+            "expected_offset",
         )
     )
 

@@ -80,6 +80,25 @@ def test_the_majority_shows_each_kind_of_damage(spark, sound, tmp_path):
     )
 
 
+def test_records_after_lost_bytes_have_only_moved(spark, sound, tmp_path):
+    # This replica is corrupted on purpose: it lacks three bytes, and one of two equal records.
+    files, name = archive(), "plain.warc"
+    files[name][18] = files[name][18][:-7] + b"\r\n\r\n"
+    lost = 3 + len(files[name].pop(21))
+    damaged = merkle_tree(spark, write(tmp_path / "b", files))
+    found = locate_damage({"sound": sound, "damaged": damaged})
+    at = {number: offset(name, number) for number in range(18, 25)}
+    assert_rows(
+        found.select("problem", "offset", "expected_offset"),
+        [
+            ("changed", at[18], at[18]),
+            ("missing", at[21], at[21]),
+            *(("moved", at[number] - 3, at[number]) for number in (19, 20)),
+            *(("moved", at[number] - lost, at[number]) for number in (22, 23, 24)),
+        ],
+    )
+
+
 def test_nothing_below_equal_nodes_is_looked_at(sound):
     forged = f"IF(depth IN (0, 1, {len(BRANCHES)}), 'other', digest) AS digest"
     other = sound.selectExpr(*(set(sound.columns) - {"digest"}), forged, "'x' AS replica")
