@@ -5,6 +5,7 @@ name, carry all others along untouched, and replace a column that has the name o
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +24,18 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def document_key() -> dict[str, Column]:
-    """The id, and a ``variant`` that tells different texts with the same id apart."""
-    return {"doc_id": F.col("doc_id").cast("bigint"), "variant": F.hash("text")}
+def document_key(wide: bool = False) -> dict[str, Column]:
+    """The id, and a ``variant`` that tells different texts with the same id apart.
+
+    A ``wide`` variant has 64 bits instead of 32, enough to tell texts apart without their ids.
+    """
+    digest = F.xxhash64 if wide else F.hash
+    return {"doc_id": F.col("doc_id").cast("bigint"), "variant": digest("text")}
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, wide: bool = False) -> DataFrame:
     """Just the texts, with their :func:`document_key`."""
-    return docs.select(*(key.alias(name) for name, key in document_key().items()), "text")
+    return docs.select(*(key.alias(name) for name, key in document_key(wide).items()), "text")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -114,15 +119,21 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files as soon as it ends."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and free the shuffle files that went into it at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

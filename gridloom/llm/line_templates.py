@@ -104,14 +104,14 @@ def _bitmap(leaves: DataFrame) -> Broadcast:
 
 def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose leaf enough different texts reach for a template to recur in it."""
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs, wide=True)
     busy = settle(
-        map_texts(texts, partial(_leaves, rules), "leaf bigint, variant int")
+        map_texts(texts, partial(_leaves, rules), "leaf bigint, variant bigint")
         .groupBy("leaf")
         .agg(F.count_distinct("variant").alias("n"))
         .where(F.col("n") >= rules.min_documents)
     )
-    fields = "doc_id bigint, variant int, line_no int, leaf bigint, shape string"
+    fields = "doc_id bigint, variant bigint, line_no int, leaf bigint, shape string"
     lines = settle(
         map_texts(texts, partial(_lines_in_bitmap, rules, _bitmap(busy)), fields)
         .join(busy.hint("merge"), "leaf", "left_semi")
@@ -209,4 +209,5 @@ def drop_template_lines(
     release(parsed, templates, recurring)
     fields = "text string, n_lines bigint, n_dropped bigint"
     drop = text_function(docs.sparkSession, _drop_lines, fields)
-    return with_notes(docs, notes, document_key(), lambda note: drop("text", note["lines"]))
+    key = document_key(wide=True)
+    return with_notes(docs, notes, key, lambda note: drop("text", note["lines"]))

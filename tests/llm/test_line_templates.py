@@ -45,6 +45,14 @@ def test_the_first_text_can_keep_its_lines_and_other_columns_stay(spark):
     ]
 
 
+def test_texts_with_the_same_short_hash_count_as_two(spark):
+    texts = spark.range(300_000).selectExpr("'Share this page\\n' || md5(string(id)) AS text")
+    clashes = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    docs = frame(spark, DOCS, enumerate(clashes.where("a <> b").select("a", "b").first()))
+    cleaned = drop_template_lines(docs, TemplateRules(min_documents=2), keep_first=True)
+    assert rows(cleaned, "doc_id", "n_dropped") == [(0, 0), (1, 1)]
+
+
 def plain_parse(docs, rules: TemplateRules) -> list[tuple]:
     def shape_of(line: str) -> tuple[str, ...]:
         tokens = SPACED.findall(line)
