@@ -4,18 +4,24 @@ Every stage takes the session, the documents that the stage before it kept, and
 corpus tables. Its result is written as Parquet before the next stage reads it.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm import bpe
 from gridloom.llm.byte_level import ByteLevelTokenizer
 from gridloom.llm.decontamination import decontaminate
-from gridloom.llm.frames import settle
+from gridloom.llm.frames import freeing_shuffle_files, settle
 from gridloom.llm.jaccard import drop_near_duplicates
 from gridloom.llm.line_templates import drop_template_lines
 from gridloom.llm.tables import read_table
 from gridloom.llm.toxicity import drop_toxic, train_toxicity_model
-from gridloom.workspace import release
+from gridloom.session import build_session
+from gridloom.sinks.resumable import input_fingerprint
+from gridloom.sinks.revisions import Revisions
+from gridloom.workspace import release, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +90,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like :func:`run`, but keep each stage's table below ``output`` and give their paths by name.
+
+    A table appears only when it is complete. A run over the same inputs starts after the last stage
+    that an earlier one finished; changed inputs get a folder of their own.
+    """
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    settings = ([name for name, _ in STAGES], ByteLevelTokenizer().to_json())
+    key = input_fingerprint(inputs, read_table(spark, sf_dir, "benchmark"), settings)
+    revisions = Revisions(spark, f"{output}/corpus-{key}")
+    paths = {revision.label: revision.path for revision in revisions.completed()}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in paths:
+            with scratch_scope(spark), freeing_shuffle_files(spark):
+                with revisions.drafting(name) as draft:
+                    stage(spark, docs, sf_dir).write.parquet(draft)
+            paths[name] = revisions.completed()[-1].path
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder with the Parquet tables")
+    parser.add_argument("--output", required=True, help="folder that receives each stage's table")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    for name, path in run_resumably(spark, args.corpus, args.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
