@@ -48,6 +48,20 @@ def test_hits_equal_a_plain_search_on_odd_rows(spark, shard_bytes):
     assert_rows(found.select(*FOUND), contamination(docs, items))
 
 
+@pytest.mark.parametrize(("per_screen", "written"), [(3, [1, 1, 1]), (2, [52, 1, 1, 1])])
+def test_only_contaminated_documents_meet_every_shard(
+    spark, monkeypatch, written_rows, per_screen, written
+):
+    monkeypatch.setattr(decontamination, "SHARDS_PER_SCREEN", per_screen)
+    items = [(number, f"a{number} b{number} c{number}x") for number in range(9)]
+    docs = [(number, f"clean text {number}") for number in range(50)]
+    docs += [(50, None), (51, " and ".join(text for _, text in items))]
+    found = find_contamination(frame(spark, DOCS, docs), frame(spark, ITEMS, items), shard_bytes=30)
+    assert_rows(found.select(*FOUND), contamination(docs, items))
+    assert rows(found.where("NOT clean_text <=> text"), "doc_id") == [(51,)]
+    assert list(written_rows.values()) == written
+
+
 def test_a_hash_collision_is_no_hit(monkeypatch):
     monkeypatch.setattr(SequenceHasher, "__call__", lambda _, first, size: np.zeros_like(first))
     index = decontamination._index(pa.table({"item_id": ["x", "y"], "text": ["a b", "c d"]}), 10)
