@@ -6,6 +6,9 @@ from urllib.parse import quote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A null marker for CSV. With the default one Spark would read a quoted empty code as null too.
+NO_SUCH_TEXT = chr(0xFFFF)
+
 _PADDING = " \t\r\n"
 _DECIMAL = rf"\A[{_PADDING}]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[{_PADDING}]*+\z"
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'

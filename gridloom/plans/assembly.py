@@ -58,8 +58,13 @@ def _farm_rows(model: ModelDefinition) -> list[DataFrame]:
     ]
 
 
-def _overlay(model: ModelDefinition, base: Dataset, ratios: DataFrame, sets: DataFrame) -> Dataset:
-    """The base with generated rows after its own, and the capacity units rebuilt from the sets."""
+def overlay_model(
+    model: ModelDefinition, base: Dataset, ratios: DataFrame, sets: DataFrame
+) -> Dataset:
+    """The base with generated rows after its own, and the capacity units rebuilt from the sets.
+
+    The base's other files belong to the result too, and are copied when it is written.
+    """
     params = append_rows(
         base.params.where(F.col("param") != _UNITS),
         ratios,
@@ -104,7 +109,7 @@ def append_structure(model: ModelDefinition, base: Dataset) -> Build:
     ratios = chains.ratio_rows(network.edges(), model.settings)
     sets = materialize(extend_sets(existing, network.members(), model.spec))
     warnings = undeclared_fuels(model.spec, network.nodal_links(), existing)
-    return Build(_overlay(model, base, ratios, sets), ratios, {"undeclared_fuels": warnings})
+    return Build(overlay_model(model, base, ratios, sets), ratios, {"undeclared_fuels": warnings})
 
 
 def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataFrame) -> Build:
@@ -140,7 +145,7 @@ def land_water_model(model: ModelDefinition, base: Dataset, cluster_lines: DataF
     )
     sets = append_rows(extended.where(F.col("set_name") != MODE_SET), modes)
 
-    dataset = _overlay(model, base, ratios, sets)
+    dataset = overlay_model(model, base, ratios, sets)
     reports = {
         "undeclared_fuels": undeclared_fuels(model.spec, network.nodal_links(), existing),
         "created_fuels": listed.created_fuels(model.transformations, before_conversions),

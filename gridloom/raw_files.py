@@ -1,14 +1,14 @@
-"""Files that tasks list, open and copy themselves, through Arrow's file systems.
+"""Files that tasks list, open, copy and move themselves, through Arrow's file systems.
 
-Spark's readers skip empty files and cannot stop after a file's first line, and its writers cannot
-name a file or leave its bytes alone.
+Spark's readers skip empty and hidden files and cannot stop after a file's first line, and its
+writers cannot name a file or leave its bytes alone. Whatever a task does here it may safely do
+again, so a lost executor costs only a retry.
 """
 
 import hashlib
 import re
-import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import islice
@@ -21,13 +21,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom.filesystem import FileSystem
-from gridloom.operators.relational import spread
+from gridloom.functions.literals import constant_table
+from gridloom.operators.relational import spread, union_all
 from gridloom.workers import Batches, ship_with_tasks
+from gridloom.workspace import materialize
 
 ship_with_tasks(__name__)
 
 COPY_FIELDS = "file_path string, n_bytes bigint, digest string"
 
+# A task that has met this many entries leaves the folders that it has not opened to other tasks.
+ENTRIES_PER_WALK = 10_000
+
 _ROWS_PER_BATCH = 10_000
 _CHUNK_BYTES = 1 << 20
 _HEADER_BYTES = 1 << 16
@@ -40,9 +45,28 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
+def exists(uri: str) -> bool:
+    files, path = locate(uri)
+    return files.get_file_info(path).type != fs.FileType.NotFound
+
+
+def entries_in(uri: str) -> list[fs.FileInfo]:
+    """The files and folders directly in a folder, whatever their names."""
+    files, path = locate(uri)
+    kinds = (fs.FileType.File, fs.FileType.Directory)
+    return [entry for entry in files.get_file_info(fs.FileSelector(path)) if entry.type in kinds]
+
+
+def chunks_of(uri: str) -> Iterator[bytes]:
+    """The bytes of a file, in pieces that are equally long but for the last."""
+    files, path = locate(uri)
+    with files.open_input_file(path) as stream:
+        yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
+
+
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that appears only when it is complete, so that a task can safely be run again."""
+    """A file that appears only when it is complete."""
     files, path = locate(uri)
     folder = path.rpartition("/")[0]
     files.create_dir(folder)
@@ -52,7 +76,36 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     files.move(draft, path)
 
 
-def _flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], fields: str) -> DataFrame:
+def move_once(source: str, target: str) -> None:
+    """Move a file or folder, unless an earlier attempt has. Nothing is ever overwritten."""
+    if not exists(target):
+        files, path = locate(target)
+        files.create_dir(path.rpartition("/")[0])
+        files.move(locate(source)[1], path)
+
+
+def copy_file(source: str, target: str) -> str:
+    """Copy a file and return the SHA-256 of what was read."""
+    digest = hashlib.sha256()
+    with new_file(target) as copied:
+        for chunk in chunks_of(source):
+            digest.update(chunk)
+            copied.write(chunk)
+    return digest.hexdigest()
+
+
+def read_back(uri: str, expected_digest: str) -> tuple[int, str]:
+    """The size and SHA-256 of a copy, which has to be that of its original."""
+    size, digest = 0, hashlib.sha256()
+    for chunk in chunks_of(uri):
+        size += len(chunk)
+        digest.update(chunk)
+    if digest.hexdigest() != expected_digest:
+        raise OSError(f"{uri} differs from the file that it was copied from")
+    return size, digest.hexdigest()
+
+
+def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], fields: str) -> DataFrame:
     """The tuples that a function gives for the values of each row."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
@@ -65,41 +118,75 @@ def _flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], fields:
     return rows.mapInArrow(apply, fields)
 
 
-def _visible_children(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    entries = files.get_file_info(fs.FileSelector(folder))
-    return [entry for entry in entries if not entry.base_name.startswith(("_", "."))]
+def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Have tasks run an action on the values of each row, now."""
 
+    def apply(*values) -> tuple:
+        action(*values)
+        return ()
 
-def _files_at(files: fs.FileSystem, entry: fs.FileInfo) -> Iterator[str]:
-    """The file itself, or all visible files below a folder."""
-    if entry.is_file:
-        yield entry.path
-    elif entry.type == fs.FileType.Directory:
-        for child in _visible_children(files, entry.path):
-            yield from _files_at(files, child)
+    flat_map(rows, apply, "done boolean").write.format("noop").mode("append").save()
+
+
+def _names_in(folder: str) -> Iterator[tuple]:
+    return ((entry.base_name,) for entry in entries_in(folder))
+
+
+def list_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of everything directly in a folder."""
+    start = constant_table(spark, [(FileSystem(spark, folder).qualified(folder),)], "folder string")
+    return flat_map(start, _names_in, "name string")
 
 
-def _top_entries(folder: str, _: int) -> Iterator[tuple]:
-    return ((entry.base_name,) for entry in _visible_children(*locate(folder)))
+def _walk(root: str, unopened: Collection[str], budget: int, prefix: str) -> Iterator[tuple]:
+    waiting, n_met = [prefix], 0
+    while waiting and n_met < budget:
+        prefix = waiting.pop()
+        for entry in entries_in(f"{root}/{prefix}"):
+            path, n_met = prefix + entry.base_name, n_met + 1
+            yield path, not entry.is_file, entry.size if entry.is_file else None, None
+            if not (entry.is_file or path in unopened):
+                waiting.append(f"{path}/")
+    yield from ((None, None, None, prefix) for prefix in waiting)
 
 
-def _paths_at(folder: str, name: str) -> Iterator[tuple]:
-    files, root = locate(folder)
-    found = _files_at(files, files.get_file_info(f"{root}/{name}"))
-    return ((path.removeprefix(f"{root}/"),) for path in found)
+def list_entries(spark: SparkSession, folder: str, unopened: Collection[str] = ()) -> DataFrame:
+    """The ``file_path``, ``is_folder`` and ``n_bytes`` of everything below a folder, as it is now.
+
+    Hidden names count like any other. The ``unopened`` paths are listed, but not what is in them.
+    A small tree takes one job. In a large one, each pass deals out the folders still to be opened.
+    """
+    walk = partial(_walk, FileSystem(spark, folder).qualified(folder), unopened, ENTRIES_PER_WALK)
+    fields = "file_path string, is_folder boolean, n_bytes bigint, prefix string"
+    passes, waiting = [], constant_table(spark, [("",)], "prefix string")
+    while True:
+        passes.append(materialize(flat_map(waiting, walk, fields)))
+        waiting = passes[-1].select("prefix").dropna()
+        if waiting.isEmpty():
+            return union_all(passes).where("prefix IS NULL").drop("prefix")
+        waiting = spread(waiting, "prefix")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` of every visible file below a folder, the empty ones included."""
-    folder = FileSystem(spark, folder).qualified(folder)
-    entries = _flat_map(spark.range(0, 1, 1, 1), partial(_top_entries, folder), "name string")
-    return _flat_map(spread(entries, "name"), partial(_paths_at, folder), "file_path string")
+    is_visible_file = "NOT is_folder AND file_path NOT RLIKE '(^|/)[_.]'"
+    return list_entries(spark, folder).where(is_visible_file).select("file_path")
+
+
+def _visible_files(files: fs.FileSystem, entry: fs.FileInfo) -> Iterator[str]:
+    """The file itself, or all visible files below a folder."""
+    if entry.is_file:
+        yield entry.path
+    elif entry.type == fs.FileType.Directory:
+        for child in files.get_file_info(fs.FileSelector(entry.path)):
+            if not child.base_name.startswith(("_", ".")):
+                yield from _visible_files(files, child)
 
 
 def _first_line(folder: str, name: str) -> Iterator[tuple]:
     files, path = locate(f"{folder}/{name}")
     entry = files.get_file_info(path)
-    for file in _files_at(files, entry):
+    for file in _visible_files(files, entry):
         with files.open_input_stream(file) as stream:
             line = re.match(rb"[^\r\n]*", stream.read(_HEADER_BYTES))[0].decode("utf-8-sig")
         if line:
@@ -114,16 +201,12 @@ def first_lines(paths: DataFrame, folder: str) -> DataFrame:
     """
     read = partial(_first_line, FileSystem(paths.sparkSession, folder).qualified(folder))
     fields = "file_path string, is_folder boolean, first_line string"
-    return _flat_map(spread(paths.select("file_path"), "file_path"), read, fields)
+    return flat_map(spread(paths.select("file_path"), "file_path"), read, fields)
 
 
 def _copy(source: str, target: str, name: str) -> Iterator[tuple]:
-    files, path = locate(f"{source}/{name}")
-    with files.open_input_file(path) as original, new_file(f"{target}/{name}") as copied:
-        shutil.copyfileobj(original, copied, _CHUNK_BYTES)
-    files, path = locate(f"{target}/{name}")
-    with files.open_input_file(path) as copied:
-        yield name, copied.size(), hashlib.file_digest(copied, "sha256").hexdigest()
+    digest = copy_file(f"{source}/{name}", f"{target}/{name}")
+    yield name, *read_back(f"{target}/{name}", digest)
 
 
 def copy_files(paths: DataFrame, source: str, target: str) -> DataFrame:
@@ -133,4 +216,4 @@ def copy_files(paths: DataFrame, source: str, target: str) -> DataFrame:
     """
     ends = (FileSystem(paths.sparkSession, folder).qualified(folder) for folder in (source, target))
     dealt = spread(paths.select("file_path"), "file_path")
-    return _flat_map(dealt, partial(_copy, *ends), COPY_FIELDS)
+    return flat_map(dealt, partial(_copy, *ends), COPY_FIELDS)

@@ -2,12 +2,13 @@
 
 Each parameter is a Spark job of its own, and the jobs run side by side. Selecting one table from
 the long frame lets Spark drop the other tables' inputs from that job's plan. Parts keep the names
-that Spark gives them, so a table takes one rename however many it has.
+that Spark gives them, so a table takes one rename however many it has. Where the tables are as many
+as the data makes them, they share one job, and tasks rather than this process put them in place.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,26 @@ from gridloom.dataset import Dataset, expand_years
 from gridloom.filesystem import FileSystem, base_name
 from gridloom.functions.literals import constant_table, sql_in
 from gridloom.functions.numbers import plain_decimal
-from gridloom.functions.text import encode_name, escape_name
-from gridloom.operators.relational import filter_members
-from gridloom.raw_files import COPY_FIELDS, copy_files, list_files
-from gridloom.sinks.revisions import Revisions, current_folder
+from gridloom.functions.text import NO_SUCH_TEXT, decode_path, encode_name, escape_name
+from gridloom.operators.relational import filter_members, spread, union_all
+from gridloom.raw_files import (
+    copy_files,
+    entries_in,
+    exists,
+    for_each,
+    list_names,
+    move_once,
+    new_file,
+)
+from gridloom.sinks.base_files import REPORT_MARK, REPORTS, sort_out
+from gridloom.sinks.revisions import COMMIT_IN_TASKS, Revisions, current_folder
+from gridloom.workers import ship_with_tasks
 from gridloom.workspace import side_by_side
 
+ship_with_tasks(__name__)
+
 LINES_PER_PART = 500_000
-REPORTS = "reports"
-CARRIED_FILES = "carried_files"
+BASE_FILES = "base_files"
 
 _FORMAT = {
     "header": True,
@@ -64,11 +76,6 @@ def _writer_by(lines: DataFrame, column: str, single_file: bool) -> DataFrameWri
     return _writer(in_order, single_file).partitionBy(column)
 
 
-def _place(files: FileSystem, written: str, path: str, single_file: bool) -> None:
-    (source,) = files.children(written) if single_file else [written]
-    files.rename(source, path)
-
-
 def write_table(
     rows: DataFrame,
     index: Sequence[str],
@@ -92,7 +99,8 @@ def write_table(
     files = FileSystem(rows.sparkSession, path)
     with files.temporary_folder(path.rpartition("/")[0] or ".") as staging:
         _writer(as_lines(rows, index), single_file).csv(staging)
-        _place(files, staging, path, single_file)
+        (written,) = files.children(staging) if single_file else [staging]
+        files.rename(written, path)
 
 
 def _write_runs(rows: DataFrame, index: Sequence[str], path: str) -> int:
@@ -122,25 +130,43 @@ def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool
     write_table(rows, index, path, order, single_file)
 
 
+def _place_table(
+    staging: str, folder: str, header: str, single_file: bool, table: str, written: str | None
+) -> None:
+    """Move a written table to its path, or else a header alone, unless an earlier attempt has."""
+    if exists(f"{folder}/{table}"):
+        return
+    source = f"{staging}/{written or uuid.uuid4().hex}"
+    if not written:
+        with new_file(f"{source}/part-00000.csv") as part:
+            part.write(f"{header}\n".encode())
+    if single_file:
+        (part,) = (entry for entry in entries_in(source) if entry.base_name.startswith("part-"))
+        source = f"{source}/{part.base_name}"
+    move_once(source, f"{folder}/{table}")
+
+
 def write_tables(
     lines: DataFrame, folder: str, wanted: DataFrame | None = None, single_file: bool = False
 ) -> None:
-    """Write any number of tables with the same headings in one Spark job.
+    """Write any number of tables with the same headings, at paths that are still free.
 
     Each line has the path below the folder, ``table``, that it goes to. Those of the ``wanted``
-    tables that get no line are written as a header alone.
+    tables that get no line are written as a header alone. One job writes the lines and a second
+    places the tables, so this process does the same few file operations however many there are.
     """
     files = FileSystem(lines.sparkSession, folder)
+    folder, header = files.qualified(folder), ",".join(lines.drop("table").columns)
     with files.temporary_folder(folder) as staging:
-        _writer_by(lines, "table", single_file).csv(staging)
-        for written in files.children(staging):
-            path = f"{folder}/{unquote(base_name(written).removeprefix('table='))}"
-            files.make_folder(path.rpartition("/")[0])
-            _place(files, written, path, single_file)
-    header = ",".join(lines.drop("table").columns)
-    for (table,) in () if wanted is None else wanted.select("table").toLocalIterator():
-        if not files.exists(path := f"{folder}/{table}"):
-            files.write_line(path if single_file else f"{path}/part-00000.csv", header)
+        _writer_by(lines, "table", single_file).options(**COMMIT_IN_TASKS).csv(staging)
+        written = (
+            list_names(lines.sparkSession, staging)
+            .where("startswith(name, 'table=')")
+            .select(decode_path(F.regexp_replace("name", "^table=", "")).alias("table"), "name")
+        )
+        named = written if wanted is None else union_all([written, wanted.select("table")])
+        tables = spread(named, "table").groupBy("table").agg(F.max("name"))
+        for_each(tables, partial(_place_table, staging, folder, header, single_file))
 
 
 def write_sets(
@@ -166,32 +192,51 @@ def write_report(report: DataFrame, folder: str, name: str) -> None:
     files = FileSystem(report.sparkSession, folder)
     with files.temporary_folder(f"{folder}/{REPORTS}") as staging:
         report.write.options(**_FORMAT).csv(staging)
+        files.write_line(f"{staging}/{REPORT_MARK}", name)
         files.rename(staging, f"{folder}/{REPORTS}/{name}")
 
 
-def carry_over(spark: SparkSession, source: str, folder: str, own_tables: Iterable[str]) -> None:
-    """Complete a dataset folder with the files of another, of any type, byte for byte.
+def read_report(spark: SparkSession, folder: str, name: str, fields: str) -> DataFrame:
+    """A report of a dataset folder, with the given types; empty if the folder has no such one."""
+    path = f"{folder}/{REPORTS}/{name}"
+    if not FileSystem(spark, folder).exists(path):
+        return constant_table(spark, [], fields)
+    options = {**_FORMAT, "multiLine": True, "nullValue": NO_SUCH_TEXT}
+    return spark.read.schema(fields).options(**options).csv(path)
+
+
+def carry_over(
+    spark: SparkSession,
+    base: str,
+    folder: str,
+    own_tables: Iterable[str],
+    own_reports: Iterable[str] = (),
+) -> None:
+    """Complete a dataset folder with the other files of its base, of any name, byte for byte.
 
-    The folder's own tables are never replaced, and the other's reports and hidden files stay
-    behind. If anything is copied, the report ``carried_files`` lists the copies and marks the
-    work as done.
+    The folder's own tables and reports are never replaced; :mod:`gridloom.sinks.base_files` says
+    what else stays behind. The report ``base_files`` accounts for every file and marks the work
+    as done.
     """
-    if FileSystem(spark, folder).exists(f"{folder}/{REPORTS}/{CARRIED_FILES}"):
+    if FileSystem(spark, folder).exists(f"{folder}/{REPORTS}/{BASE_FILES}"):
         return
-    own = (base_name(table_path(folder, name)) for name in (*own_tables, FUEL_SET_ALIAS))
-    superseded = {*own, REPORTS}
-    if not superseded.issuperset(map(base_name, FileSystem(spark, source).children(source))):
-        stays_behind = sql_in("substring_index(file_path, '/', 1)", sorted(superseded))
-        paths = list_files(spark, source).where(f"NOT {stays_behind}")
-        write_report(copy_files(paths, source, folder), folder, CARRIED_FILES)
+    tables = (base_name(table_path(folder, name)) for name in (*own_tables, FUEL_SET_ALIAS))
+    reports = (f"{REPORTS}/{name}" for name in (*own_reports, BASE_FILES))
+    files = sort_out(spark, base, {*tables, *reports})
+    copies = copy_files(files.where("outcome = 'carried'"), base, folder)
+    account = [files.where("outcome <> 'carried'"), copies.withColumn("outcome", F.lit("carried"))]
+    write_report(union_all(account), folder, BASE_FILES)
+
+
+def base_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each file of a dataset's base, with the size and SHA-256 of its copy."""
+    fields = "file_path string, outcome string, n_bytes bigint, digest string"
+    return read_report(spark, folder, BASE_FILES, fields)
 
 
 def carried_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files carried over into a folder, with the size and SHA-256 that they had there."""
-    path = f"{folder}/{REPORTS}/{CARRIED_FILES}"
-    if not FileSystem(spark, folder).exists(path):
-        return constant_table(spark, [], COPY_FIELDS)
-    return spark.read.schema(COPY_FIELDS).options(**_FORMAT, multiLine=True).csv(path)
+    return base_file_outcomes(spark, folder).where("outcome = 'carried'").drop("outcome")
 
 
 def write_dataset(
@@ -204,17 +249,18 @@ def write_dataset(
 
     Nothing is taken over from earlier revisions, so a rerun cannot leave a stale table in it.
     """
-    spark = dataset.params.sparkSession
+    spark, reports = dataset.params.sparkSession, reports or {}
     with Revisions(spark, root).drafting() as draft:
-        side_by_side(
-            spark,
+        writes = [
             partial(write_sets, dataset.sets, dataset.set_names, draft, single_file),
             *(
                 partial(write_parameter, dataset, name, draft, single_file)
                 for name in dataset.layouts
             ),
-            *(partial(write_report, rows, draft, name) for name, rows in (reports or {}).items()),
-        )
+            *(partial(write_report, rows, draft, name) for name, rows in reports.items()),
+        ]
         if dataset.other_files:
-            carry_over(spark, dataset.other_files, draft, [*dataset.layouts, *dataset.set_names])
+            own = [*dataset.layouts, *dataset.set_names]
+            writes.insert(0, partial(carry_over, spark, dataset.other_files, draft, own, reports))
+        side_by_side(spark, *writes)
     return current_folder(spark, root)

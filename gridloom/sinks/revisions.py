@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 
 from gridloom.filesystem import FileSystem, base_name
 
+# Writer options with which tasks move their own files, instead of the end of the job moving them
+# one by one. Nobody reads a draft, so it does no harm that one fills bit by bit.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _LABEL = r"[A-Za-z0-9_.-]*"
 _NAME = re.compile(rf"rev-(\d+)-?({_LABEL})")
 

@@ -1,5 +1,6 @@
 """The Spark session and the input tables that the tests share."""
 
+import inspect
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridloom.filesystem import FileSystem
 from gridloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -80,3 +82,16 @@ def written_rows(spark, monkeypatch) -> dict[str, int]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     return counts
+
+
+@pytest.fixture
+def file_operations(monkeypatch) -> list[str]:
+    """The name of each file operation that this process, rather than a task, does in a test."""
+    calls = []
+
+    def counted(name, method):
+        return lambda *arguments: calls.append(name) or method(*arguments)
+
+    for name, method in inspect.getmembers(FileSystem, inspect.isfunction):
+        monkeypatch.setattr(FileSystem, name, counted(name, method))
+    return calls

@@ -50,6 +50,13 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path | str) -> dict[str, str]:
+    """The text of every file below a folder, hidden or not, by its path from there."""
+    root = Path(str(folder).removeprefix("file:"))
+    found = filter(Path.is_file, root.rglob("*"))
+    return {str(at.relative_to(root)): at.read_bytes().decode(errors="replace") for at in found}
+
+
 def table_lines(folder: str, name: str) -> list[str]:
     """The lines of a written table, with the header, which every part must have, once."""
     table = Path(folder.removeprefix("file:")) / f"{name}.csv"
@@ -59,7 +66,7 @@ def table_lines(folder: str, name: str) -> list[str]:
     return [header, *(line for lines in texts for line in lines[1:])]
 
 
-def fail_once(monkeypatch, owner: type, method: str, after: bool) -> None:
+def fail_once(monkeypatch, owner: object, method: str, after: bool) -> None:
     """Make the next call of a method stop the job, before or after doing its work."""
     original = getattr(owner, method)
 

@@ -22,6 +22,7 @@ from gridloom.sources.csv_folders import (
 )
 from gridloom.sources.tables import Tables, name_tables
 from gridloom.sources.text_files import TextFolder
+from gridloom.workspace import materialize
 from tests.support import SPARK_FAILURE, assert_rows, frame, rows, table_lines, write_files
 
 LIFE = "REGION,TECHNOLOGY,VALUE\n"
@@ -134,6 +135,40 @@ def test_a_table_takes_one_rename_however_many_parts_it_has(spark, tmp_path, mon
     assert_rows(numbered.select("line_no", "val"), [(n + 1, float(n)) for n in range(60)])
 
 
+def write_numbered_tables(spark, folder: Path, n_tables: int, single_file: bool = False) -> None:
+    """Write three lines to each table of an even number, and none to the others."""
+    wanted = spark.range(n_tables).selectExpr("id", "'set %' || (id % 3) || '/' || id || '.csv' table")
+    lines = wanted.where("id % 2 = 0").selectExpr("table", "explode(array(id, -1, id)) AS VALUE")
+    csv_folders.write_tables(lines, str(folder), wanted, single_file)
+    for number in range(n_tables):
+        expected = [] if number % 2 else [str(number), "-1", str(number)]
+        assert table_lines(f"{folder}/set %{number % 3}", number) == ["VALUE", *expected]
+    assert len(list(folder.iterdir())) == 3
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_many_tables_take_no_more_file_operations_here_than_few(
+    spark, tmp_path, file_operations, single_file
+):
+    write_numbered_tables(spark, tmp_path / "few", 4, single_file)
+    for_few = list(file_operations)
+    write_numbered_tables(spark, tmp_path / "many", 150, single_file)
+    assert file_operations == for_few * 2 and "rename" not in for_few
+    assert (tmp_path / "many/set %1/1.csv").is_file() == single_file
+
+
+def test_tables_can_be_placed_again_by_a_task_that_is_retried(spark, tmp_path, monkeypatch):
+    for_each = csv_folders.for_each
+
+    def twice(tables, place):
+        listed = materialize(tables)
+        for attempt in (listed.limit(3), listed, tables):
+            for_each(attempt, place)
+
+    monkeypatch.setattr(csv_folders, "for_each", twice)
+    write_numbered_tables(spark, tmp_path, 8)
+
+
 def test_lines_that_only_pass_through_are_not_shuffled(spark, tmp_path, monkeypatch, capsys):
     writer = csv_folders._writer
     monkeypatch.setattr(csv_folders, "_writer", lambda *args: args[0].explain() or writer(*args))
