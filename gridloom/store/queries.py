@@ -43,25 +43,38 @@ def bundle_ratio_rows(spark: SparkSession, sf_dir: str, output: str | None = Non
     )
 
 
-def publish_scenario(
-    spark: SparkSession, sf_dir: str, model: str = "atlas", scenario: str = "policy"
-) -> DataFrame:
-    """Publish a fresh model into one scenario; gives what the store holds afterwards."""
-    tables = Tables(spark, sf_dir)
+def _published(tables: Tables, model: str, scenario: str) -> tuple[ScenarioStore, int]:
+    """The store with a fresh model published into it, and its revision before that."""
     spec = load_spec(tables)
     network, store = side_by_side(
-        spark,
+        tables.spark,
         lambda: EnergyNetwork.generate(tables["country_nodes"], spec).materialized(),
         lambda: _copy_of_store(tables),
     )
-    members = fresh_sets(network.members(), spec)
+    members, before = fresh_sets(network.members(), spec), store.revision
     try:
         store.publish(model, scenario, members, FRESH_SET_NAMES, ratio_rows(network.edges()))
     except UnknownModelError as error:
         log.warning("nothing was published: %s", error)
+    return store, before
+
+
+def publish_scenario(
+    spark: SparkSession, sf_dir: str, model: str = "atlas", scenario: str = "policy"
+) -> DataFrame:
+    """Publish a fresh model into one scenario; gives what the store holds afterwards."""
+    store, _ = _published(Tables(spark, sf_dir), model, scenario)
     return store.summary()
 
 
+def publication_changes(
+    spark: SparkSession, sf_dir: str, model: str = "atlas", scenario: str = "policy"
+) -> DataFrame:
+    """Publish a fresh model; gives what that did to each stored set and parameter."""
+    store, before = _published(Tables(spark, sf_dir), model, scenario)
+    return store.changes(since=before)
+
+
 def replace_scenario_parameter(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
     """Reset the policy inputs to the base lines, empty the drought outputs, give all entries."""
     tables = Tables(spark, sf_dir)
@@ -99,3 +112,10 @@ def export_stored_scenarios(
     root = output_folder(spark, output, "scenarios")
     folder = export.export_scenarios(Tables(spark, sf_dir)["store_docs"], root)
     return export.read_exported(spark, folder)
+
+
+def exported_tables(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Export the scenarios of a store; gives every table written, with its header and length."""
+    pages = _copy_of_store(Tables(spark, sf_dir)).pages()
+    folder = export.export_scenarios(pages, output_folder(spark, output, "scenarios"))
+    return export.list_exported(spark, folder)

@@ -4,6 +4,9 @@ Documents are grouped by model, scenario and name. Set documents have no scenari
 model's scenarios share them. Every group has a folder of its own. A change is one revision, which
 holds new folders for the groups that it replaces and a manifest of where each group now is. So no
 other group is rewritten, and a job that stops leaves the store either as it was or changed.
+
+The manifest also has each group's counts and total. Which models and sets exist, how large they are
+and what a revision changed is answered from it alone, so a write opens no page but its own.
 """
 
 import logging
@@ -17,14 +20,16 @@ from gridloom.catalog import ACTIVITY_RATIOS, FUEL_SET_ALIAS
 from gridloom.filesystem import batched_listing
 from gridloom.functions.literals import constant_table
 from gridloom.operators.joins import join_lookup
-from gridloom.operators.relational import filter_members, union_all
-from gridloom.sinks.revisions import Revisions
+from gridloom.operators.relational import filter_members, last_seen, spread, union_all
+from gridloom.sinks.revisions import COMMIT_IN_TASKS, Revisions
 from gridloom.store.documents import (
     BUNDLE_SIZE,
+    BUNDLES_PER_FILE,
     ENTRIES_TYPE,
     MEMBERS_TYPE,
     bundle_rows,
     bundle_yearly_rows,
+    cut_into_pages,
     entries_total,
     paginate,
     unpack_entries,
@@ -35,11 +40,17 @@ log = logging.getLogger(__name__)
 
 GROUP = ("model_name", "scenario", "doc_name")
 
-# A set can be larger than a row should be, so a document is stored as pages. ``first_item`` counts
-# the items on its earlier pages. A row without ``doc_id`` only says that its group was replaced.
-_HEAD = "model_name string, scenario string, doc_name string, doc_id bigint"
-_SCHEMA = f"{_HEAD}, first_item bigint, members {MEMBERS_TYPE}, entries {ENTRIES_TYPE}"
-_MANIFEST = "model_name string, scenario string, doc_name string, folder string, revision int"
+# A document can be larger than a row should be, so it is stored as pages. ``first_item`` counts the
+# items on its earlier pages.
+_GROUP_FIELDS = "model_name string, scenario string, doc_name string"
+_HEAD = f"{_GROUP_FIELDS}, doc_id bigint, first_item bigint"
+_PAGE = f"{_HEAD}, members {MEMBERS_TYPE}, entries {ENTRIES_TYPE}"
+_SIZES = "n_items bigint, total double"
+_MANIFEST = (
+    f"{_GROUP_FIELDS}, folder string, revision int, n_files bigint, n_docs bigint, "
+    f"newest_doc bigint, {_SIZES}"
+)
+_N_ITEMS = "bigint(coalesce(array_size(members), 0)) + coalesce(array_size(entries), 0)"
 
 
 class UnknownModelError(LookupError):
@@ -51,59 +62,125 @@ def document_name(set_name: str) -> str:
     return FUEL_SET_ALIAS if set_name == "FUEL" else set_name
 
 
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("folder", F.md5(F.to_json(F.array(*GROUP))))
+
+
 class ScenarioStore:
-    """The documents in a folder."""
+    """The documents in a folder.
 
-    def __init__(self, spark: SparkSession, folder: str, bundle_size: int = BUNDLE_SIZE):
+    A page has at most ``bundle_size`` items, and a file about ``per_file`` full pages of one group.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        bundle_size: int = BUNDLE_SIZE,
+        per_file: int = BUNDLES_PER_FILE,
+    ):
         self._spark = spark
         self._revisions = Revisions(spark, folder)
         self._bundle_size = bundle_size
+        self._per_file = per_file
 
-    def load(self, documents: DataFrame) -> None:
-        """Import whole documents; they replace any that the store has in the same groups."""
-        self._write(documents.withColumn("first_item", F.lit(0).cast("bigint")))
+    @property
+    def revision(self) -> int:
+        """The number of the newest change, or 0 if there has been none."""
+        return self._revisions.next_number() - 1
+
+    def groups(self, revision: int | None = None) -> DataFrame:
+        """The manifest, now or as of a revision: every group that has a document.
+
+        Each has the ``revision`` and ``folder`` that hold it, its ``n_files``, ``n_docs`` and
+        ``n_items``, the id of its ``newest_doc`` and the ``total`` of its values.
+        """
+        known = self._revisions.completed()
+        earlier = [change for change in known if revision is None or change.number <= revision]
+        return self._read(_MANIFEST, [f"{change.path}/manifest" for change in earlier[-1:]])
+
+    def has_model(self, model: str) -> bool:
+        return not self.groups().where(F.col("model_name") == model).isEmpty()
+
+    def summary(self) -> DataFrame:
+        """The number of documents and items in each group, and the total of its values."""
+        return self.groups().select(*GROUP, "n_docs", "n_items", "total")
+
+    def changes(self, since: int) -> DataFrame:
+        """Whether each group was ``inserted``, ``replaced``, ``emptied`` or ``kept`` since then.
 
-    def groups(self) -> DataFrame:
-        """The manifest: each group with the ``revision`` and ``folder`` that hold it."""
-        completed = self._revisions.completed()
-        return self._read(_MANIFEST, [f"{newest.path}/manifest" for newest in completed[-1:]])
+        ``old_items`` and ``new_items`` are null for a group that was or is not there.
+        """
+        sides = [
+            self.groups(revision).select(*GROUP, F.struct("revision", "n_items").alias(name))
+            for name, revision in (("old", since), ("new", None))
+        ]
+        outcome = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'emptied'
+                          WHEN old.revision = new.revision THEN 'kept' ELSE 'replaced' END"""
+        return (
+            union_all(sides)
+            .groupBy(*GROUP)
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .selectExpr(
+                *GROUP, f"{outcome} AS outcome", "old.n_items old_items", "new.n_items new_items"
+            )
+        )
 
-    def pages(self, groups: Column | str = "TRUE") -> DataFrame:
+    def pages(self, groups: Column | str = "TRUE", revision: int | None = None) -> DataFrame:
         """The pages of the groups that meet a condition. No file of another group is opened."""
-        paths = {revision.number: revision.path for revision in self._revisions.completed()}
+        paths = {change.number: change.path for change in self._revisions.completed()}
         # Spark lists the files of a scan on its own side, so their folders are needed here.
-        chosen = self.groups().where(groups).select("revision", "folder").toLocalIterator()
-        folders = [f"{paths[revision]}/pages/folder={folder}" for revision, folder in chosen]
-        return self._read(_SCHEMA, folders).where("doc_id IS NOT NULL")
+        chosen = self.groups(revision).where(groups).select("revision", "folder").toLocalIterator()
+        return self._read(_PAGE, [f"{paths[number]}/pages/folder={at}" for number, at in chosen])
 
-    def entries(self, groups: Column | str = "scenario IS NOT NULL") -> DataFrame:
+    def entries(
+        self, groups: Column | str = "scenario IS NOT NULL", revision: int | None = None
+    ) -> DataFrame:
         """Every parameter entry of the groups that meet a condition."""
-        return unpack_entries(self.pages(groups)).drop("doc_id", "place")
+        return unpack_entries(self.pages(groups, revision)).drop("doc_id", "place")
 
-    def set_members(self) -> DataFrame:
-        """The members of each model's newest document of each set, with their ``member_no``."""
-        pages = self.pages("scenario IS NULL")
+    def set_members(self, model: str | None = None) -> DataFrame:
+        """The members, by ``member_no``, of the newest document of each set, of one model or all."""
+        is_chosen = F.isnull("scenario") & (model is None or F.col("model_name") == model)
         key = ["model_name", "doc_name"]
-        newest = pages.groupBy(*key).agg(F.max("doc_id").alias("doc_id"))
+        newest = self.groups().where(is_chosen).selectExpr(*key, "newest_doc AS doc_id")
+        pages = self.pages(is_chosen)
         return (
             join_lookup(pages, newest, [*key, "doc_id"], ["first_item"], "left_semi")
             .selectExpr(*key, "first_item", "posexplode(members) AS (place, member)")
             .selectExpr(*key, "first_item + place + 1 AS member_no", "member.*")
         )
 
-    def summary(self) -> DataFrame:
-        """The number of documents and items in each group, and the total of its values."""
-        items = "coalesce(array_size(members), 0) + coalesce(array_size(entries), 0)"
-        return (
-            self.pages()
-            .select(*GROUP, "doc_id", F.expr(f"{items} AS n_items"), entries_total().alias("total"))
-            .groupBy(*GROUP)
-            .agg(
-                F.count_distinct("doc_id").alias("n_docs"),
-                F.sum("n_items").alias("n_items"),
-                F.sum("total").alias("total"),
-            )
+    def set_outcomes(self, model: str, set_names: Iterable[str]) -> dict[str, str]:
+        """Whether a model's document of each set would be ``inserted``, ``replaced`` or ``skipped``.
+
+        A set is skipped if no model has one of that name, because then the store does not know it.
+        """
+        names = [document_name(name) for name in set_names]
+        stored = (
+            filter_members(self.groups().where("scenario IS NULL"), "doc_name", names)
+            .groupBy("doc_name")
+            .agg(F.bool_or(F.col("model_name") == model))
         )
+        outcomes = dict.fromkeys(names, "skipped")
+        for name, model_has_it in stored.collect():
+            outcomes[name] = "replaced" if model_has_it else "inserted"
+        return outcomes
+
+    def load(self, documents: DataFrame) -> None:
+        """Import whole documents; they replace any that the store has in the same groups.
+
+        However the input is partitioned, a group is gathered into as few files as its size allows,
+        and a large one is dealt over that many tasks.
+        """
+        located = _with_folder(documents)
+        n_files = f"ceil(sum(greatest({_N_ITEMS}, 1)) / {self._bundle_size * self._per_file})"
+        large = located.groupBy("folder").agg(F.expr(f"{n_files} AS n_files")).where("n_files > 1")
+        page = ["doc_id", "first_item"]
+        pages = cut_into_pages(located, self._bundle_size)
+        file_no = F.pmod(F.hash(*page), F.coalesce("n_files", F.lit(1)))
+        placed = join_lookup(pages, large, ["folder"], page, "left").withColumn("file_no", file_no)
+        self._write([spread(placed, "folder", "file_no")])
 
     def replace_parameter(self, model: str, scenario: str, name: str, rows: DataFrame) -> None:
         """Make the rows, in the order of their ``position``, all of a parameter in one scenario.
@@ -111,17 +188,13 @@ class ScenarioStore:
         Without rows the parameter is emptied.
         """
         named = rows.withColumn("param", F.lit(name))
-        bundles = bundle_rows(named, ["position"], self._bundle_size)
-        self._write(self._parameter_pages(model, scenario, [name], bundles))
+        bundles = bundle_rows(named, ["position"], self._bundle_size, self._per_file)
+        self._write([_parameter_pages(model, scenario, bundles)], [(model, scenario, name)])
 
     def upsert_sets(self, model: str, members: DataFrame, names: Iterable[str]) -> dict[str, str]:
-        """Make each named set the model's only document of that name.
-
-        Returns whether each document was ``inserted``, ``replaced`` or ``skipped``. A set is
-        skipped if no model has one of that name, because then the store does not know it.
-        """
-        outcomes = self._set_outcomes(model, names)
-        self._write(self._set_pages(model, members, outcomes))
+        """Make each named set the model's only document of that name; see :meth:`set_outcomes`."""
+        outcomes = self.set_outcomes(model, names)
+        self._write([self._set_pages(model, members, outcomes)])
         return outcomes
 
     def publish(
@@ -131,77 +204,78 @@ class ScenarioStore:
 
         The rows of ``ratios`` list their ``years``. Returns what :meth:`upsert_sets` does.
         """
-        if self.pages(F.col("model_name") == model).isEmpty():
+        if not self.has_model(model):
             raise UnknownModelError(f"the store has no model named {model!r}")
-        outcomes = self._set_outcomes(model, names)
+        outcomes = self.set_outcomes(model, names)
         set_pages, bundles = side_by_side(
             self._spark,
             lambda: self._set_pages(model, members, outcomes),
-            lambda: bundle_yearly_rows(ratios, self._bundle_size),
+            lambda: bundle_yearly_rows(ratios, self._bundle_size, self._per_file),
         )
-        self._write(set_pages, self._parameter_pages(model, scenario, ACTIVITY_RATIOS, bundles))
+        replaced = [(model, scenario, name) for name in ACTIVITY_RATIOS]
+        self._write([set_pages, _parameter_pages(model, scenario, bundles)], replaced)
         return outcomes
 
     def _read(self, schema: str, folders: list[str]) -> DataFrame:
         with batched_listing(self._spark):
             return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, *pages: DataFrame) -> None:
-        rows = union_all(pages).to(StructType.fromDDL(_SCHEMA))
-        folder = F.md5(F.to_json(F.array(*GROUP))).alias("folder")
-        revision = F.lit(self._revisions.next_number()).alias("revision")
+    def _write(self, pages: Iterable[DataFrame], replaced: Iterable[tuple] = ()) -> None:
+        """Replace the groups that have pages, and empty those of ``replaced`` that have none."""
+        rows = _with_folder(union_all(pages).to(StructType.fromDDL(_PAGE)))
+        sized = rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
+        number = F.lit(self._revisions.next_number())
         with self._revisions.drafting() as draft:
-            rows.select("*", folder).write.parquet(f"{draft}/pages", partitionBy="folder")
-            written = self._read(_SCHEMA, [f"{draft}/pages"]).select(*GROUP, folder, revision)
-            places = self.groups().unionByName(written).groupBy(*GROUP, "folder")
-            places.agg(F.max("revision").alias("revision")).write.parquet(f"{draft}/manifest")
+            sized.write.options(**COMMIT_IN_TASKS).parquet(f"{draft}/pages", partitionBy="folder")
+            written = self._describe(f"{draft}/pages")
+            emptied = constant_table(self._spark, replaced, _GROUP_FIELDS)
+            changed = union_all([written, emptied]).withColumn("revision", number)
+            versions = self.groups().unionByName(changed)
+            newest = last_seen(versions, GROUP, F.struct("revision", F.isnotnull("folder")))
+            newest.where("folder IS NOT NULL").write.parquet(f"{draft}/manifest")
 
-    def _set_outcomes(self, model: str, set_names: Iterable[str]) -> dict[str, str]:
-        names = [document_name(name) for name in set_names]
-        stored = (
-            filter_members(self.pages("scenario IS NULL"), "doc_name", names)
-            .groupBy("doc_name")
-            .agg(F.bool_or(F.col("model_name") == model))
+    def _describe(self, folder: str) -> DataFrame:
+        """The manifest rows of newly written pages, from their narrow columns alone."""
+        pages = self._read(f"{_HEAD}, {_SIZES}", [folder]).withColumn("file", F.input_file_name())
+        described = pages.groupBy(*GROUP).agg(
+            F.count_distinct("file").alias("n_files"),
+            F.count_distinct("doc_id").alias("n_docs"),
+            F.max("doc_id").alias("newest_doc"),
+            F.sum("n_items").alias("n_items"),
+            F.sum("total").alias("total"),
         )
-        outcomes = dict.fromkeys(names, "skipped")
-        for name, model_has_it in stored.collect():
-            outcomes[name] = "replaced" if model_has_it else "inserted"
-        if skipped := [name for name in names if outcomes[name] == "skipped"]:
-            log.warning("skipping sets that the store does not know: %s", ", ".join(skipped))
-        return outcomes
+        return _with_folder(described)
 
     def _set_pages(self, model: str, members: DataFrame, outcomes: dict[str, str]) -> DataFrame:
+        """The pages of the sets that are not skipped. A blank one stands for an empty set too."""
         names = [name for name, outcome in outcomes.items() if outcome != "skipped"]
+        if skipped := sorted(outcomes.keys() - names):
+            log.warning("skipping sets that the store does not know: %s", ", ".join(skipped))
         named = members.withColumn(
             "doc_name", F.expr(f"IF(set_name = 'FUEL', '{FUEL_SET_ALIAS}', set_name)")
         )
-        member = F.struct("code", "descr", "color")
-        pages = paginate(
-            filter_members(named, "doc_name", names),
-            "doc_name",
-            ["position"],
-            member,
-            self._bundle_size,
-        ).select(
+        size, member = self._bundle_size, F.struct("code", "descr", "color")
+        chosen = filter_members(named, "doc_name", names)
+        pages = paginate(chosen, "doc_name", ["position"], member, size, self._per_file)
+        blanks = [(name, 0) for name in names]
+        blank_pages = constant_table(self._spark, blanks, "doc_name string, page_no bigint")
+        file_no = F.expr(f"page_no DIV {self._per_file}")
+        placed = union_all([pages, blank_pages]).withColumn("file_no", file_no)
+        return spread(placed, "doc_name", "file_no").select(
             F.lit(model).alias("model_name"),
             "doc_name",
             F.expr("0L AS doc_id"),
-            F.expr(f"page_no * {self._bundle_size} AS first_item"),
+            F.expr(f"page_no * {size} AS first_item"),
             F.col("items").alias("members"),
         )
-        blank_pages = constant_table(self._spark, [(model, None, name, 0) for name in names], _HEAD)
-        return union_all([blank_pages, pages])
 
-    def _parameter_pages(
-        self, model: str, scenario: str, names: Iterable[str], bundles: DataFrame
-    ) -> DataFrame:
-        pages = bundles.select(
-            F.lit(model).alias("model_name"),
-            F.lit(scenario).alias("scenario"),
-            F.col("param").alias("doc_name"),
-            F.col("bundle_no").alias("doc_id"),
-            F.expr("0L AS first_item"),
-            "entries",
-        )
-        marks = [(model, scenario, name, None) for name in names]
-        return union_all([constant_table(self._spark, marks, _HEAD), pages])
+
+def _parameter_pages(model: str, scenario: str, bundles: DataFrame) -> DataFrame:
+    return bundles.select(
+        F.lit(model).alias("model_name"),
+        F.lit(scenario).alias("scenario"),
+        F.col("param").alias("doc_name"),
+        F.col("bundle_no").alias("doc_id"),
+        F.expr("0L AS first_item"),
+        "entries",
+    )

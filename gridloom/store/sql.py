@@ -40,6 +40,19 @@ SELECT model_name, scenario, doc_name, count(*) AS n_docs, sum(n_items)::BIGINT
 FROM (FROM kept UNION ALL FROM published WHERE 'atlas' IN (SELECT model_name FROM store_docs))
 GROUP BY ALL"""
 
+PUBLICATION_CHANGES = f"""
+SELECT model_name, scenario, doc_name,
+       CASE WHEN max(before) IS NULL THEN 'inserted' WHEN max(n_items) IS NULL THEN 'emptied'
+            WHEN model_name = 'atlas' AND if(
+                scenario IS NULL, doc_name IN (SELECT doc_name FROM ({_NEW_MEMBERS})),
+                scenario = 'policy' AND doc_name IN ('InputActivityRatio', 'OutputActivityRatio'))
+            THEN 'replaced' ELSE 'kept' END AS outcome,
+       sum(before)::BIGINT AS old_items, max(n_items) AS new_items
+FROM (SELECT model_name, scenario, doc_name,
+             coalesce(len(members), 0) + coalesce(len(entries), 0) AS before
+      FROM store_docs UNION ALL BY NAME FROM ({STORE_AFTER_PUBLISHING}))
+GROUP BY model_name, scenario, doc_name"""
+
 SET_DOCUMENTS_AFTER_UPSERT = f"""
 WITH new_sets AS ({_NEW_MEMBERS}),
 stored AS (FROM store_docs WHERE scenario IS NULL
@@ -97,3 +110,18 @@ WHERE region_code <> '' AND technology <> '' AND fuel <> '' AND op_mode + model_
 QUALIFY val NOTNULL AND row_number() OVER (
     PARTITION BY model_name, scenario, param, region_code, technology, fuel, op_mode, model_year
     ORDER BY doc_id DESC, place DESC) = 1"""
+
+EXPORTED_TABLES = f"""
+WITH parameters AS (
+    SELECT DISTINCT model_name, scenario, doc_name AS param FROM store_docs WHERE scenario NOTNULL),
+stored_sets AS (
+    SELECT model_name, if(doc_name = 'COMMODITY', 'FUEL', doc_name) AS param,
+           list_unique(flatten(list([item.code FOR item IN coalesce(members, [])]))) AS n_lines
+    FROM store_docs WHERE scenario IS NULL GROUP BY 1, 2)
+SELECT model_name, scenario, param AS table_name,
+       'REGION,TECHNOLOGY,FUEL,MODE_OF_OPERATION,YEAR,VALUE' AS header, count(val) AS n_lines
+FROM parameters LEFT JOIN ({EXPORTED_SCENARIOS}) USING (model_name, scenario, param) GROUP BY ALL
+UNION ALL
+SELECT model_name, scenario, param, 'VALUE', n_lines::BIGINT
+FROM stored_sets JOIN (SELECT DISTINCT model_name, scenario FROM parameters) USING (model_name)
+ANTI JOIN parameters USING (model_name, scenario, param)"""

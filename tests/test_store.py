@@ -1,5 +1,8 @@
 """Bundles and the scenario store."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,11 +10,11 @@ from gridloom.catalog import INPUT_RATIO
 from gridloom.dataset import expand_years
 from gridloom.settings import Settings
 from gridloom.sinks.revisions import Revisions
-from gridloom.store.documents import COORDINATES, bundle_rows, bundle_yearly_rows
-from gridloom.store.export import export_scenarios
+from gridloom.store.documents import COORDINATES, MEMBERS_TYPE, bundle_rows, bundle_yearly_rows
+from gridloom.store.export import export_scenarios, read_exported
 from gridloom.store.scenarios import ScenarioStore, UnknownModelError
 from gridloom.structure.chains import ratio_rows
-from tests.support import fail_once, frame, rows, table_lines
+from tests.support import SPARK_FAILURE, fail_once, frame, rows, table_lines
 
 EDGES = "side string, technology string, fuel string, op_mode int, val double"
 MEMBERS = "set_name string, code string, position int, descr string, color string"
@@ -90,6 +93,85 @@ def test_replacements_never_touch_or_open_another_group(spark, store, ratios):
     assert rows(baseline) == [("demo", "baseline", INPUT_RATIO, "R", "T", "F", "1", "2022", 2.0)]
 
 
+def test_decisions_need_no_page_but_those_just_written(spark, store, ratios):
+    loaded = store.revision
+    # All stored pages are corrupted on purpose, so that opening any of them would fail.
+    for uri in store.pages().inputFiles():
+        Path(uri.removeprefix("file:")).write_bytes(b"torn")
+    assert store.has_model("other") and not store.has_model("absent")
+    assert store.set_outcomes("other", ["FUEL"]) == {"COMMODITY": "replaced"}
+
+    members = frame(spark, MEMBERS, [("FUEL", "GAS", 1)])
+    outcomes = store.publish("demo", "policy", members, ["FUEL", "YEAR"], ratios)
+    assert outcomes == {"COMMODITY": "inserted", "YEAR": "skipped"}
+    assert rows(store.set_members("demo"), "code") == [("GAS",)]
+    assert rows(store.changes(since=loaded)) == [
+        ("demo", "baseline", INPUT_RATIO, "kept", 1, 1),
+        ("demo", "policy", INPUT_RATIO, "inserted", None, 20),
+        ("demo", "policy", "OutputActivityRatio", "emptied", 1, None),
+        ("demo", None, "COMMODITY", "inserted", None, 1),
+        ("other", None, "COMMODITY", "kept", 1, 1),
+    ]
+    with pytest.raises(SPARK_FAILURE):
+        store.set_members("other").collect()
+
+
+def test_an_empty_set_stays_known_and_an_earlier_revision_stays_readable(spark, store):
+    loaded = store.revision
+    store.upsert_sets("other", frame(spark, MEMBERS, []), ["FUEL"])
+    assert store.set_members().isEmpty()
+    assert store.set_outcomes("demo", ["FUEL"]) == {"COMMODITY": "inserted"}
+    changed = store.changes(since=loaded).where("outcome <> 'kept'")
+    assert rows(changed) == [("other", None, "COMMODITY", "replaced", 1, 0)]
+    assert rows(store.pages("scenario IS NULL", loaded), "members.code") == [(["OLD"],)]
+
+
+def test_a_model_whose_last_parameter_is_emptied_is_gone(spark, tmp_path, ratios):
+    store = ScenarioStore(spark, str(tmp_path))
+    assert store.revision == 0 and not store.has_model("demo")
+    lines = expand_years(ratios).withColumn("position", F.col("model_year"))
+    store.replace_parameter("demo", "dry", INPUT_RATIO, lines)
+    assert store.has_model("demo")
+    store.replace_parameter("demo", "dry", INPUT_RATIO, lines.limit(0))
+    assert not store.has_model("demo")
+
+
+def files_per_group(store: ScenarioStore) -> list[int]:
+    counts = sorted(Counter(Path(uri).parent for uri in store.pages().inputFiles()).values())
+    assert counts == sorted(count for (count,) in rows(store.groups(), "n_files"))
+    return counts
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_loading_makes_a_file_per_group_and_still_spreads_a_large_one(spark, tmp_path):
+    entry = "named_struct('c', array('R', 'T', 'F', '1', '2030'), 'v', double({}))"
+    head = ("id AS doc_id", "'demo' AS model_name", "'dry' AS scenario")
+    scattered = spark.range(0, 12 * 8, 1, 8).selectExpr(
+        *head, "string(id % 12) AS doc_name", f"array({entry.format('id')}) AS entries"
+    )
+    large = spark.range(0, 1, 1, 1).selectExpr(
+        *head, "'large'", f"transform(sequence(1, 1000), n -> {entry.format('n')})"
+    )
+    documents = scattered.union(large).withColumn("members", F.lit(None).cast(MEMBERS_TYPE))
+    store = ScenarioStore(spark, str(tmp_path / "store"), bundle_size=10, per_file=5)
+    store.load(documents)
+
+    *small, spread = files_per_group(store)
+    assert small == [1] * 12 and 3 <= spread <= 1000 // 50
+    pages = store.pages("doc_name = 'large'")
+    assert set(rows(pages.selectExpr("size(entries)"))) == {(10,)}
+    assert rows(store.summary().where("doc_name = 'large'"), "n_docs", "n_items") == [(1, 1000)]
+    exported = read_exported(spark, export_scenarios(pages, str(tmp_path / "export")))
+    assert rows(exported, "val") == [(1000.0,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_publishing_gathers_the_bundles_of_a_group_too(spark, store, ratios):
+    members = frame(spark, MEMBERS, [("FUEL", f"F{place}", place) for place in range(20)])
+    store.publish("demo", "policy", members, ["FUEL"], ratios)
+    assert files_per_group(store) == [1] * 4
+
+
 def test_an_export_has_empty_tables_sets_and_a_quarantine(spark, tmp_path):
     entries = [{"c": ["R", "T", "F", "1", year], "v": None} for year in ("2030", "soon", "")]
     documents = [
