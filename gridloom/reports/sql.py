@@ -1,7 +1,12 @@
 """DuckDB statements of the exact reports, which tests compare the Spark jobs with."""
 
 from gridloom.sources.sql import BASE_LINES
-from gridloom.translation.sql import ANNUAL_DEMAND, TRANSLATED_PARAMETERS
+from gridloom.translation.sql import (
+    ANNUAL_DEMAND,
+    HOURS_OF_THE_YEAR,
+    REMAPPED_TIMESLICES,
+    TRANSLATED_PARAMETERS,
+)
 
 _PLANT_ROWS = f"""
 FROM ({TRANSLATED_PARAMETERS})
@@ -35,6 +40,36 @@ SELECT node, model_year, coalesce(made, 0) AS supply, coalesce(needed, 0) AS dem
        supply / nullif(demand, 0) AS coverage
 FROM generation FULL JOIN load USING (node, model_year)"""
 
+PEAK_LOADS = f"""
+WITH plants AS MATERIALIZED ({_PLANT_ROWS}),
+remapped AS MATERIALIZED ({REMAPPED_TIMESLICES}),
+slices AS (
+    SELECT regional AS timeslice, sum(n_days) AS n_hours FROM ({HOURS_OF_THE_YEAR}) GROUP BY ALL),
+loads AS (
+    SELECT fuel[7:11] AS node, model_year, timeslice,
+           sum(demands.val * coalesce(remapped.val, if(has_profile, 0, 0.125)))
+               / (31.536 * any_value(n_hours) / 8760) AS power
+    FROM (FROM ({ANNUAL_DEMAND}), slices) demands
+    LEFT JOIN remapped USING (fuel, model_year, timeslice)
+    LEFT JOIN (SELECT DISTINCT fuel, model_year, true AS has_profile FROM remapped)
+    USING (fuel, model_year)
+    WHERE demands.val NOTNULL AND length(fuel) = 13 AND fuel[4:6] = 'ELC' AND fuel LIKE '%02'
+    GROUP BY 1, 2, 3),
+peaks AS (
+    SELECT node, model_year, min(timeslice) AS timeslice, peak_load
+    FROM (SELECT *, max(power) OVER (PARTITION BY node, model_year) AS peak_load FROM loads)
+    WHERE peak_load - power <= 1e-9 * abs(peak_load) GROUP BY ALL)
+SELECT node, model_year, timeslice, peak_load,
+       coalesce(sum(capacity * coalesce(remapped.val, flat, 1)), 0) AS available_capacity,
+       available_capacity / nullif(peak_load, 0) AS coverage
+FROM peaks
+LEFT JOIN (SELECT technology, technology[7:11] AS node, model_year, val AS capacity FROM plants
+           WHERE param = 'ResidualCapacity') USING (node, model_year)
+LEFT JOIN remapped USING (technology, timeslice, model_year)
+LEFT JOIN (SELECT technology, timeslice, model_year, val AS flat FROM plants
+           WHERE param = 'CapacityFactor') USING (technology, timeslice, model_year)
+GROUP BY node, model_year, timeslice, peak_load"""
+
 TECHNOLOGY_DATA_SHEET = f"""
 WITH figures AS (FROM ({TRANSLATED_PARAMETERS}) WHERE region_code = 'GLOBAL' AND technology NOTNULL)
 FROM (SELECT technology, model_year,

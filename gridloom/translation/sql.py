@@ -148,3 +148,47 @@ fits AS (
 SELECT country, fuel, model_year, exp(intercept + slope * model_year) AS val,
        exp(slope) AS growth_factor, n_points
 FROM fits JOIN {YEARS} ON model_year > last_year"""
+
+HOURS_OF_THE_YEAR = """
+SELECT m, h, day(last_day(make_date(2023, m, 1))) AS n_days,
+       'S' || (m + 5) // 6 || 'D' || (h + 5) // 6 AS regional
+FROM range(1, 13) months(m), range(1, 25) hours(h)"""
+
+REMAPPED_TIMESLICES = f"""
+WITH covered AS (
+    SELECT DISTINCT node, timeslice, m, h, n_days, regional
+    FROM (SELECT *, coalesce(start_hour, 1) AS a, coalesce(end_hour, 25) AS b
+          FROM national_timeslices), ({HOURS_OF_THE_YEAR})
+    WHERE (coalesce(len(months), 0) = 0 OR list_contains(months, m))
+      AND if(b < a, h >= a OR h < b, h >= a AND h < b)),
+common AS (
+    SELECT node, timeslice, regional, sum(n_days) AS shared,
+           sum(sum(n_days)) OVER (PARTITION BY node, timeslice) AS whole
+    FROM covered GROUP BY node, timeslice, regional),
+means AS (
+    SELECT country, param, if(param = 'CapacityFactor', technology, fuel) AS source_code,
+           if(param = 'CapacityFactor', 'PowerPlants', 'SpecifiedDemand') AS tech_class,
+           if(param = 'SpecifiedAnnualDemand', NULL, timeslice) AS timeslice, model_year,
+           avg(val) AS v
+    FROM ({NATIONAL_LINES}) WHERE val NOTNULL AND model_year BETWEEN 2022 AND 2050
+    GROUP BY 1, 2, 3, 4, 5, 6),
+given AS (
+    SELECT param, regional_code, model_year, country, node, source_code, regional,
+           if(param = 'CapacityFactor', sum(v * shared) / sum(shared), sum(v * shared / whole)) AS x
+    FROM means JOIN ({FLAT_CROSSWALK}) USING (country, tech_class, source_code)
+    JOIN common USING (node, timeslice)
+    WHERE param IN ('CapacityFactor', 'SpecifiedDemandProfile') GROUP BY 1, 2, 3, 4, 5, 6, 7),
+weighed AS (
+    SELECT given.*, greatest(coalesce(v, 0), 0) AS weight
+    FROM given LEFT JOIN (FROM means WHERE param = 'SpecifiedAnnualDemand')
+    USING (country, source_code, model_year)),
+totals AS (
+    SELECT param, regional_code, model_year, sum(weight) AS total, count(*) AS n_sources
+    FROM (SELECT DISTINCT * EXCLUDE (regional, x) FROM weighed) GROUP BY ALL)
+SELECT param, 'GLOBAL' AS region_code,
+       if(param = 'CapacityFactor', regional_code, NULL) AS technology,
+       if(param = 'CapacityFactor', NULL, regional_code) AS fuel, regional AS timeslice, model_year,
+       CASE WHEN param = 'CapacityFactor' THEN avg(x) WHEN total > 0 THEN sum(x * weight) / total
+            ELSE sum(x) / n_sources END AS val
+FROM weighed JOIN totals USING (param, regional_code, model_year)
+GROUP BY param, regional_code, regional, model_year, total, n_sources"""

@@ -84,7 +84,7 @@ def _national_slices(national: DataFrame, settings: Settings) -> DataFrame:
     lines = filter_members(national, "param", ["CapacityFactor", DEMAND_PROFILE, ANNUAL_DEMAND])
     return (
         clip_years(lines, settings.horizon)
-        .where("val IS NOT NULL AND (param = 'CapacityFactor' OR val >= 0)")
+        .where("val IS NOT NULL")
         .groupBy(
             "country",
             "param",
@@ -110,11 +110,14 @@ def _slices_at_nodes(
 
 
 def _source_shapes(slices: DataFrame, settings: Settings) -> DataFrame:
-    """Each source's ``shape`` over the regional timeslices of a year, and any annual ``demand``."""
-    moved = f"""IF({_IS_RATE}, try_divide(sum(val * hours[#]), sum(hours[#])),
-                   sum(val * try_divide(hours[#], length)))"""
+    """Each source's ``shape`` over the regional timeslices of a year, and any annual ``demand``.
+
+    The shape is null for a timeslice with which the source shares no hours.
+    """
+    moved = f"""IF({_IS_RATE}, sum(val * nullif(hours[#], 0)) / sum(nullif(hours[#], 0)),
+                   sum(val * nullif(hours[#], 0) / nullif(length, 0)))"""
     return (
-        slices.groupBy(*_FIGURE, "source_code")
+        slices.groupBy(*_FIGURE, "node", "source_code")
         .agg(
             F.expr(f"array({_each(moved, settings)}) AS shape"),
             F.expr(f"max(val) FILTER (WHERE param = '{ANNUAL_DEMAND}' AND val > 0) AS demand"),
@@ -124,15 +127,11 @@ def _source_shapes(slices: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _regional_shapes(sources: DataFrame, settings: Settings) -> DataFrame:
-    """The pooled ``shape`` of each regional code and year, and the ``whole`` to divide it by."""
+    """The pooled ``shape`` of each regional code and year."""
     pooled = f"""CASE WHEN {_IS_RATE} THEN avg(shape[#])
-                      WHEN count(demand) = count(*) THEN sum(shape[#] * demand)
-                      ELSE sum(shape[#]) END"""
-    return (
-        sources.groupBy(*_FIGURE)
-        .agg(F.expr(f"array({_each(pooled, settings)}) AS shape"), F.count("*").alias("n_sources"))
-        .withColumn("whole", F.expr(f"IF({_IS_RATE}, 1, {_each('shape[#]', settings, ' + ')})"))
-    )
+                      WHEN count(demand) > 0 THEN sum(shape[#] * coalesce(demand, 0)) / sum(demand)
+                      ELSE sum(shape[#]) / count(*) END"""
+    return sources.groupBy(*_FIGURE).agg(F.expr(f"array({_each(pooled, settings)}) AS shape"))
 
 
 def remap_timeslices(
@@ -146,15 +145,16 @@ def remap_timeslices(
     A capacity factor is a rate, so a regional timeslice gets the hour-weighted mean of the slices
     that overlap it, averaged over the plant's sources. A demand share is an amount, so it is
     divided among the timeslices that it overlaps. A commodity's sources are weighted by their
-    annual demand if all of them have one, and its shares add up to 1 in each year.
+    annual demand, where one that is absent or negative weighs nothing, or equally if none has any.
+    Shares are not rescaled, so a national profile that does not add up to 1 stays visible.
 
-    A timeslice that no national value overlaps has no capacity factor and no share of the demand.
-    Values whose label covers no hours go nowhere; :func:`unknown_timeslices` lists them.
+    A timeslice that no national value overlaps has no row. Values whose label covers no hours go
+    nowhere; :func:`unknown_timeslices` lists them.
     """
     slices = _slices_at_nodes(national, crosswalk, calendars, settings)
     return (
         _regional_shapes(_source_shapes(slices, settings), settings)
-        .selectExpr("*", "posexplode(shape) AS (place, part)")
+        .selectExpr("*", "posexplode(shape) AS (place, val)")
         .selectExpr(
             f"IF({_IS_RATE}, 'CapacityFactor', '{DEMAND_PROFILE}') AS param",
             f"{sql_literal(settings.region)} AS region_code",
@@ -162,8 +162,7 @@ def remap_timeslices(
             f"IF({_IS_RATE}, NULL, regional_code) AS fuel",
             f"{sql_array(settings.timeslices)}[place] AS timeslice",
             "model_year",
-            "try_divide(part, whole) AS val",
-            "n_sources",
+            "val",
         )
         .where("val IS NOT NULL")
     )

@@ -1,10 +1,8 @@
 """Hand-worked translations."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridloom.settings import Settings
-from gridloom.sources.tables import Tables
 from gridloom.translation.figures import translate_parameter
 from gridloom.translation.rules import Rule
 from gridloom.translation.timeslices import remap_timeslices
@@ -126,8 +124,8 @@ def test_a_label_covers_each_hour_of_its_entries_once_and_no_others(spark):
         ("VERANO", None, 9, 9),
         ("verano", [], 1, 25),
     ]
-    shares = {name: share for name, share in remapped(spark, lines, calendar).items() if share}
-    assert shares == pytest.approx({"S2D1": 6 / 8, "S2D4": 2 / 8})
+    shares = remapped(spark, lines, calendar)
+    assert shares == pytest.approx({"S2D1": 0.4 * 6 / 8, "S2D4": 0.4 * 2 / 8})
 
 
 def test_demand_shares_are_weighted_by_annual_demand(spark):
@@ -138,13 +136,21 @@ def test_demand_shares_are_weighted_by_annual_demand(spark):
         line("SpecifiedAnnualDemand", "FARM", 2.0),
     ]
     assert remapped(spark, lines, settings=DAY_AND_NIGHT) == pytest.approx(
-        {"S1D": 0.0, "S1N": 0.75, "S2D": 0.125, "S2N": 0.125}
+        {"S1N": 0.75, "S2D": 0.125, "S2N": 0.125}
     )
 
 
-def test_remapped_profiles_add_up_to_one_on_untidy_tables(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
-    shapes = remap_timeslices(tables.national(), tables["crosswalk"], tables["national_timeslices"])
-    profiles = shapes.where("fuel IS NOT NULL")
-    totals = rows(profiles.groupBy("fuel", "model_year").agg(F.sum("val").alias("total")), "total")
-    assert totals and [total for (total,) in totals] == pytest.approx([1.0] * len(totals))
+@pytest.mark.parametrize(
+    ("town", "farm", "town_share"),
+    [([6.0], [], 1.0), ([6.0], [2.0, -4.0], 1.0), ([0.0], [None], 0.5), ([1.0], [7.0, -1.0], 0.25)],
+)
+def test_a_source_without_positive_demand_counts_only_if_none_has_any(spark, town, farm, town_share):
+    lines = [
+        line("SpecifiedDemandProfile", "TOWN", 1.0, timeslice="WET_NIGHT"),
+        line("SpecifiedDemandProfile", "FARM", 1.0, timeslice="WET_DAY"),
+        *(line("SpecifiedAnnualDemand", "TOWN", demand) for demand in town),
+        *(line("SpecifiedAnnualDemand", "FARM", demand) for demand in farm),
+    ]
+    assert remapped(spark, lines, settings=DAY_AND_NIGHT) == pytest.approx(
+        {"S1N": town_share, "S1D": 1 - town_share}
+    )
