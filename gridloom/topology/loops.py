@@ -6,7 +6,9 @@ a loop of six steps takes walks of three steps forward and two back.
 
 Following every suspect through a commodity with very many steps would multiply the two. So such
 *hubs* are searched from once, in both directions, and a walk through a hub is put together from
-those halves. Suspects follow only hub-free walks, of which each has a bounded number.
+those halves. Suspects follow only hub-free walks, of which each has a bounded number. A search
+from a hub costs as much as one from a suspect, so where suspects are the fewer, as in a dense
+network with few slips, they follow all their walks themselves and nothing is a hub.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.relational import union_all
 from gridloom.topology.network import PROCESS, conversion_steps
-from gridloom.workspace import materialize, release
+from gridloom.workspace import materialize, release, side_by_side
 
 _STEP = [*PROCESS, "in_fuel", "out_fuel", "gain"]
 _ENDS = ["in_fuel", "out_fuel"]
@@ -70,9 +72,16 @@ def _best_walks(origins: DataFrame, moves: DataFrame, max_length: int) -> DataFr
     return union_all(levels).drop("reach")
 
 
+def _hubs(steps: DataFrame, ends: DataFrame, hub_degree: int) -> Lookup:
+    """The commodities with very many steps, or none if there are no more suspects than those."""
+    busy = _degrees(steps).where(F.col("more") > hub_degree).select("fuel")
+    n_busy, n_suspects = side_by_side(steps.sparkSession, busy.count, ends.count)
+    return Lookup(busy.where(F.lit(n_busy < n_suspects)))
+
+
 def _walks(steps: DataFrame, ends: DataFrame, max_length: int, hub_degree: int) -> DataFrame:
     """The best walks ``ahead`` of and ``behind`` suspects, and ``from_hub`` and ``to_hub``."""
-    hubs = Lookup(_degrees(steps).where(F.col("more") > hub_degree).select("fuel"))
+    hubs = _hubs(steps, ends, hub_degree)
     both_ways = "stack(2, '{}', in_fuel, out_fuel, '{}', out_fuel, in_fuel) (search, here, there)"
     hub_free = _by_both_ends(steps, hubs, "left_anti")
     moves = hub_free.selectExpr(both_ways.format("ahead", "behind"), "gain").union(
