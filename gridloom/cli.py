@@ -7,10 +7,13 @@ from pyspark.sql import SparkSession
 
 from gridloom.ingestion.deliveries import ingest_folders
 from gridloom.plans import jobs
+from gridloom.plans.collapsing import write_collapsed
 from gridloom.plans.pools import split_by_pool
+from gridloom.plans.pruning import write_pruned
 from gridloom.session import build_session
+from gridloom.sinks.sync import plan_sync, sync_folder
 from gridloom.sources import config
-from gridloom.sources.csv_folders import read_dataset
+from gridloom.sources.csv_folders import read_dataset, read_whole_folder
 from gridloom.store.export import export_scenarios
 from gridloom.store.scenarios import ScenarioStore
 from gridloom.workspace import scratch_scope
@@ -19,6 +22,9 @@ _OPTIONS = {
     "structure": "YAML file with the countries, sectors, fuels, plants and land uses",
     "crosswalk": "YAML file with the national codes of each node",
     "base": "folder with the base dataset",
+    "dataset": "folder with a finished dataset, or the output folder of another command",
+    "solver": "folder that the solver reads",
+    "archive": "folder that keeps what is taken out of the solver's",
     "national": "folder with a subfolder of tables per country",
     "clusters": "folder with the land cluster files",
     "inbox": "folder with files delivered as <delivery>/<country>/<Name>.csv",
@@ -36,6 +42,9 @@ _COMMANDS = {
     "publish": ("build a fresh model into a stored scenario", "structure store model scenario"),
     "land": ("build energy, land and water structure", "structure clusters output"),
     "split": ("cut a dataset into one per power pool", "structure base output"),
+    "prune": ("drop technologies that cannot run or serve no demand", "dataset output"),
+    "collapse": ("merge the nodes of each country into one", "structure dataset output"),
+    "sync": ("make the solver's folder equal to a dataset", "dataset solver archive"),
     "export-store": ("write every stored scenario as a dataset", "store output"),
     "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
 }
@@ -53,15 +62,24 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--base", help=f"{_OPTIONS['base']}, if the model has one")
         if name == "translate-resumably":
             command.add_argument("--archive", help="folder that takes the output's older revisions")
-        if name not in ("ingest", "export-store"):
+        if name == "sync":
+            command.add_argument("--dry-run", action="store_true", help="only count what differs")
+        if name not in ("ingest", "export-store", "prune", "sync"):
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
-        if name in ("assemble", "append", "translate", "fresh", "land"):
+        if name in ("assemble", "append", "translate", "fresh", "land", "prune", "collapse"):
             command.add_argument(
                 "--single-file", action="store_true", help="write each table as one plain file"
             )
     return parser
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> str:
+    folders = (spark, args.dataset, args.solver)
+    files = plan_sync(*folders) if args.dry_run else sync_folder(*folders, args.archive)
+    counts = sorted(files.groupBy("outcome").count().collect())
+    return f"{args.solver}: " + ", ".join(f"{count} {outcome}" for outcome, count in counts)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
     calendar = config.read_document(args.calendar) if args.calendar else {}
     settings = config.calendar_settings(calendar)
@@ -94,6 +112,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
             return jobs.build_land_water_model(model, args.base, args.clusters, output, prefixes)
         case "split":
             return split_by_pool(read_dataset(spark, args.base), model.countries, args.output)
+        case "prune":
+            dataset = read_whole_folder(spark, args.dataset)
+            return write_pruned(dataset, args.output, args.single_file)
+        case "collapse":
+            dataset = read_whole_folder(spark, args.dataset)
+            return write_collapsed(dataset, model.countries, args.output, args.single_file)
+        case "sync":
+            return _sync(spark, args)
         case "export-store":
             return export_scenarios(ScenarioStore(spark, args.store).pages(), args.output)
         case _:

@@ -1,13 +1,14 @@
 """Whole-dataset jobs over a folder of Parquet tables."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.catalog import INDEX_COLUMNS, PARAMETER_COLUMNS
-from gridloom.dataset import coerce_integers, numbered_members
-from gridloom.plans import assembly, jobs, pools
+from gridloom.dataset import Dataset, coerce_integers, numbered_members
+from gridloom.plans import assembly, collapsing, jobs, pools, pruning
 from gridloom.plans.definition import ModelDefinition
 from gridloom.plans.export import export_tables
 from gridloom.plans.refresh import RefreshableDataset
@@ -59,12 +60,47 @@ def refresh_after_late_delivery(
     return dataset.refresh(national.where(is_late), "late")
 
 
+def _assembled(tables: Tables) -> Dataset:
+    model, base = ModelDefinition.from_tables(tables), name_tables(tables.base())
+    return assembly.assemble(model, base, tables.national(), tables["crosswalk"]).dataset
+
+
 def split_model_by_power_pool(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Assemble the model, write it as one dataset per power pool and read those back."""
     tables = Tables(spark, sf_dir)
-    model, base = ModelDefinition.from_tables(tables), name_tables(tables.base())
-    dataset = assembly.assemble(model, base, tables.national(), tables["crosswalk"]).dataset
-    folder = pools.split_by_pool(dataset, model.countries, output_folder(spark, output, "pools"))
+    dataset, root = _assembled(tables), output_folder(spark, output, "pools")
+    folder = pools.split_by_pool(dataset, tables["country_nodes"], root)
     return pools.read_pools(spark, folder, dataset.layouts).select("grid", *PARAMETER_COLUMNS)
+
+
+def prune_dead_technologies(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the assembled model without what can never run or serves no demand; read it back."""
+    dataset = _assembled(Tables(spark, sf_dir))
+    folder = pruning.write_pruned(dataset, output_folder(spark, output, "pruned"))
+    return read_dataset(spark, folder).rows().select(*PARAMETER_COLUMNS)
+
+
+def dead_technologies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The technologies that pruning would take out of the assembled model, each with its reason."""
+    return pruning.find_dead(_assembled(Tables(spark, sf_dir)))
+
+
+def collapse_nodes_to_countries(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the base dataset with one node per country, and read it back."""
+    tables = Tables(spark, sf_dir)
+    base, root = name_tables(tables.base()), output_folder(spark, output, "collapsed")
+    complete = replace(base, set_names=base.set_names | {"FUEL", "TECHNOLOGY"})
+    folder = collapsing.write_collapsed(complete, tables["country_nodes"], root)
+    return read_dataset(spark, folder).rows().select(*PARAMETER_COLUMNS)
+
+
+def collapsed_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The base codes that merging each country's nodes renames or drops, with their new names."""
+    tables = Tables(spark, sf_dir)
+    return collapsing.changed_codes(tables.base(), tables["country_nodes"])

@@ -2,8 +2,9 @@
 
 from gridloom.catalog import CORE_LAYOUTS, INDEX_COLUMNS
 from gridloom.land import sql as land
-from gridloom.sources.sql import BASE_LINES
+from gridloom.sources.sql import BASE_LINES, BASE_SET_MEMBERS
 from gridloom.structure import sql as structure
+from gridloom.topology.sql import depths_in
 from gridloom.translation.sql import (
     AVERAGED,
     FEEDING_LINES,
@@ -109,3 +110,66 @@ named AS (
                    ELSE [] END AS its_countries
     FROM ({ASSEMBLED_DATASET}))
 SELECT grid, {KEY}, val FROM named JOIN pools ON list_has_all(countries, its_countries)"""
+
+_WITH_DEAD = f"""
+WITH RECURSIVE assembled AS MATERIALIZED ({ASSEMBLED_DATASET}),
+edges AS MATERIALIZED (
+    SELECT DISTINCT if(param = 'InputActivityRatio', 'in', 'out') AS side, technology, fuel, op_mode
+    FROM assembled
+    WHERE param IN ('InputActivityRatio', 'OutputActivityRatio') AND val > 0
+      AND technology NOTNULL AND fuel NOTNULL AND op_mode NOTNULL),
+unmet AS (FROM edges ANTI JOIN ({depths_in("FROM edges")}) USING (fuel) WHERE side = 'in'),
+running AS MATERIALIZED (FROM edges ANTI JOIN unmet USING (technology, op_mode)),
+useful AS (
+    SELECT technology, op_mode FROM running
+    WHERE technology LIKE 'EXP%' OR side = 'out' AND fuel IN (
+        SELECT fuel FROM assembled
+        WHERE param IN ('SpecifiedAnnualDemand', 'SpecifiedDemandProfile'))
+    UNION
+    SELECT giver.technology, giver.op_mode
+    FROM useful JOIN running taker USING (technology, op_mode)
+    JOIN running giver ON giver.fuel = taker.fuel AND giver.side = 'out' AND taker.side = 'in'),
+dead AS (
+    SELECT DISTINCT technology,
+           if(technology IN (SELECT technology FROM running), 'serves_no_demand', 'cannot_run')
+               AS reason
+    FROM edges ANTI JOIN useful USING (technology))"""
+
+DEAD_TECHNOLOGIES = f"{_WITH_DEAD} FROM dead"
+PRUNED_DATASET = f"{_WITH_DEAD} FROM assembled ANTI JOIN dead USING (technology)"
+
+_NEW_CODES = f"""
+WITH merged AS (
+    SELECT map(list(node), list(country || 'XX')) AS node_of
+    FROM ({structure.NUMBERED_NODES}) WHERE length(node) = 5)
+SELECT set_name, code, CASE
+    WHEN set_name = 'TECHNOLOGY' AND code LIKE 'TRN%' AND length(code) = 13 THEN CASE
+        WHEN node_of[code[4:8]] = node_of[code[9:13]] THEN NULL
+        ELSE 'TRN' || coalesce(node_of[code[4:8]], code[4:8])
+                   || coalesce(node_of[code[9:13]], code[9:13]) END
+    WHEN set_name = 'TECHNOLOGY' AND code LIKE 'MIN%' OR length(code) < 8 THEN code
+    WHEN node_of[code[-5:]] NOTNULL THEN code[:-6] || node_of[code[-5:]]
+    WHEN code[-2:] IN ('01', '02') AND node_of[code[-7:-3]] NOTNULL
+        THEN code[:-8] || node_of[code[-7:-3]] || code[-2:]
+    ELSE code END AS new_code
+FROM merged,
+     (SELECT 'TECHNOLOGY' AS set_name, technology AS code FROM ({BASE_LINES})
+      UNION SELECT 'FUEL', fuel FROM ({BASE_LINES})
+      UNION SELECT set_name, code FROM ({BASE_SET_MEMBERS})
+            WHERE set_name IN ('TECHNOLOGY', 'FUEL'))"""
+
+COLLAPSED_CODES = f"FROM ({_NEW_CODES}) WHERE code IS DISTINCT FROM new_code"
+
+COLLAPSED_DATASET = f"""
+WITH codes AS ({_NEW_CODES}),
+counted AS (
+    FROM ({BASE_LINES}) QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY line_id DESC) = 1)
+SELECT param, region_code, t.new_code AS technology, f.new_code AS fuel, emission, timeslice,
+       op_mode, model_year,
+       if(param IN ('ResidualCapacity', 'TotalAnnualMaxCapacity', 'SpecifiedAnnualDemand'),
+          sum(val), avg(val)) AS val
+FROM counted
+LEFT JOIN codes t ON t.set_name = 'TECHNOLOGY' AND t.code = counted.technology
+LEFT JOIN codes f ON f.set_name = 'FUEL' AND f.code = counted.fuel
+WHERE counted.technology IS NULL OR t.new_code IS NOT NULL
+GROUP BY param, region_code, t.new_code, f.new_code, emission, timeslice, op_mode, model_year"""

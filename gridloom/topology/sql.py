@@ -14,7 +14,7 @@ FROM (FROM ({NETWORK_EDGES})
 WHERE technology NOTNULL AND fuel NOTNULL AND op_mode NOTNULL AND val > 0 GROUP BY ALL"""
 
 
-def _depths(edges: str) -> str:
+def depths_in(edges: str) -> str:
     """Each pass adds the outputs of the processes whose inputs have all been made by then."""
     return f"""
     WITH RECURSIVE flows AS MATERIALIZED ({edges}),
@@ -34,7 +34,7 @@ def _depths(edges: str) -> str:
 PRODUCIBLE_COMMODITIES = f"""
 SELECT fuel, depth IS NOT NULL AS producible, depth
 FROM (SELECT DISTINCT fuel FROM ({COUNTED_EDGES}))
-LEFT JOIN ({_depths(COUNTED_EDGES)}) USING (fuel)"""
+LEFT JOIN ({depths_in(COUNTED_EDGES)}) USING (fuel)"""
 
 _CLOSED_EDGES = f"FROM ({COUNTED_EDGES}) WHERE NOT regexp_matches(technology, '^IMP|^MIN(.*IN)?T$')"
 
@@ -43,8 +43,8 @@ SELECT fuel, CASE WHEN closed.depth NOTNULL THEN 'domestic' WHEN whole.depth NOT
                   THEN 'import_only' ELSE 'unserved' END AS verdict,
        whole.depth AS open_depth, closed.depth AS closed_depth
 FROM ({DEMAND_COMMODITIES})
-LEFT JOIN ({_depths(COUNTED_EDGES)}) whole USING (fuel)
-LEFT JOIN ({_depths(_CLOSED_EDGES)}) closed USING (fuel)"""
+LEFT JOIN ({depths_in(COUNTED_EDGES)}) whole USING (fuel)
+LEFT JOIN ({depths_in(_CLOSED_EDGES)}) closed USING (fuel)"""
 
 _STEPS = f"""
 edges AS MATERIALIZED ({COUNTED_EDGES}),

@@ -162,6 +162,13 @@ def test_a_fresh_model_follows_a_year_list_with_gaps(run):
     assert "GLOBAL,PWRGASAAASO01,GASAAA,2,2030,2.5" in table_lines(folder, "InputActivityRatio")
 
 
+def test_a_fresh_model_can_be_collapsed_to_its_countries(run):
+    folder = run("collapse", "structure", "output", dataset=run("fresh", "structure", "output"))
+    plants = [code for code in table_lines(folder, "TECHNOLOGY") if code.startswith("PWRGAS")]
+    assert plants == ["PWRGASAAAXX01", "PWRGASBBBXX01"]
+    assert "GLOBAL,PWRGASAAAXX01,GASAAA,2,2030,2.5" in table_lines(folder, "InputActivityRatio")
+
+
 def test_a_fresh_model_can_go_to_the_store(spark, run, tmp_path):
     store = ScenarioStore(spark, str(tmp_path / "store"))
     store.load(frame(spark, "store_docs", [(1, "demo", None, "YEAR", [], None)]))
