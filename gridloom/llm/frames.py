@@ -6,6 +6,7 @@ name, carry all others along untouched, and replace a column that has the name o
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,6 +115,29 @@ def map_texts(
     return map_batches(rows, apply, fields)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], fields: str
+) -> DataFrame:
+    """The tuples that ``function`` makes of each task's stream of rows, given as tuples too.
+
+    What it has made is sent on whenever it reaches a new batch, so long texts do not pile up.
+    """
+    schema = arrow_schema(fields)
+
+    def apply(batches: Batches) -> Batches:
+        n_read = 0
+
+        def given() -> Iterator[tuple]:
+            nonlocal n_read
+            for n_read, batch in enumerate(batches):
+                yield from zip(*(column.to_pylist() for column in batch.columns))
+
+        for _, made in groupby(function(given()), lambda _: n_read):
+            yield pa.record_batch(list(zip(*made)), schema)
+
+    return map_batches(rows, apply, fields)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow form of a DDL schema."""
     return to_arrow_schema(StructType.fromDDL(fields))

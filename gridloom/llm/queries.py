@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import bpe, toxicity
 from gridloom.llm.byte_level import ByteLevelTokenizer
+from gridloom.llm.clustering import cluster_vectors
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.embeddings import link_embeddings
 from gridloom.llm.jaccard import jaccard_join
@@ -12,6 +13,7 @@ from gridloom.llm.language import identify_language, train_language_model
 from gridloom.llm.line_templates import drop_template_lines
 from gridloom.llm.substrings import remove_repeats
 from gridloom.llm.tables import read_table
+from gridloom.llm.wrappers import extract_main_text
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -82,3 +84,23 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     decoded = bpe.decode(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster and distance, with the inertias and a digest of its centroid."""
+    assignments, clusters = cluster_vectors(read_table(spark, sf_dir, "embeddings"), seed=3)
+    (total,) = clusters.selectExpr("IF(count(inertia) = count(*), try_sum(inertia), NULL)").first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("bigint").alias("inertia"),
+        F.expr("sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    return assignments.join(F.broadcast(described), "cluster").select(
+        *assignments.columns, *described.columns[1:]
+    )
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text, by wrappers induced from all pages."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))

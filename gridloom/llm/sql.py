@@ -74,3 +74,42 @@ reached AS (
 SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_links,
        min(origin) AS component_id, vec_id = min(origin) AS kept
 FROM reached r GROUP BY vec_id"""
+
+
+def _assigned_to(centroids: str) -> str:
+    return f"""
+    SELECT row_no, vec_id, point, cluster, centroid,
+           list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, centroid)]) AS distance
+    FROM points, {centroids}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1"""
+
+
+def _lloyd_pass(number: int) -> str:
+    """Division truncates, so a sum is first lowered to a multiple of the count."""
+    return f"""
+    centroids_{number + 1} AS MATERIALIZED (
+        SELECT cluster, coalesce(mean, centroid) AS centroid
+        FROM centroids_{number} LEFT JOIN (
+            SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS mean
+            FROM (SELECT cluster, i, sum(point[i]) AS total, count(*) AS n
+                  FROM ({_assigned_to(f"centroids_{number}")}), range(1, 65) AS places(i)
+                  GROUP BY ALL)
+            GROUP BY cluster) USING (cluster))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+           [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster,
+           point AS centroid
+    FROM points QUALIFY cluster < 8),
+{",".join(map(_lloyd_pass, range(10)))}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_assigned_to("centroids_10")})"""

@@ -1,8 +1,9 @@
 """A corpus kept as Parquet tables in one folder.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has
-``doc_id`` and ``toxic``; ``benchmark`` has ``item_id`` and ``text``; and ``embeddings`` has
-``vec_id`` and ``embedding``.
+``doc_id`` and ``toxic``; ``benchmark`` has ``item_id`` and ``text``; ``embeddings`` has ``vec_id``
+and ``embedding``; ``pages`` has ``page_id``, ``url`` and ``html``; and ``conversations`` has
+``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,10 +1,15 @@
 """The corpus queries on whole tables: against SQL, or by their accuracy on held-out rows."""
 
+import html
+import re
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.llm import queries, sql
 from gridloom.llm.tables import read_table
+from gridloom.llm.wrappers import extract_main_text
 from tests.llm.plain import sha256
 from tests.support import assert_rows, rows
 
@@ -13,6 +18,7 @@ from tests.support import assert_rows, rows
     ("query", "statement"),
     [
         (queries.benchmark_contamination, sql.BENCHMARK_CONTAMINATION),
+        (queries.embedding_clusters, sql.EMBEDDING_CLUSTERS),
         (queries.near_duplicate_documents, sql.NEAR_DUPLICATE_DOCUMENTS),
         (queries.near_duplicate_embeddings, sql.NEAR_DUPLICATE_EMBEDDINGS),
         (queries.repeated_passages, sql.REPEATED_PASSAGES),
@@ -50,3 +56,17 @@ def test_every_document_survives_the_round_trip(spark, data_dir):
     texts = rows(read_table(spark, folder, "documents"), "doc_id", "text")
     digests = queries.bpe_round_trip(spark, folder).select("doc_id", "decoded_sha256")
     assert_rows(digests, [(doc_id, sha256(text)) for doc_id, text in texts])
+
+
+def test_main_texts_are_the_articles_even_if_no_markup_says_where_they_are(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    pages, expected = read_table(spark, folder, "pages"), []
+    for page_id, url, markup in rows(pages, "page_id", "url", "html"):
+        pieces = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", markup)[0])
+        blocks = (" ".join(html.unescape(piece).split()) for piece in pieces)
+        text = "\n\n".join(filter(None, blocks))
+        expected.append((page_id, url, text, len(text)))
+    assert_rows(queries.page_main_texts(spark, folder), expected)
+
+    unmarked = F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>")
+    assert_rows(extract_main_text(pages.withColumn("html", unmarked)), expected)
