@@ -140,7 +140,7 @@ class ScenarioStore:
         return unpack_entries(self.pages(groups, revision)).drop("doc_id", "place")
 
     def set_members(self, model: str | None = None) -> DataFrame:
-        """The members, by ``member_no``, of the newest document of each set, of one model or all."""
+        """The numbered members of the newest document of each set, of one model or of all."""
         is_chosen = F.isnull("scenario") & (model is None or F.col("model_name") == model)
         key = ["model_name", "doc_name"]
         newest = self.groups().where(is_chosen).selectExpr(*key, "newest_doc AS doc_id")
@@ -152,7 +152,7 @@ class ScenarioStore:
         )
 
     def set_outcomes(self, model: str, set_names: Iterable[str]) -> dict[str, str]:
-        """Whether a model's document of each set would be ``inserted``, ``replaced`` or ``skipped``.
+        """Whether each set of a model would be ``inserted``, ``replaced`` or ``skipped``.
 
         A set is skipped if no model has one of that name, because then the store does not know it.
         """

@@ -137,7 +137,8 @@ def test_a_table_takes_one_rename_however_many_parts_it_has(spark, tmp_path, mon
 
 def write_numbered_tables(spark, folder: Path, n_tables: int, single_file: bool = False) -> None:
     """Write three lines to each table of an even number, and none to the others."""
-    wanted = spark.range(n_tables).selectExpr("id", "'set %' || (id % 3) || '/' || id || '.csv' table")
+    path = "'set %' || (id % 3) || '/' || id || '.csv' AS table"
+    wanted = spark.range(n_tables).selectExpr("id", path)
     lines = wanted.where("id % 2 = 0").selectExpr("table", "explode(array(id, -1, id)) AS VALUE")
     csv_folders.write_tables(lines, str(folder), wanted, single_file)
     for number in range(n_tables):

@@ -144,7 +144,7 @@ def test_demand_shares_are_weighted_by_annual_demand(spark):
     ("town", "farm", "town_share"),
     [([6.0], [], 1.0), ([6.0], [2.0, -4.0], 1.0), ([0.0], [None], 0.5), ([1.0], [7.0, -1.0], 0.25)],
 )
-def test_a_source_without_positive_demand_counts_only_if_none_has_any(spark, town, farm, town_share):
+def test_a_source_without_demand_counts_only_if_none_has_any(spark, town, farm, town_share):
     lines = [
         line("SpecifiedDemandProfile", "TOWN", 1.0, timeslice="WET_NIGHT"),
         line("SpecifiedDemandProfile", "FARM", 1.0, timeslice="WET_DAY"),
