@@ -1,11 +1,17 @@
 """A toxicity classifier that is trained not to care which group of people a text mentions.
 
-It is a logistic regression over words and their stems. Wherever a labelled text has identity terms,
-they are swapped for others of their kind, and the change in the score is penalised: counterfactual
-logit pairing, after Garg et al., "Counterfactual Fairness in Text Classification through
-Robustness" (AIES 2019). A group that is often abused then does not itself become a sign of abuse.
+A sentence scores the sum of the weights of its words and their stems, and a passage that of its
+sentences. A text is as toxic as its worst passage, so harmless text around that does not dilute it.
+Labels are given for whole texts, so training alternates between finding each labelled text's worst
+passage, on the executors, and fitting a logistic regression to those passages.
+
+Wherever a sentence of them has identity terms, these are swapped for others of their kind, and the
+change in the sentence's score is penalised: counterfactual logit pairing, after Garg et al.,
+"Counterfactual Fairness in Text Classification through Robustness" (AIES 2019). A group that is
+often abused then does not itself become a sign of abuse.
 """
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -18,7 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import flat_items, list_array, owners, struct_array
+from gridloom.llm.arrays import (
+    flat_items,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    struct_array,
+)
 from gridloom.llm.frames import map_texts, settle, text_function, with_fields
 from gridloom.llm.words import NORMALISED, Words, hash_bytes
 from gridloom.workspace import release
@@ -38,15 +52,24 @@ IDENTITY_TERMS = (
 )
 
 MAX_EXAMPLES = 30_000
-MAX_FEATURES = 2048
+HASH_BITS = 24
+SIGNIFICANCE = 1e-3
 PAIRING = 10.0
-SPARSITY = 0.02
+# The L1 penalty on a feature that is just significant. It falls with the square of the evidence.
+SPARSITY = 1.0
 THRESHOLD = 0.5
 
+# A longer run of words without a stop counts as several sentences.
+SENTENCE_WORDS = 50
+# A passage is a sentence with all others that begin within this many words from its start.
+PASSAGE_WORDS = 200
+
+_ENDS_SENTENCE = bytes(code in b".!?\n" for code in range(256))
 _STEM_BYTES = range(4, 8)
-_PASSAGE_WORDS = 100
-_LENGTH_POWER = 0.75
+_ALTERNATIONS = 2
 _STEPS = 600
+# Weights are multiples of this, so that their sums are exact whichever texts share a batch.
+_WEIGHT_UNIT = 2.0**-20
 
 Swaps = dict[str, Sequence[str]]
 
@@ -57,6 +80,7 @@ class ToxicityModel(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    hash_bits: int = HASH_BITS
 
 
 def _words(texts: pa.Array) -> Words:
@@ -64,74 +88,130 @@ def _words(texts: pa.Array) -> Words:
     return Words(plain, NORMALISED)
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of each of its stems, and the text that it is in."""
-    lengths, text = words.stops - words.starts, owners(words.offsets)
-    hashes, texts = [~words.hashes()], [text]
+def _features(words: Words, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and of each of its stems, and the number of that word."""
+    lengths = words.stops - words.starts
+    hashes, places = [~words.hashes()], [np.arange(len(words))]
     for size in _STEM_BYTES:
-        starts = words.starts[lengths >= size]
+        places.append(np.flatnonzero(lengths >= size))
+        starts = words.starts[places[-1]]
         hashes.append(hash_bytes(words.data, starts, np.full(len(starts), size)))
-        texts.append(text[lengths >= size])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(texts)
+    return (np.concatenate(hashes) >> 64 - hash_bits).view(np.int64), np.concatenate(places)
+
+
+def _occurrences(words: Words, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the slot in the model of each occurrence of one of its features."""
+    hashes, places = _features(words, model.hash_bits)
+    slots = pd.Index(model.features).get_indexer(hashes)
+    return places[slots >= 0], slots[slots >= 0]
 
 
-def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and value of each occurrence. One counts less the longer its text is."""
-    hashes, text = _features(words)
-    slots = pd.Index(features).get_indexer(hashes)
-    values = np.maximum(words.counts / _PASSAGE_WORDS, 1) ** -_LENGTH_POWER
-    return text[slots >= 0], slots[slots >= 0], values[text[slots >= 0]]
+def _sentences(words: Words) -> np.ndarray:
+    """The offsets that divide words into sentences."""
+    stops = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_ENDS_SENTENCE), bool))
+    bounds = np.union1d(words.starts.searchsorted(stops), words.offsets)
+    return np.append(np.flatnonzero(ranges(0, np.diff(bounds)) % SENTENCE_WORDS == 0), len(words))
 
 
-def _count_by_label(examples: pa.RecordBatch) -> Iterator[dict]:
-    hashes, text = _features(_words(examples["text"]))
+class _WorstPassages:
+    """For each text, the ``scores`` and the sentences ``first`` to ``stop`` of its worst passage.
+
+    Of equally bad passages the first counts, and a text without words has an empty one. One that is
+    shorter than a passage has less room for abuse, so its words get up to 41 % more ``emphasis``.
+    """
+
+    def __init__(self, texts: pa.Array, model: ToxicityModel):
+        self.words = _words(texts)
+        self.bounds = _sentences(self.words)
+        places, slots = _occurrences(self.words, model)
+        sentence_after = self.bounds.searchsorted(places, "right")
+        so_far = np.bincount(sentence_after, model.weights[slots], len(self.bounds)).cumsum()
+        text = self.words.offsets.searchsorted(self.bounds[:-1], "right") - 1
+        reach = np.minimum(self.bounds[:-1] + PASSAGE_WORDS, self.words.offsets[text + 1])
+        stops = self.bounds.searchsorted(reach)
+        scores = so_far[stops] - so_far[:-1]
+        worst = np.lexsort([-scores, text])[run_offsets(text)[:-1]]
+        self.scores, (self.first, self.stop) = np.zeros(len(texts)), np.zeros((2, len(texts)), int)
+        self.emphasis = np.clip(self.words.counts / PASSAGE_WORDS, 0.5, 1) ** -0.5
+        self.scores[text[worst]] = scores[worst] * self.emphasis[text[worst]]
+        self.first[text[worst]], self.stop[text[worst]] = worst, stops[worst]
+
+    def sentences(self) -> tuple[pa.Array, np.ndarray]:
+        """The sentences of the passages, as spaced words, and their offsets by text."""
+        spaced = pc.binary_join(list_array(self.words.strings(), self.bounds), " ")
+        counts = self.stop - self.first
+        return spaced.take(ranges(self.first, counts)), offsets_of(counts)
+
+
+def _count_by_label(hash_bits: int, examples: pa.RecordBatch) -> Iterator[dict]:
+    words = _words(examples["text"])
+    hashes, places = _features(words, hash_bits)
     codes, distinct = pd.factorize(hashes)
-    codes, text = np.divmod(pd.unique(codes * len(examples) + text), len(examples))
+    pairs = pd.unique(codes * len(examples) + owners(words.offsets)[places])
+    codes, text = np.divmod(pairs, len(examples))
     n_toxic = np.bincount(codes, examples["toxic"].to_numpy()[text])
     yield {"feature": distinct, "n": np.bincount(codes), "n_toxic": n_toxic.astype(np.int64)}
 
 
-def _telling_features(examples: DataFrame, toxic_share: float) -> np.ndarray:
-    """The most significant features that recur in toxic texts and are twice as likely there."""
-    excess = (F.col("n_toxic") - F.col("n") * toxic_share) / F.sqrt("n")
+def _telling_features(
+    examples: DataFrame, toxic_share: float, hash_bits: int, significance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """All features that are twice as likely in toxic texts, and so many there that chance is out.
+
+    The Chernoff bound gives the test. Each feature comes with the logarithm of that bound.
+    """
+    surprise = f"""n_toxic * ln(n_toxic / n / {toxic_share}D)
+                   + coalesce((n - n_toxic) * ln((1 - n_toxic / n) / {1 - toxic_share}D), 0)"""
+    fields = "feature bigint, n bigint, n_toxic bigint"
     chosen = (
-        map_texts(examples, _count_by_label, "feature bigint, n bigint, n_toxic bigint")
+        map_texts(examples, partial(_count_by_label, hash_bits), fields)
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where("n_toxic > 1")
         .where(F.col("n_toxic") * (1 + toxic_share) >= F.col("n") * 2 * toxic_share)
-        .orderBy(excess.desc(), "feature")
-        .limit(MAX_FEATURES)
+        .selectExpr("feature", f"{surprise} AS surprise")
+        .where(F.col("surprise") >= -math.log(significance))
+        .toArrow()
+        .sort_by("feature")
     )
-    return chosen.toArrow()["feature"].to_numpy()
+    return chosen["feature"].to_numpy(), chosen["surprise"].to_numpy()
 
 
-def _swap_identities(spaced: str, swaps: Swaps) -> str:
-    """A text with other terms for its identity terms. Which ones varies from text to text."""
-    turn = zlib.crc32(spaced.encode())
-    words = spaced.split(" ")
+def _swap_identities(sentence: str, swaps: Swaps) -> str:
+    """A sentence with other identity terms. Which ones varies from sentence to sentence."""
+    turn = zlib.crc32(sentence.encode())
+    words = sentence.split(" ")
     return " ".join(swaps[w][turn % len(swaps[w])] if w in swaps else w for w in words)
 
 
-def _sparse_rows(n_rows: int, text: np.ndarray, slots: np.ndarray, values: np.ndarray) -> dict:
-    cells, codes = np.unique(text * MAX_FEATURES + slots, return_inverse=True)
-    offsets = cells.searchsorted(np.arange(n_rows + 1) * MAX_FEATURES)
+def _sparse_rows(n_rows: int, row: np.ndarray, slots: np.ndarray, values: np.ndarray) -> dict:
+    cells, codes = np.unique(row << 32 | slots, return_inverse=True)
+    offsets = cells.searchsorted(np.arange(n_rows + 1) << 32)
     return {
-        "slots": list_array(cells % MAX_FEATURES, offsets),
+        "slots": list_array(cells & 0xFFFFFFFF, offsets),
         "values": list_array(np.bincount(codes, values), offsets),
     }
 
 
-def _design_rows(features: np.ndarray, swaps: Swaps, examples: pa.RecordBatch) -> Iterator[dict]:
-    """A labelled row for each text, and one without a label for what a swap changes in it."""
-    words = _words(examples["text"])
-    yield {"toxic": examples["toxic"]} | _sparse_rows(len(examples), *_occurrences(words, features))
+def _cells(texts: pa.Array, model: ToxicityModel, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text and slot of each occurrence of a feature, and the value given for that text."""
+    words = Words(texts, NORMALISED)
+    places, slots = _occurrences(words, model)
+    text = owners(words.offsets)[places]
+    return text, slots, values[text]
+
+
+def _design_rows(model: ToxicityModel, swaps: Swaps, examples: pa.RecordBatch) -> Iterator[dict]:
+    """A labelled row for each worst passage, and an unlabelled one for each swap in a sentence."""
+    worst = _WorstPassages(examples["text"], model)
+    sentences, offsets = worst.sentences()
+    cells = _cells(pc.binary_join(list_array(sentences, offsets), " "), model, worst.emphasis)
+    yield {"toxic": examples["toxic"]} | _sparse_rows(len(examples), *cells)
+    words = Words(sentences, NORMALISED)
     is_term = pc.is_in(words.strings(), pa.array(list(swaps), pa.string()))
-    mentions = words.spaced().take(np.unique(owners(words.offsets)[np.asarray(is_term)]))
-    variants = (_swap_identities(text, swaps) for text in mentions.to_pylist())
-    swapped = pa.array(variants, pa.string())
-    *before, values = _occurrences(_words(mentions), features)
-    change = map(np.concatenate, zip(_occurrences(_words(swapped), features), (*before, -values)))
+    mentions = sentences.take(np.unique(owners(words.offsets)[np.asarray(is_term)]))
+    swapped = pa.array((_swap_identities(one, swaps) for one in mentions.to_pylist()), pa.string())
+    ones = np.ones(len(mentions))
+    change = map(np.concatenate, zip(_cells(swapped, model, ones), _cells(mentions, model, -ones)))
     yield {"toxic": pa.nulls(len(mentions))} | _sparse_rows(len(mentions), *change)
 
 
@@ -139,7 +219,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit(design: pa.Table, start: ToxicityModel, pairing: float) -> ToxicityModel:
+def _fit(
+    design: pa.Table, start: ToxicityModel, pairing: float, sparsity: np.ndarray
+) -> ToxicityModel:
     """Minimise log loss, pairing penalty and L1 norm by accelerated projected gradient descent.
 
     No weight is negative, so that harmless words cannot cancel out abuse.
@@ -158,17 +240,17 @@ def _fit(design: pa.Table, start: ToxicityModel, pairing: float) -> ToxicityMode
         sums = np.bincount(slots, terms * amounts[row], len(start.features))
         return np.append(sums, amounts[labelled].sum())
 
-    point = ahead = np.append(start.weights, start.bias)
+    point = ahead = np.append(np.zeros(len(start.features)), start.bias)
     curvature = np.where(labelled, 0.25, stiffness) * per_row(abs(values), np.ones_like(point))
-    step_sizes = 1 / per_parameter(abs(values), curvature)
+    step_sizes = 1 / np.maximum(per_parameter(abs(values), curvature), 0.25)
     for step in range(_STEPS):
         logits = per_row(values, ahead)
         errors = np.where(labelled, _sigmoid(logits) - labels, stiffness * logits)
         moved = ahead - step_sizes * per_parameter(values, errors)
-        moved[:-1] = np.maximum(moved[:-1] - step_sizes[:-1] * SPARSITY, 0)
+        moved[:-1] = np.maximum(moved[:-1] - step_sizes[:-1] * sparsity, 0)
         point, ahead = moved, moved + step / (step + 3) * (moved - point)
-    used = point[:-1] > 0
-    return ToxicityModel(start.features[used], point[:-1][used], float(point[-1]))
+    weights = np.round(point[:-1] / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    return start._replace(weights=weights, bias=float(point[-1]))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -194,11 +276,16 @@ def train_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = PAIRING,
     max_examples: int = MAX_EXAMPLES,
+    significance: float = SIGNIFICANCE,
+    hash_bits: int = HASH_BITS,
 ) -> ToxicityModel:
     """Fit the classifier to the whole texts of a fixed random sample of ``max_examples`` labels.
 
     ``labels`` has ``doc_id`` and ``toxic``. ``identity_terms`` are groups of single words, and
-    ``pairing`` weighs the mean squared change of the logit under swaps against the mean log loss.
+    ``pairing`` weighs the mean squared change of a sentence's score under swaps against the mean
+    log loss. Every feature takes part that tells toxic texts apart at the level ``significance``.
+    Memory is bounded all the same: features are hashed to ``hash_bits`` bits, and the fit holds
+    one passage of each example, however long its text is.
 
     Labels with a null are ignored. A repeated id counts once, with its smallest text, and as toxic
     if any label says so. Without examples of both kinds all texts get the same score, which is
@@ -213,26 +300,29 @@ def train_toxicity_model(
     examples = settle(_sample(docs, labels, max_examples))
     n_all, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
     prior = float(np.log((n_toxic + 0.5) / (n_all - n_toxic + 1)))
-    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), prior, hash_bits)
     if 0 < n_toxic < n_all:
-        features = _telling_features(examples, n_toxic / n_all)
-        fields = "toxic int, slots array<int>, values array<double>"
-        design = map_texts(examples, partial(_design_rows, features, swaps), fields).toArrow()
-        model = _fit(design, ToxicityModel(features, np.zeros(len(features)), prior), pairing)
+        features, surprise = _telling_features(examples, n_toxic / n_all, hash_bits, significance)
+        model = model._replace(features=features, weights=np.round(surprise))
+        sparsity = SPARSITY * (math.log(significance) / surprise) ** 2
+        fields = "toxic int, slots array<int>, values array<float>"
+        for _ in range(_ALTERNATIONS):
+            design = map_texts(examples, partial(_design_rows, model, swaps), fields).toArrow()
+            model = _fit(design, model, pairing, sparsity)
     release(examples)
-    return model
+    used = model.weights > 0
+    return model._replace(features=model.features[used], weights=model.weights[used])
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    text, slots, values = _occurrences(_words(texts), model.features)
-    logits = np.bincount(text, values * model.weights[slots], len(texts)) + model.bias
-    return struct_array(score=_sigmoid(logits))
+    return struct_array(score=_sigmoid(_WorstPassages(texts, model).scores + model.bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for how likely each whole ``text`` is to be toxic.
 
-    Each row is judged by its text alone. A null or empty text gets the model's lowest score.
+    Each row is judged by its text alone, so repeated rows score alike. Once a text fills a passage,
+    further sentences never lower its score. A null or empty text gets the model's lowest score.
     """
     score = text_function(docs.sparkSession, partial(_score, model), "score double")
     return with_fields(docs, score(F.make_valid_utf8("text")))

@@ -1,12 +1,18 @@
 """The toxicity classifier and its counterfactual training."""
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridloom.llm import toxicity
+from gridloom.llm.tables import read_table
 from gridloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.plain import DOCS, prose
+from tests.llm.plain import DOCS, NORMALISED, prose
 from tests.support import frame, rows
 
 LABELS = "doc_id bigint, toxic int"
@@ -39,7 +45,7 @@ def model(biased):
 
 def scores(spark, model, texts) -> list[float]:
     scored = score_toxicity(frame(spark, DOCS, enumerate(texts)), model)
-    return [score for _, score in rows(scored, "doc_id", "score")]
+    return [score for _, score in sorted(rows(scored, "doc_id", "score"))]
 
 
 def test_pairing_clears_a_neutral_mention_and_still_catches_abuse(spark, biased, model):
@@ -55,6 +61,95 @@ def test_stems_carry_over_to_unseen_forms(spark, model):
     assert scores(spark, model, ["what a blockheaded idea"])[0] > 0.5
 
 
+def dense(model, sentence: list[str]) -> np.ndarray:
+    """How often each of a model's features occurs in some words."""
+    hashes, _ = toxicity._features(toxicity._words(pa.array([" ".join(sentence)])), model.hash_bits)
+    return (hashes[:, None] == model.features).sum(axis=0)
+
+
+def worst_passage(model, text: str) -> list[list[str]]:
+    size = toxicity.SENTENCE_WORDS
+    runs = [NORMALISED.findall(run) for run in re.split("[.!?\n]", text.lower())]
+    sentences = [run[at : at + size] for run in runs for at in range(0, len(run), size)]
+    starts = np.cumsum([0, *map(len, sentences)])[:-1]
+    stops = [sum(starts < start + toxicity.PASSAGE_WORDS) for start in starts]
+    passages = [sentences[first:stop] for first, stop in enumerate(stops)]
+    return max(passages, key=lambda one: dense(model, sum(one, [])) @ model.weights, default=[])
+
+
+def design_row(model, text: str) -> np.ndarray:
+    filled = min(max(len(NORMALISED.findall(text.lower())) / toxicity.PASSAGE_WORDS, 0.5), 1)
+    return dense(model, sum(worst_passage(model, text), [])) / math.sqrt(filled)
+
+
+def test_scores_equal_those_of_a_plain_dense_version(spark, model):
+    draw = random.Random(8)
+    mild = model._replace(weights=model.weights / 8)
+    pieces = ["calm"] * 200 + [*INSULTS, "Elves", ".", "!", "?\n", "..."]
+    texts = [" ".join(draw.choices(pieces, k=draw.randint(0, 900))) for _ in range(30)]
+    logits = np.array([design_row(mild, text) @ mild.weights + mild.bias for text in texts])
+    assert scores(spark, mild, texts) == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
+def test_the_fit_ends_where_the_plain_dense_gradient_vanishes(biased):
+    model = train_toxicity_model(*biased, PEOPLES, pairing=0.01)
+    examples = set(rows(biased[0].join(biased[1].dropna(), "doc_id"), "text", "toxic"))
+    passages = [worst_passage(model, text or "") for text, _ in examples]
+    counts = np.array([design_row(model, text or "") for text, _ in examples])
+    labels = np.array([toxic for _, toxic in examples])
+    swaps = {"elves": ["dwarves", "gnomes"], "dwarves": ["gnomes", "elves"]}
+    swaps["gnomes"] = ["elves", "dwarves"]
+    changes = np.array(
+        [
+            dense(model, [toxicity._swap_identities(" ".join(words), swaps)]) - dense(model, words)
+            for words in sum(passages, [])
+        ]
+    )
+    errors = 1 / (1 + np.exp(-counts @ model.weights - model.bias)) - labels
+    penalty = 0.01 * len(counts) / len(changes) * changes.T @ changes @ model.weights
+    assert abs(penalty).max() > 0.05 and abs(errors.sum()) < 0.01
+    # Each of these features occurs in toxic texts only.
+    evidence = (counts > 0).sum(axis=0) * math.log(labels.mean(), toxicity.SIGNIFICANCE)
+    gradient = counts.T @ errors + penalty + toxicity.SPARSITY / evidence**2
+    assert gradient == pytest.approx(0, abs=0.01)
+
+
+def test_swaps_are_made_sentence_by_sentence(model):
+    text = "Elves sing. " + "Quiet words. " * 30 + "Elves are dimwits! And gnomes?"
+    batch = pa.record_batch({"text": [text], "toxic": [1]})
+    _, swapped = toxicity._design_rows(model, {"elves": ["gnomes"], "gnomes": ["elves"]}, batch)
+    assert len(swapped["toxic"]) == 3
+
+
+def test_harmless_text_does_not_dilute_abuse(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels)
+    caught = score_toxicity(docs, model).where("score >= 0.5")
+    filler = " ".join(prose(random.Random(9), 5000))
+    padded = caught.withColumn("text", F.concat_ws("\n", F.lit(filler), "text", F.lit(filler)))
+    assert drop_toxic(padded, model).count() <= 0.05 * caught.count() and caught.count() > 500
+
+
+def test_thousands_of_features_count_if_they_all_tell(spark):
+    draw = random.Random(10)
+    # The insults are random letters.
+    insults = ["".join(draw.choices("abcdefghij", k=12)) for _ in range(2500)]
+    texts = [f"{word} {number}" for number, word in enumerate(insults * 4 + ["fine"] * 50_000)]
+    labels = frame(spark, LABELS, [(number, int(number < 10_000)) for number in range(len(texts))])
+    model = train_toxicity_model(frame(spark, DOCS, enumerate(texts)), labels, max_examples=60_000)
+    assert len(model.features) > 2500 and min(scores(spark, model, insults)) > 0.5
+
+
+def test_only_so_many_labels_are_drawn_and_always_the_same(spark, biased):
+    docs, labels = biased
+    drawn = rows(toxicity._sample(docs, labels, 100), "doc_id", "toxic")
+    assert 98 <= len(drawn) <= 100
+    sampled = train_toxicity_model(docs, labels.repartition(5), PEOPLES, max_examples=100)
+    whole = train_toxicity_model(docs, frame(spark, LABELS, drawn), PEOPLES)
+    assert sampled.weights == pytest.approx(whole.weights, abs=1e-4) and len(whole.weights)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     calm = "quiet words " * 200_000
     texts = [None, "", calm, calm + "dimwits " * 4000, "dimwits", "dimwits"]
