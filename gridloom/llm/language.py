@@ -1,11 +1,13 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts the n-grams of all labelled texts, each task into a matrix of its own. The matrix
-of log-probabilities is broadcast, and texts are scored in batches as a sparse product with it.
+Training counts the n-grams of all labelled texts, each task one language at a time. The matrix of
+log-probabilities is broadcast, and texts are scored in batches as a sparse product with it.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import flat_bytes, offsets_of, portions, row_sums, struct_array
+from gridloom.llm.arrays import (
+    flat_bytes,
+    offsets_of,
+    portions,
+    row_sums,
+    run_offsets,
+    struct_array,
+)
 from gridloom.llm.frames import bound_batches, text_function, with_fields
 from gridloom.llm.words import WordRule, Words
 from gridloom.workers import Batches, map_batches
@@ -25,12 +34,14 @@ LONGEST_GRAM = 3
 HASH_BITS = 18
 SMOOTHING = 0.1
 
-# With many languages each gets fewer buckets, so that the matrix never has more cells than this.
-MATRIX_CELLS = 1 << 23
+# The matrix is broadcast, so training refuses to make one with more cells than this.
+MAX_MATRIX_CELLS = 1 << 26
+
+# The n-grams of a text are far from independent. Its score counts them as no more than this many.
+INDEPENDENT_GRAMS = 6
 
 # ASCII digits and punctuation say more about the kind of page than about its language.
 _WORDS = WordRule(bytes(code for code in range(128) if not chr(code).isalpha()), lower=False)
-_FEWEST_BITS = 8
 _BLOCK_CHARACTERS = 1 << 17
 _MULTIPLIER = 0x9E3779B1
 
@@ -63,54 +74,67 @@ def _gram_blocks(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray,
             yield buckets, np.clip(offsets - start, 0, size)
 
 
-def _count_grams(languages: list[str], n_buckets: int, batches: Batches) -> Batches:
-    counts = np.zeros(len(languages) * (n_buckets + 1), np.int64)
+def _runs_of_one_language(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
-        row_starts = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() * (n_buckets + 1)
-        for rows in portions(batch["text"]):
-            for buckets, offsets in _gram_blocks(batch["text"][rows], n_buckets):
-                np.add.at(counts, buckets + np.repeat(row_starts[rows], np.diff(offsets)), 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts[cells]})
+        runs = run_offsets(batch["lang"].dictionary_encode().indices.to_numpy())
+        for start, stop in pairwise(runs.tolist()):
+            texts = batch["text"][start:stop]
+            yield from ((batch["lang"][start].as_py(), texts[rows]) for rows in portions(texts))
+
+
+def _count_grams(languages: list[str], n_buckets: int, batches: Batches) -> Batches:
+    for language, runs in groupby(_runs_of_one_language(batches), itemgetter(0)):
+        counts = np.zeros(n_buckets + 1, np.int64)
+        for _, texts in runs:
+            for buckets, _ in _gram_blocks(texts, n_buckets):
+                np.add.at(counts, buckets, 1)
+        filled = np.flatnonzero(counts[:-1])
+        cells = (languages.index(language) * len(counts) + filled).astype(np.int32)
+        yield pa.record_batch({"cell": cells, "n": counts[filled]})
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+def train_language_model(labelled: DataFrame, hash_bits: int = HASH_BITS) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of every row in which neither is null.
 
-    A repeated row counts each time. Without any such row the model knows no language.
+    Each language has ``2 ** hash_bits`` buckets, however many languages there are. A repeated row
+    counts each time. Without any such row the model knows no language.
     """
     examples = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").dropna()
-    most = MATRIX_CELLS >> _FEWEST_BITS
+    n_buckets, most = 1 << hash_bits, MAX_MATRIX_CELLS >> hash_bits
     n_texts = dict(examples.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(n_texts) > most:
-        raise ValueError(f"lang has over {most} values, which is more than there are languages")
+        raise ValueError(f"over {most} languages need fewer than {hash_bits} hash_bits")
     languages = list(n_texts)
-    n_buckets = min(1 << HASH_BITS, MATRIX_CELLS >> (len(languages) - 1).bit_length())
     bound_batches(labelled.sparkSession)
+    count = partial(_count_grams, languages, n_buckets)
     totals = (
-        map_batches(examples, partial(_count_grams, languages, n_buckets), "cell bigint, n bigint")
+        map_batches(examples.sortWithinPartitions("lang"), count, "cell int, n bigint")
         .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").cast("float").alias("n"))
         .toArrow()
     )
-    counts = np.zeros((len(languages), n_buckets + 1))
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    matrix = np.zeros((len(languages), n_buckets + 1), np.float32)
+    matrix.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     # An n-gram that no language has shown is no evidence for any of them.
-    seen = np.flatnonzero(counts[:, :-1].any(axis=0))
-    smoothed = counts[:, seen] + SMOOTHING
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    seen = np.flatnonzero(matrix.any(axis=0))
+    for row in matrix:
+        smoothed = row[seen].astype(np.float64) + SMOOTHING
+        row[seen] = np.log(smoothed / smoothed.sum())
     priors = np.array(list(n_texts.values())) / max(sum(n_texts.values()), 1)
-    return LanguageModel(languages, np.log(priors), log_probabilities)
+    return LanguageModel(languages, np.log(priors), matrix)
 
 
 def _predict(model: Broadcast, texts: pa.Array) -> pa.Array:
     languages, log_priors, log_probabilities = model.value
     scores = np.repeat(log_priors[:, None], len(texts), axis=1)
+    n_grams = np.zeros(len(texts))
     for buckets, offsets in _gram_blocks(texts, log_probabilities.shape[1] - 1):
+        n_grams += np.diff(offsets)
         for total, weights in zip(scores, log_probabilities):
             total += row_sums(weights.take(buckets), offsets)
-    posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+    n_grams -= sum(range(LONGEST_GRAM))
+    temperature = np.maximum(n_grams / INDEPENDENT_GRAMS, 1)
+    posterior = 1 / np.exp((scores - scores.max(axis=0)) / temperature).sum(axis=0)
     likeliest = pa.array(languages).take(scores.argmax(axis=0))
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     return struct_array(
@@ -122,6 +146,9 @@ def _predict(model: Broadcast, texts: pa.Array) -> pa.Array:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's likeliest language, ``lang_pred``, and its posterior ``score``.
 
+    The score is tempered by the text's length, so it says how clearly the text is in one language:
+    a long one that mixes two scores lower than a short one that does not.
+
     Each row is judged by its text alone. A text that is null or has no letter gets ``und`` and 0,
     as do all texts if the model knows no language. A tie goes to the language that sorts first.
     """

@@ -7,7 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.llm.language import SMOOTHING, identify_language, train_language_model
+from gridloom.llm.language import (
+    INDEPENDENT_GRAMS,
+    SMOOTHING,
+    identify_language,
+    train_language_model,
+)
 from tests.support import frame, rows
 
 LABELLED = "text string, lang string"
@@ -44,7 +49,8 @@ def plain_naive_bayes(text: str) -> tuple[str, float]:
         known = [gram for gram in grams(text) if gram in seen]
         joint[lang] = n_texts * math.prod((counts[gram] + SMOOTHING) / total for gram in known)
     best = max(joint, key=joint.get)
-    return best, joint[best] / sum(joint.values())
+    power = min(INDEPENDENT_GRAMS / len(grams(text)), 1)
+    return best, joint[best] ** power / sum(value**power for value in joint.values())
 
 
 def test_scores_equal_naive_bayes_without_hashing(spark, model):
@@ -60,9 +66,27 @@ def test_odd_rows_and_clashing_columns(spark, model):
     texts = [None, "", " 12 + 3 ?", mostly_german, "the station", "the station"]
     docs = frame(spark, "doc_id int, text string", enumerate(texts))
     found = identify_language(docs.withColumns({"score": F.lit("x"), "fields": F.lit(1)}), model)
-    expected = [("und", 0.0)] * 3 + [("de", 1.0), ("en", 1.0), ("en", 1.0)]
-    scored = found.select("doc_id", "fields", "lang_pred", F.round("score", 3))
-    assert rows(scored) == [(number, 1, *row) for number, row in enumerate(expected)]
+    station = pytest.approx(plain_naive_bayes("the station")[1], rel=1e-3)
+    expected = [("und", 0.0)] * 3 + [("de", pytest.approx(0.95, abs=0.05))] + [("en", station)] * 2
+    scored = rows(found, "doc_id", "fields", "lang_pred", "score")
+    assert scored == [(number, 1, *row) for number, row in enumerate(expected)]
+
+
+def test_a_long_text_in_two_languages_scores_lower_than_a_short_one_in_one(spark, model):
+    texts = ["the children are playing die Kinder spielen draußen " * 500, "die Kinder spielen"]
+    docs = frame(spark, "doc_id int, text string", enumerate(texts))
+    (_, mixed), (_, pure) = rows(identify_language(docs, model), "doc_id", "score")
+    assert mixed < 0.9 and pure > 0.99
+
+
+def test_the_hash_width_does_not_depend_on_the_number_of_languages(spark, model):
+    many = frame(spark, LABELLED, [(chr(0x4E00 + n) * 3, f"l{n}") for n in range(200)])
+    wide = train_language_model(many)
+    assert wide.log_probabilities.shape == (200, model.log_probabilities.shape[1])
+    narrow = train_language_model(many, hash_bits=12)
+    assert identify_language(many, narrow).where("lang <> lang_pred").isEmpty()
+    with pytest.raises(ValueError, match="hash_bits"):
+        train_language_model(many, hash_bits=20)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
