@@ -84,6 +84,16 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Structs from one array per field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import list_array, run_offsets
+from gridloom.llm.arrays import as_lists, as_matrix, run_offsets
 from gridloom.llm.frames import settle
 from gridloom.workers import Batches, map_batches
 from gridloom.workspace import release
@@ -106,14 +106,6 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, possible: np.ndarray) ->
     return nearest
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _digits(integers: np.ndarray) -> pa.Array:
     """Integers of any size as text, which Spark reads as decimals."""
     return pa.array(map(str, integers.tolist()), pa.string())
@@ -121,7 +113,7 @@ def _digits(integers: np.ndarray) -> pa.Array:
 
 def _project(simplex: Simplex, batches: Batches) -> Batches:
     for batch in batches:
-        yield batch.append_column("apex", _lists(simplex.apexes(_matrix(batch["point"]))))
+        yield batch.append_column("apex", as_lists(simplex.apexes(as_matrix(batch["point"]))))
 
 
 def _assigned(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
@@ -131,8 +123,8 @@ def _assigned(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), size):
             rows = batch[start : start + size]
-            points = _exact(_matrix(rows["point"]))
-            possible = contenders(_matrix(rows["apex"]), centroid_apexes)
+            points = _exact(as_matrix(rows["point"]))
+            possible = contenders(as_matrix(rows["apex"]), centroid_apexes)
             yield rows, points, _nearest(points, centroids, possible)
 
 
@@ -176,7 +168,8 @@ def _quantised(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
 
 
 def _summaries(assignments: DataFrame, centroids: np.ndarray) -> DataFrame:
-    numbered = {"cluster": np.arange(len(centroids), dtype=np.int32), "centroid": _lists(centroids)}
+    numbers = np.arange(len(centroids), dtype=np.int32)
+    numbered = {"cluster": numbers, "centroid": as_lists(centroids)}
     total = F.expr("IF(count(distance) = count(*), try_sum(distance), NULL) AS total")
     sizes = assignments.groupBy("cluster").agg(F.count("*").alias("n"), total)
     clusters = assignments.sparkSession.createDataFrame(pa.table(numbered))

@@ -1,40 +1,47 @@
 """Exact near-duplicate detection among embeddings, by tiled comparison in PCA order.
 
-Unit vectors are rotated onto their principal axes, which keeps every cosine but moves most of it
-into the leading dimensions. They are sorted along the first axis and cut into blocks, and two
-blocks near enough on that axis make a *tile*. Within a tile, products are accumulated a few
-dimensions at a time. What the other dimensions can add is at most the product of the suffix norms,
-so a vector drops out once that cannot lift any of its cosines to the threshold.
+Unit vectors are projected onto the leading principal axes of all vectors of their length, which
+hold most of every cosine. They are dealt into blocks, and any two blocks make a *tile*. Within a
+tile, products are accumulated a few axes at a time. What the other dimensions can add is at most
+the product of the suffix norms, so a vector drops out once that cannot lift any of its cosines to
+the threshold.
+
+A block is stored once in the shared folder, and a tile is only two numbers. Its task reads the
+projections of both blocks, and whole vectors only from the pages that have one which is still in.
 """
 
 import math
-from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import list_array
+from gridloom.filesystem import FileSystem
+from gridloom.llm.arrays import as_lists, as_matrix, run_offsets
 from gridloom.llm.frames import bound_batches, settle, smallest_reachable
 from gridloom.operators.components import smallest_connected
 from gridloom.operators.grouping import map_groups
-from gridloom.operators.ordering import number_rows
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.relational import shuffle_partitions
-from gridloom.workers import Batches
-from gridloom.workspace import release
+from gridloom.raw_files import locate, new_file
+from gridloom.workers import Batches, map_batches
+from gridloom.workspace import release, shared_folder
 
 THRESHOLD = 0.9
 BLOCK_ROWS = 32_768
+LEADING_AXES = 256
 
-# Longer vectors are compared in their own order of dimensions, which bounds the broadcast axes.
-MAX_ROTATED_LENGTH = 4096
-
+# The most values in a block of vectors, and in the axes for one length.
 _BLOCK_VALUES = 1 << 21
 _FEWEST_BLOCK_ROWS = 512
+_SKETCHING_TASKS = 512
+_PAGE_ROWS = 256
 _STRIP_ROWS = 128
 _STEPS = 3
 # Bounds are in single precision. This is far more than its rounding errors can add up to.
@@ -45,78 +52,128 @@ _USABLE = (
 )
 
 
-class _Axes(NamedTuple):
-    """Principal axes as columns, and the share of the vectors' energy along each."""
+def _store(uri: str, pages: Iterable[pa.RecordBatch], schema: pa.Schema) -> None:
+    with new_file(uri) as stream, pa.ipc.new_file(stream, schema) as writer:
+        for page in pages:
+            writer.write(page)
 
-    rotation: np.ndarray
-    energy: np.ndarray
 
+@contextmanager
+def _stored(uri: str) -> Iterator[pa.RecordBatchFileReader]:
+    files, path = locate(uri)
+    with files.open_input_file(path) as stream:
+        yield pa.ipc.open_file(stream)
 
-def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors and their norms, scaled by powers of two against overflow."""
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
 
+def _scaled(embeddings: pa.Array) -> np.ndarray:
+    """Equally long vectors in double precision, scaled by powers of two against overflow."""
+    vectors = as_matrix(embeddings).astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
 
-def _second_moments(length: int, batches: Batches) -> Batches:
-    moments = np.zeros((length, length))
-    for batch in batches:
-        vectors, norms = _scaled(batch["embedding"])
-        units = vectors / norms[:, None]
-        moments += units.T @ units
-    if moments.any():
-        sums = list_array(moments.ravel(), np.arange(length + 1) * length)
-        yield pa.record_batch({"i": np.arange(length), "sums": sums})
 
+def _units(embeddings: pa.Array) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-def _principal_axes(points: DataFrame) -> _Axes:
-    """The axes of all the vectors that have the commonest length."""
-    lengths = points.where(F.col("length") <= MAX_ROTATED_LENGTH).groupBy("length").count()
-    length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    cells = (
-        points.where(F.col("length") == length)
-        .select("embedding")
-        .mapInArrow(partial(_second_moments, length), "i bigint, sums array<double>")
-        .selectExpr("i", "posexplode(sums) AS (j, part)")
-        .groupBy("i", "j")
-        .agg(F.sum("part").alias("total"))
-        .toArrow()
-    )
-    moments = np.zeros((length, length))
-    moments[cells["i"].to_numpy(), cells["j"].to_numpy()] = cells["total"].to_numpy()
-    energy, rotation = np.linalg.eigh(moments)
-    return _Axes(rotation[:, ::-1].astype(np.float32), energy[::-1] / energy.sum())
 
+def _shrunk(rows: np.ndarray, n_axes: int) -> np.ndarray:
+    """The leading principal axes of some rows, each as long as the root of its energy."""
+    n_axes = min(n_axes, _BLOCK_VALUES // rows.shape[1] + 1)
+    if len(rows) < rows.shape[1]:
+        return np.linalg.eigh(rows @ rows.T)[1].T[::-1][:n_axes] @ rows
+    energy, axes = np.linalg.eigh(rows.T @ rows)
+    return (axes * np.sqrt(np.maximum(energy, 0))).T[::-1][:n_axes]
 
-def _project(axis: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
-        lengths = batch["length"].to_numpy()
-        for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
-            vectors, norms = _scaled(rows["embedding"])
-            along = vectors @ axis if length == len(axis) else vectors[:, 0]
-            yield rows.append_column("along", pa.array(along / norms))
 
+def _sketch(read: Callable[[pa.Array], np.ndarray], n_axes: int, batches: Batches) -> Batches:
+    """For each length in turn, a few rows that have the same leading axes as all of its rows."""
+    runs = (
+        (batch["length"][start].as_py(), read(batch["embedding"][start:stop]))
+        for batch in batches
+        for start, stop in pairwise(run_offsets(batch["length"].to_numpy()).tolist())
+    )
+    for length, matrices in groupby(runs, itemgetter(0)):
+        held = []
+        for _, matrix in matrices:
+            held.append(matrix)
+            if sum(part.size for part in held) > 2 * _BLOCK_VALUES:
+                held = [_shrunk(np.vstack(held), n_axes)]
+        sketch = _shrunk(np.vstack(held), n_axes)
+        yield pa.record_batch({"length": [length] * len(sketch), "embedding": as_lists(sketch)})
+
+
+def _write_axes(folder: str, n_axes: int, sketches: Batches) -> Batches:
+    for sketch in _sketch(as_matrix, n_axes, sketches):
+        axes = np.linalg.svd(as_matrix(sketch["embedding"]), full_matrices=False)[2]
+        page = pa.record_batch({"axis": as_lists(axes)})
+        _store(f"{folder}/axes-{axes.shape[1]}", [page], page.schema)
+        yield sketch.select(["length"])[:1]
+
+
+def _store_axes(points: DataFrame, folder: str, n_axes: int) -> None:
+    """Any orthonormal axes keep the bounds true, so what the sketches lose costs only time."""
+    by_length = points.select("length", "embedding").coalesce(_SKETCHING_TASKS)
+    sketches = map_batches(
+        by_length.sortWithinPartitions("length"),
+        partial(_sketch, _units, n_axes),
+        "length bigint, embedding array<double>",
+    )
+    gathered = sketches.repartition("length").sortWithinPartitions("length")
+    written = map_batches(gathered, partial(_write_axes, folder, n_axes), "length bigint")
+    written.write.format("noop").mode("append").save()
+
+
+def _projected(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The coordinates of unit vectors along the axes and, last, the norm of what is left."""
+    leading = units @ axes.T
+    rest = np.sqrt(np.maximum(1 - (leading**2).sum(axis=1), 0))
+    return np.column_stack([leading, rest]).astype(np.float32)
+
+
+def _write_block(folder: str, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows are sorted, so that the two files fit each other whichever attempt wrote them."""
+    block = block.sort_by("fingerprint")
+    length, number = block["length"][0].as_py(), block["block"][0].as_py()
+    with _stored(f"{folder}/axes-{length}") as axes:
+        projected = _projected(_units(block["embedding"]), as_matrix(axes.get_batch(0)["axis"]))
+    heads = block.select(["fingerprint", "first_id", "copies"])
+    heads = heads.append_column("projected", as_lists(projected))
+    _store(f"{folder}/{length}/heads-{number}", [heads], heads.schema)
+    whole = block.select(["embedding"])
+    pages = (whole[start : start + _PAGE_ROWS] for start in range(0, len(whole), _PAGE_ROWS))
+    _store(f"{folder}/{length}/vectors-{number}", pages, whole.schema)
+    return block.select(["length", "block", "n_blocks"])[:1]
+
+
+def _store_blocks(points: DataFrame, folder: str, block_rows: int) -> DataFrame:
+    """Write all vectors as blocks, and give the ``length`` and number ``block`` of each."""
+    # Larger blocks are read less often, but every partition should get a tile.
+    filling = math.isqrt(2 * shuffle_partitions(points.sparkSession))
+    needed = f"""greatest(count(*) / least({block_rows}, {_BLOCK_VALUES} DIV length + 1),
+                          least(count(*) / {_FEWEST_BLOCK_ROWS}, {filling}))"""
+    sizes = points.groupBy("length").agg(F.expr(f"ceil({needed}) AS n_blocks"))
+    dealt = join_lookup(points, sizes, ["length"], ["fingerprint"]).withColumn(
+        "block", F.pmod(F.xxhash64("fingerprint"), "n_blocks")
+    )
+    fields = "length int, block bigint, n_blocks bigint"
+    return settle(map_groups(dealt, ["length", "block"], partial(_write_block, folder), fields))
 
-def _bound_factors(units: np.ndarray, axes: _Axes, threshold: float) -> list[tuple]:
+
+def _bound_factors(projected: np.ndarray, threshold: float) -> list[tuple]:
     """Pairs of matrices whose products, summed up to any step, bound the cosines from above.
 
-    A step adds its dimensions and the product of the norms after them, and takes back the product
-    of norms that the step before it added.
+    A step adds its axes and the product of the norms after them, and takes back the product of
+    norms that the step before it added.
     """
-    length = units.shape[1]
-    energy = np.full(length, 1 / length)
-    if length == len(axes.energy):
-        units, energy = units @ axes.rotation, axes.energy
+    energy = (projected[:, :-1] ** 2).mean(axis=0)
     # Unrelated vectors are told apart once the energy is several times what a link may lose.
-    first_stop = min(np.cumsum(energy).searchsorted(4.5 * (1 - threshold)) + 1, length)
-    stops = np.unique(np.linspace(first_stop, length, _STEPS).astype(int))
-    factors, before = [], np.zeros(len(units))
+    first_stop = min(np.cumsum(energy).searchsorted(4.5 * (1 - threshold)) + 1, len(energy))
+    stops = np.unique(np.linspace(first_stop, len(energy), _STEPS).astype(int))
+    factors, before = [], np.zeros(len(projected), np.float32)
     for start, stop in pairwise([0, *stops]):
-        after = np.linalg.norm(units[:, stop:], axis=1)
-        sides = (np.column_stack([units[:, start:stop], after, sign * before]) for sign in (1, -1))
-        factors.append(tuple(side.astype(np.float32) for side in sides))
+        after = np.linalg.norm(projected[:, stop:], axis=1)
+        sides = ([projected[:, start:stop], after, sign * before] for sign in (1, -1))
+        factors.append(tuple(map(np.column_stack, sides)))
         before = after
     return factors
 
@@ -136,19 +193,36 @@ def _within_reach(
     return rows, columns
 
 
-def _compare_tile(axes: Broadcast, threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
+class _Block:
+    """A stored block: the ``heads`` of all its vectors, and whole ones as they are asked for."""
+
+    def __init__(self, folder: str, number: int, vectors: pa.RecordBatchFileReader):
+        with _stored(f"{folder}/heads-{number}") as heads:
+            self.heads = heads.get_batch(0)
+        self._page = cache(lambda page: _scaled(vectors.get_batch(page)["embedding"]))
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The whole vectors of some ascending rows."""
+        pages, places = np.divmod(rows, _PAGE_ROWS)
+        runs = pairwise(run_offsets(pages).tolist())
+        return np.vstack([self._page(int(pages[at]))[places[at:stop]] for at, stop in runs])
+
+
+def _linked(left: _Block, right: _Block, threshold: float) -> pa.RecordBatch:
     """The linked vectors of a tile, each with its links there and one that it is connected to."""
-    vectors, norms = _scaled(tile["embedding"])
-    factors = _bound_factors(vectors / norms[:, None], _Axes(*axes.value), threshold)
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    tile = left.heads if left is right else pa.concat_batches([left.heads, right.heads])
+    factors = _bound_factors(as_matrix(tile["projected"]), threshold)
+    copies, shift = tile["copies"].to_numpy(), len(tile) - len(right.heads)
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, len(left), _STRIP_ROWS):
-        others = right[start:] if low == high else right
-        rows, columns = _within_reach(factors, left[start:][:_STRIP_ROWS], others, threshold)
-        cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-        linked = (cosines >= threshold) & (low < high or np.less.outer(rows, columns))
+    for start in range(0, len(left.heads), _STRIP_ROWS):
+        strip = np.arange(start, min(start + _STRIP_ROWS, len(left.heads)))
+        others = np.arange(max(start, shift), len(tile))
+        rows, columns = _within_reach(factors, strip, others, threshold)
+        if not len(rows):
+            continue
+        ours, theirs = left.vectors(rows), right.vectors(columns - shift)
+        norms = np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
+        linked = (ours @ theirs.T / norms >= threshold) & np.less.outer(rows, columns)
         n_links[rows] += linked @ copies[columns]
         n_links[columns] += copies[rows] @ linked
         a, b = np.nonzero(linked)
@@ -161,43 +235,39 @@ def _compare_tile(axes: Broadcast, threshold: float, tile: pa.RecordBatch) -> pa
     )
 
 
-def _tiles(blocks: DataFrame, threshold: float) -> DataFrame:
-    """The blocks ``low`` and ``high`` that come within a link's distance on the first axis."""
-    ends = (F.min("along").alias("lo"), F.max("along").alias("hi"))
-    extents = settle(blocks.groupBy("length", "block").agg(*ends))
-    lasts = extents.groupBy("length").agg(F.max("block").alias("last"))
-    onward = extents.join(lasts, "length").selectExpr(
-        "length", "block AS low", "hi", "explode(sequence(block, last)) AS high"
-    )
-    return (
-        onward.join(extents.selectExpr("length", "block AS high", "lo"), ["length", "high"])
-        .where(F.col("lo") - F.col("hi") <= math.sqrt(2 - 2 * threshold) + _SLACK)
-        .selectExpr("length", "low", "high", "explode(array_distinct(array(low, high))) AS block")
-    )
-
-
-def _link_points(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    bound_batches(points.sparkSession)
-    axes = _principal_axes(points)
-    shared = points.sparkSession.sparkContext.broadcast(tuple(axes))
-    projected = points.mapInArrow(
-        partial(_project, axes.rotation[:, :1].ravel()), f"{points.schema.toDDL()}, along double"
-    )
-    # Larger blocks mean fewer copies of each vector, but every partition should get a tile.
-    filling = points.count() // math.isqrt(2 * shuffle_partitions(points.sparkSession)) + 1
-    most = min(block_rows, max(filling, _FEWEST_BLOCK_ROWS))
-    size = f"least({most}, {_BLOCK_VALUES} DIV length + 1)"
-    blocks = number_rows(projected, ["length"], ["along", "fingerprint"], "place").withColumn(
-        "block", F.expr(f"(place - 1) DIV {size}")
-    )
-    dealt = blocks.join(_tiles(blocks, threshold), ["length", "block"]).drop("along", "place")
-    compare = partial(_compare_tile, shared, threshold)
-    fields = "fingerprint binary, first_id bigint, linked_id bigint, n_links bigint"
-    return settle(map_groups(dealt, ["low", "high", "length"], compare, fields))
+def _compare_tiles(root: str, threshold: float, tiles: Batches) -> Batches:
+    for length, low, high in (tile.values() for batch in tiles for tile in batch.to_pylist()):
+        folder = f"{root}/{length}"
+        with (
+            _stored(f"{folder}/vectors-{low}") as ours,
+            _stored(f"{folder}/vectors-{high}") as theirs,
+        ):
+            left = _Block(folder, low, ours)
+            yield _linked(left, left if low == high else _Block(folder, high, theirs), threshold)
+
+
+def _link_points(points: DataFrame, threshold: float, block_rows: int, n_axes: int) -> DataFrame:
+    spark = points.sparkSession
+    bound_batches(spark)
+    files = FileSystem(spark, shared := shared_folder(spark))
+    with files.temporary_folder(files.qualified(shared)) as folder:
+        _store_axes(points, folder, n_axes)
+        blocks = _store_blocks(points, folder, block_rows)
+        onward = "explode(sequence(block, n_blocks - 1)) AS block"
+        pairs = blocks.selectExpr("length", "block AS low", onward)
+        tiles = pairs.join(blocks, ["length", "block"], "left_semi").select(*pairs.columns)
+        fields = "fingerprint binary, first_id bigint, linked_id bigint, n_links bigint"
+        dealt = tiles.repartition(shuffle_partitions(spark))
+        links = settle(map_batches(dealt, partial(_compare_tiles, folder, threshold), fields))
+    release(blocks)
+    return links
 
 
 def link_embeddings(
-    vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    threshold: float = THRESHOLD,
+    block_rows: int = BLOCK_ROWS,
+    n_axes: int = LEADING_AXES,
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
@@ -209,6 +279,8 @@ def link_embeddings(
     or non-finite component, links with nothing, and nor do vectors of different lengths. A row
     without an id has no links, a null component, and is kept. Repeated rows are copies like any
     other, and copies are compared only once. Different vectors need different ids.
+
+    ``block_rows`` and the number of leading axes, ``n_axes``, change the work but not the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold is a cosine, from -1 to 1")
@@ -224,7 +296,7 @@ def link_embeddings(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("length", F.size("embedding"))
     )
-    links = _link_points(points, threshold, block_rows)
+    links = _link_points(points, threshold, block_rows, n_axes)
     components = smallest_reachable(links.selectExpr("first_id AS a", "linked_id AS b"))
     totals = links.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
     classes = settle(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.llm import embeddings
+from gridloom.llm.arrays import as_matrix
 from gridloom.llm.embeddings import link_embeddings
 from tests.llm.plain import cosine_classes
 from tests.support import assert_rows, frame, rows
@@ -15,7 +16,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_links_and_classes_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("n_axes", [3, embeddings.LEADING_AXES])
+def test_links_and_classes_equal_comparing_all_pairs(spark, n_axes):
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(40, 12)) * np.geomspace(3, 0.5, 12)
     points = centres[draw.zipf(1.6, 260) % 40] + draw.normal(scale=0.45, size=(260, 12))
@@ -25,7 +27,7 @@ def test_links_and_classes_equal_comparing_all_pairs(spark):
     vectors += [[odd, *vectors[0][1:]] for odd in (None, math.nan, math.inf, math.inf)]
     table = list(zip(draw.permutation(len(vectors)).tolist(), vectors))
     table += [table[2], (None, vectors[3])]
-    linked = link_embeddings(frame(spark, VECTORS, table).repartition(3), block_rows=30)
+    linked = link_embeddings(frame(spark, VECTORS, table).repartition(3), 0.9, 30, n_axes)
     assert_rows(linked, cosine_classes(table))
 
 
@@ -45,12 +47,40 @@ def test_the_leading_dimensions_rule_out_nearly_all_unrelated_vectors():
     points = np.random.default_rng(9).normal(size=(400, 64))
     points[399] = points[0] + 0.1
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    axes = embeddings._Axes(np.eye(64), np.full(64, 1 / 64))
-    first_step = embeddings._bound_factors(units, axes, 0.9)[:1]
+    first_step = embeddings._bound_factors(embeddings._projected(units, np.eye(64)), 0.9)[:1]
     left, right = embeddings._within_reach(first_step, np.arange(200), np.arange(200, 400), 0.9)
     assert first_step[0][0].shape[1] < 32
     assert 0 in left and 399 in right and len(left) < 5
 
 
+def test_every_length_gets_its_own_leading_axes_even_a_very_long_one(spark, tmp_path):
+    draw, table = np.random.default_rng(1), []
+    for length in (9, 5000):
+        points = draw.normal(size=(300 if length == 9 else 60, length)) / math.sqrt(length)
+        points[:, [-1, 4]] += draw.normal(size=(len(points), 2)) * [9, 3]
+        table += [(length, point) for point in points.tolist()]
+    points = frame(spark, "length int, embedding array<double>", table).repartition(3)
+    embeddings._store_axes(points, str(tmp_path), n_axes=4)
+    for length in (9, 5000):
+        with embeddings._stored(f"{tmp_path}/axes-{length}") as stored:
+            axes = as_matrix(stored.get_batch(0)["axis"])
+        assert axes @ axes.T == pytest.approx(np.eye(4))
+        assert abs(axes[0, -1]) > 0.9 and abs(axes[1, 4]) > 0.9
+
+
+def test_a_vector_is_dealt_once_however_many_tiles_it_is_in(spark, monkeypatch):
+    dealt, map_groups = [], embeddings.map_groups
+
+    def counting(vectors, *arguments):
+        dealt.append(vectors.count())
+        return map_groups(vectors, *arguments)
+
+    monkeypatch.setattr(embeddings, "map_groups", counting)
+    table = list(enumerate(np.random.default_rng(2).normal(size=(900, 6)).tolist()))
+    linked = link_embeddings(frame(spark, VECTORS, table), block_rows=300)
+    assert_rows(linked, cosine_classes(table))
+    assert dealt == [900]
+
+
 def test_an_empty_table(spark):
     assert rows(link_embeddings(frame(spark, VECTORS, []))) == []
