@@ -48,8 +48,11 @@ from gridloom.workers import Batches, map_batches
 from gridloom.workspace import release
 
 BROADCAST_BYTES = 24 << 20
+# A rarer word is no hot key, and is joined by position even if there is room to broadcast it.
+COMMON_FROM = 8
 
 _PACKED_BYTES = 1 << 17
+_ENCODED_BYTES = 1 << 15
 _IDS_PER_ROW = 8
 
 
@@ -61,9 +64,13 @@ def _count_words(docs: pa.RecordBatch) -> Iterator[dict]:
 def _encode_words(settings: Broadcast, batches: Batches) -> Batches:
     tokenizer = Tokenizer.from_str(settings.value)
     for batch in batches:
-        words = batch["word"].to_pylist()
-        found = (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
-        yield batch.append_column("ids", pa.array(found, pa.list_(pa.int32())))
+        encoded = []
+        for rows in portions(batch["word"], _ENCODED_BYTES):
+            words = batch["word"][rows].to_pylist()
+            found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+            encoded.append(list_array(pa.array(found.ids, pa.int32()), offsets))
+        yield batch.append_column("ids", pa.concat_arrays(encoded))
 
 
 def word_table(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
@@ -77,8 +84,9 @@ def word_table(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
 
 
 def _commonest(words: DataFrame, max_bytes: int) -> Broadcast:
-    """All words from the lowest count on at which they still fit into ``max_bytes``."""
-    sizes = words.groupBy("n").agg(F.expr("sum(24 + octet_length(word) + 4 * size(ids)) AS bytes"))
+    """The common words from the lowest count on at which they still fit into ``max_bytes``."""
+    by_count = words.where(F.col("n") >= COMMON_FROM).groupBy("n")
+    sizes = by_count.agg(F.expr("sum(24 + octet_length(word) + 4 * size(ids)) AS bytes"))
     # There are fewer different counts than twice the square root of the number of words.
     so_far = sizes.withColumn("total", F.sum("bytes").over(Window.orderBy(F.desc("n"))))
     lowest = so_far.where(F.col("total") <= max_bytes).agg(F.min("n")).first()[0]

@@ -30,13 +30,30 @@ _SPACE, _STOP = 1, 2
 _BEGINS = bytes(_SPACE * (code in b" \t\n\r") + _STOP * (code in b".,;:!?") for code in range(256))
 _MAY_END = bytes(_SPACE * (code > 0x20) + _STOP * bytes([code]).isalnum() for code in range(256))
 
+# Scripts without spaces: the first and last of the long-standing kana, ideographs and Hangul
+# syllables, and the stops that they use.
+_WIDE_LETTERS = ((0x3041, 0x3094), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
+_WIDE_STOPS = [ord(stop) for stop in "、。，！？；："]
+
+
+def _stops_in_wide_text(data: np.ndarray, begins: np.ndarray, may_end: np.ndarray) -> np.ndarray:
+    """Where a stop follows a letter or digit, and one of the two is a character of three bytes."""
+    leads = np.flatnonzero(data[:-2] >> 4 == 0xE)
+    first, second, third = (data[leads + at].astype(np.int32) & 0x3F for at in range(3))
+    points = (first & 0xF) << 12 | second << 6 | third
+    is_letter = np.any([(points >= low) & (points <= high) for low, high in _WIDE_LETTERS], axis=0)
+    after_letters = leads[is_letter & (leads + 3 < len(data))] + 3
+    stops = leads[np.isin(points, _WIDE_STOPS) & (leads > 0)]
+    follows_letter = np.isin(stops, after_letters) | (may_end[stops - 1] & _STOP > 0)
+    return np.append(stops[follows_letter], after_letters[begins[after_letters] & _STOP > 0])
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut into words that no token can reach across, with the offsets of each text's words.
 
     A word begins with the white space after anything else, or with the punctuation after an ASCII
-    letter or digit. The tokenizer splits there whichever characters its Unicode tables know, so a
-    text's tokens are those of its words, one after the other.
+    or East Asian letter or a digit. The tokenizer splits there whichever characters its Unicode
+    tables know, so a text's tokens are those of its words, one after the other.
     """
     data, bounds = flat_bytes(texts)
     begins, may_end = (
@@ -47,6 +64,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80)) + 2
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    is_cut[_stops_in_wide_text(data, begins, may_end)] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return string_array(data, cuts), cuts.searchsorted(bounds)

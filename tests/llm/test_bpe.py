@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import struct
 import sys
 from pathlib import Path
@@ -20,7 +21,7 @@ from tests.support import assert_rows, frame, rows
 
 SPACES = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
 PIECES = ["a", "The", " ", " ", "\n", ".", ",", "'s", "'", "7", "é", "À", "天", "😀", "\0"]
-PIECES += ["<|endoftext|>", "\N{ZERO WIDTH SPACE}"]
+PIECES += ["<|endoftext|>", "\N{ZERO WIDTH SPACE}", "。", "，", "の", "한", "…"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.sampled_from(SPACES) | st.text(max_size=2))
 
 
@@ -46,6 +47,24 @@ def test_no_token_reaches_across_words(library, text):
     assert [number for word in words for number in ids_of(library, word)] == ids_of(library, text)
 
 
+def test_text_without_spaces_is_cut_at_its_punctuation():
+    words = split_words(pa.array(["天气很好，孩子们在玩。OK！好.", "。の"]))[0].to_pylist()
+    assert words == ["天气很好", "，孩子们在玩", "。OK", "！好", ".", "。の"]
+
+
+def test_rare_words_are_joined_by_position_even_if_there_is_room(spark, tokenizer):
+    docs = frame(spark, DOCS, [(1, "once" + " often" * bpe.COMMON_FROM + " twice" * 2)])
+    _, spellings, *_ = bpe._commonest(bpe.word_table(docs, tokenizer), bpe.BROADCAST_BYTES).value
+    assert spellings.to_pylist() == [" often"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_decoding_never_shuffles_or_sorts_the_ids(spark, tokenizer, capsys):
+    bpe.decode(frame(spark, "ids array<int>", [([1, 2],)]), tokenizer).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and not re.search(r"Sort|\bExchange", plan)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 3000, 1 << 20], ids=["joined", "both", "broadcast"])
 def test_ids_equal_the_library_s_and_decode_to_the_text(spark, library, tokenizer, broadcast_bytes):
     draw = random.Random(12)
