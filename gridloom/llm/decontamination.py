@@ -224,7 +224,8 @@ def find_contamination(
     is. An item without an id hits words but is not listed. An empty benchmark hits nothing.
 
     A benchmark of more than ``shard_bytes`` is broadcast in shards. The corpus then takes one pass
-    for every :data:`SHARDS_PER_SCREEN` of them, and only its contaminated part one for each.
+    for every :data:`SHARDS_PER_SCREEN` of them, and only its contaminated part one for each. The
+    last screening runs twice, for the suspects and for the rest, which spares writing the corpus.
     """
     name, shards = spare_name(docs, "found"), _shards(benchmark, shard_bytes)
     find = _findings if len(shards) == 1 else _screened_findings

@@ -144,14 +144,29 @@ def arrow_schema(fields: str) -> pa.Schema:
 
 
 @contextmanager
-def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have each action in the block free its shuffle files as soon as it ends."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def restoring_settings(
+    spark: SparkSession, keys: Iterable[str] = (_BATCH_BYTES,)
+) -> Iterator[None]:
+    """Leave settings, by default that of :func:`bound_batches`, as the block found them."""
+    before = {key: spark.conf.get(key, None) for key in keys}
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files as soon as it ends.
+
+    The setting is the session's, so jobs that must not share it need sessions of their own.
+    """
+    with restoring_settings(spark, [_DROP_SHUFFLE_FILES]):
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        yield
 
 
 def settle(rows: DataFrame) -> DataFrame:

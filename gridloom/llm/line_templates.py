@@ -9,7 +9,7 @@ every token that too few documents have at its position, which gives the *templa
 All of this is counting, so no task holds a leaf and the order of the lines does not matter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,10 +31,13 @@ from gridloom.llm.frames import (
     with_notes,
 )
 from gridloom.llm.words import AS_WRITTEN, Words, hash_texts
+from gridloom.operators.joins import Lookup
 from gridloom.workspace import release
 
 WILDCARD = "<*>"
 
+FamilyFinder = Callable[[DataFrame], DataFrame]
+
 _IS_VARIABLE = bytes(code in b"0123456789@/" for code in range(256))
 _BITMAP_WORDS = 1 << 22
 _SHAPE = ["leaf", "shape_id"]
@@ -146,26 +149,51 @@ def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
-    """The lines that might be boilerplate with the ids of their templates, and those templates."""
+    """The lines that might be boilerplate with the ids of their templates, and those templates.
+
+    Texts are counted by ``family``, and at first each different text is a family of its own.
+    """
     lines = _lines_of_busy_leaves(docs, rules)
     templates = _templates_of_shapes(lines, rules)
-    parsed = settle(lines.join(templates, _SHAPE).select(*DOCUMENT, "line_no", *_TEMPLATE))
+    columns = [*DOCUMENT, "line_no", *_TEMPLATE, F.col("variant").alias("family")]
+    parsed = settle(lines.join(templates, _SHAPE).select(*columns))
     release(lines)
     return parsed, templates
 
 
 def _recurring(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    by_text = parsed.groupBy(*_TEMPLATE, "variant").agg(
+    by_family = parsed.groupBy(*_TEMPLATE, "family").agg(
         F.count("*").alias("n_lines"), F.min("doc_id").alias("doc_id")
     )
-    counted = by_text.groupBy(*_TEMPLATE).agg(
+    counted = by_family.groupBy(*_TEMPLATE).agg(
         F.count("*").alias("n_documents"),
         F.sum("n_lines").alias("n_lines"),
-        F.expr("min(struct(isnull(doc_id), doc_id, variant)).variant AS first_variant"),
+        F.expr("min(struct(isnull(doc_id), doc_id, family)).family AS first_family"),
     )
     return settle(counted.where(F.col("n_documents") >= rules.min_documents))
 
 
+def _in_families(
+    docs: DataFrame, parsed: DataFrame, rules: TemplateRules, find_families: FamilyFinder
+) -> DataFrame:
+    """The parsed lines that recur, with one ``family`` for all near copies among their texts."""
+    recurring = _recurring(parsed, rules)
+    lines = settle(parsed.join(recurring, _TEMPLATE, "left_semi"))
+    chosen = lines.groupBy("variant").agg(F.min("doc_id").alias("doc_id")).alias("chosen")
+    matches = [F.col(f"own.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in DOCUMENT]
+    texts = keyed_texts(docs, wide=True).alias("own").join(chosen.hint("merge"), matches, "semi")
+    at_risk = settle(texts.selectExpr("variant AS doc_id", "text"))
+    joined = find_families(at_risk).where("doc_id <> component_id")
+    families = Lookup(joined.selectExpr("doc_id AS variant", "component_id").distinct())
+    grouped = settle(
+        families.attach_to(lines, ["variant"], ["doc_id", "line_no"], "left")
+        .withColumn("family", F.coalesce("component_id", "family"))
+        .drop("component_id")
+    )
+    release(parsed, recurring, lines, at_risk, families.rows)
+    return grouped
+
+
 def recurring_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """Each ``template`` that recurs, with its ``n_documents`` and ``n_lines``."""
     parsed, templates = _parse(docs, rules)
@@ -188,7 +216,10 @@ def _drop_lines(texts: pa.Array, line_numbers: pa.Array) -> pa.Array:
 
 
 def drop_template_lines(
-    docs: DataFrame, rules: TemplateRules = DEFAULT_RULES, keep_first: bool = False
+    docs: DataFrame,
+    rules: TemplateRules = DEFAULT_RULES,
+    keep_first: bool = False,
+    find_families: FamilyFinder | None = None,
 ) -> DataFrame:
     """Take the lines with a recurring template out of each ``text``.
 
@@ -196,15 +227,21 @@ def drop_template_lines(
     smallest ``doc_id`` that has a template keeps those lines, so that nothing leaves the corpus
     altogether. Every row stays, and gains ``n_lines`` (before) and ``n_dropped``.
 
+    Near copies share nearly all their lines, and would be cut down to stumps. ``find_families``,
+    such as ``jaccard_join``, prevents that: it gives the texts that would lose a line their
+    ``component_id``, and each component then counts as one text.
+
     Equal texts count as one document and fare alike, whatever their ids, null or repeated. A
     template recurs from exactly ``min_documents`` on. Blank lines always stay, and lines of any
     length are parsed whole. A null text stays null and has no lines; an empty one has one.
     """
     parsed, templates = _parse(docs, rules)
+    if find_families:
+        parsed = _in_families(docs, parsed, rules, find_families)
     recurring = _recurring(parsed, rules)
-    boilerplate = parsed.join(recurring.select(*_TEMPLATE, "first_variant"), _TEMPLATE)
+    boilerplate = parsed.join(recurring.select(*_TEMPLATE, "first_family"), _TEMPLATE)
     if keep_first:
-        boilerplate = boilerplate.where("variant <> first_variant")
+        boilerplate = boilerplate.where("family <> first_family")
     notes = settle(boilerplate.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("lines")))
     release(parsed, templates, recurring)
     fields = "text string, n_lines bigint, n_dropped bigint"

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.llm import queries, sql
+from gridloom.llm.line_templates import DEFAULT_RULES
 from gridloom.llm.tables import read_table
 from gridloom.llm.wrappers import extract_main_text
 from tests.llm.plain import sha256
+from tests.llm.test_line_templates import plain_parse
 from tests.support import assert_rows, rows
 
 
@@ -51,6 +53,15 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert pairs.count((1, 1)) >= 9 * max(pairs.count((1, 0)), pairs.count((0, 1)), 1)
 
 
+def test_boilerplate_lines_equal_a_plain_parse(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    docs = rows(read_table(spark, folder, "documents"), "doc_id", "text")
+    expected = plain_parse(docs, DEFAULT_RULES)
+    assert any(n_dropped for *_, n_dropped in expected)
+    found = queries.boilerplate_lines(spark, folder)
+    assert_rows(found.select("doc_id", "text", "n_lines", "n_dropped"), expected)
+
+
 def test_every_document_survives_the_round_trip(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     texts = rows(read_table(spark, folder, "documents"), "doc_id", "text")
