@@ -2,32 +2,37 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. Its result is written as Parquet before the next stage reads it.
+
+In every stage, texts of any length count whole and an empty table gives an empty one. All but the
+last hand on further columns untouched, whatever their names.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.filesystem import FileSystem
 from gridloom.llm import bpe
 from gridloom.llm.byte_level import ByteLevelTokenizer
 from gridloom.llm.decontamination import decontaminate
-from gridloom.llm.frames import freeing_shuffle_files, settle
-from gridloom.llm.jaccard import drop_near_duplicates
+from gridloom.llm.frames import freeing_shuffle_files, restoring_settings
+from gridloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from gridloom.llm.line_templates import drop_template_lines
 from gridloom.llm.tables import read_table
 from gridloom.llm.toxicity import drop_toxic, train_toxicity_model
 from gridloom.session import build_session
 from gridloom.sinks.resumable import input_fingerprint
 from gridloom.sinks.revisions import Revisions
-from gridloom.workspace import release, scratch_scope
+from gridloom.workspace import scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled documents of the folder, finds toxic.
 
-    Null and empty texts stay, and so does everything if there are no labels.
+    Null and empty texts stay, and so does everything if there are no labels. Repeated rows and
+    rows without an id are judged like any other, and a score of exactly one half is toxic.
     """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity_model(*labelled))
@@ -36,10 +41,12 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of all but the first text that has them, and update ``n_chars``.
 
-    A document that consisted of nothing else goes. One that was null or blank before stays.
+    Exact and near copies, and so repeated rows, count as one text. They therefore reach the next
+    stage whole, rather than cut down to the lines in which they differ. A document that consisted
+    of recurring lines alone goes. One that was null or blank before stays, as do null ids.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    cleaned = drop_template_lines(rows, keep_first=True)
+    cleaned = drop_template_lines(rows, keep_first=True, find_families=jaccard_join)
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -52,19 +59,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Wordless texts all stay."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    Null and wordless texts stay, as do rows without an id and the repeats of a row that stays. A
+    similarity of exactly the threshold makes a copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Wordless texts stay."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged alone, whether its id is null or repeated. Null and wordless texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number and the ``text`` that they decode to.
 
-    A null text becomes an empty one without ids.
+    A null text becomes an empty one without ids. Null ids and repeated rows come out as they went
+    in, and other columns are left behind.
     """
     tokenizer = ByteLevelTokenizer()
     encoded = bpe.encode(docs, tokenizer).selectExpr(
@@ -82,13 +97,22 @@ STAGES = [
 ]
 
 
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    """Write a stage's result, leaving neither intermediate tables nor changed settings behind."""
+    spark = docs.sparkSession
+    with scratch_scope(spark), restoring_settings(spark), freeing_shuffle_files(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder."""
-    docs, written = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
+    """Apply all stages to the ``documents`` of a folder. Only the last one's table remains."""
+    docs, superseded = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        _write_stage(stage, docs, sf_dir, path)
+        if superseded:
+            FileSystem(spark, superseded).remove(superseded)
+        docs, superseded = spark.read.parquet(path), path
     return docs
 
 
@@ -106,9 +130,8 @@ def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, st
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in paths:
-            with scratch_scope(spark), freeing_shuffle_files(spark):
-                with revisions.drafting(name) as draft:
-                    stage(spark, docs, sf_dir).write.parquet(draft)
+            with revisions.drafting(name) as draft:
+                _write_stage(stage, docs, sf_dir, draft)
             paths[name] = revisions.completed()[-1].path
         docs = spark.read.parquet(paths[name])
     return paths

@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     # Jobs for different tables, and the passes of a search, can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A Python worker then holds about this much of a table of long texts at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
