@@ -99,6 +99,39 @@ def test_records_after_lost_bytes_have_only_moved(spark, sound, tmp_path):
     )
 
 
+def test_the_descent_equals_a_flat_comparison_under_random_damage(spark, tmp_path):
+    draw = random.Random(11)
+    sound = {
+        f"{number}.warc": [record(draw.randbytes(draw.randint(9, 9000))) for _ in range(200)]
+        for number in range(9)
+    }
+
+    def placed(records: list[bytes]) -> dict[bytes, int]:
+        return dict(zip(records, accumulate(map(len, records), initial=0)))
+
+    # Each file is corrupted on purpose in one replica, so the two others outvote that.
+    replicas, expected = {name: dict(sound) for name in "abc"}, []
+    for file in list(sound)[:7]:
+        name, records = draw.choice("abc"), list(sound[file])
+        for at in draw.sample(range(190), 3):
+            first, second = records[at : at + 2]
+            altered = first.replace(b"resource", b"response")
+            records[at : at + 2] = draw.choice([[altered, second], [second, first], [second]])
+        replicas[name][file] = records
+        found, wanted = placed(records), placed(sound[file])
+        moved = (found[one] for one in found.keys() & wanted.keys() if found[one] != wanted[one])
+        new = {found[one] for one in found.keys() - wanted.keys()}
+        lost = {wanted[one] for one in wanted.keys() - found.keys()}
+        kinds = {"moved": moved, "changed": new & lost, "missing": lost - new}
+        for problem, offsets in (kinds | {"unexpected": new - lost}).items():
+            expected += [(name, file, at, problem) for at in offsets]
+    assert {"changed", "missing", "moved"} <= {problem for *_, problem in expected}
+
+    folders = {name: write(tmp_path / name, files) for name, files in replicas.items()}
+    audit = audit_replicas(spark, folders)
+    assert_rows(audit.select("replica", "file", "offset", "problem"), expected)
+
+
 def test_nothing_below_equal_nodes_is_looked_at(sound):
     forged = f"IF(depth IN (0, 1, {len(BRANCHES)}), 'other', digest) AS digest"
     other = sound.selectExpr(*(set(sound.columns) - {"digest"}), forged, "'x' AS replica")
