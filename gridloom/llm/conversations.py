@@ -26,7 +26,7 @@ from gridloom.llm.frames import bound_batches, map_rows, settle
 from gridloom.llm.survivors import Move, Survivors
 from gridloom.operators.joins import Lookup, join_lookup
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import spread, union_all
+from gridloom.operators.relational import compute_once, spread, union_all
 from gridloom.workers import Batches, map_batches
 
 SEGMENT_TURNS = 10_000
@@ -206,7 +206,8 @@ def _segments(turns: DataFrame, costs: EditCosts, size: int) -> DataFrame:
     whole = {name: F.expr(str(value)) for name, value in alone.items()}
     whole["initial_before"] = F.lit(None).cast("string")
     if long_ones.rows.isEmpty():
-        return turns.withColumns(whole)
+        # Spark would fold a constant segment out of the windows' keys, and then shuffle again.
+        return compute_once(turns, **whole)
     sized = long_ones.attach_to(turns, ["conversation"], _ORDER, "left")
     short = sized.where("n_turns IS NULL").drop("n_turns").withColumns(whole)
     return short.unionByName(_in_segments(sized.where("n_turns IS NOT NULL"), costs, size))
