@@ -39,8 +39,10 @@ _FURNITURE_WORDS = set(
     popup promo related replies respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split()
 )
-# First words of classes that describe something other than the element itself.
+# Words of classes that describe something other than the element itself.
 _QUALIFIERS = {"category", "has", "no", "tag", "with"}
+# The header of one of these is the article's own, not the site's.
+_STORY_WORDS = {"article", "entry", "post", "story"}
 
 _DEEPEST = 100
 _LINK_SHARE = 0.7
@@ -54,6 +56,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -104,7 +107,8 @@ def _furniture_words(tag: str, attributes: dict[str, str]) -> set[str]:
     said = {tag} & (_LANDMARKS | {"form"})
     for name in " ".join(attributes.get(key, "") for key in keys).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and _QUALIFIERS.isdisjoint(words):
+        is_story_header = words[-1:] == ["header"] and words[0] in _STORY_WORDS
+        if words and _QUALIFIERS.isdisjoint(words) and not is_story_header:
             said |= {words[0], words[-1]} & _FURNITURE_WORDS
     return said
 
@@ -192,8 +196,8 @@ class _Reader:
             is_link = is_link or "href" in attributes
             return _Element(tag, box, kind, is_link, is_hidden or any(words))
         if tag in _DIVIDERS or words:
-            name = _NAME_WORD.findall((attributes.get("class") or attributes.get("id", ""))[:40])
-            number = self._add_node(box, ".".join([tag, *name[:2]]))
+            names = _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
+            number = self._add_node(box, ".".join([tag, *names.split()[:2]]))
             box = _Box(number, box, is_furniture=any(words), is_landmark=tag in _LANDMARKS)
             is_story = tag == "article" and not words
             box.has_main = is_story or tag == "main" or attributes.get("role") == "main"

@@ -11,7 +11,6 @@
 No task gathers a host's pages: they are counted where they lie and joined to their host's one row.
 """
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -82,6 +81,7 @@ class _Layout:
             self.slots.append(self.partners.get(node, beyond))
             is_article = label.partition(".")[0] == "article"
             self.articles.append(node if is_article else self.articles[parent])
+        self._n_alike = Counter(map(self._kind_of, range(len(self.tree))))
 
     def expected_shares(self, weights: dict[int, float]) -> dict[int, float]:
         """The share of the varying text that each matched leaf has in all pages of the template."""
@@ -105,21 +105,23 @@ class _Layout:
         """The box of which one is a part, as a section is of an article or a cell of a table."""
         if self.articles[box] is not None:
             return self.articles[box]
-        labels, parents = self.tree.labels, self.tree.parents
-        while box and (re.match(r"section\b|table\b", labels[box]) or self._is_paragraph(box)):
-            box = parents[box]
+        while box and self._is_part(box):
+            box = self.tree.parents[box]
         return box
 
-    def _is_paragraph(self, box: int) -> bool:
-        """Whether a box holds bare text and stands next to another of its kind."""
-        labels, parents = self.tree.labels, self.tree.parents
-        if self.tree.sizes[box] != 2 or labels[box + 1] not in ("#text", "#td"):
-            return False
-        neighbours = (at for at in (box - 2, box + 2) if 0 < at < len(labels))
-        return any(
-            labels[at : at + 2] == labels[box : box + 2] and parents[at] == parents[box]
-            for at in neighbours
-        )
+    def _is_part(self, box: int) -> bool:
+        """Whether a box is a section, a table, or one of several like siblings."""
+        is_like_others = self._n_alike[self._kind_of(box)] > 1
+        return is_like_others or self.tree.labels[box].partition(".")[0] in ("section", "table")
+
+    def _kind_of(self, box: int) -> tuple:
+        """Boxes of one class that hold only text are alike, and so are bare ones of bare text."""
+        labels, children = self.tree.labels, self.tree.children[box]
+        if "." in labels[box]:
+            is_plain = all(labels[child].startswith("#") for child in children)
+        else:
+            is_plain = all(labels[child] in ("#text", "#td") for child in children)
+        return (self.tree.parents[box], labels[box]) if children and is_plain else (box,)
 
 
 def _read(pages: Iterable[tuple]) -> Iterator[tuple]:

@@ -85,6 +85,18 @@ def test_copies_and_versions_of_an_article_do_not_become_template(spark):
     assert_extracts(spark, [popular] * 30 + others + versions)
 
 
+def test_an_article_in_several_like_boxes_is_kept_whole(spark):
+    pages = []
+    for n in range(3):
+        parts = "".join(f"<div class=part><p>Part {k} of story {n}.</div>" for k in range(n + 2))
+        page = f"""<div class=col-8><div class=post-header><h1>Story {n}</h1></div>{parts}
+            <div class=ad>Buy {n}</div><div class=part><h2>End {n}</h2></div></div>
+            <div class=col-4><p>Also {n}</div>"""
+        blocks = [f"Story {n}", *(f"Part {k} of story {n}." for k in range(n + 2)), f"End {n}"]
+        pages.append(("http://parts.test/", page, "\n\n".join(blocks)))
+    assert_extracts(spark, pages)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = " ".join(["wörd 😀"] * 200_000)
     table = [
