@@ -5,37 +5,69 @@ Joining sets on their items would pair up everyone who holds a common item. Inst
 1. Every set gets a first partner from a linear number of likely ones. That sets the bar.
 2. An item is searched on only if a set whose rarest shared item it is could clear the bar by more
    than the tolerance. The commonest items fail that test, as do all items of a set with a copy.
-3. Sets of like size are put into blocks, and a set visits each block in which one of its searched
+3. Sets of like size are stored in blocks, and a set visits each block in which one of its searched
    items occurs. There one task scores it against the whole block and returns only the best.
+4. A set with few visits is copied for each. One that has to visit a fair share of all blocks
+   *roams* instead: it is stored once among other such sets, and every block's task reads it there.
 
 This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search"
 (2007), with a threshold of its own for each set. No candidate is dropped on any other ground. Where
-all similarities are low, every set has to visit every block, but no pairs are listed even then.
+all similarities are low, every set has to be compared with every block, but even then no pairs are
+listed, and the items that are shuffled grow only with the input.
 """
 
+from functools import lru_cache, partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.operators.blocks import BlockStore, block_store
 from gridloom.operators.grouping import map_groups
 from gridloom.operators.joins import Lookup, join_lookup
-from gridloom.operators.relational import union_all
-from gridloom.workers import ship_with_tasks
-from gridloom.workspace import materialize, side_by_side
+from gridloom.operators.relational import spread, union_all
+from gridloom.workers import Batches, map_batches, ship_with_tasks
+from gridloom.workspace import materialize, release, side_by_side
 
 ship_with_tasks(__name__)
 
 ITEMS_PER_BLOCK = 200_000
 
+# A set roams if it would visit this many of some probed blocks. That changes its route alone.
+ROAMING_FROM = 4
+_PROBED_BLOCKS = 63
+_HOSTS_PER_RUN = 64
+
+# A block's number ends in its size class: its sets have from 4^class to 4^(class + 1) items.
+_CLASSES = 32
+# The target of a block of visitors is the block that they visit, unless it is one of these.
+_EVERYWHERE, _AT_HOME = -1, -2
+
 _PAIR = ["owner", "size", "other", "other_size"]
-_TILE = ["block", "turn", "part"]
+_PART = ["target", "block", "part"]
 
 
 def _jaccard(shared: str, other_size: str = "other_size") -> str:
     return f"({shared}) / (size + {other_size} - ({shared}))"
 
 
+def _least_size(block: str) -> str:
+    return f"pow(4, {block} % {_CLASSES})"
+
+
+def _n_parts(block: str) -> str:
+    """Sets too large for one task are cut by their items. Powers of two make the cuts line up."""
+    return f"bigint(pow(2, greatest(ceil(log2(4 * {_least_size(block)} / {ITEMS_PER_BLOCK})), 0)))"
+
+
+def _sizes_allow(least: str, most: str, host: str) -> str:
+    """Whether sets of such sizes could clear the bar with one of a block."""
+    return f"{least} * bar <= 4 * {_least_size(host)} AND {_least_size(host)} * bar <= {most}"
+
+
 def nearest_sets(holdings: DataFrame, tolerance: float) -> DataFrame:
     """For rows of ``owner`` and ``item``: each owner's ``size``, ``nearest`` and ``similarity``.
 
@@ -59,12 +91,13 @@ def nearest_sets(holdings: DataFrame, tolerance: float) -> DataFrame:
 
     likely = _likely_partners(shared, copies.attach_to(owners.rows, ["fingerprint"], ["owner"]))
     first = Lookup(_closest(_similarities(_common_items(likely, shared))))
-    marked = _blocks(owners.rows).attach_to(
-        _mark_searched(shared, first.rows, tolerance), ["owner"], ["item"]
+    homes = _in_blocks(owners.rows.selectExpr("owner", "size", f"{_AT_HOME}L AS target"))
+    marked = materialize(
+        homes.attach_to(_mark_searched(shared, first.rows, tolerance), ["owner"], ["item"])
     )
-    fields = first.rows.selectExpr("owner", "0L size", "other", "0L other_size", "0L hits").schema
-    tiles = _tiles(materialize(marked))
-    better = _similarities(map_groups(tiles, _TILE, _best_in_tile, fields.toDDL()))
+    release(distinct, shared)
+    better = _search(marked)
+    release(marked)
 
     best = _closest(union_all([first.rows, better]))
     return owners.rows.join(best, "owner", "left").selectExpr(
@@ -109,69 +142,138 @@ def _mark_searched(shared: DataFrame, first: DataFrame, tolerance: float) -> Dat
     return marked.selectExpr("owner", "size", "item", "bar", f"{best_case} >= bar AS searched")
 
 
-def _blocks(owners: DataFrame) -> Lookup:
-    """A ``block`` for each owner. Its sets are within a factor of four, from ``least_size`` on."""
-    classed = owners.withColumn("size_class", F.floor(F.log2("size") / 2))
-    n_blocks = classed.groupBy("size_class").agg(F.expr(f"ceil(sum(size) / {ITEMS_PER_BLOCK}) n"))
-    # There are fewer than 32 classes.
+def _in_blocks(sets: DataFrame) -> Lookup:
+    """A ``block`` for each ``owner`` and ``target``, shared with sets of like size."""
+    classed = sets.withColumn("size_class", F.floor(F.log2("size") / 2))
+    group = ["target", "size_class"]
+    n_blocks = classed.groupBy(*group).agg(F.expr(f"ceil(sum(size) / {ITEMS_PER_BLOCK}) AS n"))
+    block = f"pmod(xxhash64(owner), n) * {_CLASSES} + size_class AS block"
+    counted = join_lookup(classed, n_blocks, group, ["owner"])
+    return Lookup(counted.selectExpr("owner", "target", block))
+
+
+def _roamers(searched: DataFrame, places: DataFrame) -> Lookup:
+    """The sets whose searched items occur in many of the probed blocks."""
+    probed = places.select("block").distinct().orderBy(F.xxhash64("block")).take(_PROBED_BLOCKS)
+    numbers = F.lit([row.block for row in probed]).cast("array<bigint>")
+    masks = (
+        places.withColumn("bit", F.array_position(numbers, F.col("block")).cast("int"))
+        .where("bit > 0")
+        .groupBy("item")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+    )
     return Lookup(
-        classed.join(F.broadcast(n_blocks), "size_class").selectExpr(
-            "owner",
-            "pmod(xxhash64(owner), n) * 32 + size_class AS block",
-            "pow(4, size_class) AS least_size",
-        )
+        join_lookup(searched, masks, ["item"], ["owner"])
+        .groupBy("owner", "size")
+        .agg(F.bit_count(F.bit_or("mask")).alias("n_visited"))
+        .where(F.col("n_visited") >= ROAMING_FROM)
+        .selectExpr("owner", "size", f"{_EVERYWHERE}L AS target")
+    )
+
+
+def _trips(marked: DataFrame) -> DataFrame:
+    """Each set with every ``target`` that it has to be compared with."""
+    searched = marked.where("searched").select("owner", "size", "bar", "item")
+    places = Lookup(marked.select("item", "block").distinct())
+    roamers = _roamers(searched, places.rows)
+    others = roamers.attach_to(searched, ["owner"], ["item"], "left_anti")
+    visits = (
+        places.attach_to(others, ["item"], ["owner"])
+        .where(_sizes_allow("size", "size", "block"))
+        .selectExpr("owner", "size", "block AS target")
     )
+    trips = materialize(visits.distinct().unionByName(roamers.rows))
+    release(places.rows, roamers.rows)
+    return trips
 
 
-def _tiles(marked: DataFrame) -> DataFrame:
-    """The items of each block and of its visitors, who come in as many turns as they need.
+def _store_part(store: BlockStore, part: pa.RecordBatch) -> pa.RecordBatch:
+    key = part.select(_PART)[:1]
+    store.write(part.select(["owner", "size", "item"]), *key.to_pylist()[0].values())
+    return key.append_column("bar", pa.array([pc.min(part["bar"])]))
 
-    Sets too large for one task are cut into parts by their items.
-    """
-    places = marked.select("item", "block", "least_size").distinct()
-    searched = marked.where("searched").drop("block", "least_size")
-    visits = materialize(
-        join_lookup(searched, places, ["item"], ["owner"])
-        .where("size * bar <= 4 * least_size AND least_size * bar <= size")
-        .select("owner", "size", "block", "least_size")
-        .distinct()
+
+def _store_blocks(marked: DataFrame, store: BlockStore) -> DataFrame:
+    """Store the hosts and their visitors, and give each part's key with the lowest bar in it."""
+    visitors = _in_blocks(_trips(marked)).attach_to(
+        marked.drop("target", "block"), ["owner"], ["item"]
     )
-    n_parts = f"ceil(max(greatest(size, 4 * least_size)) / {ITEMS_PER_BLOCK})"
-    n_turns = f"ceil(sum(size) / {n_parts} / {ITEMS_PER_BLOCK}) AS turns"
-    plans = Lookup(visits.groupBy("block").agg(F.expr(f"{n_parts} AS parts"), F.expr(n_turns)))
-    planned = plans.attach_to(visits.select("owner", "block"), ["block"], ["owner"])
-    visitors = join_lookup(marked.select("owner", "size", "item"), planned, ["owner"], ["item"])
-    hosts = plans.attach_to(marked, ["block"], ["owner", "item"])
-    columns = ["block", "pmod(xxhash64(item), parts) AS part", "parts", "owner", "size", "item"]
-    return visitors.selectExpr(*columns, "pmod(hash(owner), turns) turn", "true visits").union(
-        hosts.selectExpr(*columns, "explode(sequence(0, turns - 1))", "false")
+    part = F.expr(f"pmod(xxhash64(item), {_n_parts('block')})")
+    items = marked.unionByName(visitors).withColumn("part", part).drop("searched")
+    fields = "target bigint, block bigint, part bigint, bar double"
+    return materialize(map_groups(items, _PART, partial(_store_part, store), fields))
+
+
+def _tiles(parts: DataFrame) -> DataFrame:
+    """The keys of each part of visitors and each part of hosts that it may share items with."""
+    hosts = parts.where(f"target = {_AT_HOME}").selectExpr("block AS host", "part AS host_part")
+    sent = parts.where("target >= 0").withColumn("host", F.col("target"))
+    every_host = Lookup(hosts, is_stored=True)
+    met = every_host.attach_to(sent, ["host"], ["block", "part"]).unionByName(
+        every_host.apply_to_all(parts.where(f"target = {_EVERYWHERE}"))
+    )
+    least, cuts = _least_size("block"), f"{_n_parts('block')}, {_n_parts('host')}"
+    return (
+        met.where(f"(part - host_part) % least({cuts}) = 0")
+        .where(_sizes_allow(least, f"4 * {least}", "host"))
+        .selectExpr(*_PART, "host", "host_part", f"greatest({cuts}) = 1 AS is_whole")
     )
 
 
-def _best_in_tile(tile: pa.RecordBatch) -> pa.RecordBatch:
+def _hits(visitors: pa.RecordBatch, hosts: pa.RecordBatch, is_whole: bool) -> pa.RecordBatch:
     """Each visitor's ``hits`` with its most similar host, or with all if these are just parts."""
-    for name in ("owner", "item"):
-        tile = tile.append_column(f"{name}_no", tile[name].dictionary_encode().indices)
-    owners = tile.take(np.unique(tile["owner_no"], return_index=True)[1])
-    sizes, is_visitor = owners["size"].to_numpy(), np.asarray(tile["visits"])
-    hosts = tile.filter(~is_visitor).sort_by("item_no")
-    holders = hosts["owner_no"].to_numpy()
-    lists = hosts["item_no"].to_numpy().searchsorted(np.arange(len(tile) + 1))
-    visitors = tile.filter(is_visitor).sort_by("owner_no")
+    items, holders = (hosts[name].dictionary_encode() for name in ("item", "owner"))
+    by_item = np.argsort(items.indices.to_numpy(), kind="stable")
+    listed = holders.indices.to_numpy()[by_item]
+    lists = np.pad(np.bincount(items.indices).cumsum(), (1, 0))
+    hosts = hosts.take(np.unique(holders.indices, return_index=True)[1])
+    host_sizes = hosts["size"].to_numpy()
+
+    visitors = visitors.append_column("item_no", pc.index_in(visitors["item"], items.dictionary))
+    visitors = visitors.append_column("owner_no", visitors["owner"].dictionary_encode().indices)
+    visitors = visitors.filter(visitors["item_no"].is_valid()).sort_by("owner_no")
+    starts = np.unique(visitors["owner_no"], return_index=True)[1]
+    wanted, visitors = visitors["item_no"].to_numpy(), visitors.take(starts)
+    sizes = visitors["size"].to_numpy()
+    itself = pc.index_in(visitors["owner"], holders.dictionary).fill_null(-1).to_numpy()
+
     found = [np.empty((3, 0), np.int64)]
-    bounds = visitors["owner_no"].to_numpy().searchsorted(np.arange(1, len(owners)))
-    for owner, items in enumerate(np.split(visitors["item_no"].to_numpy(), bounds)):
-        counts = lists[items + 1] - lists[items]
-        shifts = np.repeat(lists[items + 1] - counts.cumsum(), counts)
-        met = holders[shifts + np.arange(len(shifts))]
-        others, hits = np.unique(met[met != owner], return_counts=True)
-        if len(others) and tile["parts"][0].as_py() == 1:
-            best = [np.argmax(hits / (sizes[owner] + sizes[others] - hits))]
+    for owner, (start, stop) in enumerate(pairwise([*starts.tolist(), len(wanted)])):
+        ends = lists[wanted[start:stop] + 1]
+        counts = ends - lists[wanted[start:stop]]
+        shifts = np.repeat(ends - counts.cumsum(), counts)
+        met = listed[shifts + np.arange(len(shifts))]
+        others, hits = np.unique(met[met != itself[owner]], return_counts=True)
+        if len(others) and is_whole:
+            best = [np.argmax(hits / (sizes[owner] + host_sizes[others] - hits))]
             others, hits = others[best], hits[best]
         found.append(np.stack([np.full(len(others), owner), others, hits]))
     owner, other, hits = np.concatenate(found, axis=1)
-    sides = [owners[name].take(side) for side in (owner, other) for name in ("owner", "size")]
-    return pa.record_batch([*sides, hits], [*_PAIR, "hits"])
+    sides = [side.select(["owner", "size"]) for side in (visitors.take(owner), hosts.take(other))]
+    return pa.record_batch([*sides[0].columns, *sides[1].columns, hits], [*_PAIR, "hits"])
+
+
+def _compare(store: BlockStore, tiles: Batches) -> Batches:
+    read = lru_cache(2)(store.read)
+    for tile in (tile for batch in tiles for tile in batch.to_pylist()):
+        visitors = read(*(tile[name] for name in _PART))
+        yield _hits(visitors, read(_AT_HOME, tile["host"], tile["host_part"]), tile["is_whole"])
+
+
+def _search(marked: DataFrame) -> DataFrame:
+    """Each set's closest partner in the blocks that it has to visit."""
+    fields = marked.selectExpr("owner", "size", "owner other", "size other_size", "0L hits").schema
+    with block_store(marked.sparkSession) as store:
+        # A task takes a block of visitors to a run of hosts, and sends on only their best matches.
+        run = F.expr(f"host DIV {_CLASSES * _HOSTS_PER_RUN}")
+        tiles = _tiles(_store_blocks(marked, store)).withColumn("run", run)
+
+        def hits(chosen: str) -> DataFrame:
+            dealt = spread(tiles.where(chosen), *_PART, "run").sortWithinPartitions(*_PART)
+            return map_batches(dealt, partial(_compare, store), fields)
+
+        whole = hits("is_whole").selectExpr(*_PAIR, f"{_jaccard('hits')} AS similarity")
+        return materialize(_closest(whole.unionByName(_similarities(hits("NOT is_whole")))))
 
 
 def _common_items(pairs: DataFrame, shared: DataFrame) -> DataFrame:

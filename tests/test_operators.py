@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators import components, joins
 from gridloom.operators.components import connected_components
+from gridloom.operators.grouping import map_groups
 from gridloom.operators.joins import Lookup
 from gridloom.operators.ordering import exact_medians, number_rows
 from gridloom.operators.relational import (
@@ -193,9 +194,37 @@ def test_sets_that_all_overlap_a_little_are_compared_without_listing_pairs(spark
     assert rows_written(1000) < 2.1 * rows_written(500)
 
 
-@pytest.mark.parametrize(("tolerance", "block"), [(0.0, 20), (0.0, 10_000), (0.05, 10_000)])
-def test_nearest_sets_are_within_the_tolerance(spark, monkeypatch, tolerance, block):
+def test_sets_that_visit_every_block_are_not_shuffled_to_each(spark, monkeypatch):
+    shuffled = []
+
+    def counting(items, *arguments):
+        shuffled.append(items.count())
+        return map_groups(items, *arguments)
+
+    monkeypatch.setattr("gridloom.operators.similarity.ITEMS_PER_BLOCK", 1500)
+    monkeypatch.setattr("gridloom.operators.similarity.map_groups", counting)
+    draw = random.Random(4)
+    sets = [set(draw.sample(range(600), 60)) for _ in range(400)]
+    holdings = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    for owner, _, _, found in rows(nearest_sets(frame(spark, HOLDINGS, holdings), 0.0)):
+        most = max(len(sets[owner] & other) for other in sets if other is not sets[owner])
+        assert found == most / (120 - most)
+    assert sum(shuffled) == 2 * len(holdings)
+
+
+@pytest.mark.parametrize("holdings", [[], [(1, 1), (2, 2)]])
+def test_sets_with_nothing_in_common_have_no_partners(spark, holdings):
+    found = nearest_sets(frame(spark, HOLDINGS, holdings), 0.05)
+    assert_rows(found, [(owner, 1, None, None) for owner, _ in holdings])
+
+
+@pytest.mark.parametrize(
+    ("tolerance", "block", "roaming_from"),
+    [(0.0, 20, 4), (0.0, 20, 1), (0.0, 20, 64), (0.0, 10_000, 4), (0.05, 10_000, 4)],
+)
+def test_nearest_sets_are_within_the_tolerance(spark, monkeypatch, tolerance, block, roaming_from):
     monkeypatch.setattr("gridloom.operators.similarity.ITEMS_PER_BLOCK", block)
+    monkeypatch.setattr("gridloom.operators.similarity.ROAMING_FROM", roaming_from)
     draw = random.Random(6)
     sets = {
         f"s{number}": {0, *(int(draw.paretovariate(0.4)) for _ in range(draw.randint(1, 40)))}
