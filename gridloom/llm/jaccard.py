@@ -3,10 +3,11 @@
 1. Documents with the same shingles are one *set*, known by a fingerprint and its size.
 2. Every shingle is counted over all sets. Those of a single set can match nothing and are dropped,
    and so is each set that has too few left to reach the threshold: that is most of a corpus.
+   Shingles travel there and back in parcels, under the number of one *holder* of their set.
 3. A shingle belongs to the *cell* of the first set that has it. A set goes to the cells of its
    rarest shingles, so two similar sets always meet in the cell of their rarest common one.
-4. A large cell is cut into chunks, and each task joins two chunks with a :class:`SetIndex`. It
-   returns counts of links and a spanning forest, never the pairs themselves.
+4. A large cell is cut into chunks, which are shuffled and stored once. A task joins one chunk or
+   two with a :class:`SetIndex`, and returns counts of links and a spanning forest, never pairs.
 """
 
 import math
@@ -18,16 +19,17 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import (
     flat_items,
     list_array,
+    mix,
     offsets_of,
     owners,
+    portions,
     ranges,
     row_sums,
     run_offsets,
@@ -41,10 +43,14 @@ from gridloom.llm.frames import (
     smallest_reachable,
     spare_name,
 )
+from gridloom.llm.parcels import Exchange
 from gridloom.llm.set_relations import SetIndex
 from gridloom.llm.words import LOWER_CASED, SequenceHasher, Words
-from gridloom.operators.grouping import group_offsets, map_groups, map_whole_groups
-from gridloom.operators.relational import shuffle_partitions
+from gridloom.operators.blocks import BlockStore, block_store
+from gridloom.operators.grouping import map_groups
+from gridloom.operators.joins import Lookup
+from gridloom.operators.relational import shuffle_partitions, spread
+from gridloom.workers import Batches, map_batches
 from gridloom.workspace import release
 
 SHINGLE_WORDS = 5
@@ -59,12 +65,15 @@ HOT_FROM_SETS = 64
 MOST_COPIED_SETS = 1 << 16
 
 _FEWEST_BUCKETS = 64
-_SETS_WORTH_A_CHUNK = 64
+_SETS_WORTH_A_CHUNK = 256
 _HOT_RANK = 1 << 30
 _CELL_BITS = (1 << 32) - 1
+# An odd number that folds the upper half of a holder into its cell.
+_CELL_STRIDE = 0x9E3779B1
 _SET = ["fingerprint", "size"]
 _SET_FIELDS = "fingerprint bigint, size int"
-_RANKED_FIELDS = f"{_SET_FIELDS}, shingles array<bigint>, ranks array<bigint>"
+_MATCHABLE_FIELDS = "holder bigint, tokens array<bigint>, ranks array<bigint>, cells array<bigint>"
+_LINK_FIELDS = f"{_SET_FIELDS}, first_id bigint, linked_id bigint, n_links bigint"
 
 
 class _ShingleSets:
@@ -84,11 +93,14 @@ class _ShingleSets:
         self.sizes = np.diff(self.offsets)
         self.fingerprints = row_sums(self.shingles, self.offsets)
 
-    def entries(self, is_spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle with the text that has it, without spare texts and further equal ones."""
-        is_copy = pd.MultiIndex.from_arrays([self.fingerprints, self.sizes, is_spare]).duplicated()
-        wanted = np.repeat(~(is_copy | is_spare), self.sizes)
-        return self.shingles[wanted], owners(self.offsets)[wanted]
+    def entries(self, holders: np.ndarray, is_spare: np.ndarray | bool = False) -> np.ndarray:
+        """The holders over their shingles. Of equal texts, only the smallest holder counts."""
+        order = np.lexsort([holders, self.sizes, self.fingerprints])
+        wanted = np.zeros(len(holders), bool)
+        wanted[order[run_offsets(self.fingerprints[order], self.sizes[order])[:-1]]] = True
+        wanted[is_spare] = False
+        shingles = self.shingles[np.repeat(wanted, self.sizes)]
+        return np.stack([np.repeat(holders, self.sizes * wanted), shingles])
 
 
 def _tally(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -108,9 +120,8 @@ def _identify(width: int, docs: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _count_nearby(width: int, docs: pa.RecordBatch) -> Iterator[dict]:
-    sets = _ShingleSets(docs["text"], width)
-    shingles, holder = sets.entries(np.zeros(len(docs), bool))
-    _, distinct, counts, first = _tally(shingles, sets.fingerprints[holder])
+    holders, shingles = _ShingleSets(docs["text"], width).entries(docs["holder"].to_numpy())
+    _, distinct, counts, first = _tally(shingles, holders)
     yield {"shingle": distinct[counts > 1], "n": counts[counts > 1], "first": first[counts > 1]}
 
 
@@ -131,110 +142,129 @@ def _hot_shingles(texts: DataFrame, width: int) -> Broadcast:
 
 
 def _most_copied(sets: DataFrame) -> Broadcast:
-    """The sets with the most copies, each with the id of the one copy that stands for all."""
+    """The sets with the most copies, each with the one holder that stands for all."""
     largest = sets.where("copies > 1").orderBy(F.desc("copies"), *_SET).limit(MOST_COPIED_SETS)
-    first_ids = {(row.fingerprint, row.size): row.first_id for row in largest.collect()}
-    return sets.sparkSession.sparkContext.broadcast(first_ids)
+    holders = {(row.fingerprint, row.size): row.holder for row in largest.collect()}
+    return sets.sparkSession.sparkContext.broadcast(holders)
 
 
-def _deal(
-    width: int, n_buckets: int, hot: Broadcast, copied: Broadcast, docs: pa.RecordBatch
-) -> Iterator[dict]:
-    """Each set's shingles by bucket. A hot shingle needs no count and is salted by its set."""
-    sets = _ShingleSets(docs["text"], width)
-    members = zip(zip(sets.fingerprints.tolist(), sets.sizes.tolist()), docs["doc_id"].to_pylist())
-    is_spare = np.array([copied.value.get(key, doc_id) != doc_id for key, doc_id in members])
-    shingles, holder = sets.entries(is_spare)
-    is_hot = hot.value[0].get_indexer(shingles) >= 0
-    for chosen, keys in ((~is_hot, shingles), (is_hot, sets.fingerprints[holder])):
-        buckets = (keys[chosen].view(np.uint64) >> 32) * n_buckets >> 32
-        runs = run_offsets(holder[chosen], buckets)
-        rows = holder[chosen][runs[:-1]]
-        yield {
-            "bucket": buckets[runs[:-1]],
-            "fingerprint": sets.fingerprints[rows],
-            "size": sets.sizes[rows],
-            "shingles": list_array(shingles[chosen], runs),
-        }
+def _deal(width: int, copied: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
+    """Each holder over its shingles, unless it is known that another one stands for its set."""
+    for docs in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+        sets, holders = _ShingleSets(docs["text"], width), docs["holder"].to_numpy()
+        members = zip(zip(sets.fingerprints.tolist(), sets.sizes.tolist()), holders.tolist())
+        yield sets.entries(holders, holders != [copied.value.get(*member) for member in members])
+
+
+def _by_holder(entries: np.ndarray) -> np.ndarray:
+    return mix(entries[0].view(np.uint64))
 
 
-def _keep_shared(hot: Broadcast, bucket: pa.RecordBatch) -> pa.RecordBatch:
-    """The shingles of a bucket that several sets have, with ranks: the count above the cell."""
-    # Copies of a set that lie in different portions of the corpus have sent the same rows.
-    rows = [*bucket.select(_SET).columns, pc.list_element(bucket["shingles"], 0)]
-    bucket = bucket.filter(~pd.MultiIndex.from_arrays(list(map(np.asarray, rows))).duplicated())
-    values, offsets = flat_items(bucket["shingles"])
-    holders = np.repeat(bucket["fingerprint"].to_numpy(), np.diff(offsets))
-    codes, distinct, counts, first = _tally(values.to_numpy(), holders)
+def _by_shingle(hot: Broadcast, entries: np.ndarray) -> np.ndarray:
+    """A hot shingle needs no count, and is salted by its holder."""
+    hashes, is_hot = entries[1].astype(np.uint64), hot.value[0].get_indexer(entries[1]) >= 0
+    hashes[is_hot] = _by_holder(entries[:, is_hot])
+    return hashes
+
+
+def _keep_shared(hot: Broadcast, bucket: int, entries: np.ndarray) -> np.ndarray:
+    """Holder, token and rank for the shingles of a bucket that occur more than once.
+
+    A token numbers a shingle within the hot ones or its bucket, which packs far better than its
+    hash. A rank is the count above the cell.
+    """
+    holders, shingles = entries
+    codes, distinct, counts, first = _tally(shingles, holders)
+    tokens = bucket << 32 | np.cumsum(counts > 1)
     hot_shingles, hot_ranks, hot_first = hot.value
     slots = hot_shingles.get_indexer(distinct)
     is_hot = slots >= 0
-    counts[is_hot], first[is_hot] = hot_ranks[slots[is_hot]], hot_first[slots[is_hot]]
+    slots = slots[is_hot]
+    tokens[is_hot], counts[is_hot], first[is_hot] = ~slots, hot_ranks[slots], hot_first[slots]
     shared = np.flatnonzero((counts > 1)[codes])
-    codes, offsets = codes[shared], shared.searchsorted(offsets)
-    ranks = counts[codes] << 32 | first[codes] & _CELL_BITS
-    return (
-        bucket.select(_SET)
-        .append_column("shingles", list_array(distinct[codes], offsets))
-        .append_column("ranks", list_array(ranks, offsets))
-        .filter(np.diff(offsets) > 0)
+    codes = codes[shared]
+    cells = first[codes] + (first[codes] >> 32) * _CELL_STRIDE & _CELL_BITS
+    return np.stack([holders[shared], tokens[codes], counts[codes] << 32 | cells])
+
+
+def _heads(batches: Batches) -> Iterator[np.ndarray]:
+    """For the holder that stands for a set, an entry of rank 0 with the set's size as its token."""
+    for sets in batches:
+        yield np.stack([sets["holder"], sets["size"], np.zeros(len(sets), np.int64)])
+
+
+def _keep_matchable(limit: Fraction, entries: np.ndarray) -> pa.RecordBatch:
+    """The sets that share enough to have a link, with their tokens, rarest first, and cells.
+
+    A holder without a head is a further copy of a set. A repeated row has sent its entries twice.
+    """
+    heads = entries[:, entries[2] == 0]
+    needed = (heads[1] * limit.numerator + limit.denominator - 1) // limit.denominator
+    member = np.where(entries[2] > 0, pd.Index(heads[0]).get_indexer(entries[0]), -1)
+    has_enough = np.bincount(member[member >= 0], minlength=len(needed)) >= needed
+    hopeful = np.flatnonzero(np.append(has_enough, False)[member])
+    hopeful = hopeful[np.argsort(member[hopeful])]
+    holders, chosen, cells = [], [], []
+    for start, stop in pairwise(run_offsets(member[hopeful]).tolist()):
+        own, at = hopeful[start:stop], member[hopeful[start]]
+        own = own[np.unique(entries[1, own], return_index=True)[1]]
+        own = own[np.argsort(entries[2, own], kind="stable")]
+        if len(own) >= needed[at]:
+            holders.append(heads[0, at])
+            chosen.append(own)
+            cells.append(np.unique(entries[2, own[: len(own) - needed[at] + 1]] & _CELL_BITS))
+    offsets, listed = offsets_of([*map(len, chosen)]), np.concatenate([hopeful[:0], *chosen])
+    return pa.record_batch(
+        {
+            "holder": pa.array(holders, pa.int64()),
+            "tokens": list_array(entries[1, listed], offsets),
+            "ranks": list_array(entries[2, listed], offsets),
+            "cells": pa.array(cells, pa.list_(pa.int64())),
+        }
     )
 
 
-def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """For each set, in several rows, its shingles that another set has too, and their ranks."""
+def _matchable_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
+    """The sets that may have a link, each with the shingles that others have too."""
     hot = _hot_shingles(texts, width)
     n_shingles = sets.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
-    fields = f"bucket int, {_SET_FIELDS}, shingles array<bigint>"
-    dealt = map_texts(texts, partial(_deal, width, n_buckets, hot, _most_copied(sets)), fields)
-    return map_groups(dealt, ["bucket"], partial(_keep_shared, hot), _RANKED_FIELDS)
-
-
-def _keep_matchable(limit: Fraction, parts: pa.RecordBatch) -> pa.RecordBatch:
-    """The sets that share enough to have a link, each as one row that lists its cells too."""
-    runs = group_offsets(parts, _SET)
-    shingles, offsets = flat_items(parts["shingles"])
-    ranks, offsets = parts["ranks"].flatten().to_numpy(), offsets[runs]
-    sets = parts.select(_SET).take(runs[:-1])
-    sizes = sets["size"].to_numpy().astype(np.int64)
-    needed = (sizes * limit.numerator + limit.denominator - 1) // limit.denominator
-    prefixes = np.diff(offsets) - needed + 1
-    cells = [
-        np.unique(np.sort(ranks[offsets[at] : offsets[at + 1]])[: prefixes[at]] & _CELL_BITS)
-        for at in np.flatnonzero(prefixes > 0)
-    ]
-    return (
-        sets.append_column("shingles", list_array(shingles, offsets))
-        .append_column("ranks", list_array(ranks, offsets))
-        .filter(prefixes > 0)
-        .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
-    )
+    there = Exchange(2, n_buckets, partial(_by_shingle, hot))
+    back = Exchange(3, n_buckets, _by_holder)
+    dealt = there.send(texts, partial(_deal, width, _most_copied(sets)))
+    shared = settle(there.forward(dealt, partial(_keep_shared, hot), back))
+    parcels = shared.union(back.send(sets.select("holder", "size"), _heads))
+    found = back.receive(parcels, partial(_keep_matchable, limit), _MATCHABLE_FIELDS)
+    matchable = settle(found.join(sets, "holder").drop("holder"))
+    release(shared)
+    return matchable
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every pair of chunks, ``low`` and ``high``, that it is part of.
+def _cells(placed: DataFrame) -> DataFrame:
+    """The ``n_chunks`` of each cell in which sets meet.
 
     Chunks are made smaller than a task could hold until a cell has a tile for every partition.
     """
-    placed = sets.withColumn("cell", F.explode("cells")).drop("cells")
-    filling = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
-    load = f"""greatest(count(*) / {SETS_PER_CHUNK}, sum(size(ranks)) / {SHINGLES_PER_CHUNK},
+    filling = math.isqrt(2 * shuffle_partitions(placed.sparkSession))
+    load = f"""greatest(count(*) / {SETS_PER_CHUNK}, sum(size) / {SHINGLES_PER_CHUNK},
                         least(count(*) / {_SETS_WORTH_A_CHUNK}, {filling}))"""
-    cells = (
+    return settle(
         placed.groupBy("cell")
         .agg(F.count("*").alias("n_sets"), F.expr(f"int(least(ceil({load}), count(*))) n_chunks"))
         .where("n_sets > 1")
-    )
-    return (
-        placed.join(settle(cells), "cell")
-        .withColumn("chunk", F.expr("int(pmod(fingerprint, n_chunks))"))
-        .withColumn("other", F.expr("explode(sequence(0, n_chunks - 1))"))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("n_sets", "n_chunks", "other")
+        .drop("n_sets")
     )
 
 
+def _tiles(chunked: DataFrame) -> DataFrame:
+    """The numbers ``low`` and ``high`` of every two chunks of a ``cell``."""
+    chunks = chunked.where("n_chunks > 1").select("cell", "chunk", "n_chunks").distinct()
+    later = "explode(sequence(chunk + 1, n_chunks)) AS chunk"
+    pairs = spread(chunks, "cell", "chunk").selectExpr("cell", "chunk AS low", later)
+    filled = pairs.join(chunks, ["cell", "chunk"], "left_semi")
+    return spread(filled.selectExpr("cell", "low", "chunk AS high"), "cell", "low", "high")
+
+
 def _met_first_here(
     index: SetIndex, member: int, in_cell: np.ndarray, similar: np.ndarray
 ) -> np.ndarray:
@@ -255,13 +285,11 @@ def _met_first_here(
 
 
 def _join_tile(limit: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """The linked sets of a tile, each with its links there and one set that it is connected to."""
-    shingles, offsets = flat_items(tile["shingles"])
-    ranks = tile["ranks"].flatten().to_numpy()
-    order = np.lexsort([shingles.to_numpy(), ranks, owners(offsets)])
-    index = SetIndex(shingles.to_numpy()[order], offsets, tile["size"].to_numpy(), limit)
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    in_cell = ranks[order] & _CELL_BITS == cell
+    """The linked sets of one chunk, or between two, with their links and a connected set."""
+    tokens, offsets = flat_items(tile["tokens"])
+    index = SetIndex(tokens.to_numpy(), offsets, tile["size"].to_numpy(), limit)
+    low, high = tile["chunk"][0].as_py(), tile["chunk"][-1].as_py()
+    in_cell = tile["ranks"].flatten().to_numpy() & _CELL_BITS == tile["cell"][0].as_py()
     chunks, copies = tile["chunk"].to_numpy(), tile["copies"].to_numpy()
     unvisited = chunks == high
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -281,19 +309,38 @@ def _join_tile(limit: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _link_sets(texts: DataFrame, sets: DataFrame, width: int, limit: Fraction) -> DataFrame:
-    shared = settle(_shared_shingles(texts, sets, width))
-    fields = f"{_RANKED_FIELDS}, cells array<bigint>"
-    matchable = settle(
-        map_whole_groups(shared, _SET, partial(_keep_matchable, limit), fields).join(sets, _SET)
-    )
-    release(shared)
-    fields = f"{_SET_FIELDS}, first_id bigint, linked_id bigint, n_links bigint"
-    links = settle(
-        map_groups(_tiles(matchable), ["cell", "low", "high"], partial(_join_tile, limit), fields)
+def _join_within(limit: Fraction, store: BlockStore, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Join a chunk with itself, and store it if its cell has others."""
+    if chunk["n_chunks"][0].as_py() > 1:
+        store.write(chunk, chunk["cell"][0].as_py(), chunk["chunk"][0].as_py())
+    return _join_tile(limit, chunk)
+
+
+def _join_between(limit: Fraction, store: BlockStore, tiles: Batches) -> Batches:
+    for cell, *chunks in (tile.values() for batch in tiles for tile in batch.to_pylist()):
+        yield _join_tile(limit, pa.concat_batches([store.read(cell, chunk) for chunk in chunks]))
+
+
+def _link_sets(matchable: DataFrame, limit: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The links within chunks, and those between them."""
+    placed = matchable.withColumn("cell", F.explode("cells")).drop("cells")
+    cells = Lookup(_cells(placed), is_stored=True)
+    chunked = cells.attach_to(placed, ["cell"], ["fingerprint"]).withColumn(
+        "chunk", F.expr("int(pmod(fingerprint, n_chunks))")
     )
-    release(matchable)
-    return links
+    with block_store(matchable.sparkSession) as store:
+        join = partial(_join_within, limit, store)
+        within = settle(map_groups(chunked, ["cell", "chunk"], join, _LINK_FIELDS))
+        join = partial(_join_between, limit, store)
+        between = settle(map_batches(_tiles(chunked), join, _LINK_FIELDS))
+    release(cells.rows)
+    return within, between
+
+
+def _holder(members: DataFrame) -> Column:
+    """A number for each text. Ids pack best, and serve unless one of them has different texts."""
+    variants = members.groupBy("doc_id").agg(F.expr("min(variant) <> max(variant) AS differ"))
+    return F.col("doc_id") if variants.where("differ").isEmpty() else F.xxhash64(*DOCUMENT)
 
 
 def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -303,19 +350,26 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     members = settle(
         map_texts(texts, partial(_identify, width), f"doc_id bigint, variant int, {_SET_FIELDS}")
     )
+    holder = _holder(members)
     sets = settle(
         members.where("size > 0")
         .groupBy(*_SET)
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id"), F.min(holder), F.count("*"))
+        .toDF(*_SET, "first_id", "holder", "copies")
     )
-    links = _link_sets(texts.drop("variant"), sets, width, Fraction(threshold).limit_denominator())
+    held = texts.where("doc_id IS NOT NULL").select(holder.alias("holder"), "text")
+    limit = Fraction(threshold).limit_denominator()
+    matchable = _matchable_sets(held, sets, width, limit)
+    within, between = _link_sets(matchable, limit)
+    release(matchable)
+    links = within.union(between)
     components = smallest_reachable(links.selectExpr("first_id AS a", "linked_id AS b"))
     classes = settle(
         sets.join(links.groupBy(*_SET).agg(F.sum("n_links").alias("n_links")), _SET, "left")
         .where("copies > 1 OR n_links > 0")
         .join(components.withColumnRenamed("vertex", "first_id"), "first_id", "left")
     )
-    release(sets, links)
+    release(sets, within, between)
     return members.join(classes, _SET, "left").selectExpr(
         *DOCUMENT,
         "bigint(size) AS n_shingles",

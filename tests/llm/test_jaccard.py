@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridloom.llm import jaccard
+from gridloom.llm import jaccard, parcels
 from gridloom.llm.arrays import offsets_of
 from gridloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from gridloom.llm.set_relations import SetIndex
@@ -45,7 +45,10 @@ def test_only_one_of_many_similar_sets_probes_the_index(monkeypatch):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("fan_out", "n_listed"), [(parcels.FAN_OUT, 1000), (5, 1)])
+def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch, fan_out, n_listed):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(jaccard, "MOST_COPIED_SETS", n_listed)
     monkeypatch.setattr(jaccard, "SETS_PER_CHUNK", 25)
     monkeypatch.setattr(jaccard, "HOT_FROM_SETS", 40)
     draw = random.Random(2)
@@ -79,5 +82,14 @@ def test_a_tie_with_the_threshold_links_and_long_texts_count_whole(spark):
     assert rows(kept.drop("text")) == [(i, *extras) for i in (0, 2, 3, 6, 7, 7, 8, 9, None, None)]
 
 
+def test_different_texts_of_one_id_keep_their_own_shingles(spark):
+    draw = random.Random(5)
+    one, other = prose(draw, 60), prose(draw, 90)
+    texts = [(1, one), (1, other), (2, one[:-1]), (3, one[1:]), (2**62, other[:-1])]
+    found = jaccard_join(frame(spark, DOCS, [(doc_id, " ".join(text)) for doc_id, text in texts]))
+    expected = [(1, 56, 2), (1, 86, 1), (2, 55, 2), (3, 55, 2), (2**62, 85, 1)]
+    assert_rows(found.drop("component_id"), expected)
+
+
 def test_an_empty_table(spark):
     assert rows(jaccard_join(frame(spark, DOCS, []))) == []
