@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.ingestion.deliveries import ingest_folders
 from gridloom.plans import jobs
@@ -46,6 +47,7 @@ _COMMANDS = {
     "collapse": ("merge the nodes of each country into one", "structure dataset output"),
     "sync": ("make the solver's folder equal to a dataset", "dataset solver archive"),
     "export-store": ("write every stored scenario as a dataset", "store output"),
+    "restore": ("put a stored model back as it was at an earlier revision", "store model"),
     "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
 }
 
@@ -64,7 +66,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--archive", help="folder that takes the output's older revisions")
         if name == "sync":
             command.add_argument("--dry-run", action="store_true", help="only count what differs")
-        if name not in ("ingest", "export-store", "prune", "sync"):
+        if name == "export-store":
+            command.add_argument("--since", type=int, help="only what changed after this revision")
+        if name == "restore":
+            command.add_argument("--revision", type=int, required=True, help="number to go back to")
+            command.add_argument("--scenario", help="restore only the parameters of this scenario")
+        if name not in ("ingest", "export-store", "restore", "prune", "sync"):
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
         if name in ("assemble", "append", "translate", "fresh", "land", "prune", "collapse"):
             command.add_argument(
@@ -80,6 +87,17 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{args.solver}: " + ", ".join(f"{count} {outcome}" for outcome, count in counts)
 
 
+def _export_store(store: ScenarioStore, args: argparse.Namespace) -> str:
+    pages = store.pages() if args.since is None else store.changed_scenarios(args.since)
+    return export_scenarios(pages, args.output)
+
+
+def _restore(store: ScenarioStore, args: argparse.Namespace) -> str:
+    in_scenario = args.scenario is None or F.col("scenario") == args.scenario
+    store.restore(args.revision, (F.col("model_name") == args.model) & in_scenario)
+    return args.store
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
     calendar = config.read_document(args.calendar) if args.calendar else {}
     settings = config.calendar_settings(calendar)
@@ -121,7 +139,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
         case "sync":
             return _sync(spark, args)
         case "export-store":
-            return export_scenarios(ScenarioStore(spark, args.store).pages(), args.output)
+            return _export_store(ScenarioStore(spark, args.store), args)
+        case "restore":
+            return _restore(ScenarioStore(spark, args.store), args)
         case _:
             return ingest_folders(spark, args.inbox, args.output)
 

@@ -1,4 +1,4 @@
-"""How scenarios differ from their model's baseline."""
+"""How scenarios differ from their model's baseline, or from what they were before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,16 @@ def compare_scenarios(documents: DataFrame, baseline: str = "baseline") -> DataF
     both_sides = entries.where("NOT is_old").unionByName(
         join_lookup(old, others, ["model_name"], ["doc_id", "place"])
     )
+    return _differences(both_sides)
+
+
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Like :func:`compare_scenarios`, between the earlier and later documents of each scenario."""
+    before = unpack_entries(old).withColumn("is_old", F.lit(True))
+    return _differences(before.unionByName(unpack_entries(new).withColumn("is_old", F.lit(False))))
+
+
+def _differences(both_sides: DataFrame) -> DataFrame:
     key = ["model_name", "scenario", "doc_name", *COORDINATES]
     compared = both_sides.groupBy(*sort_friendly(key)).agg(
         F.expr("bool_and(is_old) AS only_old"),

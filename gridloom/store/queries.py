@@ -75,16 +75,46 @@ def publication_changes(
     return store.changes(since=before)
 
 
-def replace_scenario_parameter(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
-    """Reset the policy inputs to the base lines, empty the drought outputs, give all entries."""
-    tables = Tables(spark, sf_dir)
+def withdraw_publication(
+    spark: SparkSession, sf_dir: str, model: str = "atlas", scenario: str = "policy"
+) -> DataFrame:
+    """Publish a fresh model, then undo all of that but its sets; gives what the store holds."""
+    store, before = _published(Tables(spark, sf_dir), model, scenario)
+    store.restore(before, (F.col("model_name") == model) & (F.col("scenario") == scenario))
+    return store.summary()
+
+
+def _replaced(tables: Tables, model: str) -> tuple[ScenarioStore, int]:
+    """The store with two parameters of a model replaced, and its revision before that."""
     store = _copy_of_store(tables)
-    inputs = tables.base_params().where(F.col("param") == INPUT_RATIO)
+    inputs, before = tables.base_params().where(F.col("param") == INPUT_RATIO), store.revision
     store.replace_parameter(model, "policy", INPUT_RATIO, inputs)
     store.replace_parameter(model, "drought", OUTPUT_RATIO, inputs.where("FALSE"))
+    return store, before
+
+
+def replace_scenario_parameter(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
+    """Reset the policy inputs to the base lines, empty the drought outputs, give all entries."""
+    store, _ = _replaced(Tables(spark, sf_dir), model)
     return store.entries()
 
 
+def replacement_differences(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
+    """The entries that :func:`replace_scenario_parameter` adds, removes or changes."""
+    store, before = _replaced(Tables(spark, sf_dir), model)
+    return comparison.compare_versions(*store.changed_pages(since=before))
+
+
+def export_changed_scenarios(
+    spark: SparkSession, sf_dir: str, model: str = "atlas", output: str | None = None
+) -> DataFrame:
+    """Export only the scenarios that :func:`replace_scenario_parameter` touches; read them back."""
+    store, before = _replaced(Tables(spark, sf_dir), model)
+    root = output_folder(spark, output, "scenarios")
+    folder = export.export_scenarios(store.changed_scenarios(since=before), root)
+    return export.read_exported(spark, folder)
+
+
 def upsert_set_documents(spark: SparkSession, sf_dir: str, model: str = "atlas") -> DataFrame:
     """Upsert a fresh model's sets; gives all stored members, with what became of their document."""
     tables = Tables(spark, sf_dir)

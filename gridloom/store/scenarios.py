@@ -6,7 +6,8 @@ holds new folders for the groups that it replaces and a manifest of where each g
 other group is rewritten, and a job that stops leaves the store either as it was or changed.
 
 The manifest also has each group's counts and total. Which models and sets exist, how large they are
-and what a revision changed is answered from it alone, so a write opens no page but its own.
+and what a revision changed is answered from it alone, so a write opens no page but its own. Undoing
+a change writes just a manifest, which points at the earlier folders again.
 """
 
 import logging
@@ -40,6 +41,8 @@ log = logging.getLogger(__name__)
 
 GROUP = ("model_name", "scenario", "doc_name")
 
+_PLACE = ["revision", "folder"]
+
 # A document can be larger than a row should be, so it is stored as pages. ``first_item`` counts the
 # items on its earlier pages.
 _GROUP_FIELDS = "model_name string, scenario string, doc_name string"
@@ -57,6 +60,10 @@ class UnknownModelError(LookupError):
     """The store has no document of the model."""
 
 
+class UnknownRevisionError(LookupError):
+    """The store has not had that many changes."""
+
+
 def document_name(set_name: str) -> str:
     """The name that the store uses for a set."""
     return FUEL_SET_ALIAS if set_name == "FUEL" else set_name
@@ -66,6 +73,10 @@ def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("folder", F.md5(F.to_json(F.array(*GROUP))))
 
 
+def _models(groups: DataFrame) -> DataFrame:
+    return groups.select("model_name").distinct()
+
+
 class ScenarioStore:
     """The documents in a folder.
 
@@ -128,10 +139,28 @@ class ScenarioStore:
 
     def pages(self, groups: Column | str = "TRUE", revision: int | None = None) -> DataFrame:
         """The pages of the groups that meet a condition. No file of another group is opened."""
-        paths = {change.number: change.path for change in self._revisions.completed()}
-        # Spark lists the files of a scan on its own side, so their folders are needed here.
-        chosen = self.groups(revision).where(groups).select("revision", "folder").toLocalIterator()
-        return self._read(_PAGE, [f"{paths[number]}/pages/folder={at}" for number, at in chosen])
+        return self._pages_of(self.groups(revision).where(groups))
+
+    def changed_pages(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The pages that have left the store since a revision, and those that have entered it."""
+        old, new = self.groups(since), self.groups()
+        gone, added = old.join(new, _PLACE, "left_anti"), new.join(old, _PLACE, "left_anti")
+        return self._pages_of(gone), self._pages_of(added)
+
+    def changed_scenarios(self, since: int) -> DataFrame:
+        """All pages of the scenarios whose export would differ from one made at a revision.
+
+        Those are the scenarios with a changed parameter, and all of a model with a changed set.
+        Their models' sets come along. A scenario that has no parameter left has no pages.
+        """
+        changed = self.changes(since).where("outcome <> 'kept'")
+        groups, scenario = self.groups(), ["model_name", "scenario"]
+        chosen = [
+            groups.join(changed.select(*scenario).distinct(), scenario),
+            groups.join(_models(changed.where("scenario IS NULL")), "model_name"),
+            groups.where("scenario IS NULL").join(_models(changed), "model_name"),
+        ]
+        return self._pages_of(union_all(chosen).select(*_PLACE).distinct())
 
     def entries(
         self, groups: Column | str = "scenario IS NOT NULL", revision: int | None = None
@@ -216,6 +245,25 @@ class ScenarioStore:
         self._write([set_pages, _parameter_pages(model, scenario, bundles)], replaced)
         return outcomes
 
+    def restore(self, revision: int, groups: Column | str = "TRUE") -> None:
+        """Put the groups whose model, scenario and name meet a condition back as they once were.
+
+        Those that came later are emptied, and all others stay as they are now. This is a revision
+        like any other, so it can be undone in turn. No page is read or written.
+        """
+        if not 0 <= revision <= self.revision:
+            raise UnknownRevisionError(f"the store has no revision {revision}")
+        is_chosen = (F.expr(groups) if isinstance(groups, str) else groups).eqNullSafe(True)
+        manifest = self.groups(revision).where(is_chosen).union(self.groups().where(~is_chosen))
+        with self._revisions.drafting() as draft:
+            manifest.write.parquet(f"{draft}/manifest")
+
+    def _pages_of(self, groups: DataFrame) -> DataFrame:
+        paths = {change.number: change.path for change in self._revisions.completed()}
+        # Spark lists the files of a scan on its own side, so their folders are needed here.
+        chosen = groups.select(*_PLACE).toLocalIterator()
+        return self._read(_PAGE, [f"{paths[number]}/pages/folder={at}" for number, at in chosen])
+
     def _read(self, schema: str, folders: list[str]) -> DataFrame:
         with batched_listing(self._spark):
             return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -40,6 +40,14 @@ SELECT model_name, scenario, doc_name, count(*) AS n_docs, sum(n_items)::BIGINT
 FROM (FROM kept UNION ALL FROM published WHERE 'atlas' IN (SELECT model_name FROM store_docs))
 GROUP BY ALL"""
 
+STORE_AFTER_WITHDRAWAL = f"""
+FROM ({STORE_AFTER_PUBLISHING}) WHERE model_name <> 'atlas' OR scenario IS DISTINCT FROM 'policy'
+UNION ALL
+SELECT model_name, scenario, doc_name, count(*),
+       sum(coalesce(len(members), 0) + coalesce(len(entries), 0))::BIGINT,
+       sum(list_sum([entry.v FOR entry IN entries IF NOT isnan(entry.v)]))
+FROM store_docs WHERE model_name = 'atlas' AND scenario = 'policy' GROUP BY ALL"""
+
 PUBLICATION_CHANGES = f"""
 SELECT model_name, scenario, doc_name,
        CASE WHEN max(before) IS NULL THEN 'inserted' WHEN max(n_items) IS NULL THEN 'emptied'
@@ -71,15 +79,47 @@ SELECT model_name, scenario, doc_name, entry.c[1] AS region_code, entry.c[2] AS
 FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM store_docs)
 WHERE scenario IS NOT NULL AND entry IS NOT NULL"""
 
-ENTRIES_AFTER_REPLACEMENT = f"""
-SELECT * EXCLUDE (doc_id, place) FROM ({_ENTRIES})
+_REPLACED_ENTRIES = f"""
+SELECT * FROM ({_ENTRIES})
 WHERE NOT (model_name = 'atlas' AND (scenario = 'policy' AND doc_name = 'InputActivityRatio'
                                      OR scenario = 'drought' AND doc_name = 'OutputActivityRatio'))
 UNION ALL
 SELECT 'atlas', 'policy', param, region_code, technology, fuel, op_mode::VARCHAR,
-       model_year::VARCHAR, val
+       model_year::VARCHAR, val, 0, line_id
 FROM ({BASE_LINES}) WHERE param = 'InputActivityRatio'"""
 
+ENTRIES_AFTER_REPLACEMENT = f"SELECT * EXCLUDE (doc_id, place) FROM ({_REPLACED_ENTRIES})"
+
+REPLACEMENT_DIFFERENCES = f"""
+WITH counted AS (
+    SELECT is_old, val, struct_pack(model_name, scenario, doc_name, region_code, technology, fuel,
+                                    op_mode, model_year) AS spot
+    FROM (SELECT *, true AS is_old FROM ({_ENTRIES})
+          UNION ALL SELECT *, false FROM ({_REPLACED_ENTRIES}))
+    QUALIFY row_number() OVER (PARTITION BY is_old, spot ORDER BY doc_id DESC, place DESC) = 1)
+SELECT unnest(coalesce(o.spot, n.spot)),
+       CASE WHEN o.is_old IS NULL THEN 'added' WHEN n.is_old IS NULL THEN 'removed'
+            ELSE 'changed' END AS outcome,
+       o.val AS old_val, n.val AS new_val
+FROM (FROM counted WHERE is_old) o FULL JOIN (FROM counted WHERE NOT is_old) n USING (spot)
+WHERE outcome <> 'changed' OR o.val IS DISTINCT FROM n.val"""
+
+EXPORTED_CHANGES = f"""
+WITH touched AS (
+    SELECT model_name, scenario FROM store_docs
+    WHERE model_name = 'atlas' AND (scenario = 'policy' AND doc_name = 'InputActivityRatio'
+                                    OR scenario = 'drought' AND doc_name = 'OutputActivityRatio')
+    UNION SELECT 'atlas', 'policy' FROM base_params WHERE param = 'InputActivityRatio')
+SELECT * EXCLUDE (doc_id, place)
+FROM (SELECT model_name, scenario, doc_name AS param, region_code, technology, fuel,
+             {whole_number("e.op_mode")} AS op_mode,
+             {whole_number("e.model_year")} AS model_year, val, doc_id, place
+      FROM ({_REPLACED_ENTRIES}) e SEMI JOIN touched USING (model_name, scenario))
+WHERE region_code <> '' AND technology <> '' AND fuel <> '' AND op_mode + model_year::BIGINT NOTNULL
+QUALIFY val NOTNULL AND row_number() OVER (
+    PARTITION BY model_name, scenario, param, region_code, technology, fuel, op_mode, model_year
+    ORDER BY doc_id DESC, place DESC) = 1"""
+
 SCENARIO_DIFFERENCES = f"""
 WITH counted AS (
     SELECT model_name, scenario, val,

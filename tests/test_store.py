@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.catalog import INPUT_RATIO
+from gridloom.cli import main
 from gridloom.dataset import expand_years
 from gridloom.settings import Settings
 from gridloom.sinks.revisions import Revisions
+from gridloom.store.comparison import compare_versions
 from gridloom.store.documents import COORDINATES, MEMBERS_TYPE, bundle_rows, bundle_yearly_rows
 from gridloom.store.export import export_scenarios, read_exported
-from gridloom.store.scenarios import ScenarioStore, UnknownModelError
+from gridloom.store.scenarios import ScenarioStore, UnknownModelError, UnknownRevisionError
 from gridloom.structure.chains import ratio_rows
 from tests.support import SPARK_FAILURE, fail_once, frame, rows, table_lines
 
@@ -136,6 +138,46 @@ def test_a_model_whose_last_parameter_is_emptied_is_gone(spark, tmp_path, ratios
     assert not store.has_model("demo")
 
 
+def test_restoring_reuses_the_earlier_pages_and_can_be_undone(spark, store, ratios, tmp_path):
+    loaded, before, files = store.revision, rows(store.entries()), store.entries().inputFiles()
+    store.publish("demo", "policy", frame(spark, MEMBERS, [("FUEL", "GAS", 1)]), ["FUEL"], ratios)
+    published, after = store.revision, rows(store.summary())
+
+    command = ["restore", "--store", str(tmp_path), "--model", "demo", "--revision"]
+    main([*command, str(loaded), "--scenario", "policy"])
+    assert rows(store.entries()) == before
+    assert sorted(store.entries().inputFiles()) == sorted(files)
+    assert rows(store.set_members("demo"), "code") == [("GAS",)]
+
+    store.restore(published)
+    assert rows(store.summary()) == after
+    main([*command, "0"])
+    assert store.has_model("other") and not store.has_model("demo")
+    with pytest.raises(UnknownRevisionError):
+        store.restore(store.revision + 1)
+
+
+def test_only_what_changed_is_opened_to_compare_or_export_it(spark, store, tmp_path):
+    loaded = store.revision
+    assert store.changed_scenarios(loaded).isEmpty()
+    assert compare_versions(*store.changed_pages(loaded)).isEmpty()
+    export = ["export-store", "--store", str(tmp_path), "--output", str(tmp_path / "export")]
+    main([*export, "--since", str(loaded)])
+
+    entry = [{"c": ["R", "T", "F", "1", "2022"], "v": 3.0}]
+    store.load(frame(spark, "store_docs", [(9, "demo", "baseline", INPUT_RATIO, None, entry)]))
+    differences = compare_versions(*store.changed_pages(loaded))
+    assert rows(differences, "outcome", "old_val", "new_val") == [("changed", 2.0, 3.0)]
+    assert len(differences.inputFiles()) == 2
+    main([*export, "--since", str(loaded)])
+    datasets = tmp_path.glob("export/*/datasets/*/*")
+    assert [dataset.name for dataset in datasets] == ["scenario-baseline"]
+
+    store.upsert_sets("demo", frame(spark, MEMBERS, [("FUEL", "GAS", 1)]), ["FUEL"])
+    affected = rows(store.changed_scenarios(store.revision - 1), "model_name", "scenario")
+    assert set(affected) == {("demo", "baseline"), ("demo", "policy"), ("demo", None)}
+
+
 def files_per_group(store: ScenarioStore) -> list[int]:
     counts = sorted(Counter(Path(uri).parent for uri in store.pages().inputFiles()).values())
     assert counts == sorted(count for (count,) in rows(store.groups(), "n_files"))
