@@ -5,9 +5,13 @@ coordinates within its span, and an altitude. The distance between two apexes is
 that of their vectors, and an upper bound if one is mirrored in the simplex. See Connor, Vadicamo
 and Rabitti, "High-Dimensional Simplexes for Supermetric Search" (SISAP 2017).
 
-Apexes are computed once and stored beside the vectors. In each pass the bounds rule out centroids,
-and only those that remain are compared in integers. So the result is that of plain Lloyd's
-algorithm, bit for bit, however the table is partitioned. A pass shuffles only each task's sums.
+Apexes are stored beside the vectors. In each pass the bounds rule out centroids, and so does the
+exact distance to the likeliest one. Only those that remain are compared in integers. So the result
+is that of plain Lloyd's algorithm, bit for bit, however the table is partitioned. A pass shuffles
+only each task's sums.
+
+Bounds slacken as the centroids drift out of the simplex. Once the comparisons that this has caused
+outweigh rewriting the table, the centroids become the pivots and the apexes are stored anew.
 """
 
 from collections.abc import Iterator
@@ -34,6 +38,9 @@ PIVOTS = 16
 # All centroids are broadcast, so a request for more components than this is refused.
 MAX_CENTROID_VALUES = 1 << 24
 
+# Rewriting a stored vector is taken to cost as much as this many exact comparisons.
+REWRITE_COST = 64
+
 _BOUNDS_AT_ONCE = 1 << 16
 # A pivot that stands lower than this over the others, relative to their extent, adds mostly error.
 _FLATTEST = 1e-2
@@ -86,24 +93,35 @@ class Simplex:
         return np.column_stack([within, altitudes])
 
 
-def contenders(apexes: np.ndarray, centroid_apexes: np.ndarray) -> np.ndarray:
-    """For each point, the centroids whose lower bound is not above the least upper bound."""
+def bounds(apexes: np.ndarray, centroid_apexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A lower and an upper bound on the squared distance of each point from each centroid."""
     norms = np.add.outer(_squared_norms(apexes), _squared_norms(centroid_apexes))
     level = norms - 2 * apexes[:, :-1] @ centroid_apexes[:, :-1].T
     doubt = 2 * np.outer(apexes[:, -1], centroid_apexes[:, -1]) + _SLACK * norms
-    return level - doubt <= (level + doubt).min(axis=1, keepdims=True)
+    return level - doubt, level + doubt
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, possible: np.ndarray) -> np.ndarray:
-    """The nearest of each point's possible centroids; of several, the one numbered lowest."""
-    nearest = possible.argmax(axis=1)
-    rows, columns = np.nonzero(possible & (possible.sum(axis=1, keepdims=True) > 1))
-    if len(rows):
-        distances, runs = _squared_norms(points[rows] - centroids[columns]), run_offsets(rows)
-        least = np.repeat(np.minimum.reduceat(distances, runs[:-1]), np.diff(runs))
-        numbers = np.where(distances == least, columns, len(centroids))
-        nearest[rows[runs[:-1]]] = np.minimum.reduceat(numbers, runs[:-1])
-    return nearest
+def contenders(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """For each point, the centroids whose lower bound is not above the least upper bound."""
+    return lower <= upper.min(axis=1, keepdims=True)
+
+
+def nearest_centroids(
+    points: np.ndarray, centroids: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """Each point's nearest centroid, the lowest of several, and how many distances that took."""
+    nearest, possible = upper.argmin(axis=1), contenders(lower, upper)
+    unsure = np.flatnonzero(possible.sum(axis=1) > 1)
+    to_likeliest = _squared_norms(points[unsure] - centroids[nearest[unsure]])
+    rivals = lower[unsure] <= to_likeliest.astype(np.float64)[:, None]
+    rivals[np.arange(len(unsure)), nearest[unsure]] = False
+    rows, columns = np.nonzero(rivals)
+    to_rivals = _squared_norms(points[unsure[rows]] - centroids[columns])
+    distances = np.repeat(to_likeliest[:, None] + 1, len(centroids), axis=1)
+    distances[np.arange(len(unsure)), nearest[unsure]] = to_likeliest
+    distances[rows, columns] = to_rivals
+    nearest[unsure] = distances.argmin(axis=1)
+    return nearest, len(unsure) + len(rows)
 
 
 def _digits(integers: np.ndarray) -> pa.Array:
@@ -116,22 +134,29 @@ def _project(simplex: Simplex, batches: Batches) -> Batches:
         yield batch.append_column("apex", as_lists(simplex.apexes(as_matrix(batch["point"]))))
 
 
+def _with_apexes(points: DataFrame, simplex: Simplex) -> DataFrame:
+    fields = "vec_id bigint, point array<bigint>, apex array<double>"
+    return settle(map_batches(points.drop("apex"), partial(_project, simplex), fields))
+
+
 def _assigned(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
-    """Slices of the rows, each with its points and their nearest centroids."""
+    """Slices of the rows, each with its points and their :func:`nearest_centroids`."""
     centroids, centroid_apexes = shared.value
     size = _BOUNDS_AT_ONCE // (len(centroids) + 1) + 1
     for batch in batches:
         for start in range(0, len(batch), size):
             rows = batch[start : start + size]
             points = _exact(as_matrix(rows["point"]))
-            possible = contenders(as_matrix(rows["apex"]), centroid_apexes)
-            yield rows, points, _nearest(points, centroids, possible)
+            limits = bounds(as_matrix(rows["apex"]), centroid_apexes)
+            yield rows, points, *nearest_centroids(points, centroids, *limits)
 
 
 def _partial_sums(shared: Broadcast, batches: Batches) -> Batches:
+    """Each cluster's sums and count as a row of cells. The cell after them counts comparisons."""
     n_clusters, length = shared.value[0].shape
-    sums = np.zeros((n_clusters, length + 1), object)
-    for _, points, nearest in _assigned(shared, batches):
+    sums = np.zeros((n_clusters + 1, length + 1), object)
+    for _, points, nearest, n_compared in _assigned(shared, batches):
+        sums[-1, 0] += n_compared
         order = np.argsort(nearest)
         runs = run_offsets(nearest[order])
         totals = np.column_stack([np.add.reduceat(points[order], runs[:-1]), np.diff(runs)])
@@ -141,23 +166,27 @@ def _partial_sums(shared: Broadcast, batches: Batches) -> Batches:
 
 
 def _distances(shared: Broadcast, batches: Batches) -> Batches:
-    for rows, points, nearest in _assigned(shared, batches):
+    for rows, points, nearest, _ in _assigned(shared, batches):
         distances = _digits(_squared_norms(points - shared.value[0][nearest]))
         columns = [rows["vec_id"], nearest.astype(np.int32), distances]
         yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
 
 
-def _moved(points: DataFrame, shared: Broadcast) -> np.ndarray:
-    """Each centroid at the floor of the mean of its vectors, or where it is if it has none."""
+def _moved(points: DataFrame, shared: Broadcast) -> tuple[np.ndarray, float]:
+    """Each centroid at the floor of the mean of its vectors, or where it is if it has none.
+
+    Also gives the mean number of exact comparisons that a vector took.
+    """
     add_up = partial(_partial_sums, shared)
     parts = map_batches(points.drop("vec_id"), add_up, "cell bigint, part string")
     cells = parts.groupBy("cell").agg(F.sum(F.col("part").cast("decimal(38, 0)"))).toArrow()
     centroids = shared.value[0].astype(np.int64)
-    sums = np.zeros((len(centroids), centroids.shape[1] + 1), object)
+    sums = np.zeros((len(centroids) + 1, centroids.shape[1] + 1), object)
     sums.flat[cells[0].to_numpy()] = np.array(list(map(int, cells[1].to_pylist())), object)
+    sums, n_compared = sums[:-1], sums[-1, 0]
     filled = sums[:, -1] > 0
     centroids[filled] = sums[filled, :-1] // sums[filled, -1:]
-    return centroids
+    return centroids, n_compared / max(sums[:, -1].sum(), 1)
 
 
 def _quantised(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
@@ -190,7 +219,7 @@ def cluster_vectors(
     """Cluster each ``embedding``, with its components turned into ``floor(scale * x)``.
 
     The centroids start as the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, and so do
-    the pivots, which change the work but never the result. Each of the ``passes`` assigns the
+    the first pivots, which change the work but never the result. Each of the ``passes`` assigns the
     vectors and moves the centroids, and then the vectors are assigned once more.
 
     A vector is left out if it is null, has not exactly ``dimensions`` components, or has one that
@@ -207,13 +236,20 @@ def cluster_vectors(
     drawn = quantised.orderBy(lot.asc_nulls_last(), "point").take(max(n_clusters, n_pivots))
     firsts = np.array([row.point for row in drawn], np.int64).reshape(-1, dimensions)
     simplex, centroids = Simplex(firsts[:n_pivots]), firsts[:n_clusters]
-    fields = "vec_id bigint, point array<bigint>, apex array<double>"
-    points = settle(map_batches(quantised, partial(_project, simplex), fields))
+    points, n_compared = _with_apexes(quantised, simplex), 0.0
     for passes_left in range(passes, -1, -1):
         shared = context.broadcast((_exact(centroids), simplex.apexes(centroids)))
-        if not passes_left or np.array_equal(moved := _moved(points, shared), centroids):
+        moved, effort = _moved(points, shared) if passes_left else (centroids, 0.0)
+        if np.array_equal(moved, centroids):
             break
         shared.destroy()
+        n_compared += effort
+        # Only pivots that span all the centroids are sure to make the bounds tight again.
+        is_worthwhile = min(n_compared, effort * passes_left) > REWRITE_COST + n_pivots
+        if is_worthwhile and n_pivots >= len(moved):
+            simplex, stale = Simplex(np.vstack([moved, centroids])[:n_pivots]), points
+            points, n_compared = _with_apexes(stale, simplex), 0.0
+            release(stale)
         centroids = moved
     fields = "vec_id bigint, cluster int, distance string"
     assigned = map_batches(points, partial(_distances, shared), fields)

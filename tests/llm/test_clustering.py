@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from gridloom.llm.clustering import Simplex, cluster_vectors, contenders
+from gridloom.llm import clustering
+from gridloom.llm.clustering import Simplex, bounds, cluster_vectors, contenders, nearest_centroids
 from tests.llm.plain import sha256
 from tests.support import assert_rows, frame, rows
 
@@ -90,10 +91,12 @@ COMPONENTS = st.integers(-3, 3) | st.integers(-(10**4), 10**4) | st.integers(-(2
 @given(*(arrays(np.int64, (5, 4), elements=COMPONENTS) for _ in range(3)))
 def test_the_bounds_never_rule_out_a_nearest_centroid(pivots, centroids, points):
     simplex = Simplex(pivots)
-    possible = contenders(simplex.apexes(points), simplex.apexes(centroids))
-    for point, marks in zip(points.tolist(), possible):
+    limits = bounds(simplex.apexes(points), simplex.apexes(centroids))
+    nearest, _ = nearest_centroids(points.astype(object), centroids.astype(object), *limits)
+    for point, marks, found in zip(points.tolist(), contenders(*limits), nearest):
         distances = [distance(point, centroid) for centroid in centroids.tolist()]
         assert all(mark for mark, far in zip(marks, distances) if far == min(distances))
+        assert found == distances.index(min(distances))
 
 
 def test_the_bounds_rule_out_most_centroids_of_clustered_vectors():
@@ -101,4 +104,28 @@ def test_the_bounds_rule_out_most_centroids_of_clustered_vectors():
     centroids = draw.integers(-500, 500, (12, 64))
     points = centroids[draw.integers(0, 12, 1000)] + draw.integers(-150, 150, (1000, 64))
     simplex = Simplex(points[:16])
-    assert contenders(simplex.apexes(points), simplex.apexes(centroids)).mean() < 0.4
+    limits = bounds(simplex.apexes(points), simplex.apexes(centroids))
+    assert contenders(*limits).mean() < 0.4
+    assert nearest_centroids(points, centroids, *limits)[1] < contenders(*limits).sum()
+
+
+def test_centroids_that_are_pivots_need_hardly_any_exact_comparison():
+    draw = np.random.default_rng(5)
+    centroids, points = draw.integers(-60, 60, (12, 64)), draw.integers(-500, 500, (1000, 64))
+
+    def n_compared(simplex: Simplex) -> int:
+        limits = bounds(simplex.apexes(points), simplex.apexes(centroids))
+        return nearest_centroids(points, centroids, *limits)[1]
+
+    assert n_compared(Simplex(centroids)) < 50 and n_compared(Simplex(points[:12])) > 5000
+
+
+def test_slack_bounds_bring_new_pivots_and_the_same_clusters(spark, monkeypatch):
+    projections, project = [], clustering._with_apexes
+    monkeypatch.setattr(
+        clustering, "_with_apexes", lambda *given: projections.append(given) or project(*given)
+    )
+    table = list(enumerate(np.random.default_rng(6).normal(size=(500, 100)).tolist()))
+    monkeypatch.setattr(clustering, "REWRITE_COST", 0)
+    assert_equals_lloyd(spark, table, 8, 6, 100, n_pivots=8)
+    assert len(projections) > 1
