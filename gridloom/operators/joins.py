@@ -68,21 +68,48 @@ class Lookup:
         if facts.isStreaming:
             left, right = (side.withColumn("salts", F.lit(_STREAM_SALTS)) for side in sides)
         else:
-            hot = F.broadcast(_salts_of_hot_keys(facts, on))
-            left, right = (side.join(hot, on, "left").fillna(1, ["salts"]) for side in sides)
-        salted = left.withColumn("salt", F.pmod(F.hash(*salt_by), "salts")).drop("salts")
-        copies = right.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
-        # Without the hint Spark would go by the compressed size and might broadcast after all.
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+            sizes = facts.groupBy(*on).agg(F.count("*").alias("n_rows"))
+            hot = materialize(_salts_of_hot_keys(sizes, on))
+            left, right = (_with_salts(side, hot, on) for side in sides)
+        return _join_by_salt(left, right, on, salt_by, how)
 
 
-def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salts_of_hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest keys, each with ``salts`` enough to spread it, at most over all partitions."""
-    most = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    largest = sizes.where(f"n_rows > {_ROWS_PER_SALT}").orderBy(F.desc("n_rows")).limit(_HOT_KEYS)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    large = sizes.where(f"n_rows > {_ROWS_PER_SALT}")
     salts = f"int(least(ceil(n_rows / {_ROWS_PER_SALT}), {most})) AS salts"
-    return materialize(largest.selectExpr(*keys, salts))
+    return large.orderBy(F.desc("n_rows"), *keys).limit(_HOT_KEYS).selectExpr(*keys, salts)
+
+
+def _with_salts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    return side.join(F.broadcast(hot), list(on), "left").fillna(1, ["salts"])
+
+
+def _join_by_salt(
+    facts: DataFrame, rows: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str
+) -> DataFrame:
+    salted = facts.withColumn("salt", F.pmod(F.hash(*salt_by), "salts")).drop("salts")
+    copies = rows.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
+    # Without the hint Spark would go by the compressed size and might broadcast after all.
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def salted_join(
+    facts: DataFrame,
+    rows: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str],
+    sizes: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """Join as a large :class:`Lookup` does, for facts that have been counted already.
+
+    ``sizes`` is a stored table with the ``n_rows`` of the facts for each key that may be hot. It
+    changes no result, and spares a second pass over the facts.
+    """
+    hot = _salts_of_hot_keys(sizes, on)
+    return _join_by_salt(_with_salts(facts, hot, on), _with_salts(rows, hot, on), on, salt_by, how)
 
 
 def join_lookup(
