@@ -6,7 +6,8 @@ it to a *leaf*. Variable fields become wildcards in two steps. Tokens that look
 addresses or paths are masked at once, which gives the line's *shape*. Then, within a leaf, so is
 every token that too few documents have at its position, which gives the *template*.
 
-All of this is counting, so no task holds a leaf and the order of the lines does not matter.
+All of this is counting, so no task holds a leaf and the order of the lines does not matter. The
+counts also say which keys are hot, such as that of a site-wide footer, and every join salts those.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,7 +32,7 @@ from gridloom.llm.frames import (
     with_notes,
 )
 from gridloom.llm.words import AS_WRITTEN, Words, hash_texts
-from gridloom.operators.joins import Lookup
+from gridloom.operators.joins import Lookup, salted_join
 from gridloom.workspace import release
 
 WILDCARD = "<*>"
@@ -40,6 +41,7 @@ FamilyFinder = Callable[[DataFrame], DataFrame]
 
 _IS_VARIABLE = bytes(code in b"0123456789@/" for code in range(256))
 _BITMAP_WORDS = 1 << 22
+_LINE = ["doc_id", "line_no"]
 _SHAPE = ["leaf", "shape_id"]
 _TEMPLATE = ["leaf", "template_id"]
 
@@ -105,30 +107,30 @@ def _bitmap(leaves: DataFrame) -> Broadcast:
     return leaves.sparkSession.sparkContext.broadcast(bits)
 
 
+def _count_texts(lines: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the number ``n`` of different texts and that of their lines, ``n_rows``."""
+    return lines.groupBy(*keys).agg(F.expr("count(DISTINCT variant) n"), F.expr("count(*) n_rows"))
+
+
 def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose leaf enough different texts reach for a template to recur in it."""
     texts = keyed_texts(docs, wide=True)
-    busy = settle(
-        map_texts(texts, partial(_leaves, rules), "leaf bigint, variant bigint")
-        .groupBy("leaf")
-        .agg(F.count_distinct("variant").alias("n"))
-        .where(F.col("n") >= rules.min_documents)
-    )
+    visits = map_texts(texts, partial(_leaves, rules), "leaf bigint, variant bigint")
+    leaves = settle(_count_texts(visits, "leaf").where(F.col("n_rows") >= rules.min_documents))
+    busy = leaves.where(F.col("n") >= rules.min_documents).select("leaf")
     fields = "doc_id bigint, variant bigint, line_no int, leaf bigint, shape string"
-    lines = settle(
-        map_texts(texts, partial(_lines_in_bitmap, rules, _bitmap(busy)), fields)
-        .join(busy.hint("merge"), "leaf", "left_semi")
-        .withColumn("shape_id", F.xxhash64("shape"))
-    )
-    release(busy)
+    likely = map_texts(texts, partial(_lines_in_bitmap, rules, _bitmap(busy)), fields)
+    certain = salted_join(likely, busy, ["leaf"], _LINE, leaves, "left_semi")
+    lines = settle(certain.withColumn("shape_id", F.xxhash64("shape")))
+    release(leaves)
     return lines
 
 
-def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    shapes = settle(lines.groupBy(*_SHAPE, "shape").agg(F.count_distinct("variant").alias("n")))
+def _templates_of_shapes(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     tokens = shapes.selectExpr(*_SHAPE, "n", "posexplode(split(shape, ' ')) AS (position, token)")
     field = ["leaf", "position", "token"]
-    support = tokens.groupBy(*field).agg((F.sum("n") >= rules.min_documents).alias("is_constant"))
+    is_constant = (F.sum("n") >= rules.min_documents).alias("is_constant")
+    support = tokens.groupBy(*field).agg(is_constant, F.count("*").alias("n_rows"))
     constants = settle(support.where("is_constant"))
     n_constant = F.size(F.array_remove("fields.general", WILDCARD))
     is_general = n_constant >= F.greatest(
@@ -136,7 +138,7 @@ def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     chosen = F.when(is_general, F.col("fields.general")).otherwise(F.col("fields.token"))
     templates = settle(
-        tokens.join(constants, field, "left")
+        salted_join(tokens, constants, field, ["shape_id"], constants, "left")
         .withColumn("general", F.when(F.col("is_constant"), F.col("token")).otherwise(WILDCARD))
         .repartition(*_SHAPE)
         .groupBy(*_SHAPE)
@@ -144,7 +146,7 @@ def _templates_of_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .select(*_SHAPE, F.array_join(chosen, " ").alias("template"))
         .withColumn("template_id", F.xxhash64("template"))
     )
-    release(shapes, constants)
+    release(constants)
     return templates
 
 
@@ -154,14 +156,16 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]
     Texts are counted by ``family``, and at first each different text is a family of its own.
     """
     lines = _lines_of_busy_leaves(docs, rules)
-    templates = _templates_of_shapes(lines, rules)
+    shapes = settle(_count_texts(lines, *_SHAPE, "shape"))
+    templates = _templates_of_shapes(shapes, rules)
     columns = [*DOCUMENT, "line_no", *_TEMPLATE, F.col("variant").alias("family")]
-    parsed = settle(lines.join(templates, _SHAPE).select(*columns))
-    release(lines)
+    parsed = settle(salted_join(lines, templates, _SHAPE, _LINE, shapes).select(*columns))
+    release(lines, shapes)
     return parsed, templates
 
 
-def _recurring(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+def _count_templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The templates with enough lines to recur, and whether each ``recurs`` in different texts."""
     by_family = parsed.groupBy(*_TEMPLATE, "family").agg(
         F.count("*").alias("n_lines"), F.min("doc_id").alias("doc_id")
     )
@@ -170,15 +174,23 @@ def _recurring(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         F.expr("min(struct(isnull(doc_id), doc_id, family)).family AS first_family"),
     )
-    return settle(counted.where(F.col("n_documents") >= rules.min_documents))
+    common = counted.where(F.col("n_lines") >= rules.min_documents)
+    return settle(common.withColumn("recurs", F.col("n_documents") >= rules.min_documents))
+
+
+def _recurring_lines(parsed: DataFrame, counts: DataFrame) -> DataFrame:
+    """The parsed lines whose template recurs, with the ``first_family`` that has it."""
+    recurring = counts.where("recurs").select(*_TEMPLATE, "first_family")
+    sizes = counts.withColumnRenamed("n_lines", "n_rows")
+    return salted_join(parsed, recurring, _TEMPLATE, _LINE, sizes)
 
 
 def _in_families(
     docs: DataFrame, parsed: DataFrame, rules: TemplateRules, find_families: FamilyFinder
 ) -> DataFrame:
     """The parsed lines that recur, with one ``family`` for all near copies among their texts."""
-    recurring = _recurring(parsed, rules)
-    lines = settle(parsed.join(recurring, _TEMPLATE, "left_semi"))
+    counts = _count_templates(parsed, rules)
+    lines = settle(_recurring_lines(parsed, counts).drop("first_family"))
     chosen = lines.groupBy("variant").agg(F.min("doc_id").alias("doc_id")).alias("chosen")
     matches = [F.col(f"own.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in DOCUMENT]
     texts = keyed_texts(docs, wide=True).alias("own").join(chosen.hint("merge"), matches, "semi")
@@ -186,18 +198,19 @@ def _in_families(
     joined = find_families(at_risk).where("doc_id <> component_id")
     families = Lookup(joined.selectExpr("doc_id AS variant", "component_id").distinct())
     grouped = settle(
-        families.attach_to(lines, ["variant"], ["doc_id", "line_no"], "left")
+        families.attach_to(lines, ["variant"], _LINE, "left")
         .withColumn("family", F.coalesce("component_id", "family"))
         .drop("component_id")
     )
-    release(parsed, recurring, lines, at_risk, families.rows)
+    release(parsed, counts, lines, at_risk, families.rows)
     return grouped
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """Each ``template`` that recurs, with its ``n_documents`` and ``n_lines``."""
     parsed, templates = _parse(docs, rules)
-    recurring = templates.drop("shape_id").distinct().join(_recurring(parsed, rules), _TEMPLATE)
+    counts = _count_templates(parsed, rules).where("recurs")
+    recurring = templates.drop("shape_id").distinct().join(counts, _TEMPLATE)
     release(parsed)
     return recurring.select("template", "n_documents", "n_lines")
 
@@ -238,12 +251,12 @@ def drop_template_lines(
     parsed, templates = _parse(docs, rules)
     if find_families:
         parsed = _in_families(docs, parsed, rules, find_families)
-    recurring = _recurring(parsed, rules)
-    boilerplate = parsed.join(recurring.select(*_TEMPLATE, "first_family"), _TEMPLATE)
+    counts = _count_templates(parsed, rules)
+    boilerplate = _recurring_lines(parsed, counts)
     if keep_first:
         boilerplate = boilerplate.where("family <> first_family")
     notes = settle(boilerplate.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("lines")))
-    release(parsed, templates, recurring)
+    release(parsed, templates, counts)
     fields = "text string, n_lines bigint, n_dropped bigint"
     drop = text_function(docs.sparkSession, _drop_lines, fields)
     key = document_key(wide=True)

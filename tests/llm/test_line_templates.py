@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridloom.llm import line_templates
 from gridloom.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.llm.plain import DOCS, SPACED, prose
 from tests.support import assert_rows, frame, rows
@@ -103,5 +105,25 @@ def test_dropped_lines_equal_a_plain_parse_on_odd_rows(spark):
     assert_rows(cleaned, plain_parse(docs, rules))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("ending", ["'us'", "translate(string(id), '0123456789', 'abcdefghij')"])
+def test_no_task_gets_most_of_a_site_wide_footer(spark, configure, monkeypatch, ending):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    shares, settle = [], line_templates.settle
+
+    def measured(table):
+        stored = settle(table)
+        sizes = [pq.read_metadata(file).num_rows for file in stored.inputFiles()]
+        if sum(sizes) >= 6000:
+            shares.append(max(sizes) / sum(sizes))
+        return stored
+
+    monkeypatch.setattr(line_templates, "settle", measured)
+    text = f"'n' || id || '\\nAll rights are reserved by ' || {ending} AS text"
+    cleaned = drop_template_lines(spark.range(6000).selectExpr("id AS doc_id", text))
+    assert_rows(cleaned, [(number, f"n{number}", 2, 1) for number in range(6000)])
+    assert len(shares) >= 3 and max(shares) < 0.5
+
+
 def test_an_empty_table(spark):
     assert rows(drop_template_lines(frame(spark, DOCS, []))) == []
