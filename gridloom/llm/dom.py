@@ -2,11 +2,11 @@
 
 Inner nodes are the elements that divide a page, labelled by tag and class. Each has a leaf for
 every kind of block that it holds, such as ``p`` or ``h1``, so that a long article and a short one
-make the same tree. Markup is read as leniently as browsers read it, in one pass.
+make the same tree. Markup is read as leniently as browsers read it, in one pass and to any depth.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -44,7 +44,6 @@ _QUALIFIERS = {"category", "has", "no", "tag", "with"}
 # The header of one of these is the article's own, not the site's.
 _STORY_WORDS = {"article", "entry", "post", "story"}
 
-_DEEPEST = 100
 _LINK_SHARE = 0.7
 
 _MARKUP = re.compile(
@@ -83,13 +82,14 @@ class _Box:
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for the text in it."""
+    """An open element, with what holds for the text in it and the innermost ``block`` of that."""
 
     tag: str
     box: _Box
     kind: str = "text"
     is_link: bool = False
     is_hidden: bool = False
+    block: str | None = None
 
 
 def _attributes(markup: str) -> dict[str, str]:
@@ -121,7 +121,7 @@ class _Reader:
         self.boxes = [_Box(0, None)]
         self.blocks: list[tuple[_Box, int, str]] = []
         self._open = [_Element("body", self.boxes[0])]
-        self._n_open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._links = [], []
 
     def text(self, markup: str) -> None:
@@ -135,26 +135,26 @@ class _Reader:
             self._break_line()
         elif tag in _BLOCKS:
             self.end_block()
-            while (block := self._innermost_block()) == "p" or block in _ENDS.get(tag, ()):
+            while (block := self._open[-1].block) == "p" or block in _ENDS.get(tag, ()):
                 self.end(block)
         elif tag == "a":
             self.end(tag)
         is_empty = tag in _VOID or tag not in _BLOCKS and markup.endswith("/") and tag != "a"
-        if not (is_empty or tag in ("html", "head", "body") or len(self._open) > _DEEPEST):
+        if not (is_empty or tag in ("html", "head", "body")):
             self._open.append(self._element(tag, _attributes(markup)))
-            self._n_open[tag] += 1
+            self._depths[tag].append(len(self._open) - 1)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-        if not self._n_open[tag]:
+        if not self._depths[tag]:
             return
-        place = next(at for at in range(-1, -len(self._open), -1) if self._open[at].tag == tag)
-        inside = self._open[place:]
+        depth = self._depths[tag][-1]
+        element = self._open[depth]
         # An inline element that ends inside a block, as in <b><p></b>, does not end the block.
-        if tag in _BLOCKS or inside[0].is_hidden or inside[-1].box is inside[0].box:
-            self._n_open.subtract(element.tag for element in inside)
-            del self._open[place:]
+        if tag in _BLOCKS or element.is_hidden or self._open[-1].box is element.box:
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
 
     def end_block(self) -> None:
         text, links = " ".join("".join(self._pieces).split()), self._links
@@ -178,23 +178,20 @@ class _Reader:
             self.end_block()
         self._pieces.append("\v")
 
-    def _innermost_block(self) -> str | None:
-        return next((tag for tag, *_ in reversed(self._open) if tag in _BLOCKS), None)
-
     def _add_node(self, parent: _Box, label: str) -> int:
         self.nodes.append(f"{parent.number} {label}")
         return len(self.nodes) - 1
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
-        _, box, kind, is_link, is_hidden = self._open[-1]
-        is_code = self._n_open["pre"] or self._n_open["code"]
+        _, box, kind, is_link, is_hidden, block = self._open[-1]
+        is_code = self._depths["pre"] or self._depths["code"]
         words = set() if is_code else _furniture_words(tag, attributes)
-        if self._n_open["article"] or self._n_open["main"]:
+        if self._depths["article"] or self._depths["main"]:
             words.discard("header")
         is_hidden = is_hidden or _is_hidden(tag, attributes)
         if tag not in _BLOCKS:
             is_link = is_link or "href" in attributes
-            return _Element(tag, box, kind, is_link, is_hidden or any(words))
+            return _Element(tag, box, kind, is_link, is_hidden or any(words), block)
         if tag in _DIVIDERS or words:
             names = _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
             number = self._add_node(box, ".".join([tag, *names.split()[:2]]))
@@ -202,7 +199,8 @@ class _Reader:
             is_story = tag == "article" and not words
             box.has_main = is_story or tag == "main" or attributes.get("role") == "main"
             self.boxes.append(box)
-        return _Element(tag, box, "text" if tag in _DIVIDERS - {"td"} else tag, is_link, is_hidden)
+        kind = "text" if tag in _DIVIDERS and tag != "td" else tag
+        return _Element(tag, box, kind, is_link, is_hidden, block=tag)
 
     def furniture(self) -> set[_Box]:
         """The boxes that say they are furniture, with all in them, unless they hold the article."""

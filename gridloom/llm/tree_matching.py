@@ -5,7 +5,7 @@ This is simple tree matching, from Yang, "Identifying Syntactic Differences Betw
 are aligned, in order, so that the most nodes match.
 """
 
-from functools import cache
+from itertools import product
 
 import numpy as np
 
@@ -44,11 +44,33 @@ class _Matcher:
 
     def __init__(self, known: dict[tuple, int]):
         self._shapes = list(known)
-        self.n_matched = cache(self._n_matched)
-
-    def _n_matched(self, ours: int, theirs: int) -> int:
-        (label, *left), (other_label, *right) = self._shapes[ours], self._shapes[theirs]
-        return int(1 + self._best_totals(left, right)[-1]) if label == other_label else 0
+        self._matched: dict[tuple[int, int], int] = {}
+        for shape, (_, *children) in enumerate(self._shapes):
+            self._matched[shape, shape] = 1 + sum(self._matched[at, at] for at in children)
+
+    def n_matched(self, ours: int, theirs: int) -> int:
+        """Pairs are worked out from the leaves up, without recursion, so any depth will do."""
+        if self._is_open(ours, theirs):
+            # A shape has a higher number than all shapes below it.
+            for pair in sorted(self._open_below(ours, theirs)):
+                (_, *left), (_, *right) = (self._shapes[shape] for shape in pair)
+                self._matched[pair] = int(1 + self._best_totals(left, right)[-1])
+        return self._matched.get((ours, theirs), 0)
+
+    def _is_open(self, ours: int, theirs: int) -> bool:
+        """Whether two shapes have the same label and have not been compared yet."""
+        is_alike = self._shapes[ours][0] == self._shapes[theirs][0]
+        return is_alike and (ours, theirs) not in self._matched
+
+    def _open_below(self, ours: int, theirs: int) -> set[tuple[int, int]]:
+        """An open pair, and all open pairs that its result depends on."""
+        found, waiting = {(ours, theirs)}, [(ours, theirs)]
+        while waiting:
+            for pair in product(*(set(self._shapes[shape][1:]) for shape in waiting.pop())):
+                if pair not in found and self._is_open(*pair):
+                    found.add(pair)
+                    waiting.append(pair)
+        return found
 
     def _best_totals(self, left: list[int], right: list[int]) -> np.ndarray:
         """The most nodes that match between all of ``left`` and each prefix of ``right``."""

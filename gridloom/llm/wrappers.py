@@ -14,7 +14,7 @@ No task gathers a host's pages: they are counted where they lie and joined to th
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,7 +81,6 @@ class _Layout:
             self.slots.append(self.partners.get(node, beyond))
             is_article = label.partition(".")[0] == "article"
             self.articles.append(node if is_article else self.articles[parent])
-        self._n_alike = Counter(map(self._kind_of, range(len(self.tree))))
 
     def expected_shares(self, weights: dict[int, float]) -> dict[int, float]:
         """The share of the varying text that each matched leaf has in all pages of the template."""
@@ -94,25 +93,24 @@ class _Layout:
         votes, titled = Counter(), []
         for leaf, amount in enumerate(amounts):
             if amount and self.tree.labels[leaf] == _HEADLINE:
-                titled.append(self._whole_of(self.tree.parents[leaf]))
+                titled.append(self._wholes[self.tree.parents[leaf]])
             elif amount:
-                votes[self._whole_of(self.tree.parents[leaf])] += amount
+                votes[self._wholes[self.tree.parents[leaf]]] += amount
         for box in dict.fromkeys(titled):
             votes[box] *= _HEADLINE_VOTE
         return self.tree.subtree(max(votes, key=votes.get, default=0))
 
-    def _whole_of(self, box: int) -> int:
-        """The box of which one is a part, as a section is of an article or a cell of a table."""
-        if self.articles[box] is not None:
-            return self.articles[box]
-        while box and self._is_part(box):
-            box = self.tree.parents[box]
-        return box
-
-    def _is_part(self, box: int) -> bool:
-        """Whether a box is a section, a table, or one of several like siblings."""
-        is_like_others = self._n_alike[self._kind_of(box)] > 1
-        return is_like_others or self.tree.labels[box].partition(".")[0] in ("section", "table")
+    @cached_property
+    def _wholes(self) -> list[int]:
+        """The box of which each is a part, as a section, a table or one of like siblings is."""
+        kinds = list(map(self._kind_of, range(len(self.tree))))
+        n_alike, wholes = Counter(kinds), [0]
+        for box in range(1, len(self.tree)):
+            tag = self.tree.labels[box].partition(".")[0]
+            is_part = n_alike[kinds[box]] > 1 or tag in ("section", "table")
+            whole = wholes[self.tree.parents[box]] if is_part else box
+            wholes.append(self.articles[box] or whole)
+        return wholes
 
     def _kind_of(self, box: int) -> tuple:
         """Boxes of one class that hold only text are alike, and so are bare ones of bare text."""
@@ -271,7 +269,8 @@ def extract_main_text(
 
     Null, empty and textless pages give an empty text. A page that has no host or fits no template
     is judged by its own tree, and of equally likely parts the first wins. Repeated rows each get
-    their result, as do null ids. Other columns are ignored, and an empty table gives no rows.
+    their result, as do null ids. Pages of any length and depth count whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     read = _read_pages(pages)
     hosts = Lookup(_induce(read, rules), is_stored=True) if wrappers is None else Lookup(wrappers)

@@ -97,6 +97,16 @@ def test_an_article_in_several_like_boxes_is_kept_whole(spark):
     assert_extracts(spark, pages)
 
 
+def test_pages_are_read_and_aligned_to_any_depth(spark):
+    draw = random.Random(5)
+    pages = [
+        (f"https://{name}.{tag}.test/", *story(draw, f"<{tag}>" * 3000 + LAYOUTS[name]))
+        for tag in ("div", "font")
+        for name in ["semantic", "opaque"] * 4
+    ]
+    assert_extracts(spark, pages)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = " ".join(["wörd 😀"] * 200_000)
     table = [
