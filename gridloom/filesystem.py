@@ -85,6 +85,17 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def claim(self, draft: str, target: str) -> None:
+        """Like :meth:`rename`, for a uniquely named folder and a path that others compete for.
+
+        All but one of them get a ``FileExistsError`` and keep their draft.
+        """
+        self.rename(draft, target)
+        # Hadoop moves a folder into one that has appeared at the target at the last moment.
+        if self.exists(inside := f"{target}/{base_name(draft)}"):
+            self.rename(inside, draft)
+            raise FileExistsError(target)
+
     def remove(self, path: str) -> None:
         """Remove a folder that this run has made."""
         self._fs.delete(self._path(path), True)

@@ -2,7 +2,7 @@
 
 A job writes into a hidden draft and renames it when everything is there. Readers see only renamed
 folders, so they never meet half a result, and a job may read the folder that it is writing to.
-A folder has one writer at a time.
+Of several writers that want one number, without a label, only one gets it.
 """
 
 import re
@@ -45,12 +45,17 @@ class Revisions:
     def next_number(self) -> int:
         return max((revision.number for revision in self.completed()), default=0) + 1
 
-    def publish(self, draft: str, label: str = "") -> str:
-        """Make a draft the newest revision and return its path."""
+    def publish(self, draft: str, label: str = "", number: int | None = None) -> str:
+        """Make a draft the newest revision and return its path.
+
+        A draft that builds on its predecessor names the ``number`` that it needs. If another writer
+        has taken that, the draft stays as it is and this raises ``FileExistsError``.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label has only letters, digits, '_', '.' and '-', not {label!r}")
-        path = f"{self.root}/rev-{self.next_number():06d}" + (f"-{label}" if label else "")
-        self.files.rename(draft, path)
+        number = number or self.next_number()
+        path = f"{self.root}/rev-{number:06d}" + (f"-{label}" if label else "")
+        self.files.claim(draft, path)
         return path
 
     @contextmanager

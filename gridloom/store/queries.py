@@ -1,6 +1,8 @@
 """Store jobs over a folder of Parquet tables, each run on its own copy of the stored documents."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,8 @@ def bundle_ratio_rows(spark: SparkSession, sf_dir: str, output: str | None = Non
     )
 
 
-def _published(tables: Tables, model: str, scenario: str) -> tuple[ScenarioStore, int]:
-    """The store with a fresh model published into it, and its revision before that."""
+def _published(tables: Tables, model: str, *scenarios: str) -> tuple[ScenarioStore, int]:
+    """The store with a fresh model published into scenarios, and its revision before that."""
     spec = load_spec(tables)
     network, store = side_by_side(
         tables.spark,
@@ -52,8 +54,10 @@ def _published(tables: Tables, model: str, scenario: str) -> tuple[ScenarioStore
         lambda: _copy_of_store(tables),
     )
     members, before = fresh_sets(network.members(), spec), store.revision
+    content = (members, FRESH_SET_NAMES, ratio_rows(network.edges()))
+    writers = (partial(store.publish, model, scenario, *content) for scenario in scenarios)
     try:
-        store.publish(model, scenario, members, FRESH_SET_NAMES, ratio_rows(network.edges()))
+        side_by_side(tables.spark, *writers)
     except UnknownModelError as error:
         log.warning("nothing was published: %s", error)
     return store, before
@@ -67,6 +71,17 @@ def publish_scenario(
     return store.summary()
 
 
+def publish_scenarios_together(
+    spark: SparkSession,
+    sf_dir: str,
+    model: str = "atlas",
+    scenarios: Sequence[str] = ("policy", "drought", "trial"),
+) -> DataFrame:
+    """Publish into several scenarios at once, a writer each; gives what the store holds then."""
+    store, _ = _published(Tables(spark, sf_dir), model, *scenarios)
+    return store.summary()
+
+
 def publication_changes(
     spark: SparkSession, sf_dir: str, model: str = "atlas", scenario: str = "policy"
 ) -> DataFrame:

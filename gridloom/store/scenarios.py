@@ -8,10 +8,15 @@ other group is rewritten, and a job that stops leaves the store either as it was
 The manifest also has each group's counts and total. Which models and sets exist, how large they are
 and what a revision changed is answered from it alone, so a write opens no page but its own. Undoing
 a change writes just a manifest, which points at the earlier folders again.
+
+Any number of jobs may write at once, and none holds a lock. One that finds its revision number
+taken keeps its pages and merges them into the newer manifest, so every change arrives. Where two
+replace the same group, the one that finishes last counts.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +69,10 @@ class UnknownRevisionError(LookupError):
     """The store has not had that many changes."""
 
 
+class ConflictError(RuntimeError):
+    """Somebody else has changed a group since the revision that its new rows were made from."""
+
+
 def document_name(set_name: str) -> str:
     """The name that the store uses for a set."""
     return FUEL_SET_ALIAS if set_name == "FUEL" else set_name
@@ -77,6 +86,13 @@ def _models(groups: DataFrame) -> DataFrame:
     return groups.select("model_name").distinct()
 
 
+def _merged(manifest: DataFrame, changed: DataFrame, revision: int) -> DataFrame:
+    """A manifest with the groups that a revision changes; those without a folder are gone."""
+    versions = manifest.unionByName(changed.withColumn("revision", F.lit(revision)))
+    newest = last_seen(versions, GROUP, F.struct("revision", F.isnotnull("folder")))
+    return newest.where("folder IS NOT NULL")
+
+
 class ScenarioStore:
     """The documents in a folder.
 
@@ -211,14 +227,18 @@ class ScenarioStore:
         placed = join_lookup(pages, large, ["folder"], page, "left").withColumn("file_no", file_no)
         self._write([spread(placed, "folder", "file_no")])
 
-    def replace_parameter(self, model: str, scenario: str, name: str, rows: DataFrame) -> None:
+    def replace_parameter(
+        self, model: str, scenario: str, name: str, rows: DataFrame, based_on: int | None = None
+    ) -> None:
         """Make the rows, in the order of their ``position``, all of a parameter in one scenario.
 
-        Without rows the parameter is emptied.
+        Without rows the parameter is emptied. Rows that were made from the stored ones name the
+        revision that they are ``based_on``, and are refused if the parameter has changed since.
         """
         named = rows.withColumn("param", F.lit(name))
         bundles = bundle_rows(named, ["position"], self._bundle_size, self._per_file)
-        self._write([_parameter_pages(model, scenario, bundles)], [(model, scenario, name)])
+        pages = _parameter_pages(model, scenario, bundles)
+        self._write([pages], [(model, scenario, name)], based_on)
 
     def upsert_sets(self, model: str, members: DataFrame, names: Iterable[str]) -> dict[str, str]:
         """Make each named set the model's only document of that name; see :meth:`set_outcomes`."""
@@ -251,12 +271,11 @@ class ScenarioStore:
         Those that came later are emptied, and all others stay as they are now. This is a revision
         like any other, so it can be undone in turn. No page is read or written.
         """
-        if not 0 <= revision <= self.revision:
-            raise UnknownRevisionError(f"the store has no revision {revision}")
+        self._require(revision)
         is_chosen = (F.expr(groups) if isinstance(groups, str) else groups).eqNullSafe(True)
-        manifest = self.groups(revision).where(is_chosen).union(self.groups().where(~is_chosen))
-        with self._revisions.drafting() as draft:
-            manifest.write.parquet(f"{draft}/manifest")
+        earlier = self.groups(revision).where(is_chosen)
+        with self._revisions.files.temporary_folder(self._revisions.root) as draft:
+            self._commit(draft, lambda newest: self.groups(newest).where(~is_chosen).union(earlier))
 
     def _pages_of(self, groups: DataFrame) -> DataFrame:
         paths = {change.number: change.path for change in self._revisions.completed()}
@@ -268,19 +287,48 @@ class ScenarioStore:
         with batched_listing(self._spark):
             return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, pages: Iterable[DataFrame], replaced: Iterable[tuple] = ()) -> None:
+    def _write(
+        self,
+        pages: Iterable[DataFrame],
+        replaced: Iterable[tuple] = (),
+        based_on: int | None = None,
+    ) -> None:
         """Replace the groups that have pages, and empty those of ``replaced`` that have none."""
         rows = _with_folder(union_all(pages).to(StructType.fromDDL(_PAGE)))
         sized = rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
-        number = F.lit(self._revisions.next_number())
-        with self._revisions.drafting() as draft:
+        named = constant_table(self._spark, replaced, _GROUP_FIELDS)
+        with self._revisions.files.temporary_folder(self._revisions.root) as draft:
             sized.write.options(**COMMIT_IN_TASKS).parquet(f"{draft}/pages", partitionBy="folder")
-            written = self._describe(f"{draft}/pages")
-            emptied = constant_table(self._spark, replaced, _GROUP_FIELDS)
-            changed = union_all([written, emptied]).withColumn("revision", number)
-            versions = self.groups().unionByName(changed)
-            newest = last_seen(versions, GROUP, F.struct("revision", F.isnotnull("folder")))
-            newest.where("folder IS NOT NULL").write.parquet(f"{draft}/manifest")
+            changed = union_all([self._describe(f"{draft}/pages"), named])
+
+            def manifest_after(newest: int) -> DataFrame:
+                if based_on is not None:
+                    self._refuse_if_changed(named, based_on)
+                return _merged(self.groups(newest), changed, newest + 1)
+
+            self._commit(draft, manifest_after)
+
+    def _commit(self, draft: str, manifest_after: Callable[[int], DataFrame]) -> None:
+        """Publish a draft behind the newest revision, making its manifest anew if one comes first.
+
+        A try is lost only to a writer that has finished, so the store as a whole never waits.
+        """
+        while True:
+            newest = self.revision
+            manifest_after(newest).write.parquet(f"{draft}/manifest", mode="overwrite")
+            with suppress(FileExistsError):
+                self._revisions.publish(draft, "", newest + 1)
+                return
+
+    def _refuse_if_changed(self, groups: DataFrame, since: int) -> None:
+        self._require(since)
+        clashes = self.changes(since).where("outcome <> 'kept'").join(groups, list(GROUP))
+        if clash := clashes.first():
+            raise ConflictError(f"{clash.doc_name} was {clash.outcome} after revision {since}")
+
+    def _require(self, revision: int) -> None:
+        if not 0 <= revision <= self.revision:
+            raise UnknownRevisionError(f"the store has no revision {revision}")
 
     def _describe(self, folder: str) -> DataFrame:
         """The manifest rows of newly written pages, from their narrow columns alone."""

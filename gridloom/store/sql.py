@@ -21,12 +21,15 @@ FROM ({FRESH_SETS}) s
 LEFT JOIN model_spec listed ON list_name = lower(set_name) AND listed.code = s.code
 WHERE doc_name IN (SELECT doc_name FROM store_docs WHERE scenario IS NULL)"""
 
-STORE_AFTER_PUBLISHING = f"""
+
+def _store_after_publishing(*scenarios: str) -> str:
+    return f"""
 WITH new_sets AS ({_NEW_MEMBERS}),
 published AS (
     SELECT model_name, NULL AS scenario, doc_name, count(*) AS n_items, NULL AS total
     FROM new_sets GROUP BY model_name, doc_name
-    UNION ALL SELECT 'atlas', 'policy', param, n_entries, total FROM ({RATIO_BUNDLES})),
+    UNION ALL SELECT 'atlas', unnest({list(scenarios)}), param, n_entries, total
+    FROM ({RATIO_BUNDLES})),
 kept AS (
     SELECT model_name, scenario, doc_name,
            coalesce(len(members), 0) + coalesce(len(entries), 0) AS n_items,
@@ -34,12 +37,18 @@ kept AS (
     FROM store_docs
     WHERE model_name <> 'atlas' OR NOT CASE
         WHEN scenario IS NULL THEN doc_name IN (SELECT doc_name FROM new_sets)
-        ELSE scenario = 'policy' AND doc_name IN ('InputActivityRatio', 'OutputActivityRatio') END)
+        ELSE scenario IN {list(scenarios)}
+             AND doc_name IN ('InputActivityRatio', 'OutputActivityRatio') END)
 SELECT model_name, scenario, doc_name, count(*) AS n_docs, sum(n_items)::BIGINT AS n_items,
        sum(total) AS total
 FROM (FROM kept UNION ALL FROM published WHERE 'atlas' IN (SELECT model_name FROM store_docs))
 GROUP BY ALL"""
 
+
+STORE_AFTER_PUBLISHING = _store_after_publishing("policy")
+
+STORE_AFTER_PUBLISHING_TOGETHER = _store_after_publishing("policy", "drought", "trial")
+
 STORE_AFTER_WITHDRAWAL = f"""
 FROM ({STORE_AFTER_PUBLISHING}) WHERE model_name <> 'atlas' OR scenario IS DISTINCT FROM 'policy'
 UNION ALL

@@ -1,6 +1,7 @@
 """Bundles and the scenario store."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 from gridloom.catalog import INPUT_RATIO
 from gridloom.cli import main
 from gridloom.dataset import expand_years
+from gridloom.filesystem import FileSystem
 from gridloom.settings import Settings
 from gridloom.sinks.revisions import Revisions
 from gridloom.store.comparison import compare_versions
 from gridloom.store.documents import COORDINATES, MEMBERS_TYPE, bundle_rows, bundle_yearly_rows
 from gridloom.store.export import export_scenarios, read_exported
-from gridloom.store.scenarios import ScenarioStore, UnknownModelError, UnknownRevisionError
+from gridloom.store.scenarios import (
+    ConflictError,
+    ScenarioStore,
+    UnknownModelError,
+    UnknownRevisionError,
+)
 from gridloom.structure.chains import ratio_rows
-from tests.support import SPARK_FAILURE, fail_once, frame, rows, table_lines
+from gridloom.workspace import side_by_side
+from tests.support import SPARK_FAILURE, fail_once, files_in, frame, rows, table_lines, write_files
 
 EDGES = "side string, technology string, fuel string, op_mode int, val double"
 MEMBERS = "set_name string, code string, position int, descr string, color string"
@@ -228,3 +236,67 @@ def test_an_export_has_empty_tables_sets_and_a_quarantine(spark, tmp_path):
     quarantine = spark.read.csv(f"{folder}/reports/quarantine", header=True)
     reasons = [reason for (reason,) in rows(quarantine, "reason")]
     assert reasons == ["bad_integer", "missing_coordinate", "missing_value"]
+
+
+def set_input(store, scenario: str, value: float, based_on: int | None = None) -> None:
+    """Make one entry all of a scenario's input ratios."""
+    fields = "region_code string, technology string, fuel string, op_mode int, model_year int"
+    line = ("R", "T", "F", 1, 2022, value, 0)
+    lines = frame(store.groups().sparkSession, f"{fields}, val double, position int", [line])
+    store.replace_parameter("demo", scenario, INPUT_RATIO, lines, based_on)
+
+
+def inputs(store) -> dict[str, float]:
+    return dict(rows(store.entries(F.col("doc_name") == INPUT_RATIO), "scenario", "val"))
+
+
+def overtake_next_writer(monkeypatch, change) -> None:
+    """Have a change land after the next writer has made its manifest, but before it publishes."""
+    publish = Revisions.publish
+
+    def late(*arguments):
+        monkeypatch.setattr(Revisions, "publish", publish)
+        change()
+        return publish(*arguments)
+
+    monkeypatch.setattr(Revisions, "publish", late)
+
+
+def test_writers_that_run_at_once_all_arrive(spark, store, tmp_path):
+    values = {"wet": 3.0, "dry": 4.0, "warm": 5.0}
+    side_by_side(spark, *(partial(set_input, store, *item) for item in values.items()))
+    assert inputs(store) == {"baseline": 2.0, **values}
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"rev-00000{n}" for n in "1234"]
+
+
+def test_an_overtaken_writer_keeps_its_pages_and_the_other_change(store, monkeypatch, written_rows):
+    overtake_next_writer(monkeypatch, partial(set_input, store, "dry", 4.0))
+    set_input(store, "baseline", 3.0, based_on=1)
+    assert inputs(store) == {"baseline": 3.0, "dry": 4.0}
+    assert sum(path.endswith("/pages") for path in written_rows) == 2
+
+    overtake_next_writer(monkeypatch, partial(set_input, store, "dry", 5.0))
+    store.restore(1, "scenario = 'baseline'")
+    assert inputs(store) == {"baseline": 2.0, "dry": 5.0}
+
+
+def test_rows_made_from_an_outdated_parameter_are_refused(store, monkeypatch, tmp_path):
+    overtake_next_writer(monkeypatch, partial(set_input, store, "baseline", 4.0))
+    with pytest.raises(ConflictError, match="replaced after revision 1"):
+        set_input(store, "baseline", 3.0, based_on=1)
+    assert inputs(store) == {"baseline": 4.0} and len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_path_that_is_taken_at_the_last_moment_is_not_shared(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"_ours/file": "ours", "_theirs/file": "theirs"})
+    exists = FileSystem.exists
+
+    def taken_after_the_look(files, path):
+        monkeypatch.setattr(FileSystem, "exists", exists)
+        files.claim(f"{tmp_path}/_theirs", path)
+        return False
+
+    monkeypatch.setattr(FileSystem, "exists", taken_after_the_look)
+    with pytest.raises(FileExistsError):
+        FileSystem(spark, str(tmp_path)).claim(f"{tmp_path}/_ours", f"{tmp_path}/target")
+    assert files_in(tmp_path) == {"_ours/file": "ours", "target/file": "theirs"}
