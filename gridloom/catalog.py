@@ -4,6 +4,8 @@ On disk every parameter is a table of index columns followed by ``VALUE``. In Sp
 share one long frame: ``param`` names the table, and index columns it does not have are null.
 """
 
+from collections.abc import Mapping
+
 # CSV heading, which is also the name of the set, and column name of each common dimension.
 DIMENSIONS = {
     "REGION": "region_code",
@@ -85,6 +87,14 @@ def heading_of(column: str) -> str:
     return _HEADING_OF_COLUMN.get(column, column)
 
 
+def by_index(layouts: Mapping[str, tuple[str, ...]]) -> dict[tuple[str, ...], list[str]]:
+    """The names of the parameters that have each index."""
+    names = {}
+    for name, index in layouts.items():
+        names.setdefault(index, []).append(name)
+    return names
+
+
 def _by_parameter(headings: dict[str, str]) -> dict[str, tuple[str, ...]]:
     return {
         name: tuple(column_name(heading) for heading in index.split())

@@ -1,19 +1,20 @@
 """Writing datasets as the folders of headed CSV tables that a solver reads.
 
-Each parameter is a Spark job of its own, and the jobs run side by side. Selecting one table from
-the long frame lets Spark drop the other tables' inputs from that job's plan. Parts keep the names
-that Spark gives them, so a table takes one rename however many it has. Where the tables are as many
-as the data makes them, they share one job, and tasks rather than this process put them in place.
+Each core parameter is a Spark job of its own, and the jobs run side by side. Selecting one table
+from the long frame lets Spark drop the other tables' inputs from that job's plan. Parts keep the
+names that Spark gives them, so a table takes one rename however many it has. Where the tables are
+as many as the data makes them, all with the same headings share their jobs, and tasks rather than
+this process put them in place.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.catalog import FUEL_SET_ALIAS, VALUE_HEADING, heading_of
+from gridloom.catalog import CORE_LAYOUTS, FUEL_SET_ALIAS, VALUE_HEADING, by_index, heading_of
 from gridloom.dataset import Dataset, expand_years
 from gridloom.filesystem import FileSystem, base_name
 from gridloom.functions.literals import constant_table
@@ -32,7 +33,7 @@ from gridloom.raw_files import (
 from gridloom.sinks.base_files import REPORT_MARK, REPORTS, sort_out
 from gridloom.sinks.revisions import COMMIT_IN_TASKS, Revisions, current_folder
 from gridloom.workers import ship_with_tasks
-from gridloom.workspace import side_by_side
+from gridloom.workspace import Action, side_by_side
 
 ship_with_tasks(__name__)
 
@@ -69,11 +70,24 @@ def _writer(lines: DataFrame, single_file: bool) -> DataFrameWriter:
     return lines.write.options(**_FORMAT, maxRecordsPerFile=0 if single_file else LINES_PER_PART)
 
 
-def _writer_by(lines: DataFrame, column: str, single_file: bool) -> DataFrameWriter:
-    """A writer of a folder for each value of a column, in which the lines keep their order."""
+def _writer_by(lines: DataFrame, columns: Sequence[str], single_file: bool) -> DataFrameWriter:
+    """A writer of a folder for each value of some columns, in which the lines keep their order."""
     counted = lines.withColumn("line_no", F.monotonically_increasing_id())
-    in_order = counted.sortWithinPartitions(column, "line_no").drop("line_no")
-    return _writer(in_order, single_file).partitionBy(column)
+    in_order = counted.sortWithinPartitions(*columns, "line_no").drop("line_no")
+    return _writer(in_order, single_file).partitionBy(*columns)
+
+
+def _writer_of_runs(lines: DataFrame, *above: str) -> DataFrameWriter:
+    """A writer of each ``run`` of lines read from files as one file, where its task has it."""
+    named = lines.withColumn("run", F.lpad(F.col("run").cast("string"), _RUN_DIGITS, "0"))
+    writer = _writer_by(named, [*above, "run"], single_file=True)
+    return writer.option("mapreduce.output.basename", "lines")
+
+
+def _after_runs(table: str, runs: Iterable[str]) -> str:
+    """The folder of a table for the lines that follow those in its folders ``runs``."""
+    last = max((int(run.rpartition("=")[2]) for run in runs), default=-1)
+    return f"{table}/run={last + 1:0{_RUN_DIGITS}d}"
 
 
 def write_table(
@@ -103,18 +117,6 @@ def write_table(
         files.rename(written, path)
 
 
-def _write_runs(rows: DataFrame, index: Sequence[str], path: str) -> int:
-    """Write each ``run`` of lines that were read from files as one file, where its task has it.
-
-    Returns the first number that is free after them.
-    """
-    named = rows.withColumn("run", F.lpad(F.col("run").cast("string"), _RUN_DIGITS, "0"))
-    writer = _writer_by(as_lines(named, index, "run"), "run", single_file=True)
-    writer.option("mapreduce.output.basename", "lines").csv(path)
-    runs = FileSystem(rows.sparkSession, path).children(path)
-    return int(runs[-1].rpartition("=")[2]) + 1 if runs else 0
-
-
 def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool = False) -> None:
     """Write one parameter of a dataset, in row order unless it has each key only once.
 
@@ -125,8 +127,9 @@ def write_parameter(dataset: Dataset, name: str, folder: str, single_file: bool
     index, path = dataset.layouts[name], table_path(folder, name)
     order = () if name in dataset.unique else ("position", *index, "val")
     if order and "run" in rows.columns and not single_file:
-        last_run = _write_runs(rows.where("run IS NOT NULL"), index, path)
-        rows, path = rows.where("run IS NULL"), f"{path}/run={last_run:0{_RUN_DIGITS}d}"
+        _writer_of_runs(as_lines(rows.where("run IS NOT NULL"), index, "run")).csv(path)
+        runs = FileSystem(rows.sparkSession, path).children(path)
+        rows, path = rows.where("run IS NULL"), _after_runs(path, runs)
     write_table(rows, index, path, order, single_file)
 
 
@@ -136,10 +139,14 @@ def _place_table(
     """Move a written table to its path, or else a header alone, unless an earlier attempt has."""
     if exists(f"{folder}/{table}"):
         return
-    source = f"{staging}/{written or uuid.uuid4().hex}"
+    source = f"{staging}/lines/{written or uuid.uuid4().hex}"
     if not written:
         with new_file(f"{source}/part-00000.csv") as part:
             part.write(f"{header}\n".encode())
+    elif exists(runs := f"{staging}/runs/{written}"):
+        if exists(source):
+            move_once(source, _after_runs(runs, (run.base_name for run in entries_in(runs))))
+        source = runs
     if single_file:
         (part,) = (entry for entry in entries_in(source) if entry.base_name.startswith("part-"))
         source = f"{source}/{part.base_name}"
@@ -147,20 +154,30 @@ def _place_table(
 
 
 def write_tables(
-    lines: DataFrame, folder: str, wanted: DataFrame | None = None, single_file: bool = False
+    lines: DataFrame,
+    folder: str,
+    wanted: DataFrame | None = None,
+    single_file: bool = False,
+    runs: DataFrame | None = None,
 ) -> None:
     """Write any number of tables with the same headings, at paths that are still free.
 
     Each line has the path below the folder, ``table``, that it goes to. Those of the ``wanted``
     tables that get no line are written as a header alone. One job writes the lines and a second
     places the tables, so this process does the same few file operations however many there are.
+
+    ``runs`` are further lines, each with its ``run``, that come first in tables made of parts.
     """
-    files = FileSystem(lines.sparkSession, folder)
+    spark, files = lines.sparkSession, FileSystem(lines.sparkSession, folder)
     folder, header = files.qualified(folder), ",".join(lines.drop("table").columns)
+    writers = {"lines": _writer_by(lines, ["table"], single_file)}
+    if runs is not None:
+        writers["runs"] = _writer_of_runs(runs, "table")
     with files.temporary_folder(folder) as staging:
-        _writer_by(lines, "table", single_file).options(**COMMIT_IN_TASKS).csv(staging)
+        for kind, writer in writers.items():
+            writer.options(**COMMIT_IN_TASKS).csv(f"{staging}/{kind}")
         written = (
-            list_names(lines.sparkSession, staging)
+            union_all(list_names(spark, f"{staging}/{kind}") for kind in writers)
             .where("startswith(name, 'table=')")
             .select(decode_path(F.regexp_replace("name", "^table=", "")).alias("table"), "name")
         )
@@ -169,6 +186,38 @@ def write_tables(
         for_each(tables, partial(_place_table, staging, folder, header, single_file))
 
 
+def write_alike(
+    rows: DataFrame, index: Sequence[str], folder: str, wanted: DataFrame, single_file: bool = False
+) -> None:
+    """Write the rows of parameters with one index, each to its ``table`` and by its ``position``.
+
+    As in :func:`write_parameter`, lines that come straight from files are not shuffled.
+    """
+    order, runs = ["table", "position", *(f"`{column}`" for column in index), "val"], None
+    if single_file:
+        rows = rows.repartition("table").sortWithinPartitions(*order)
+    elif "run" in rows.columns:
+        runs = as_lines(rows.where("run IS NOT NULL"), index, "table", "run")
+        rows = rows.where("run IS NULL").orderBy(*order)
+    else:
+        rows = rows.orderBy(*order)
+    write_tables(as_lines(rows, index, "table"), folder, wanted, single_file, runs)
+
+
+def _parameter_writes(dataset: Dataset, folder: str, single_file: bool) -> Iterator[Action]:
+    """An action for each core parameter, and one for all others that have the same index."""
+    spark, table, shared = dataset.params.sparkSession, table_file("param"), {}
+    for name, index in dataset.layouts.items():
+        if name in CORE_LAYOUTS or "table" in map(str.lower, index):
+            yield partial(write_parameter, dataset, name, folder, single_file)
+        else:
+            shared[name] = index
+    for index, names in by_index(shared).items():
+        rows = filter_members(dataset.params, "param", names).withColumn("table", table)
+        wanted = constant_table(spark, zip(names), "param string").withColumn("table", table)
+        yield partial(write_alike, rows, index, folder, wanted, single_file)
+
+
 def write_sets(
     sets: DataFrame, names: Iterable[str] | None, folder: str, single_file: bool = False
 ) -> None:
@@ -253,10 +302,7 @@ def write_dataset(
     with Revisions(spark, root).drafting() as draft:
         writes = [
             partial(write_sets, dataset.sets, dataset.set_names, draft, single_file),
-            *(
-                partial(write_parameter, dataset, name, draft, single_file)
-                for name in dataset.layouts
-            ),
+            *_parameter_writes(dataset, draft, single_file),
             *(partial(write_report, rows, draft, name) for name, rows in reports.items()),
         ]
         if dataset.other_files:

@@ -1,5 +1,6 @@
 """Reading and writing folders of tables."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gridloom.catalog import PARAMETER_COLUMNS
 from gridloom.dataset import numbered_members
 from gridloom.filesystem import FileSystem
+from gridloom.operators.relational import append_rows
 from gridloom.plans.export import export_tables
 from gridloom.sinks import csv_folders
 from gridloom.sinks.changes import AppendTable, ReplaceTable, UpsertTable
@@ -158,7 +160,8 @@ def test_many_tables_take_no_more_file_operations_here_than_few(
     assert (tmp_path / "many/set %1/1.csv").is_file() == single_file
 
 
-def test_tables_can_be_placed_again_by_a_task_that_is_retried(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def retried_placing(monkeypatch):
     for_each = csv_folders.for_each
 
     def twice(tables, place):
@@ -167,19 +170,58 @@ def test_tables_can_be_placed_again_by_a_task_that_is_retried(spark, tmp_path, m
             for_each(attempt, place)
 
     monkeypatch.setattr(csv_folders, "for_each", twice)
+
+
+@pytest.mark.usefixtures("retried_placing")
+def test_tables_can_be_placed_again_by_a_task_that_is_retried(spark, tmp_path):
     write_numbered_tables(spark, tmp_path, 8)
 
 
-def test_lines_that_only_pass_through_are_not_shuffled(spark, tmp_path, monkeypatch, capsys):
+def test_a_dataset_of_many_parameters_takes_no_more_file_operations_than_one_of_few(
+    spark, tmp_path, file_operations
+):
+    def operations(n_tables: int) -> list[str]:
+        tables = {f"Extra{n}": [f"R,T{-k},{n}.0" for k in range(n % 3)] for n in range(n_tables)}
+        files = {f"{name}.csv": LIFE + "\n".join(lines) for name, lines in tables.items()}
+        dataset = read_dataset(spark, write_files(tmp_path / f"in{n_tables}", files))
+        file_operations.clear()
+        folder = write_dataset(dataset, f"{tmp_path}/out{n_tables}")
+        assert {name: table_lines(folder, name)[1:] for name in tables} == tables
+        return sorted(file_operations)
+
+    assert operations(24) == operations(3)
+
+
+@pytest.mark.usefixtures("as_if_large", "retried_placing")
+def test_tables_that_share_a_job_have_added_rows_behind_their_own_lines(spark, tmp_path):
+    lines = [f"R,T{number * 7919 % 1000},{number}.0" for number in range(600)]
+    own = {"Both": lines[:500], "Kept": lines[:9], "Filled": [], "Empty": []}
+    added = {"Both": lines[500:], "Filled": lines[:40]}
+    files = {f"{name}.csv": LIFE + "\n".join(some) for name, some in own.items()}
+    files["Index.csv"] = "TABLE,VALUE\nBoth,1.0"
+    base = read_dataset(spark, write_files(tmp_path / "in", files))
+    fields = [(name, *line.split(",")) for name, some in added.items() for line in some]
+    new = [(*key, float(value), place) for place, (*key, value) in enumerate(fields)]
+    dataset = replace(base, params=append_rows(base.params, frame(spark, LIFE_ROWS, new)))
+    for _ in range(2):
+        folder = write_dataset(dataset, str(tmp_path / "out"))
+        for name, some in own.items():
+            assert table_lines(folder, name) == [LIFE.strip(), *some, *added.get(name, [])]
+        assert table_lines(folder, "Index") == ["TABLE,VALUE", "Both,1.0"]
+        dataset = read_dataset(spark, folder)
+
+
+@pytest.mark.parametrize("name", ["OperationalLife", "Homemade"])
+def test_lines_that_only_pass_through_are_not_shuffled(spark, tmp_path, monkeypatch, capsys, name):
     writer = csv_folders._writer
     monkeypatch.setattr(csv_folders, "_writer", lambda *args: args[0].explain() or writer(*args))
-    parts = {f"OperationalLife.csv/part-{n}.csv": LIFE + f"R,T,{n}.0\n" * n for n in (1, 2, 10)}
+    parts = {f"{name}.csv/part-{n}.csv": LIFE + f"R,T,{n}.0\n" * n for n in (1, 2, 10)}
     dataset = read_dataset(spark, write_files(tmp_path / "in", parts))
     folder = write_dataset(dataset, str(tmp_path / "out"))
     plans = capsys.readouterr().out
     assert "FileScan csv" in plans and "Exchange" not in plans
     expected = [f"R,T,{n}.0" for n in (1, 2, 10) for _ in range(n)]
-    assert table_lines(folder, "OperationalLife")[1:] == expected
+    assert table_lines(folder, name)[1:] == expected
 
 
 def test_export_overwrites_or_appends_in_key_order(spark, tmp_path):
