@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.ingestion.deliveries import ingest_folders
+from gridloom.ingestion.collection import write_country_folders
+from gridloom.ingestion.deliveries import Deliveries, ingest_folders
 from gridloom.plans import jobs
 from gridloom.plans.collapsing import write_collapsed
 from gridloom.plans.pools import split_by_pool
 from gridloom.plans.pruning import write_pruned
 from gridloom.session import build_session
+from gridloom.sinks.revisions import current_folder
 from gridloom.sinks.sync import plan_sync, sync_folder
 from gridloom.sources import config
 from gridloom.sources.csv_folders import read_dataset, read_whole_folder
@@ -26,7 +28,7 @@ _OPTIONS = {
     "dataset": "folder with a finished dataset, or the output folder of another command",
     "solver": "folder that the solver reads",
     "archive": "folder that keeps what is taken out of the solver's",
-    "national": "folder with a subfolder of tables per country",
+    "national": "folder with a subfolder of tables per country, or the output folder of collect",
     "clusters": "folder with the land cluster files",
     "inbox": "folder with files delivered as <delivery>/<country>/<Name>.csv",
     "output": "folder that receives the result as its next revision",
@@ -49,7 +51,9 @@ _COMMANDS = {
     "export-store": ("write every stored scenario as a dataset", "store output"),
     "restore": ("put a stored model back as it was at an earlier revision", "store model"),
     "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
+    "collect": ("write each country's newest delivered tables as a clean folder", "inbox output"),
 }
+_WRITE_TABLES = ("assemble", "append", "translate", "fresh", "land", "prune", "collapse", "collect")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--scenario", help="restore only the parameters of this scenario")
         if name not in ("ingest", "export-store", "restore", "prune", "sync"):
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
-        if name in ("assemble", "append", "translate", "fresh", "land", "prune", "collapse"):
+        if name in _WRITE_TABLES:
             command.add_argument(
                 "--single-file", action="store_true", help="write each table as one plain file"
             )
@@ -106,7 +110,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
         model = config.model_definition(spark, structure, settings)
     if "crosswalk" in args:
         crosswalk = config.crosswalk_table(spark, config.read_document(args.crosswalk))
-        inputs = (crosswalk, args.base, args.national)
+        inputs = (crosswalk, args.base, current_folder(spark, args.national))
     if "single_file" in args:
         output = jobs.CsvOutput(args.output, args.single_file)
 
@@ -142,6 +146,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
             return _export_store(ScenarioStore(spark, args.store), args)
         case "restore":
             return _restore(ScenarioStore(spark, args.store), args)
+        case "collect":
+            deliveries = Deliveries.from_folders(spark, args.inbox)
+            return write_country_folders(deliveries, args.output, args.single_file)
         case _:
             return ingest_folders(spark, args.inbox, args.output)
 

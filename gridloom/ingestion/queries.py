@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.catalog import CORE_LAYOUTS, NATIONAL_KEY
+from gridloom.ingestion.collection import write_country_folders
 from gridloom.ingestion.deliveries import Deliveries, read_quarantine
 from gridloom.sinks.revisions import Revisions
+from gridloom.sources.csv_folders import read_national
 from gridloom.sources.tables import Tables
 from gridloom.translation.figures import translate_parameters
 from gridloom.workspace import output_folder
@@ -20,6 +23,15 @@ def quarantine_national_files(
     return read_quarantine(spark, folder)
 
 
+def collect_country_folders(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write each country's newest accepted tables as a clean folder, and read them back."""
+    deliveries = Deliveries.from_bodies(Tables(spark, sf_dir)["national_files"])
+    folder = write_country_folders(deliveries, output_folder(spark, output, "national"))
+    return read_national(spark, folder, CORE_LAYOUTS).select(*NATIONAL_KEY, "val")
+
+
 def translate_delivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The translated parameters straight from each country's most recent accepted files."""
     tables = Tables(spark, sf_dir)

@@ -69,6 +69,10 @@ FROM ({CHECKED_FILES}) WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY country, param
                            ORDER BY sent_at DESC NULLS LAST, file_id DESC) = 1"""
 
+COLLECTED_ROWS = f"""
+SELECT * EXCLUDE (file_id, line_no) FROM ({INGESTED_ROWS})
+WHERE file_id IN (SELECT file_id FROM ({NEWEST_FILES}))"""
+
 TRANSLATED_DELIVERIES = f"""
 WITH national_params AS (
     SELECT *, NULL AS sent_at FROM ({INGESTED_ROWS})

@@ -9,7 +9,7 @@ from gridloom.cli import main
 from gridloom.ingestion.deliveries import Deliveries
 from gridloom.plans import jobs
 from gridloom.plans.pools import split_by_pool
-from gridloom.sinks.csv_folders import carried_files
+from gridloom.sinks.csv_folders import carried_files, read_report
 from gridloom.sources import config
 from gridloom.sources.csv_folders import read_dataset
 from gridloom.store.scenarios import ScenarioStore
@@ -230,6 +230,31 @@ def test_ingesting_an_inbox_without_an_upload_log(spark, run, tmp_path):
     ]
 
 
+def test_collected_deliveries_are_what_translation_reads(spark, tmp_path, capsys):
+    # The year "soon" and the empty newest file are wrong on purpose.
+    reordered = "VALUE,YEAR,TECHNOLOGY,REGION\n350,2025.0,TURBINE_OLD,A\n1,soon,X,A\n2,2025,B,A\n"
+    files = {
+        "inbox/d1/AAA/CapitalCost.csv": YEARLY + "A,TURBINE_OLD,2025,300\n",
+        "inbox/d2/AAA/CapitalCost.csv": reordered,
+        "inbox/d2/BBB/FixedCost.csv": YEARLY,
+        "inbox/d3/AAA/CapitalCost.csv": "",
+        "base/CapitalCost.csv": YEARLY,
+    }
+    root = write_files(tmp_path, files)
+    main(["collect", f"--inbox={root}/inbox", f"--output={root}/national"])
+    national = capsys.readouterr().out.strip()
+    expected = [YEARLY.strip(), "A,TURBINE_OLD,2025,350.0", "A,B,2025,2.0"]
+    assert table_lines(f"{national}/AAA", "CapitalCost") == expected
+    assert table_lines(f"{national}/BBB", "FixedCost") == expected[:1]
+    rejected = read_report(spark, national, "quarantine", "file_id bigint, line_no int")
+    assert rows(rejected) == [(2, 3), (4, 0)]
+
+    folders = (f"--{name}={root}/{name}" for name in ("base", "national", "output"))
+    main(["translate", f"--crosswalk={EXAMPLES}/crosswalk.yaml", "--single-file", *folders])
+    translated = table_lines(capsys.readouterr().out.strip(), "CapitalCost")
+    assert translated[1:] == ["GLOBAL,PWRGASAAANO01,2025,350.0"]
+
+
 def test_the_newest_deliveries_can_be_translated_with_their_annual_demand(spark, tmp_path):
     files = {
         "inbox/d1/AAA/CapitalCost.csv": YEARLY + "A,TURBINE_OLD,2025,300\n",
