@@ -1,9 +1,12 @@
 """The scenario store.
 
 Documents are grouped by model, scenario and name. Set documents have no scenario, as all of a
-model's scenarios share them. Every group has a folder of its own. A change is one revision, which
-holds new folders for the groups that it replaces and a manifest of where each group now is. So no
-other group is rewritten, and a job that stops leaves the store either as it was or changed.
+model's scenarios share them. A change is one revision, which holds new folders for the groups that
+it replaces and a manifest of where each group now is. So no other group is rewritten, and a job
+that stops leaves the store either as it was or changed.
+
+A group has a folder of its own, unless it is one of many small ones that were loaded together.
+Those share files, and the manifest says which of the groups in such a file still count.
 
 The manifest also has each group's counts and total. Which models and sets exist, how large they are
 and what a revision changed is answered from it alone, so a write opens no page but its own. Undoing
@@ -15,6 +18,7 @@ replace the same group, the one that finishes last counts.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 
@@ -40,7 +44,7 @@ from gridloom.store.documents import (
     paginate,
     unpack_entries,
 )
-from gridloom.workspace import side_by_side
+from gridloom.workspace import materialize, release, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +52,10 @@ GROUP = ("model_name", "scenario", "doc_name")
 
 _PLACE = ["revision", "folder"]
 
+# A load with more small groups than this lets them share files.
+_OWN_FOLDERS = 64
+_SHARED = "shared-"
+
 # A document can be larger than a row should be, so it is stored as pages. ``first_item`` counts the
 # items on its earlier pages.
 _GROUP_FIELDS = "model_name string, scenario string, doc_name string"
@@ -78,8 +86,18 @@ def document_name(set_name: str) -> str:
     return FUEL_SET_ALIAS if set_name == "FUEL" else set_name
 
 
+def _group_id() -> Column:
+    return F.md5(F.to_json(F.array(*GROUP)))
+
+
 def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("folder", F.md5(F.to_json(F.array(*GROUP))))
+    """Rows in the ``folder`` that they name, or else in their group's own."""
+    return rows if "folder" in rows.columns else rows.withColumn("folder", _group_id())
+
+
+def _folder_read() -> Column:
+    """The folder that a stored page comes from."""
+    return F.regexp_extract("_metadata.file_path", "folder=([^/]*)/[^/]*$", 1)
 
 
 def _models(groups: DataFrame) -> DataFrame:
@@ -110,6 +128,7 @@ class ScenarioStore:
         self._revisions = Revisions(spark, folder)
         self._bundle_size = bundle_size
         self._per_file = per_file
+        self._items_per_file = bundle_size * per_file
 
     @property
     def revision(self) -> int:
@@ -154,13 +173,14 @@ class ScenarioStore:
         )
 
     def pages(self, groups: Column | str = "TRUE", revision: int | None = None) -> DataFrame:
-        """The pages of the groups that meet a condition. No file of another group is opened."""
+        """The pages of the groups that meet a condition. Only files that hold them are opened."""
         return self._pages_of(self.groups(revision).where(groups))
 
     def changed_pages(self, since: int) -> tuple[DataFrame, DataFrame]:
         """The pages that have left the store since a revision, and those that have entered it."""
-        old, new = self.groups(since), self.groups()
-        gone, added = old.join(new, _PLACE, "left_anti"), new.join(old, _PLACE, "left_anti")
+        old, new = (self.groups(at).withColumn("group_id", _group_id()) for at in (since, None))
+        version = ["group_id", "revision"]
+        gone, added = old.join(new, version, "left_anti"), new.join(old, version, "left_anti")
         return self._pages_of(gone), self._pages_of(added)
 
     def changed_scenarios(self, since: int) -> DataFrame:
@@ -176,7 +196,7 @@ class ScenarioStore:
             groups.join(_models(changed.where("scenario IS NULL")), "model_name"),
             groups.where("scenario IS NULL").join(_models(changed), "model_name"),
         ]
-        return self._pages_of(union_all(chosen).select(*_PLACE).distinct())
+        return self._pages_of(union_all(chosen).select(*GROUP, *_PLACE).distinct())
 
     def entries(
         self, groups: Column | str = "scenario IS NOT NULL", revision: int | None = None
@@ -216,16 +236,25 @@ class ScenarioStore:
         """Import whole documents; they replace any that the store has in the same groups.
 
         However the input is partitioned, a group is gathered into as few files as its size allows,
-        and a large one is dealt over that many tasks.
+        and a large one is dealt over that many tasks. Many small groups share files, so that the
+        number of files follows the amount of data and not the number of groups.
         """
-        located = _with_folder(documents)
-        n_files = f"ceil(sum(greatest({_N_ITEMS}, 1)) / {self._bundle_size * self._per_file})"
-        large = located.groupBy("folder").agg(F.expr(f"{n_files} AS n_files")).where("n_files > 1")
+        located, capacity = documents.withColumn("folder", _group_id()), self._items_per_file
+        weight = F.expr(f"sum(greatest({_N_ITEMS}, 1)) AS weight")
+        sizes = materialize(located.groupBy("folder").agg(weight))
+        is_large = F.col("weight") > capacity
+        large = sizes.where(is_large).selectExpr("folder", f"ceil(weight / {capacity}) AS n_files")
+        small = sizes.where(~is_large).selectExpr("count(*)", f"ceil(sum(weight) / {capacity})")
+        n_small, n_shared = small.first()
         page = ["doc_id", "first_item"]
         pages = cut_into_pages(located, self._bundle_size)
         file_no = F.pmod(F.hash(*page), F.coalesce("n_files", F.lit(1)))
         placed = join_lookup(pages, large, ["folder"], page, "left").withColumn("file_no", file_no)
+        if n_small > _OWN_FOLDERS:
+            shared = f"'{_SHARED}{uuid.uuid4().hex}-' || pmod(xxhash64(folder), {n_shared})"
+            placed = placed.withColumn("folder", F.expr(f"IF(n_files IS NULL, {shared}, folder)"))
         self._write([spread(placed, "folder", "file_no")])
+        release(sizes)
 
     def replace_parameter(
         self, model: str, scenario: str, name: str, rows: DataFrame, based_on: int | None = None
@@ -280,8 +309,16 @@ class ScenarioStore:
     def _pages_of(self, groups: DataFrame) -> DataFrame:
         paths = {change.number: change.path for change in self._revisions.completed()}
         # Spark lists the files of a scan on its own side, so their folders are needed here.
-        chosen = groups.select(*_PLACE).toLocalIterator()
-        return self._read(_PAGE, [f"{paths[number]}/pages/folder={at}" for number, at in chosen])
+        own, shared = [], []
+        for number, at in groups.select(*_PLACE).distinct().toLocalIterator():
+            (shared if at.startswith(_SHARED) else own).append(f"{paths[number]}/pages/folder={at}")
+        pages = self._read(_PAGE, own)
+        if not shared:
+            return pages
+        mixed = self._read(_PAGE, shared).withColumn("copy", F.concat(_folder_read(), _group_id()))
+        chosen = groups.select(F.concat("folder", _group_id()).alias("copy"))
+        current = join_lookup(mixed, chosen, ["copy"], ["doc_id", "first_item"], "left_semi")
+        return pages.unionByName(current.drop("copy"))
 
     def _read(self, schema: str, folders: list[str]) -> DataFrame:
         with batched_listing(self._spark):
@@ -294,7 +331,7 @@ class ScenarioStore:
         based_on: int | None = None,
     ) -> None:
         """Replace the groups that have pages, and empty those of ``replaced`` that have none."""
-        rows = _with_folder(union_all(pages).to(StructType.fromDDL(_PAGE)))
+        rows = _with_folder(union_all(pages)).to(StructType.fromDDL(f"{_PAGE}, folder string"))
         sized = rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
         named = constant_table(self._spark, replaced, _GROUP_FIELDS)
         with self._revisions.files.temporary_folder(self._revisions.root) as draft:
@@ -332,15 +369,16 @@ class ScenarioStore:
 
     def _describe(self, folder: str) -> DataFrame:
         """The manifest rows of newly written pages, from their narrow columns alone."""
-        pages = self._read(f"{_HEAD}, {_SIZES}", [folder]).withColumn("file", F.input_file_name())
-        described = pages.groupBy(*GROUP).agg(
-            F.count_distinct("file").alias("n_files"),
+        pages = self._read(f"{_HEAD}, {_SIZES}", [folder]).select(
+            "*", _folder_read().alias("folder"), "_metadata.file_name"
+        )
+        return pages.groupBy(*GROUP, "folder").agg(
+            F.count_distinct("file_name").alias("n_files"),
             F.count_distinct("doc_id").alias("n_docs"),
             F.max("doc_id").alias("newest_doc"),
             F.sum("n_items").alias("n_items"),
             F.sum("total").alias("total"),
         )
-        return _with_folder(described)
 
     def _set_pages(self, model: str, members: DataFrame, outcomes: dict[str, str]) -> DataFrame:
         """The pages of the sets that are not skipped. A blank one stands for an empty set too."""
