@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import NATIONAL_KEY
 from gridloom.functions.numbers import nan_to_null
-from gridloom.operators.relational import last_seen
+from gridloom.operators.relational import last_seen, spread_by_size
 from gridloom.sinks.changes import UpsertTable
 from gridloom.sources.tables import SCHEMAS
 from gridloom.streaming.job import StreamJob
+from gridloom.translation.series import SERIES_KEY
 
 _RECENCY = ("sent_at", "line_id")
 
@@ -23,12 +24,12 @@ class LatestRevisionsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._lines = UpsertTable(
-            spark, f"{folder}/lines", SCHEMAS["national_params"], NATIONAL_KEY, _RECENCY
+            spark, f"{folder}/lines", SCHEMAS["national_params"], NATIONAL_KEY, _RECENCY, SERIES_KEY
         )
         super().__init__(folder, self._lines)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        latest = last_seen(batch, NATIONAL_KEY, F.struct(*_RECENCY))
+        latest = last_seen(spread_by_size(batch, *SERIES_KEY), NATIONAL_KEY, F.struct(*_RECENCY))
         self._lines.write(latest.withColumn("val", nan_to_null("val")), label)
 
     def result(self) -> DataFrame:
