@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.catalog import NATIONAL_KEY
-from gridloom.operators.relational import sort_friendly
+from gridloom.operators.relational import sort_friendly, spread_by_size
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.demand import ANNUAL_DEMAND
 
@@ -27,7 +27,8 @@ def interpolate_years(national: DataFrame, settings: Settings = DEFAULT_SETTINGS
     averaged first, so the window sees one row per year of a series.
     """
     known = (
-        national.where("model_year IS NOT NULL AND val IS NOT NULL")
+        spread_by_size(national, *SERIES_KEY)
+        .where("model_year IS NOT NULL AND val IS NOT NULL")
         .groupBy(*SERIES_KEY, F.col("model_year").alias("from_year"))
         .agg(F.avg("val").alias("from_val"))
     )
