@@ -92,7 +92,7 @@ def _group_id() -> Column:
 
 def _with_folder(rows: DataFrame) -> DataFrame:
     """Rows in the ``folder`` that they name, or else in their group's own."""
-    return rows if "folder" in rows.columns else rows.withColumn("folder", _group_id())
+    return rows.withColumn("folder", F.coalesce("folder", _group_id()))
 
 
 def _folder_read() -> Column:
@@ -331,7 +331,7 @@ class ScenarioStore:
         based_on: int | None = None,
     ) -> None:
         """Replace the groups that have pages, and empty those of ``replaced`` that have none."""
-        rows = _with_folder(union_all(pages)).to(StructType.fromDDL(f"{_PAGE}, folder string"))
+        rows = _with_folder(union_all(pages).to(StructType.fromDDL(f"{_PAGE}, folder string")))
         sized = rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
         named = constant_table(self._spark, replaced, _GROUP_FIELDS)
         with self._revisions.files.temporary_folder(self._revisions.root) as draft:
