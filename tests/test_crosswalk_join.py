@@ -1,8 +1,14 @@
 """The crosswalk grows with the model, so it must not be gathered in one place."""
 
 from gridloom.translation.queries import translate_capital_cost
+from tests.support import write_tables
 
 
-def test_a_crosswalk_that_is_small_only_on_disk_is_not_broadcast(spark, odd_dir, capsys):
-    translate_capital_cost(spark, odd_dir).explain()
+def test_a_crosswalk_that_is_small_only_on_disk_is_not_broadcast(
+    spark, tmp_path, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    sources = [f"PLANT_{number}" for number in range(100)]
+    entries = [(f"{number:03d}XX", "PowerPlants", "HYD", sources) for number in range(200)]
+    translate_capital_cost(spark, write_tables(tmp_path, {"crosswalk": entries})).explain()
     assert "Broadcast" not in capsys.readouterr().out
