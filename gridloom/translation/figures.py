@@ -5,6 +5,9 @@ All countries and parameters go through one plan, which scans the national and b
     lines -> tallies per regional technology and year -> regional rows -> upsert over the base
 
 A tally holds a sum and counts instead of a mean, so tallies of different deliveries add up.
+
+None of these steps reduces its rows by much. Large inputs are therefore dealt out first, with the
+years of a series together, to as many tasks as keep each one small.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from gridloom.catalog import CORE_LAYOUTS
 from gridloom.functions.literals import sql_array, sql_in, sql_literal
 from gridloom.functions.numbers import nan_to_null
 from gridloom.operators.joins import Lookup
-from gridloom.operators.relational import upsert
+from gridloom.operators.relational import spread_if_large, upsert
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.translation.crosswalk import feeds
 from gridloom.translation.rules import (
@@ -67,7 +70,8 @@ def fan_out(lines: DataFrame, mapping: DataFrame, code: str, keep: Sequence[str]
         # Spark would broadcast the mapping by the compressed size of the lists that it came from.
         if not Lookup(mapping, is_stored=True).is_small:
             mapping = mapping.hint("merge")
-        fed = add_tallies(tallies, [*source, *keep]).join(mapping, source)
+        dealt = spread_if_large(tallies, *source)
+        fed = add_tallies(dealt, [*source, *keep]).join(mapping, source)
     return fed.withColumnRenamed("regional_code", code)
 
 
@@ -92,7 +96,7 @@ def tally_figures(
         for name, rule in rules.items()
     )
     fed = fan_out(lines, feeds(crosswalk, classes), "technology", ["param", "model_year"])
-    return add_tallies(fed.where(allowed), FIGURE_KEY)
+    return add_tallies(spread_if_large(fed.where(allowed), "param", "technology"), FIGURE_KEY)
 
 
 def figure_value(rules: Rules = RULES, total: str = "total", count: str = "n_values") -> Column:
@@ -135,7 +139,8 @@ def translate_parameters(
     """
     keys = key_columns(rules)
     updates = regional_rows(tally_figures(national, crosswalk, settings, rules), settings, rules)
-    return upsert(base.where(in_scope(settings, rules)), updates, keys).select(*keys, "val")
+    series = [name for name in keys if name != "model_year"]
+    return upsert(base.where(in_scope(settings, rules)), updates, keys, series).select(*keys, "val")
 
 
 def translate_parameter(
