@@ -86,13 +86,18 @@ def document_name(set_name: str) -> str:
     return FUEL_SET_ALIAS if set_name == "FUEL" else set_name
 
 
-def _group_id() -> Column:
-    return F.md5(F.to_json(F.array(*GROUP)))
+def _group_id(group: Iterable[Column | str] = GROUP) -> Column:
+    return F.md5(F.to_json(F.array(*group)))
 
 
-def _with_folder(rows: DataFrame) -> DataFrame:
-    """Rows in the ``folder`` that they name, or else in their group's own."""
-    return rows.withColumn("folder", F.coalesce("folder", _group_id()))
+def _as_stored(pages: DataFrame) -> DataFrame:
+    """Pages with their sizes, in the ``folder`` that they name or else in their group's own."""
+    schema = StructType.fromDDL(f"{_PAGE}, folder string")
+    given = {name.lower(): kind for name, kind in pages.dtypes}
+    rows = pages.to(schema)
+    if "folder" not in given:
+        rows = rows.withColumn("folder", _group_id())
+    return rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
 
 
 def _folder_read() -> Column:
@@ -285,10 +290,11 @@ class ScenarioStore:
         if not self.has_model(model):
             raise UnknownModelError(f"the store has no model named {model!r}")
         outcomes = self.set_outcomes(model, names)
+        folder = _group_id((F.lit(model), F.lit(scenario), "param"))
         set_pages, bundles = side_by_side(
             self._spark,
             lambda: self._set_pages(model, members, outcomes),
-            lambda: bundle_yearly_rows(ratios, self._bundle_size, self._per_file),
+            lambda: bundle_yearly_rows(ratios, self._bundle_size, self._per_file, folder),
         )
         replaced = [(model, scenario, name) for name in ACTIVITY_RATIOS]
         self._write([set_pages, _parameter_pages(model, scenario, bundles)], replaced)
@@ -331,11 +337,12 @@ class ScenarioStore:
         based_on: int | None = None,
     ) -> None:
         """Replace the groups that have pages, and empty those of ``replaced`` that have none."""
-        rows = _with_folder(union_all(pages).to(StructType.fromDDL(f"{_PAGE}, folder string")))
-        sized = rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})
         named = constant_table(self._spark, replaced, _GROUP_FIELDS)
         with self._revisions.files.temporary_folder(self._revisions.root) as draft:
-            sized.write.options(**COMMIT_IN_TASKS).parquet(f"{draft}/pages", partitionBy="folder")
+            # In a union, Spark would forget which pages are in the order of their folders already.
+            for part in pages:
+                writer = _as_stored(part).write.options(**COMMIT_IN_TASKS)
+                writer.parquet(f"{draft}/pages", mode="append", partitionBy="folder")
             changed = union_all([self._describe(f"{draft}/pages"), named])
 
             def manifest_after(newest: int) -> DataFrame:
@@ -405,11 +412,6 @@ class ScenarioStore:
 
 
 def _parameter_pages(model: str, scenario: str, bundles: DataFrame) -> DataFrame:
-    return bundles.select(
-        F.lit(model).alias("model_name"),
-        F.lit(scenario).alias("scenario"),
-        F.col("param").alias("doc_name"),
-        F.col("bundle_no").alias("doc_id"),
-        F.expr("0L AS first_item"),
-        "entries",
+    return bundles.withColumnsRenamed({"param": "doc_name", "bundle_no": "doc_id"}).withColumns(
+        {"model_name": F.lit(model), "scenario": F.lit(scenario), "first_item": F.expr("0L")}
     )

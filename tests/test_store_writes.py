@@ -1,9 +1,35 @@
 """What the store does with pages on their way into files."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from gridloom.store import queries
 from gridloom.store.scenarios import ScenarioStore
 
 
+@pytest.fixture
+def page_plans(monkeypatch, capsys) -> list[str]:
+    """The order in which pages reach each write, on a line of its own, and then their plan."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        if path.endswith("/pages"):
+            order = writer._df._jdf.queryExecution().sparkPlan().outputOrdering().mkString(", ")
+            writer._df.explain()
+            plans.append(f"{order}\n{capsys.readouterr().out}")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    return plans
+
+
+def test_bundles_are_not_sorted_once_their_years_are_spelled_out(spark, odd_dir, page_plans):
+    queries.publish_scenario(spark, odd_dir)
+    (plan,) = (plan for plan in page_plans if "flatten(" in plan)
+    assert plan.startswith("folder#")
+    assert "Sort [" not in plan.partition("flatten(")[0]
+
+
 def test_writers_share_the_members_and_ratios_that_they_publish(
     spark, odd_dir, monkeypatch, capsys
 ):
