@@ -94,7 +94,13 @@ def _as_stored(pages: DataFrame) -> DataFrame:
     """Pages with their sizes, in the ``folder`` that they name or else in their group's own."""
     schema = StructType.fromDDL(f"{_PAGE}, folder string")
     given = {name.lower(): kind for name, kind in pages.dtypes}
-    rows = pages.to(schema)
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    if all(given.get(name, kind) == kind for name, kind in types.items()):
+        # to() would build every item of every list anew, even where it has the right type.
+        absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in given}
+        rows = pages.withColumns(absent).select(*types)
+    else:
+        rows = pages.to(schema)
     if "folder" not in given:
         rows = rows.withColumn("folder", _group_id())
     return rows.withColumns({"n_items": F.expr(_N_ITEMS), "total": entries_total()})

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridloom.sources.tables import Tables
 from gridloom.store import queries
 from gridloom.store.scenarios import ScenarioStore
 
@@ -41,3 +42,17 @@ def test_writers_share_the_members_and_ratios_that_they_publish(
         members.explain()
         ratios.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_entries_are_built_anew_only_if_they_have_another_type(
+    spark, odd_dir, tmp_path, page_plans
+):
+    documents = Tables(spark, odd_dir)["store_docs"]
+    ScenarioStore(spark, f"{tmp_path}/same").load(documents)
+    assert "transform(" not in "".join(page_plans)
+
+    swapped = "array(named_struct('v', 2, 'c', array('R', 'T'))) AS entries"
+    one = documents.where("scenario IS NOT NULL").limit(1).drop("entries")
+    store = ScenarioStore(spark, f"{tmp_path}/other")
+    store.load(one.selectExpr("*", swapped))
+    assert store.entries().select("technology", "val").collect() == [("T", 2.0)]
