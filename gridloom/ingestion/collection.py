@@ -26,10 +26,10 @@ def write_country_folders(deliveries: Deliveries, root: str, single_file: bool =
     ``current_files`` says which file each table came from, and ``quarantine`` what was rejected.
     The jobs are as many for a million countries as for one. Returns the revision's folder.
     """
-    spark = deliveries.files.sparkSession
+    spark, parsed = deliveries.files.sparkSession, deliveries.materialized()
     table = F.concat(encode_name("country"), F.lit("/"), table_file("param"))
-    current = Lookup(current_files(deliveries.accepted_files()).withColumn("table", table))
-    accepted = deliveries.accepted_rows().withColumnRenamed("line_no", "position")
+    current = Lookup(current_files(parsed.accepted_files()).withColumn("table", table))
+    accepted = parsed.accepted_rows().withColumnRenamed("line_no", "position")
     placed = current.attach_to(accepted, ["file_id", "country", "param"], ["position"])
     lines = materialize(placed.drop("file_id", "country", "n_versions"), by="param")
 
@@ -37,12 +37,12 @@ def write_country_folders(deliveries: Deliveries, root: str, single_file: bool =
         rows, wanted = (filter_members(frame, "param", names) for frame in (lines, current.rows))
         write_alike(rows, index, folder, wanted, single_file)
 
-    reports = {"current_files": current.rows, "quarantine": deliveries.quarantine()}
+    reports = {"current_files": current.rows, "quarantine": parsed.quarantine()}
     with Revisions(spark, root).drafting() as draft:
         side_by_side(
             spark,
             *(partial(write, *alike, draft) for alike in by_index(CORE_LAYOUTS).items()),
             *(partial(write_report, rows, draft, name) for name, rows in reports.items()),
         )
-    release(lines, current.rows)
+    release(lines, current.rows, parsed.files, parsed.lines)
     return current_folder(spark, root)
