@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import ELECTRICITY, compose_code
 from gridloom.operators.joins import Lookup
-from gridloom.operators.relational import union_all
+from gridloom.operators.relational import partitions_for, union_all
 from gridloom.structure.chains import (
     Technology,
     declared_members,
@@ -135,7 +135,9 @@ class EnergyNetwork:
         cls, countries: DataFrame, spec: StructureSpec, existing: DataFrame | None = None
     ) -> "EnergyNetwork":
         """All the chains that a list of countries and the settings call for."""
-        nodes = materialize(model_nodes(countries).select("node", "country"))
+        # The nodes would fit one small file, and one task would then make all links of a chain.
+        listed = model_nodes(countries).select("node", "country")
+        nodes = materialize(listed.repartition(partitions_for(countries), "node"))
         chains = side_by_side(
             countries.sparkSession,
             lambda: demand_chains(nodes, spec, existing),
