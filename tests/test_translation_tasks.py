@@ -3,9 +3,11 @@
 import pytest
 
 from gridloom.operators import relational
+from gridloom.plans.assembly import translate_dataset
 from gridloom.sources.csv_folders import read_dataset, read_national
 from gridloom.sources.tables import Tables
 from gridloom.translation.figures import translate_parameters
+from gridloom.translation.rules import RULES
 from tests.support import assert_rows, frame, rows, write_files
 
 
@@ -33,3 +35,26 @@ def test_lines_from_text_files_are_dealt_out_too(spark, tmp_path, monkeypatch):
     assert translated.rdd.getNumPartitions() >= 10
     expected = [("PWRGASAAAXX01", 500.0), *((code, 1.0) for code in codes)]
     assert_rows(translated.select("technology", "val"), expected)
+
+
+def test_a_table_gets_the_tasks_that_its_own_lines_call_for(spark, tmp_path, monkeypatch):
+    codes = [f"NATIONAL_PLANT_{number:09d}" for number in range(1000)]
+    lives = "REGION,TECHNOLOGY,VALUE\n" + "".join(f"GLOBAL,{code},1\n" for code in codes)
+    costs = f"REGION,TECHNOLOGY,YEAR,VALUE\nGLOBAL,{codes[0]},2030,2\n"
+    root = write_files(tmp_path, {"AAA/OperationalLife.csv": lives, "AAA/FixedCost.csv": costs})
+    crosswalk = frame(spark, "crosswalk", [("AAAXX", "PowerPlants", "GAS", codes)])
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", 100)
+    base, national = read_dataset(spark, f"{root}/AAA"), read_national(spark, root, RULES)
+    dataset = translate_dataset(base, national, crosswalk)
+    assert dataset.parameter("OperationalLife").rdd.getNumPartitions() >= 20
+    assert dataset.parameter("FixedCost").rdd.getNumPartitions() <= 3
+
+
+def test_a_plan_for_each_table_gives_the_same_figures(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+    inputs = (tables.national(), tables["crosswalk"], tables.base_params())
+    together = translate_parameters(*inputs)
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", tables.national().count() // 8)
+    apart = translate_parameters(*inputs, by_table=True)
+    assert apart.dtypes == together.dtypes
+    assert_rows(apart, rows(together))
