@@ -53,7 +53,8 @@ _COMMANDS = {
     "ingest": ("parse delivered files and quarantine bad ones", "inbox output"),
     "collect": ("write each country's newest delivered tables as a clean folder", "inbox output"),
 }
-_WRITE_TABLES = ("assemble", "append", "translate", "fresh", "land", "prune", "collapse", "collect")
+_BUILD_MODELS = ("assemble", "append", "translate", "fresh", "land")
+_WRITE_TABLES = (*_BUILD_MODELS, "prune", "collapse", "collect")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (summary, required) in _COMMANDS.items():
         command = commands.add_parser(name, help=summary)
-        command.set_defaults(calendar=None)
+        command.set_defaults(calendar=None, gzip=False)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         if name == "land":
@@ -78,9 +79,12 @@ def _parser() -> argparse.ArgumentParser:
         if name not in ("ingest", "export-store", "restore", "prune", "sync"):
             command.add_argument("--calendar", help="YAML file with years, seasons and dayparts")
         if name in _WRITE_TABLES:
-            command.add_argument(
+            storage = command.add_mutually_exclusive_group()
+            storage.add_argument(
                 "--single-file", action="store_true", help="write each table as one plain file"
             )
+            if name in _BUILD_MODELS:
+                storage.add_argument("--gzip", action="store_true", help="compress the parameters")
     return parser
 
 
@@ -112,7 +116,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> str:
         crosswalk = config.crosswalk_table(spark, config.read_document(args.crosswalk))
         inputs = (crosswalk, args.base, current_folder(spark, args.national))
     if "single_file" in args:
-        output = jobs.CsvOutput(args.output, args.single_file)
+        output = jobs.CsvOutput(args.output, args.single_file, args.gzip)
 
     match args.command:
         case "assemble":
