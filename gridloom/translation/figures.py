@@ -33,7 +33,7 @@ from gridloom.translation.rules import (
     having,
     key_columns,
 )
-from gridloom.workspace import side_by_side
+from gridloom.workspace import materialize, side_by_side
 
 FIGURE_KEY = ("param", "technology", "model_year")
 TALLY_COLUMNS = ("total", "n_values", "n_lines")
@@ -165,7 +165,9 @@ def translate_parameters(
 
     if not (by_table and any(map(partitions_if_large, (national, base)))):
         return translated(rules)
-    shared = Lookup(_feeds_for(crosswalk, rules))
+    shared = Lookup(_feeds_for(crosswalk, rules), is_stored=True)
+    if not shared.is_small:
+        shared = shared.derive(materialize(shared.rows))
     plans = (partial(translated, {name: rule}, shared) for name, rule in rules.items())
     tables = side_by_side(base.sparkSession, *plans)
     return union_all(tables).select(*key_columns(rules), "val")
